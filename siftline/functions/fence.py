@@ -1,0 +1,14 @@
+"""Keeping a costly expression from being evaluated more than once."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """The value, as the only row of a generator.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection. It
+    can't push a filter below the generator that makes its input, so parsing or scoring runs once per
+    row however often the result is tested. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(value))
