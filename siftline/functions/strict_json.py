@@ -12,13 +12,14 @@ def _parse_to_end(text: str, element_type: str, end_mark: str) -> str:
     return f"from_json(concat('[', {text}, ',', {end_mark}, ']'), 'array<{element_type}>', {_STRICT})"
 
 
-def json_object(text: str, fields: str) -> str:
-    """The named top-level fields as a struct, or null unless the text is exactly one JSON object.
+def parse_object(text: str, fields: str) -> str:
+    """Parse the named top-level fields, for ``object_of``. Names are case-sensitive; the last repeat wins."""
+    return _parse_to_end(text, f"struct<{fields}, _end bigint>", f"""'{{"_end":', xxhash64({text}), '}}'""")
 
-    Names are case-sensitive and the last of a repeated field wins.
-    """
-    parsed = _parse_to_end(text, f"struct<{fields}, _end bigint>", f"""'{{"_end":', xxhash64({text}), '}}'""")
-    return f"transform(array({parsed}), two -> if(get(two, 1)._end = xxhash64({text}), two[0], NULL))[0]"
+
+def object_of(parsed: str, text: str) -> str:
+    """The struct of fields in the result of ``parse_object``; null unless the text is exactly one object."""
+    return f"if(get({parsed}, 1)._end = xxhash64({text}), {parsed}[0], NULL)"
 
 
 def is_json(text: str) -> str:

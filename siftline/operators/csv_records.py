@@ -5,46 +5,50 @@ The table has the files' own columns and ``header``, ``open_quote``, ``record_no
 reported.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions import csv_text
-from siftline.functions.fence import computed_once
+from siftline.operators.fence import computed_once
 
 REQUIRED_COLUMNS = "if(has_label, array('id', 'label', 'text'), array('id', 'text'))"
 
 
 def split_records(uploads: DataFrame) -> DataFrame:
     """Split each row's ``content``, a whole CSV file, into records, without a shuffle."""
-    lines = F.expr(csv_text.records(csv_text.without_byte_order_mark("content")))
-    summary = f"""struct(coalesce({csv_text.fields("get(lines, 0)")}, array()) AS header,
-                         coalesce({csv_text.ends_inside_quotes("try_element_at(lines, -1)")}, false) AS open_quote)"""
-    files = uploads.withColumn("lines", computed_once(lines)).drop("content")
-    return explode_lines(files.selectExpr("*", "0L AS lines_before", f"inline(array({summary}))"))
+    lines = csv_text.records(csv_text.without_byte_order_mark("content"))
+    files = uploads.selectExpr("* EXCEPT (content)", f"{lines} AS lines").selectExpr(
+        "*",
+        f"coalesce({csv_text.fields('get(lines, 0)')}, array()) AS header",
+        f"coalesce({csv_text.ends_inside_quotes('try_element_at(lines, -1)')}, false) AS open_quote",
+        "0L AS lines_before",
+    )
+    return explode_lines(computed_once(files, "header", "open_quote"))
 
 
 def explode_lines(pieces: DataFrame) -> DataFrame:
-    """One row per record in ``lines``: consecutive records of a file, which has ``lines_before`` earlier ones."""
+    """One row per record in ``lines``: consecutive records of a file that has ``lines_before`` more."""
     body = "if(open_quote, array(), if(lines_before = 0, slice(lines, 2, size(lines)), lines))"
-    kept = pieces.drop("lines", "lines_before").columns
-    return (
-        pieces.selectExpr(*kept, "lines_before", f"posexplode_outer({body}) AS (line_no, line)")
-        .select(
-            *kept,
-            F.expr("greatest(lines_before, 1) + line_no AS record_no"),
-            computed_once(F.expr(csv_text.fields("line"))).alias("fields"),
-        )
+    records = pieces.selectExpr("* EXCEPT (lines)", f"posexplode_outer({body}) AS (line_no, line)").selectExpr(
+        "* EXCEPT (lines_before, line_no, line)",
+        "greatest(lines_before, 1) + line_no AS record_no",
+        f"{csv_text.fields('line')} AS fields",
     )
+    return computed_once(records, "fields")
+
+
+def _place(name: str | None) -> Column:
+    """Where the header first has the column, from 1; 0 if it doesn't."""
+    return F.lit(0) if name is None else F.array_position("header", name).cast("int")
 
 
-def has_column(name: str):
-    return F.array_contains("header", name)
+def has_column(name: str | None) -> Column:
+    return _place(name) > 0
 
 
-def field(name: str):
+def field(name: str | None) -> Column:
     """A record's field under the first header column of that name; null if it is empty or absent."""
-    place = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("fields", place - 1), F.lit(""))
+    return F.nullif(F.get("fields", _place(name) - 1), F.lit(""))
 
 
 def screen_uploads(records: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.fence import computed_once
 from siftline.model import Recipe
+from siftline.operators.fence import computed_once
 from siftline.sources.scratch import stage
 
 # The space and U+0009 to U+000D. No-break and other Unicode spaces are ordinary characters.
@@ -83,9 +83,10 @@ def with_dot_product(rows: DataFrame, vector: str, weights: np.ndarray, output:
     Terms are added in bucket order, so equal vectors give equal results to the last bit.
     """
     terms = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=vector, outputCol="_terms")
-    total = F.expr("aggregate(_terms.values, 0D, (total, term) -> total + term)")
-    unwrapped = terms.transform(rows).withColumn("_terms", F.unwrap_udt("_terms"))
-    return unwrapped.withColumn(output, computed_once(total)).drop("_terms")
+    # Fenced off, the stages before the interpreted sum stay in generated code.
+    products = computed_once(terms.transform(rows).withColumn("_terms", values_of("_terms")), "_terms")
+    total = f"aggregate(_terms, 0D, (total, term) -> total + term) AS {output}"
+    return computed_once(products.selectExpr("* EXCEPT (_terms)", total), output)
 
 
 def with_token_vector(rows: DataFrame, num_features: int, output: str = "tf") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions import strict_json
-from siftline.functions.fence import computed_once
+from siftline.operators.fence import computed_once
 
 ITEM_FIELDS = "id string, text string, label bigint"
 PREDICTION_FIELDS = "id string, pred int, prob double, ts string"
@@ -25,14 +25,25 @@ def _label(variant: str) -> str:
                     WHEN abs({number}) < 1 THEN 0 WHEN floor({number}) = 1 THEN 1 END"""
 
 
+def _decode(rows: DataFrame, labeled: bool) -> DataFrame:
+    fields = "id string, text string" + (", label variant" if labeled else "")
+    values = {name: _string_or_integer(name) for name in ("id", "text")}
+    if labeled:
+        values["label"] = _label("_item.label")
+    decoded = (
+        rows.selectExpr("*", f"{strict_json.parse_object('payload', fields)} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{strict_json.object_of('_parsed', 'payload')} AS _item")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
+    )
+    return computed_once(decoded, *values)
+
+
 def decode_items(rows: DataFrame, labeled: bool = False) -> DataFrame:
     """Decode ``payload`` into ``id``, ``text`` and ``reason``, which is null for a usable item.
 
     A valid item is one strict JSON object whose id and text are strings or integers. With ``labeled``
     it also needs a ``label``: "0", "1" or a number that truncates to one of them.
     """
-    wanted = "id string, text string" + (", label variant" if labeled else "")
-    values = [f"{_string_or_integer(name)} AS {name}" for name in ("id", "text")]
     checks = {
         "payload IS NULL": "'null_payload'",
         "_item IS NULL": f"if({strict_json.is_json('payload')}, 'not_object', 'bad_json')",
@@ -40,26 +51,21 @@ def decode_items(rows: DataFrame, labeled: bool = False) -> DataFrame:
         "text IS NULL": "'bad_text'",
     }
     if labeled:
-        values.append(f"{_label('_item.label')} AS label")
         checks |= {"_item.label IS NULL": "'no_label'", "label IS NULL": "'bad_label'"}
     reason = " ".join(f"WHEN {failed} THEN {name}" for failed, name in checks.items())
-    return (
-        rows.withColumn("_item", computed_once(F.expr(strict_json.json_object("payload", wanted))))
-        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .selectExpr("*", f"CASE {reason} END AS reason")
-        .drop("_item")
-    )
+    judged = _decode(rows, labeled).selectExpr("* EXCEPT (_item)", f"CASE {reason} END AS reason")
+    return computed_once(judged, "reason")
 
 
 def valid_items(rows: DataFrame) -> DataFrame:
     """The rows that can be scored, with ``id`` and ``text`` in place of ``payload``."""
-    return decode_items(rows).where("id IS NOT NULL AND text IS NOT NULL").drop("payload", "reason")
+    return _decode(rows, labeled=False).where("id IS NOT NULL AND text IS NOT NULL").drop("payload", "_item")
 
 
 def labeled_items(rows: DataFrame) -> DataFrame:
     """The rows that can be trained on, with ``id``, ``text`` and ``label`` in place of ``payload``."""
     usable = "id IS NOT NULL AND text IS NOT NULL AND label IS NOT NULL"
-    return decode_items(rows, labeled=True).where(usable).drop("payload", "reason")
+    return _decode(rows, labeled=True).where(usable).drop("payload", "_item")
 
 
 def item_payload() -> Column:

@@ -6,10 +6,10 @@ A message field is null if it is absent or of another JSON type, or if the messa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.fence import computed_once
 from siftline.functions.numeric import score_position
-from siftline.functions.strict_json import as_integer, as_number, as_string, json_object
+from siftline.functions.strict_json import as_integer, as_number, as_string, object_of, parse_object
 from siftline.functions.utc import utc_date, utc_floor
+from siftline.operators.fence import computed_once
 from siftline.operators.ordered import Running, window_sql, with_running
 
 _READERS = {
@@ -17,7 +17,7 @@ _READERS = {
     as_integer: ("rows", "rows_total", "rows_train", "rows_test"),
     as_number: ("train_time_sec", "predict_time_sec"),
 }
-_FIELDS = {name: read(f"_message.`{name}`") for read, names in _READERS.items() for name in names}
+_FIELDS = {name: read(f"_message.{name}") for read, names in _READERS.items() for name in names}
 _METRICS = {
     name: as_number(f"try_variant_get(_message.metrics, '$.{name}')") for name in ("auc", "f1", "accuracy")
 }
@@ -26,10 +26,13 @@ _METRICS = {
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
     """Replace ``msg`` by the named fields of it, or of its ``metrics``."""
     top_level = dict.fromkeys("metrics" if name in _METRICS else name for name in names)
-    message = F.expr(json_object("msg", ", ".join(f"`{name}` variant" for name in top_level)))
-    return events.withColumn("_message", computed_once(message)).selectExpr(
-        *events.drop("msg").columns, *(f"{(_FIELDS | _METRICS)[name]} AS `{name}`" for name in names)
+    parsed = parse_object("msg", ", ".join(f"{name} variant" for name in top_level))
+    read = (
+        events.selectExpr("*", f"{parsed} AS _parsed")
+        .selectExpr("* EXCEPT (msg, _parsed)", f"{object_of('_parsed', 'msg')} AS _message")
+        .selectExpr("* EXCEPT (_message)", *(f"{(_FIELDS | _METRICS)[name]} AS {name}" for name in names))
     )
+    return computed_once(read, *names)
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(ok = '1') AS n_ok"),
             F.expr("count_if(ok <> '1') AS n_failed"),
-            F.expr("sum(if(stage = 'train', rows_total, `rows`)) FILTER (WHERE ok = '1') AS rows_done"),
+            F.expr("sum(if(stage = 'train', rows_total, rows)) FILTER (WHERE ok = '1') AS rows_done"),
         )
         .withColumn("position", score_position("coalesce(seconds, 0)"))
     )
@@ -135,7 +138,7 @@ def audit_prediction_counts(events: DataFrame, predictions: DataFrame) -> DataFr
         with_fields(events.where("stage = 'predict' AND ok = '1'"), "out_key", "rows")
         .where("out_key IS NOT NULL")
         .groupBy("out_key")
-        .agg(F.expr("count(*) AS n_reports"), F.expr("sum(`rows`) AS rows_reported"))
+        .agg(F.expr("count(*) AS n_reports"), F.expr("sum(rows) AS rows_reported"))
     )
     stored = predictions.groupBy("out_key").agg(
         F.expr("count(*) AS rows_stored"), F.expr("count(*) - count(DISTINCT id) AS rows_repeated")

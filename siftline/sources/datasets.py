@@ -16,10 +16,10 @@ from siftline.sources.tables import spread
 
 @dataclass(frozen=True)
 class Columns:
-    """What a dataset calls its columns. Only the text column has to exist."""
+    """What a dataset calls its columns. Only the text column has to exist; with None, labels are ignored."""
 
     text: str = "text"
-    label: str = "label"
+    label: str | None = "label"
     id: str = "id"
 
 
@@ -75,7 +75,7 @@ def from_table(table: DataFrame, columns: Columns = Columns(), labeled: bool = F
         if name not in types:
             raise InvalidInput(f"The {role} column {name!r} is missing; the columns are {table.columns}")
 
-    def as_text(name: str) -> Column:
+    def as_text(name: str | None) -> Column:
         return F.expr(f"CAST({_quoted(name) if name in types else 'NULL'} AS string)")
 
     label, is_label = F.lit(None).cast("int"), F.lit(True)
