@@ -1,101 +1,123 @@
 """The command line: one subcommand per job. Each prints its report as JSON."""
 
-import argparse
 import json
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import SiftlineError
+from siftline.jobs import train as training
 from siftline.jobs.pack import pack_model
 from siftline.jobs.predict import predict_from_lists, score_dataset
 from siftline.jobs.push import push_csv
-from siftline.jobs.train import train_from_files, train_from_lists
 from siftline.operators import splits
-from siftline.plans.inputs import INPUT_LIST, OUTPUT_LIST, SERVING_MODEL
+from siftline.plans.inputs import INPUT_LIST, OUTPUT_LIST, SERVING_MODEL, STATUS_STREAM
 from siftline.plans.listing import named_queries
 from siftline.session import build_session
-from siftline.sources.datasets import Columns, read_dataset
+from siftline.sources.datasets import FORMATS, Columns, read_dataset
 from siftline.sources.files import replace_table
 from siftline.sources.journal import Journal
-from siftline.sources.lists import ListStore
+from siftline.sources.lists import Lists, ListStore
 from siftline.sources.models import load_model
-from siftline.sources.redis_lists import RedisListStore
+from siftline.sources.redis_lists import RedisJournal, RedisListStore
 from siftline.sources.tables import SCHEMAS
 from siftline.streaming.topic import Scorer
 
 
-class Commands:
-    """The subcommands, bound to a session and the parsed arguments."""
-
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark, self.args = spark, args
-        self.journal = Journal(spark, args.journal)
-        self.store = RedisListStore(spark) if args.redis else ListStore(spark, args.lists)
-
-    def push(self) -> dict:
-        """Load a CSV file or folder into a list."""
-        a = self.args
-        return push_csv(self.spark, a.csv, a.key, self.store, self.journal, a.flush, a.has_label, a.run_id)
-
-    def train(self) -> dict:
-        """Train, evaluate and save a model from labelled list items."""
-        a = self.args
-        return train_from_lists(self.store.read(a.in_key), self.journal, a.model_dir, spark_ml=a.spark_ml).report
-
-    def train_files(self) -> dict:
-        """Train, evaluate and save the wide model straight from CSV or Parquet files."""
-        a = self.args
-        columns = Columns(a.text_col, a.label_col, a.id_col)
-        options = {"test_share": a.test_size, "seed": a.seed, "spark_ml": a.spark_ml}
-        return train_from_files(self.spark, a.input, a.format, self.journal, a.model_dir, columns, **options).report
-
-    def predict(self) -> dict:
-        """Score list items with a saved model and append the predictions to a list."""
-        a = self.args
-        names = {"in_key": ",".join(a.in_key), "write_id": a.run_id}
-        entries = self.store.read(a.in_key)
-        return predict_from_lists(entries, self.store, a.out_key, self.journal, a.model_dir, **names).report
-
-    def score_files(self) -> dict:
-        """Score CSV or Parquet files with a saved model into a Parquet table."""
-        a = self.args
-        dataset = read_dataset(self.spark, a.input, a.format, Columns(a.text_col, None, a.id_col))
-        scores = score_dataset(dataset, load_model(self.spark, a.model_dir), self.journal, a.out)
-        return {"rows": scores.count(), "out": a.out}
-
-    def score_stream(self) -> dict:
-        """Score the topic records that arrive as Parquet files in a folder; resumes where it stopped."""
-        a = self.args
-        job = Scorer(self.spark, a.out, load_model(self.spark, a.model_dir))
-        records = self.spark.readStream.schema(SCHEMAS["topic_records"]).parquet(a.input)
-        job.start(records, interval=a.interval).awaitTermination()
-        return {"out": job.output}
-
-    def pack(self) -> dict:
-        """Bundle a model folder as a zip archive with metadata."""
-        return {"out": self.args.out, "files": pack_model(self.spark, self.args.model_dir, self.args.out).count()}
-
-    def show_list(self) -> dict:
-        """Show a list's length and its first items."""
-        entries = self.store.read([self.args.key])
-        return {"length": entries.count(), "items": [row.payload for row in entries.orderBy("pos").take(self.args.rows)]}
-
-    def show_status(self) -> dict:
-        """Show the latest events of the status log."""
-        return {"events": self._first_rows(self.journal.events().orderBy("entry_id", ascending=False))}
-
-    def query(self) -> dict:
-        """Run a named query on a folder of tables and write its result as a Parquet table."""
-        a = self.args
-        result = replace_table(named_queries()[a.name](self.spark, a.input), a.out)
-        return {"rows": result.count(), "out": a.out, "sample": self._first_rows(result)}
-
-    def _first_rows(self, rows: DataFrame) -> list[dict]:
-        return rows.limit(self.args.rows).toArrow().to_pylist()
+def _lists(spark: SparkSession, args: Namespace) -> Lists:
+    return RedisListStore(spark) if args.redis else ListStore(spark, args.lists)
 
 
+def _journal(spark: SparkSession, args: Namespace) -> Journal:
+    return RedisJournal(spark, args.journal, args.status_key) if args.redis else Journal(spark, args.journal)
+
+
+def _first_rows(rows: DataFrame, count: int) -> list[dict]:
+    return rows.limit(count).toArrow().to_pylist()
+
+
+def push(spark: SparkSession, args: Namespace) -> dict:
+    """Load a CSV file or folder into a list."""
+    lists, journal = _lists(spark, args), _journal(spark, args)
+    return push_csv(spark, args.csv, args.key, lists, journal, args.flush, args.has_label, args.run_id)
+
+
+def train(spark: SparkSession, args: Namespace) -> dict:
+    """Train, evaluate and save a model from labelled list items."""
+    entries = _lists(spark, args).read(args.in_key)
+    settings = replace(training.FOR_LISTS, spark_ml=args.spark_ml)
+    return training.train_from_lists(entries, _journal(spark, args), args.model_dir, settings).report
+
+
+def train_files(spark: SparkSession, args: Namespace) -> dict:
+    """Train, evaluate and save the wide model straight from CSV or Parquet files."""
+    journal, columns = _journal(spark, args), Columns(args.text_col, args.label_col, args.id_col)
+    settings = replace(training.FOR_FILES, test_share=args.test_size, seed=args.seed, spark_ml=args.spark_ml)
+    return training.train_from_files(spark, args.input, args.format, journal, args.model_dir, columns, settings).report
+
+
+def predict(spark: SparkSession, args: Namespace) -> dict:
+    """Score list items with a saved model and append the predictions to a list."""
+    lists = _lists(spark, args)
+    predicted = predict_from_lists(
+        lists.read(args.in_key),
+        lists,
+        args.out_key,
+        _journal(spark, args),
+        args.model_dir,
+        in_key=",".join(args.in_key),
+        write_id=args.run_id,
+    )
+    return predicted.report
+
+
+def score_files(spark: SparkSession, args: Namespace) -> dict:
+    """Score CSV or Parquet files with a saved model into a Parquet table."""
+    dataset = read_dataset(spark, args.input, args.format, Columns(args.text_col, None, args.id_col))
+    scores = score_dataset(dataset, load_model(spark, args.model_dir), _journal(spark, args), args.out)
+    return {"rows": scores.count(), "out": args.out}
+
+
+def score_stream(spark: SparkSession, args: Namespace) -> dict:
+    """Score the topic records that arrive as Parquet files in a folder; resumes where it stopped."""
+    job = Scorer(spark, args.out, load_model(spark, args.model_dir), args.forget_after)
+    records = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(args.input)
+    job.start(records, interval=args.interval).awaitTermination()
+    return {"out": job.output}
+
+
+def pack(spark: SparkSession, args: Namespace) -> dict:
+    """Bundle a model folder as a zip archive with metadata."""
+    return {"out": args.out, "files": pack_model(spark, args.model_dir, args.out).count()}
+
+
+def show_list(spark: SparkSession, args: Namespace) -> dict:
+    """Show a list's length and its first items."""
+    entries = _lists(spark, args).read([args.key])
+    return {"length": entries.count(), "items": [row.payload for row in entries.orderBy("pos").take(args.rows)]}
+
+
+def show_status(spark: SparkSession, args: Namespace) -> dict:
+    """Show the latest events of the status log."""
+    return {"events": _first_rows(_journal(spark, args).events().orderBy("entry_id", ascending=False), args.rows)}
+
+
+def query(spark: SparkSession, args: Namespace) -> dict:
+    """Run a named query on a folder of tables and write its result as a Parquet table."""
+    result = replace_table(named_queries()[args.name](spark, args.input), args.out)
+    return {"rows": result.count(), "out": args.out, "sample": _first_rows(result, args.rows)}
+
+
+COMMON_OPTIONS = {
+    "--master": {"help": "Spark master, if the session's settings don't name one"},
+    "--lists": {"help": "folder of the list store (default: $SIFTLINE_LISTS, else ./lists)"},
+    "--journal": {"default": "journal", "help": "folder of the status log and the quarantine"},
+    "--redis": {"action": "store_true", "help": "use the lists on the server named by $REDIS_HOST instead"},
+    "--status-key": {"default": STATUS_STREAM, "help": "with --redis, the stream that also gets the status events"},
+}
 OPTIONS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
     "--csv": {"required": True, "help": "CSV file, folder or pattern"},
@@ -107,50 +129,50 @@ OPTIONS = {
     "--model-dir": {"default": SERVING_MODEL, "help": "model folder"},
     "--spark-ml": {"action": "store_true", "help": "save the model as a Spark ML pipeline"},
     "--input": {"required": True, "help": "input file or folder"},
-    "--format": {"default": "csv", "choices": ["csv", "parquet"]},
-    "--text-col": {"default": Columns.text},
-    "--label-col": {"default": Columns.label},
-    "--id-col": {"default": Columns.id},
+    "--format": {"default": "csv", "type": str.lower, "choices": FORMATS, "help": "format of the input"},
+    "--text-col": {"default": Columns.text, "help": "name of the text column"},
+    "--label-col": {"default": Columns.label, "help": "name of the label column"},
+    "--id-col": {"default": Columns.id, "help": "name of the id column; ids are made if there is none"},
     "--test-size": {"type": float, "default": splits.FILE_TEST_SHARE, "help": "share of rows to hold out"},
-    "--seed": {"type": int, "default": splits.SEED},
+    "--seed": {"type": int, "default": splits.SEED, "help": "seed of the split"},
     "--out": {"required": True, "help": "where to write"},
     "--run-id": {"help": "name for this run; repeating a run under its name writes nothing twice"},
     "--interval": {"help": 'keep running, with a batch every so often, such as "1 minute"'},
+    "--forget-after": {"help": 'how long a redelivery may take, such as "7 days" (default: no limit)'},
     "--rows": {"type": int, "default": 10, "help": "how many rows to show"},
 }
+_DATASET = ("--input", "--format", "--text-col", "--id-col")
 SUBCOMMANDS = {
-    Commands.push: "--csv --key --flush --has-label --run-id",
-    Commands.train: "--in-key --model-dir --spark-ml",
-    Commands.train_files: "--input --format --text-col --label-col --id-col --test-size --seed --model-dir --spark-ml",
-    Commands.predict: "--in-key --out-key --model-dir --run-id",
-    Commands.score_files: "--input --format --text-col --id-col --model-dir --out",
-    Commands.score_stream: "--input --model-dir --out --interval",
-    Commands.pack: "--model-dir --out",
-    Commands.show_list: "--key --rows",
-    Commands.show_status: "--rows",
-    Commands.query: "name --input --out --rows",
+    push: ("--csv", "--key", "--flush", "--has-label", "--run-id"),
+    train: ("--in-key", "--model-dir", "--spark-ml"),
+    train_files: (*_DATASET, "--label-col", "--test-size", "--seed", "--model-dir", "--spark-ml"),
+    predict: ("--in-key", "--out-key", "--model-dir", "--run-id"),
+    score_files: (*_DATASET, "--model-dir", "--out"),
+    score_stream: ("--input", "--model-dir", "--out", "--interval", "--forget-after"),
+    pack: ("--model-dir", "--out"),
+    show_list: ("--key", "--rows"),
+    show_status: ("--rows",),
+    query: ("name", "--input", "--out", "--rows"),
 }
 
 
-def parser() -> argparse.ArgumentParser:
-    top = argparse.ArgumentParser(prog="siftline", description="Train, evaluate and serve text classifiers on Spark.")
-    top.add_argument("--master", help="Spark master, if the session's settings don't name one")
-    top.add_argument("--lists", help="folder of the list store (default: $SIFTLINE_LISTS, else ./lists)")
-    top.add_argument("--redis", action="store_true", help="use the lists on the server named by $REDIS_HOST instead")
-    top.add_argument("--journal", default="journal", help="folder of the status log and the quarantine")
-    subcommands = top.add_subparsers(required=True, metavar="COMMAND")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="siftline", description="Train, evaluate and serve text classifiers on Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in SUBCOMMANDS.items():
-        sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for option in options.split():
-            sub.add_argument(option, **OPTIONS[option])
-    return top
+        name = command.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in (*options, *COMMON_OPTIONS):
+            subparser.add_argument(option, **(OPTIONS | COMMON_OPTIONS)[option])
+    return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = parser().parse_args(argv)
+    """Run one subcommand, in a new session unless one is given, and return the exit status."""
+    args = build_parser().parse_args(argv)
     try:
-        report = args.command(Commands(spark or build_session(master=args.master), args))
+        report = args.command(spark or build_session(master=args.master), args)
     except SiftlineError as error:
         print(f"siftline: {error}", file=sys.stderr)
         return 1

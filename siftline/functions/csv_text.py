@@ -11,7 +11,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def without_byte_order_mark(text: str) -> str:
-    return rf"if(startswith({text}, '﻿'), substr({text}, 2), {text})"
+    return f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
 
 
 def after_quote(text: str) -> str:
@@ -37,7 +37,8 @@ def fields(record: str) -> str:
     """The unquoted fields of one element of ``records``."""
     line = rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
     raw = f"regexp_extract_all(concat(',', {line}), r',({_FIELD})', 1)"
-    unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"', '$1'), '""', '"')"""
+    # A quoted field is a series of quoted stretches; where two of them meet, they stand for one quote.
+    unquoted = r"""regexp_replace(field, r'\G"([^"]*+)"(?=("?))', '$1$2')"""
     return f"""if(contains({record}, '"'),
                   transform({raw}, field -> if(startswith(field, '"'), {unquoted}, field)),
                   split({line}, ','))"""

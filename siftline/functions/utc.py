@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_MINUTE = 60_000_000
+
 
 def _day(instant: str) -> str:
-    micros, per_day = f"unix_micros({instant})", 86_400_000_000
+    micros, per_day = f"unix_micros({instant})", 24 * 60 * MICROS_PER_MINUTE
     return f"date_from_unix_date(CAST(({micros} - pmod({micros}, {per_day})) DIV {per_day} AS int))"
 
 
@@ -28,7 +30,7 @@ def utc_month(instant: str) -> Column:
 def utc_floor(instant: str, minutes: int) -> Column:
     """The start of the span of so many minutes, counted from the epoch, that holds the instant."""
     micros = f"unix_micros({instant})"
-    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {minutes * 60_000_000}))")
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {minutes * MICROS_PER_MINUTE}))")
 
 
 def utc_text(instant: str) -> Column:

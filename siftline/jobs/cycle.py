@@ -10,11 +10,11 @@ from siftline.jobs.train import train_from_lists
 from siftline.operators.items import PREDICTION_FIELDS, unpack
 from siftline.session import run_together
 from siftline.sources.journal import Journal
-from siftline.sources.lists import ListStore
+from siftline.sources.lists import Lists
 
 
 def load_train_predict(
-    records: DataFrame, store: ListStore, journal: Journal, in_key: str, out_key: str, model_dir: str, bundle_path: str
+    records: DataFrame, store: Lists, journal: Journal, in_key: str, out_key: str, model_dir: str, bundle_path: str
 ) -> DataFrame:
     """Train on the CSV files with ``has_label`` and score the others, both by way of the list ``in_key``.
 

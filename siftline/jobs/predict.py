@@ -1,25 +1,25 @@
 """Scoring with a saved model: lists into an output list, datasets into a table, and backlogs."""
 
-import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import EmptyInput
 from siftline.functions.utc import utc_now_text
-from siftline.jobs.train import SECOND_DECIMALS
+from siftline.jobs.reports import Stopwatch
 from siftline.model import Model
-from siftline.operators.items import decode_items, prediction_payload
+from siftline.operators.items import prediction_payload, screen_items
 from siftline.operators.ordered import equal_ranges
 from siftline.operators.scoring import score
 from siftline.operators.skew import lookup_join
 from siftline.session import run_together
 from siftline.sources import files
+from siftline.sources.catalog import ModelCatalog
 from siftline.sources.datasets import Dataset
 from siftline.sources.journal import Journal
-from siftline.sources.lists import ListStore
-from siftline.sources.models import ModelCatalog, load_model
+from siftline.sources.lists import Lists, ListStore
+from siftline.sources.models import load_model
 from siftline.sources.scratch import stage, stage_counting
 
 # Item columns of an output store: JSON predictions with the entry that each scores, or typed ones.
@@ -35,43 +35,41 @@ class Predicted:
     entries: DataFrame
 
 
+def _saved_model(spark: SparkSession, model_dir: str, catalog: ModelCatalog | None) -> Model:
+    return catalog.load(model_dir) if catalog else load_model(spark, model_dir)
+
+
 def _score_entries(entries: DataFrame, model: Model) -> tuple[DataFrame, dict[str, int]]:
     """Parse and score in one pass. Invalid items stay, with their reason and payload."""
-    decoded = decode_items(entries).withColumns(
-        {"text": F.expr("if(reason IS NULL, text, '')"), "payload": F.expr("if(reason IS NULL, NULL, payload)")}
-    )
     return stage_counting(
-        score(decoded, model).drop("z"), valid="reason IS NULL", decoded="NOT reason <=> 'bad_json'"
+        score(screen_items(entries), model).drop("z"),
+        valid="reason IS NULL",
+        invalid="reason IS NOT NULL",
+        decoded="NOT reason <=> 'bad_json'",
     )
 
 
-def _publish(scored: DataFrame, output: ListStore, out_key: str, journal: Journal, write_id: str | None) -> DataFrame:
+def _append_predictions(scored: DataFrame, output: Lists, out_key: str, write_id: str | None = None) -> DataFrame:
     predictions = scored.where("reason IS NULL").select(
         F.lit(out_key).alias("list_key"),
         F.col("list_key").alias("source_key"),
         F.col("pos").alias("source_pos"),
-        *("id", "pred", "prob"),
+        "id",
+        "pred",
+        "prob",
         F.lit(utc_now_text()).alias("ts"),
     )
     source = ["source_key", "source_pos"]
-    appended, _ = run_together(
-        scored.sparkSession,
-        [
-            lambda: output.append(predictions, source, [prediction_payload(), *source], write_id=write_id),
-            lambda: journal.reject_items(scored, write_id),
-        ],
-    )
-    return appended
+    return output.append(predictions, source, [prediction_payload(), *source], write_id=write_id)
 
 
-def _report(rows: int, out_key: str, model_dir: str, started: float) -> dict:
-    seconds = round(time.perf_counter() - started, SECOND_DECIMALS)
-    return {"rows": rows, "out_key": out_key, "model_dir": model_dir, "predict_time_sec": seconds}
+def _report(rows: int, out_key: str, model_dir: str, stopwatch: Stopwatch) -> dict:
+    return {"rows": rows, "out_key": out_key, "model_dir": model_dir, "predict_time_sec": stopwatch.seconds()}
 
 
 def predict_from_lists(
     entries: DataFrame,
-    output: ListStore,
+    output: Lists,
     out_key: str,
     journal: Journal,
     model_dir: str,
@@ -85,52 +83,75 @@ def predict_from_lists(
     go to the quarantine. If no entry is JSON, the job logs ``empty_input`` under the input's name
     ``in_key`` and raises ``EmptyInput``. A run that is repeated under its ``write_id`` writes nothing.
     """
-    started = time.perf_counter()
-    model = catalog.load(model_dir) if catalog else load_model(entries.sparkSession, model_dir)
-    scored, n = _score_entries(entries, model)
+    spark, stopwatch = entries.sparkSession, Stopwatch()
+    write_id = write_id and f"predict {write_id}"
+    scored, n = _score_entries(entries, _saved_model(spark, model_dir, catalog))
     if not n["decoded"]:
         journal.reject_items(scored)
         journal.log("predict", False, {"error": "empty_input", "in_key": in_key})
         raise EmptyInput(f"There is nothing to score in {in_key or 'the input lists'}")
-    appended = _publish(scored, output, out_key, journal, write_id)
-    report = _report(n["valid"], out_key, model_dir, started)
+    appended, _ = run_together(
+        spark,
+        [
+            lambda: _append_predictions(scored, output, out_key, write_id),
+            lambda: journal.reject_items(scored, write_id),
+        ],
+    )
+    report = _report(n["valid"], out_key, model_dir, stopwatch)
     journal.log("predict", True, report, write_id)
     return Predicted(report, appended)
 
 
-def predict_resumably(
-    entries: DataFrame,
-    output_path: str,
-    out_key: str,
-    journal: Journal,
-    model_dir: str,
-    catalog: ModelCatalog | None = None,
-    portions: int = 8,
-    stop_after: int | None = None,
-) -> dict | None:
-    """Score the entries that ``out_key`` has no prediction for yet, committing portion by portion.
+class ResumablePrediction:
+    """A scoring run that commits portion by portion, so that it may die anywhere and be run again.
 
     Portions are ascending ranges of ``pos``, so what is done is always a head of each input list, and the
-    output itself tells where to go on. A run may therefore die anywhere, or be told to ``stop_after``
-    some portions, and the next one finishes the job; that one also picks up newly appended items.
-    Returns the report, or None if portions are left.
+    ``output`` itself tells where to go on. A later run also picks up the items appended since. Flushing an
+    input list starts its positions anew, so it calls for a new ``out_key``.
     """
-    spark, started = entries.sparkSession, time.perf_counter()
-    model = catalog.load(model_dir) if catalog else load_model(spark, model_dir)
-    output = ListStore(spark, output_path, TRACED_PREDICTIONS)
-    done = output.read([out_key]).groupBy(F.col("source_key").alias("list_key")).agg(F.expr("max(source_pos) AS done"))
-    pending = lookup_join(entries, done, "list_key", "left").where("done IS NULL OR pos > done").drop("done")
-
-    ranges = equal_ranges(pending, "pos", portions)
-    for portion in ranges[:stop_after]:
-        scored, n = _score_entries(portion, model)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_path: str,
+        out_key: str,
+        journal: Journal,
+        model_dir: str,
+        catalog: ModelCatalog | None = None,
+    ):
+        self.output = ListStore(spark, output_path, TRACED_PREDICTIONS)
+        self.out_key = out_key
+        self.journal = journal
+        self.model_dir = model_dir
+        self.model = _saved_model(spark, model_dir, catalog)
+
+    def pending(self, entries: DataFrame) -> DataFrame:
+        """The entries after the last one of their list that has a prediction."""
+        by_source = self.output.read([self.out_key]).groupBy(F.col("source_key").alias("list_key"))
+        marked = lookup_join(entries, by_source.agg(F.max("source_pos").alias("done")), "list_key", "left")
+        return marked.where("done IS NULL OR pos > done").drop("done")
+
+    def run(self, entries: DataFrame, portions: int = 8, stop_after: int | None = None) -> dict | None:
+        """Score the pending entries. Returns the report, or None if ``stop_after`` left portions undone."""
+        stopwatch = Stopwatch()
+        ranges = equal_ranges(self.pending(entries), "pos", portions)
+        for portion in ranges[:stop_after]:
+            self._commit(portion)
+        if stop_after is not None and stop_after < len(ranges):
+            return None
+        rows = self.output.read([self.out_key]).count()
+        report = _report(rows, self.out_key, self.model_dir, stopwatch)
+        self.journal.log("predict", True, report, write_id=f"{self.output.folder.path} {self.out_key} {rows}")
+        return report
+
+    def _commit(self, portion: DataFrame) -> None:
+        """The predictions are written last, since they mark the portion as done."""
+        scored, n = _score_entries(portion, self.model)
+        if n["invalid"]:
+            known = self.journal.quarantine("list_items").read()
+            self.journal.reject_items(scored.join(known, ["list_key", "pos", "payload"], "left_anti"))
         if n["valid"]:
-            _publish(scored, output, out_key, journal, None)
-    if stop_after is not None and stop_after < len(ranges):
-        return None
-    report = _report(output.read([out_key]).count(), out_key, model_dir, started)
-    journal.log("predict", True, report, write_id=f"{output_path} {out_key} {len(output.folder.batches())}")
-    return report
+            _append_predictions(scored, self.output, self.out_key)
 
 
 def score_dataset(dataset: Dataset, model: Model, journal: Journal, path: str) -> DataFrame:

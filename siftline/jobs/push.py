@@ -12,7 +12,7 @@ from siftline.operators.skew import lookup_join
 from siftline.session import run_together
 from siftline.sources.csv_files import read_csv_records
 from siftline.sources.journal import Journal
-from siftline.sources.lists import ListStore
+from siftline.sources.lists import Lists
 from siftline.sources.scratch import stage
 
 
@@ -26,7 +26,7 @@ class Pushed:
 
 def last_flushes(uploads: DataFrame) -> DataFrame:
     """For each list that is flushed, the ``last_flush_id`` among the uploads."""
-    return uploads.where("flush_first").groupBy("list_key").agg(F.expr("max(upload_id) AS last_flush_id"))
+    return uploads.where("flush_first").groupBy("list_key").agg(F.max("upload_id").alias("last_flush_id"))
 
 
 def after_last_flush(items: DataFrame, flushes: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def log_pushes(journal: Journal, reports: DataFrame, write_id: str | None = None
     journal.log_all("push", reports.where("ok").selectExpr("upload_id", "ok", message), write_id, "upload_id")
 
 
-def push_uploads(records: DataFrame, store: ListStore, journal: Journal, write_id: str | None = None) -> Pushed:
+def push_uploads(records: DataFrame, store: Lists, journal: Journal, write_id: str | None = None) -> Pushed:
     """Apply many loads as if one by one in ``upload_id`` order, in one pass and one atomic write.
 
     Takes CSV records whose files have a ``list_key``, ``flush_first`` and ``has_label``. Only a list's
     last flush matters, so what came before it is never written. A flush holds even if its file is
     refused. Skipped records go to the quarantine.
     """
-    spark = records.sparkSession
+    write_id = write_id and f"push {write_id}"
     screened = stage(screen_uploads(records))
     reports = upload_reports(screened)
 
@@ -58,10 +58,7 @@ def push_uploads(records: DataFrame, store: ListStore, journal: Journal, write_i
         origin = ["upload_id", "record_no"]
         return store.append(after_last_flush(items, flushes), origin, [item_payload(), *origin], flushes, write_id)
 
-    entries, *_ = run_together(
-        spark,
-        [append, lambda: journal.reject_records(screened, write_id)],
-    )
+    entries, _ = run_together(records.sparkSession, [append, lambda: journal.reject_records(screened, write_id)])
     log_pushes(journal, reports, write_id)
     return Pushed(reports, entries)
 
@@ -70,7 +67,7 @@ def push_csv(
     spark: SparkSession,
     path: str,
     key: str,
-    store: ListStore,
+    store: Lists,
     journal: Journal,
     flush: bool = False,
     has_label: bool = False,

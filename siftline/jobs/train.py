@@ -1,27 +1,39 @@
 """Training a classifier from lists or from files: split, fit, evaluate, save and report."""
 
-import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput, NotEnoughRows
+from siftline.jobs.reports import METRIC_DECIMALS, Stopwatch
 from siftline.model import STANDARD, WIDE, Model, Recipe
 from siftline.operators import splits
 from siftline.operators.features import vectorize
-from siftline.operators.fitting import fit
-from siftline.operators.items import decode_items
+from siftline.operators.fitting import fit, fit_pipeline
+from siftline.operators.items import screen_items
 from siftline.operators.metrics import METRICS, OUTCOMES, evaluate
 from siftline.operators.scoring import score_vectors
 from siftline.session import run_together
 from siftline.sources.datasets import Columns, Dataset, read_dataset
 from siftline.sources.journal import Journal
-from siftline.sources.models import save_model, save_pipeline
+from siftline.sources.models import from_pipeline, save_model, save_pipeline
 from siftline.sources.scratch import stage_counting
 
-METRIC_DECIMALS = 4
-SECOND_DECIMALS = 3
+
+@dataclass(frozen=True)
+class Settings:
+    """What to fit and what to hold out. With ``spark_ml`` the model is saved as a Spark ML pipeline."""
+
+    recipe: Recipe
+    test_share: float
+    seed: int = splits.SEED
+    spark_ml: bool = False
+
+
+FOR_LISTS = Settings(STANDARD, splits.LIST_TEST_SHARE)
+FOR_FILES = Settings(WIDE, splits.FILE_TEST_SHARE)
 
 
 @dataclass(frozen=True)
@@ -38,107 +50,87 @@ class Training:
     report: dict
 
 
-def _fit_and_save(
-    vectors: DataFrame,
-    rows_total: int,
-    rows_test: int,
-    recipe: Recipe,
-    model_dir: str,
-    spark_ml: bool,
-    borrow: bool = False,
-) -> Training:
-    """Fit on the staged vectors that are not ``is_test``, evaluate on the others and save the model.
+def _fit_and_save(vectors: DataFrame, test: DataFrame, rows_total: int, model_dir: str, settings: Settings) -> Training:
+    """Fit on the staged vectors that are not ``is_test``, then evaluate on ``test`` while the model is saved."""
+    spark, train, stopwatch = vectors.sparkSession, vectors.where("NOT is_test"), Stopwatch()
+    if settings.spark_ml:
+        pipeline = fit_pipeline(train, settings.recipe)
+        model, save = from_pipeline(pipeline), partial(save_pipeline, spark, pipeline, model_dir)
+    else:
+        model = fit(train, settings.recipe).model
+        save = partial(save_model, spark, model, model_dir)
+    seconds = stopwatch.seconds()
 
-    With ``borrow``, one training row stands in for an empty test set. With ``spark_ml`` the model is
-    saved as a Spark ML pipeline.
-    """
-    spark = vectors.sparkSession
-    started = time.perf_counter()
-    fitted = fit(vectors.where("NOT is_test"), recipe)
-    seconds = time.perf_counter() - started
-
-    def save() -> None:
-        if spark_ml:
-            save_pipeline(spark, fitted.stages, model_dir)
-        else:
-            save_model(spark, fitted.model, model_dir)
-
-    test = vectors.where("is_test")
-    if borrow and not rows_test:
-        test = vectors.orderBy(F.xxhash64("tf", "label")).limit(1)
-    measured, _ = run_together(spark, [evaluate(score_vectors(test, fitted.model)).first, save])
+    measured, _ = run_together(spark, [evaluate(score_vectors(test, model)).first, save])
     report = {
         "rows_total": rows_total,
-        "rows_train": rows_total - rows_test,
+        "rows_train": model.num_docs,
         "rows_test": measured.n_rows,
         "metrics": {name: round(measured[name], METRIC_DECIMALS) for name in METRICS if measured[name] is not None},
         "model_dir": model_dir,
-        "train_time_sec": round(seconds, SECOND_DECIMALS),
+        "train_time_sec": seconds,
     }
-    return Training(fitted.model, vectors, {name: measured[name] for name in (*OUTCOMES, *METRICS)}, report)
+    return Training(model, vectors, {name: measured[name] for name in (*OUTCOMES, *METRICS)}, report)
 
 
-def train_from_lists(
-    entries: DataFrame,
-    journal: Journal,
-    model_dir: str,
-    recipe: Recipe = STANDARD,
-    test_share: float = splits.LIST_TEST_SHARE,
-    seed: int = splits.SEED,
-    spark_ml: bool = False,
-) -> Training:
+def _refusal(journal: Journal, rows: int, why: str) -> NotEnoughRows:
+    journal.log("train", False, {"error": "not_enough_rows", "rows": rows})
+    return NotEnoughRows(why)
+
+
+def train_from_lists(entries: DataFrame, journal: Journal, model_dir: str, settings: Settings = FOR_LISTS) -> Training:
     """Train on the labelled items among list entries; the others go to the quarantine.
 
     The payloads are parsed and hashed once. With fewer than ten labelled items the job logs
-    ``not_enough_rows`` and raises ``NotEnoughRows``.
+    ``not_enough_rows`` and raises ``NotEnoughRows``. If none is held out, one training item stands in for
+    the test set. The reported time is that of the fit.
     """
-    decoded = decode_items(entries, labeled=True).withColumns(
-        {
-            "text": F.expr("if(reason IS NULL, text, '')"),
-            "payload": F.expr("if(reason IS NULL, NULL, payload)"),
-            "is_test": splits.held_out(["list_key", "pos"], test_share, seed),
-        }
+    is_test = splits.held_out(["list_key", "pos"], settings.test_share, settings.seed)
+    screened = screen_items(entries, labeled=True).withColumn("is_test", is_test)
+    items, n = stage_counting(
+        vectorize(screened, settings.recipe), total="reason IS NULL", test="reason IS NULL AND is_test"
     )
-    items, n = stage_counting(vectorize(decoded, recipe), total="reason IS NULL", test="reason IS NULL AND is_test")
-    journal.reject_items(items)
-    if n["total"] < splits.MIN_TRAINING_ROWS:
-        journal.log("train", False, {"error": "not_enough_rows", "rows": n["total"]})
-        raise NotEnoughRows(f"Training takes {splits.MIN_TRAINING_ROWS} labelled items, but there are {n['total']}")
+    if n["total"] < splits.MIN_TRAINING_ROWS or n["total"] == n["test"]:
+        journal.reject_items(items)
+        why = f"Training takes {splits.MIN_TRAINING_ROWS} labelled items, not all held out; there are {n['total']}"
+        raise _refusal(journal, n["total"], why)
+
     vectors = items.where("reason IS NULL").drop("reason", "payload")
-    training = _fit_and_save(vectors, n["total"], n["test"], recipe, model_dir, spark_ml, borrow=True)
+    test = vectors.where("is_test") if n["test"] else vectors.orderBy(F.xxhash64("list_key", "pos")).limit(1)
+    training, _ = run_together(
+        entries.sparkSession,
+        [lambda: _fit_and_save(vectors, test, n["total"], model_dir, settings), lambda: journal.reject_items(items)],
+    )
     journal.log("train", True, training.report)
     return training
 
 
-def train_from_dataset(
-    dataset: Dataset,
-    journal: Journal,
-    model_dir: str,
-    recipe: Recipe = WIDE,
-    test_share: float = splits.FILE_TEST_SHARE,
-    seed: int = splits.SEED,
-    spark_ml: bool = False,
-) -> Training:
-    """Train on a labelled dataset, quarantining what it rejects. Fails if no row is left to train on."""
+def train_from_dataset(dataset: Dataset, journal: Journal, model_dir: str, settings: Settings = FOR_FILES) -> Training:
+    """Train on a labelled dataset, quarantining what it rejects.
+
+    Raises ``NotEnoughRows`` if no row is left to train on. The reported time runs from reading to saving.
+    """
+    stopwatch = Stopwatch()
     if dataset.key:
-        split = dataset.rows.withColumn("is_test", splits.held_out(dataset.key, test_share, seed))
+        split = dataset.rows.withColumn("is_test", splits.held_out(dataset.key, settings.test_share, settings.seed))
     else:
-        split = splits.split_unkeyed(dataset.rows, test_share, seed)
+        split = splits.split_unkeyed(dataset.rows, settings.test_share, settings.seed)
     (vectors, n), rejected = run_together(
         split.sparkSession,
         [
-            lambda: stage_counting(vectorize(split, recipe), total="true", test="is_test"),
+            lambda: stage_counting(vectorize(split, settings.recipe), total="true", test="is_test"),
             lambda: journal.quarantine(dataset.kind).append(dataset.rejected),
         ],
     )
     if not n["total"] and (lacking := rejected.where("reason = 'missing_columns'").first()):
         raise InvalidInput(f"The text or label column is missing; {lacking.file_name} has {lacking.fields}")
     if n["total"] == n["test"]:
-        journal.log("train", False, {"error": "not_enough_rows", "rows": n["total"]})
-        raise NotEnoughRows(f"None of the dataset's {n['total']} usable rows is left to train on")
-    training = _fit_and_save(vectors, n["total"], n["test"], recipe, model_dir, spark_ml)
-    journal.log("train", True, training.report)
-    return training
+        raise _refusal(journal, n["total"], f"None of the dataset's {n['total']} usable rows is left to train on")
+
+    training = _fit_and_save(vectors, vectors.where("is_test"), n["total"], model_dir, settings)
+    report = training.report | {"train_time_sec": stopwatch.seconds()}
+    journal.log("train", True, report)
+    return replace(training, report=report)
 
 
 def train_from_files(
@@ -148,11 +140,8 @@ def train_from_files(
     journal: Journal,
     model_dir: str,
     columns: Columns = Columns(),
-    recipe: Recipe = WIDE,
-    test_share: float = splits.FILE_TEST_SHARE,
-    seed: int = splits.SEED,
-    spark_ml: bool = False,
+    settings: Settings = FOR_FILES,
 ) -> Training:
     """Train straight from a "csv" or "parquet" file or folder whose columns have the given names."""
     dataset = read_dataset(spark, path, file_format, columns, labeled=True)
-    return train_from_dataset(dataset, journal, model_dir, recipe, test_share, seed, spark_ml)
+    return train_from_dataset(dataset, journal, model_dir, settings)

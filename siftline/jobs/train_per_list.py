@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import uniform_draw
-from siftline.jobs.train import METRIC_DECIMALS
+from siftline.jobs.reports import METRIC_DECIMALS
 from siftline.model import STANDARD, Model, Recipe, inverse_document_frequency
 from siftline.operators import features, splits
 from siftline.operators.fitting import fit_each
@@ -114,10 +114,10 @@ def train_each_list(
                        WHEN min(label) = max(label) THEN 'one_class' ELSE 'trained' END"""
     lists, n = stage_counting(
         vectors.groupBy("list_key").agg(
-            F.expr("count(*) AS rows_total"),
+            F.count("*").alias("rows_total"),
             F.expr(f"{outcome} AS outcome"),
-            F.expr("min(draw) AS lowest"),
-            F.expr("max(draw) AS highest"),
+            F.min("draw").alias("lowest"),
+            F.max("draw").alias("highest"),
             (F.sum(F.size(features.buckets_of()) + 1) > max_entries_in_one_task).alias("is_large"),
         ),
         large="is_large AND outcome = 'trained'",
@@ -143,7 +143,8 @@ def train_each_list(
             *(f"round({name}, {METRIC_DECIMALS}) AS {name}" for name in METRICS),
         )
     )
-    success = f"struct(rows_total, rows_train, rows_test, struct({', '.join(METRICS)}) AS metrics, list_key AS model_dir)"
+    metrics = f"struct({', '.join(METRICS)}) AS metrics"
+    success = f"struct(rows_total, rows_train, rows_test, {metrics}, list_key AS model_dir)"
     failure = "struct(outcome AS error, rows_total AS rows, list_key AS key)"
     message = f"if(outcome = 'trained', to_json({success}), to_json({failure})) AS msg"
     journal.log_all("train", reports.selectExpr("outcome = 'trained' AS ok", message))

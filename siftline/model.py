@@ -9,6 +9,9 @@ from siftline.errors import InvalidInput
 # Models are shipped to every task as dense vectors, so this width bounds them at 32 MiB.
 MAX_FEATURES = 1 << 22
 
+# The fields of a model that have one element per bucket.
+ARRAYS = ("bucket", "doc_freq", "idf", "coef")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -72,5 +75,10 @@ class Model:
         """For each bucket, what one token in it adds to the log odds of spam."""
         return self.dense(self.idf * self.coef)
 
+    def with_weights(self, weights: np.ndarray, intercept: float) -> "Model":
+        """The model with the coefs that give these ``weights`` under its idf, where that is not 0."""
+        coef = np.divide(weights[self.bucket], self.idf, out=np.zeros_like(self.idf), where=self.idf > 0)
+        return replace(self, coef=coef, intercept=float(intercept))
+
     def with_recipe(self, **changes) -> "Model":
         return replace(self, recipe=replace(self.recipe, **changes))

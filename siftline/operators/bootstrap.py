@@ -72,7 +72,7 @@ def bootstrap_intervals(pairs: DataFrame, resamples: int = 200, level: float = 0
         .mapInArrow(lambda batches: _reduce_range(batches, resamples), schema)
         .withColumn("wins", F.expr(add_earlier_wins(window_sql(["resample"], ["score"]))["wins"]))
         .groupBy("resample")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where("n_spam > 0 AND n_wanted > 0")
         .selectExpr("resample", *(f"{formula} AS {name}" for name, formula in METRICS.items()))
         .unpivot("resample", list(METRICS), "metric", "value")

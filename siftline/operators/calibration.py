@@ -70,11 +70,11 @@ def _histograms(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"floor(x * {CELLS_PER_UNIT}) AS x_cell", f"floor(asinh(z) * {CELLS_PER_UNIT}) AS z_cell")
         .groupBy("out_key", "slope", "intercept", "label", "x_cell", "z_cell")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(x) AS mean"),
-            F.expr("stddev_pop(x) AS deviation"),
-            F.expr("min(x) AS low"),
-            F.expr("max(x) AS high"),
+            F.count("*").alias("n"),
+            F.avg("x").alias("mean"),
+            F.stddev_pop("x").alias("deviation"),
+            F.min("x").alias("low"),
+            F.max("x").alias("high"),
             F.expr("sum(greatest(z, 0) + log1p(exp(-abs(z)))) AS softplus"),
         )
     )

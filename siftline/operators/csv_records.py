@@ -57,12 +57,13 @@ def screen_uploads(records: DataFrame) -> DataFrame:
     Adds the file's ``problem`` and ``missing`` columns, the ``reason`` for skipping a record, and ``id``,
     ``text`` and ``label``. ``accepted`` marks the records to load. Only skipped ones keep their ``fields``.
     """
+    missing = f"nullif(array_join(array_except({REQUIRED_COLUMNS}, header), ','), '')"
     return (
         records.withColumns({name: field(name) for name in ("id", "text", "label")})
         .withColumns(
             {
                 "label": F.expr(f"if(has_label, {csv_text.plain_integer('label')}, NULL)"),
-                "missing": F.expr(f"if(open_quote, NULL, nullif(array_join(array_except({REQUIRED_COLUMNS}, header), ','), ''))"),
+                "missing": F.expr(f"if(open_quote, NULL, {missing})"),
             }
         )
         .selectExpr(
@@ -86,7 +87,7 @@ def upload_reports(screened: DataFrame) -> DataFrame:
     """One row per file of ``screen_uploads``: whether it is ``ok``, and its loaded and skipped rows."""
     return (
         screened.groupBy("upload_id", "file_name", "list_key", "flush_first", "problem", "missing")
-        .agg(F.expr("count_if(accepted) AS rows_pushed"), F.expr("count(reason) AS rows_skipped"))
+        .agg(F.expr("count_if(accepted) AS rows_pushed"), F.count("reason").alias("rows_skipped"))
         .selectExpr("*", "problem IS NULL AS ok")
     )
 
@@ -102,5 +103,5 @@ def column_types(records: DataFrame) -> DataFrame:
         .selectExpr("upload_id", "if(size(fields) = size(header), fields, NULL) AS fields", "posexplode(header)")
         .selectExpr("upload_id", "pos + 1 AS column_no", "col AS column_name", "nullif(get(fields, pos), '') AS value")
         .groupBy("upload_id", "column_no", "column_name")
-        .agg(F.expr("count(value) AS n_values"), F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"))
+        .agg(F.count("value").alias("n_values"), F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"))
     )

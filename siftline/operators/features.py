@@ -116,7 +116,7 @@ def document_frequencies(
     hits = vectors.select(buckets.alias("bucket"), F.expr("1L AS doc_freq"))
     if known is not None:
         hits = hits.unionByName(known.select("bucket", "doc_freq"))
-    counts = stage(hits.groupBy("bucket").agg(F.expr("sum(doc_freq) AS doc_freq")))
+    counts = stage(hits.groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq")))
     new_docs = counts.where(f"bucket = {_EVERY_DOCUMENT}").agg(F.expr("coalesce(sum(doc_freq), 0)")).scalar()
     return (
         counts.where(f"bucket <> {_EVERY_DOCUMENT}")

@@ -1,41 +1,40 @@
 """Distributed fits on tables of term counts ``tf`` and a ``label`` of 0 or 1.
 
 Every pass over the data runs on the executors and is summed in a tree. Only vectors of the model's
-width, never rows, reach the application.
+width, never rows, reach the application. The fits read their input more than once, so stage it first.
 """
 
 import math
 import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from typing import TypeVar
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from siftline.model import Model, Recipe, inverse_document_frequency
+from siftline.model import Model, Recipe
 from siftline.operators import features
 from siftline.operators.logistic import Examples, minimize
 from siftline.session import run_together
-from siftline.sources.scratch import cached, stage
+from siftline.sources.scratch import broadcasting, cached, stage
 
-Key = TypeVar("Key")
-
-ENTRIES_PER_TASK = 250_000
+ENTRIES_PER_TASK = 1_000_000
 TREE_FAN_IN = 32
 RELATIVE_GAP = 1e-4
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, the same model as Spark ML stages, and the training objective after each iteration."""
+    """A model, and its training objective at the start and after each iteration."""
 
     model: Model
-    stages: PipelineModel
     losses: list[float]
 
 
@@ -44,50 +43,85 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).first())
 
 
-def _task_count(doc_freq: np.ndarray) -> int:
-    """Each task returns a whole gradient per pass, so none should have less work than that costs."""
-    return max(2, math.ceil(doc_freq.sum() / max(ENTRIES_PER_TASK, len(doc_freq))))
+def absorb_documents(model: Model, vectors: DataFrame) -> Model:
+    """Add the vectors to a model's document frequencies, rescaling its coefs so that it scores as before."""
+    idf = features.fit_idf(vectors)
+    doc_freq = np.array(idf.docFreq, np.int64) + model.dense(model.doc_freq)
+    recounted = Model.from_dense(model.recipe, model.num_docs + idf.numDocs, doc_freq, np.zeros(len(doc_freq)), 0.0)
+    return recounted.with_weights(model.weights(), model.intercept)
+
+
+def _sized_for_passes(vectors: DataFrame, doc_freq: np.ndarray) -> DataFrame:
+    """Merge small partitions: each task returns a whole gradient per pass, and should have more work than that."""
+    return vectors.coalesce(max(1, math.ceil(doc_freq.sum() / ENTRIES_PER_TASK)))
 
 
 def _tree_depth(tasks: int) -> int:
     return max(1, math.ceil(math.log(max(tasks, 1), TREE_FAN_IN)))
 
 
+def _regression(rows: DataFrame, vector: str, recipe: Recipe) -> LogisticRegressionModel:
+    depth = max(2, _tree_depth(rows.rdd.getNumPartitions()))
+    estimator = LogisticRegression(
+        featuresCol=vector, maxIter=recipe.max_iter, regParam=recipe.penalty, aggregationDepth=depth
+    )
+    return estimator.fit(rows)
+
+
+def _narrow_tfidf(seen: Broadcast[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``tf`` into TF-IDF vectors over the seen buckets only, given each bucket's column and each column's idf."""
+    column_of, idf = seen.value
+    for batch in batches:
+        kind, _, buckets, counts = batch["tf"].flatten()
+        columns = column_of[np.asarray(buckets.values)]
+        parts = [
+            kind,
+            pa.repeat(np.int32(max(len(idf), 1)), batch.num_rows),
+            pa.ListArray.from_arrays(buckets.offsets, columns, buckets.type),
+            pa.ListArray.from_arrays(counts.offsets, np.asarray(counts.values) * idf[columns], counts.type),
+        ]
+        vectors = pa.StructArray.from_arrays(parts, fields=list(batch["tf"].type))
+        yield pa.record_batch({"label": batch["label"], "tf": vectors})
+
+
 def fit(vectors: DataFrame, recipe: Recipe) -> Fit:
     """Fit the idf, then Spark ML's logistic regression on the TF-IDF features. Needs at least one row.
 
-    The vectors are read twice, so they should be staged. A penalty applies to standardised features.
+    The regression standardises its features, which cancels the idf. So it runs on the term counts as they
+    are, and the idf is divided out of its weights. Where most buckets are empty, the vectors are narrowed
+    to the others first, since every iteration ships and updates all of their width.
     """
+    counted = absorb_documents(Model.untrained(recipe), vectors)
+    rows = _sized_for_passes(vectors.select("label", "tf"), counted.doc_freq)
+    if 2 * len(counted.bucket) > recipe.num_features and counted.idf.all():
+        fitted = _regression(rows, "tf", recipe)
+        model = counted.with_weights(fitted.coefficients.toArray(), fitted.intercept)
+    else:
+        any_width = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        column_of = counted.dense(np.arange(len(counted.bucket), dtype=np.int32))
+        with broadcasting(vectors.sparkSession, (column_of, counted.idf)) as seen:
+            fitted = _regression(rows.mapInArrow(partial(_narrow_tfidf, seen), any_width), "tf", recipe)
+        model = replace(counted, coef=fitted.coefficients.toArray()[: len(counted.bucket)], intercept=fitted.intercept)
+    return Fit(model, list(fitted.summary.objectiveHistory))
+
+
+def fit_pipeline(vectors: DataFrame, recipe: Recipe) -> PipelineModel:
+    """The model of ``fit`` as four Spark ML stages, which score a ``text`` column without this library."""
     idf = features.fit_idf(vectors)
-    doc_freq = np.array(idf.docFreq, np.int64)
-    weighted = stage(idf.transform(vectors).select("label", "features")).coalesce(_task_count(doc_freq))
-    depth = max(2, _tree_depth(weighted.rdd.getNumPartitions()))
-    fitted = LogisticRegression(maxIter=recipe.max_iter, regParam=recipe.penalty, aggregationDepth=depth).fit(weighted)
-    stages = [features.tokenizer(recipe.collapse_whitespace), features.hasher(recipe.num_features), idf, fitted]
-    return Fit(
-        Model.from_dense(recipe, idf.numDocs, doc_freq, fitted.coefficients.toArray(), fitted.intercept),
-        PipelineModel(stages),
-        list(fitted.summary.objectiveHistory),
-    )
+    # Staged, so that the idf isn't sent along with the tasks of every iteration.
+    weighted = stage(idf.transform(vectors).select("label", "features"))
+    fitted = _regression(_sized_for_passes(weighted, np.array(idf.docFreq)), "features", recipe)
+    words, counts = features.tokenizer(recipe.collapse_whitespace), features.hasher(recipe.num_features)
+    return PipelineModel([words, counts, idf, fitted])
 
 
-def fit_each(problems: Mapping[Key, tuple[DataFrame, Recipe]]) -> dict[Key, Model]:
+def fit_each[Key](problems: Mapping[Key, tuple[DataFrame, Recipe]]) -> dict[Key, Model]:
     """Run several distributed fits side by side."""
     if not problems:
         return {}
     spark = next(iter(problems.values()))[0].sparkSession
-    fits = [lambda problem=problem: fit(*problem).model for problem in problems.values()]
-    return dict(zip(problems, run_together(spark, fits)))
-
-
-def absorb_documents(model: Model, vectors: DataFrame) -> Model:
-    """Add the vectors to a model's document frequencies, rescaling its coefs so that it scores as before."""
-    idf = features.fit_idf(vectors)
-    doc_freq = np.array(idf.docFreq, np.int64) + model.dense(model.doc_freq)
-    num_docs = model.num_docs + idf.numDocs
-    new_idf = inverse_document_frequency(doc_freq, num_docs)
-    coef = np.divide(model.weights(), new_idf, out=np.zeros_like(new_idf), where=new_idf > 0)
-    return Model.from_dense(model.recipe, num_docs, doc_freq, coef, model.intercept)
+    fits = run_together(spark, [partial(fit, *problem) for problem in problems.values()])
+    return {key: fitted.model for key, fitted in zip(problems, fits)}
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +129,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"examples": [pickle.dumps(tuple(Examples.from_arrow(batch)))]})
 
 
-def _summed_loss_and_gradient(blocks: Iterator[tuple], point: np.ndarray) -> Iterator[np.ndarray]:
-    total = np.zeros(1 + len(point))
-    for block in blocks:
-        loss, gradient = Examples(*block).loss_and_gradient(point)
-        total[0] += loss
-        total[1:] += gradient
+def _partition_sums(weights: Broadcast[np.ndarray], blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
+    """The number of rows, their summed loss and its gradient, as one vector."""
+    total = np.zeros(2 + len(weights.value))
+    for examples in map(Examples._make, blocks):
+        loss, gradient = examples.loss_and_gradient(weights.value)
+        total[:2] += len(examples.label), loss
+        total[2:] += gradient
     yield total
 
 
@@ -108,28 +143,27 @@ def fit_near(vectors: DataFrame, prior: Model, penalty: float, max_iter: int) ->
     """Minimise the mean logistic loss plus ``penalty / 2`` times the squared distance to the prior's coefs.
 
     Features use the prior's idf and are not standardised; the intercept is free. Spark ML can only pull
-    toward zero, so this runs its own passes. The penalty makes the objective strongly convex, which lets
-    the gradient bound the distance to the minimum: the search stops once that is below ``RELATIVE_GAP``.
+    toward zero, so this runs its own passes, over cached blocks of rows that need no new query plan each
+    time. The penalty makes the objective strongly convex, which lets the gradient tell the distance to the
+    minimum: the search stops once that is below ``RELATIVE_GAP``.
     """
-    context = vectors.sparkSession.sparkContext
     arrays = vectors.select(features.buckets_of().alias("indices"), features.values_of().alias("values"), "label")
-    blocks = arrays.mapInArrow(_pack, "examples binary").rdd.map(lambda row: pickle.loads(row[0]))
+    blocks = arrays.mapInArrow(_pack, "examples binary").rdd.map(lambda row: pickle.loads(row.examples))
+    depth = _tree_depth(blocks.getNumPartitions())
     scale = np.append(prior.dense(prior.idf), 1.0)
     centre = np.append(prior.dense(prior.coef), prior.intercept if math.isfinite(prior.intercept) else 0.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = context.broadcast(point * scale)
-        sums = blocks.mapPartitions(lambda part: _summed_loss_and_gradient(part, weights.value))
-        mean = sums.treeReduce(np.add, depth) / rows
-        weights.destroy()
+        with broadcasting(vectors.sparkSession, point * scale) as weights:
+            sums = blocks.mapPartitions(partial(_partition_sums, weights)).treeReduce(np.add, depth)
+        loss, gradient = sums[1] / sums[0], sums[2:] / sums[0]
         offset = np.append((point - centre)[:-1], 0.0)
-        return mean[0] + penalty / 2 * np.square(offset).sum(), mean[1:] * scale + penalty * offset
+        return loss + penalty / 2 * np.square(offset).sum(), gradient * scale + penalty * offset
 
     def converged(value: float, gradient: np.ndarray) -> bool:
-        return np.square(gradient).sum() / (2 * penalty) <= RELATIVE_GAP * value
+        return np.square(gradient).sum() <= 2 * penalty * RELATIVE_GAP * value
 
     with cached(blocks):
-        rows, depth = vectors.count(), _tree_depth(blocks.getNumPartitions())
         best = minimize(objective, centre, max_iter, converged)
     fitted = replace(prior, coef=best[prior.bucket], intercept=float(best[-1]))
     return fitted.with_recipe(penalty=penalty, max_iter=max_iter)
@@ -137,4 +171,5 @@ def fit_near(vectors: DataFrame, prior: Model, penalty: float, max_iter: int) ->
 
 def fit_ridge(vectors: DataFrame, recipe: Recipe) -> Model:
     """Fit the idf, then coefficients under the recipe's penalty on unscaled features."""
-    return fit_near(vectors, absorb_documents(Model.untrained(recipe), vectors), recipe.penalty, recipe.max_iter)
+    counted = absorb_documents(Model.untrained(recipe), vectors)
+    return fit_near(_sized_for_passes(vectors, counted.doc_freq), counted, recipe.penalty, recipe.max_iter)

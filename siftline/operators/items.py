@@ -19,17 +19,21 @@ def _string_or_integer(field: str) -> str:
     return f"if(_item.{field} RLIKE r'{_OTHER_JSON_VALUE}', {typed}, _item.{field})"
 
 
-def _label(variant: str) -> str:
-    text, number = f"try_cast({variant} AS string)", strict_json.as_number(variant)
-    return f"""CASE WHEN {variant} IS NULL THEN NULL WHEN {text} = '0' THEN 0 WHEN {text} = '1' THEN 1
-                    WHEN abs({number}) < 1 THEN 0 WHEN floor({number}) = 1 THEN 1 END"""
+def _label() -> str:
+    """The label as 0 or 1. Only one that is not plainly so is parsed a second time, to see if it is a number."""
+    number = strict_json.as_number("from_json(payload, 'label variant').label")
+    truncated = f"try_cast({number} AS int)"
+    return f"""CASE WHEN _item.label = '0' THEN 0
+                    WHEN _item.label = '1' THEN 1
+                    WHEN try_cast(_item.label AS double) > -1 AND try_cast(_item.label AS double) < 2
+                    THEN {truncated} END"""
 
 
 def _decode(rows: DataFrame, labeled: bool) -> DataFrame:
-    fields = "id string, text string" + (", label variant" if labeled else "")
+    fields = "id string, text string" + (", label string" if labeled else "")
     values = {name: _string_or_integer(name) for name in ("id", "text")}
     if labeled:
-        values["label"] = _label("_item.label")
+        values["label"] = _label()
     decoded = (
         rows.selectExpr("*", f"{strict_json.parse_object('payload', fields)} AS _parsed")
         .selectExpr("* EXCEPT (_parsed)", f"{strict_json.object_of('_parsed', 'payload')} AS _item")
@@ -51,12 +55,24 @@ def decode_items(rows: DataFrame, labeled: bool = False) -> DataFrame:
         "text IS NULL": "'bad_text'",
     }
     if labeled:
-        checks |= {"_item.label IS NULL": "'no_label'", "label IS NULL": "'bad_label'"}
+        is_null_label = "contains(payload, 'null') AND array_contains(json_object_keys(payload), 'label')"
+        checks |= {f"_item.label IS NULL AND NOT ({is_null_label})": "'no_label'", "label IS NULL": "'bad_label'"}
     reason = " ".join(f"WHEN {failed} THEN {name}" for failed, name in checks.items())
     judged = _decode(rows, labeled).selectExpr("* EXCEPT (_item)", f"CASE {reason} END AS reason")
     return computed_once(judged, "reason")
 
 
+def screen_items(rows: DataFrame, labeled: bool = False) -> DataFrame:
+    """``decode_items`` for jobs that handle good and bad items in one pass.
+
+    A usable item loses its ``payload``; an unusable one keeps it and gets an empty ``text``, which is free
+    to tokenise and score.
+    """
+    return decode_items(rows, labeled).withColumns(
+        {"text": F.expr("if(reason IS NULL, text, '')"), "payload": F.expr("if(reason IS NULL, NULL, payload)")}
+    )
+
+
 def valid_items(rows: DataFrame) -> DataFrame:
     """The rows that can be scored, with ``id`` and ``text`` in place of ``payload``."""
     return _decode(rows, labeled=False).where("id IS NOT NULL AND text IS NOT NULL").drop("payload", "_item")

@@ -33,7 +33,7 @@ def counters(conditions: dict[str, str]) -> list:
 
 def with_labels(predictions: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add to each prediction the greatest ``label`` given to its ``id``."""
-    return salted_join(predictions, labels.groupBy("id").agg(F.expr("max(label) AS label")), "id", how)
+    return salted_join(predictions, labels.groupBy("id").agg(F.max("label").alias("label")), "id", how)
 
 
 def score_counts(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -100,9 +100,9 @@ def thresholds_within_budgets(pairs: DataFrame, keys: Sequence[str], per_mille:
         .where("1000 * fp <= budget_per_mille * all_wanted")
         .groupBy(*keys, "budget_per_mille")
         .agg(
-            F.expr("min(threshold) AS threshold"),
-            F.expr("max(tp) AS tp"),
-            F.expr("max(fp) AS fp"),
+            F.min("threshold").alias("threshold"),
+            F.max("tp").alias("tp"),
+            F.max("fp").alias("fp"),
             F.expr("max(tp) / max(all_spam) AS recall"),
         )
     )
@@ -119,7 +119,7 @@ def approximate_auc(pairs: DataFrame, keys: Sequence[str], segments: int = 1000)
     quantiles = F.expr(f"percentile_approx(prob, array({ranks}), {10 * segments}) AS quantiles")
     ranges = (
         pairs.groupBy(*keys, "label")
-        .agg(quantiles, F.expr("count(*) AS n"))
+        .agg(quantiles, F.count("*").alias("n"))
         .selectExpr(*keys, "label", "n", "explode(quantiles) AS score")
         .repartition(*keys)
         .groupBy(*keys, "score")

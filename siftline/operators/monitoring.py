@@ -23,7 +23,7 @@ def weekly_drift(predictions: DataFrame, bins: int = 10) -> DataFrame:
         .withColumn("bin", probability_bin("prob", bins))
         .groupBy("out_key", utc_week("ts").alias("week_start"))
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             F.expr("count_if(pred = 1) / count(*) AS spam_share"),
             F.expr(f"array({shares}) AS shares"),
         )
@@ -63,6 +63,6 @@ def monthly_quantiles(predictions: DataFrame, quantiles: Mapping[str, float], ac
     return (
         predictions.where(IS_PROBABILITY)
         .groupBy("out_key", utc_month("ts").alias("month_start"))
-        .agg(F.expr("count(*) AS n"), sketched.alias("quantiles"))
+        .agg(F.count("*").alias("n"), sketched.alias("quantiles"))
         .selectExpr("out_key", "month_start", "n", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(quantiles)))
     )

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftline.operators.skew import stage_for_lookup
 from siftline.sources.scratch import cached
 
 BLOCK_BITS = (16, 24)
@@ -117,7 +118,7 @@ def fold_in_order(
 
 
 class Numbering(NamedTuple):
-    """``rows`` with their ``pos``, and for each group the ``next_pos`` after its last row."""
+    """``rows`` with their ``pos``, and the ``next_pos`` after each stretch of a group that one task holds."""
 
     rows: DataFrame
     ends: DataFrame
@@ -141,17 +142,17 @@ def numbering(rows: DataFrame, key: str, order: Sequence[str], starts: DataFrame
     )
     with cached(in_order):
         earlier = f"sum(_size) OVER ({window_sql([key], ['_part'])} {EARLIER_ROWS})"
-        shares = (
+        shares = stage_for_lookup(
             in_order.groupBy(key, "_part")
-            .agg(F.expr("min(_row) AS _first_row"), F.expr("count(*) AS _size"))
+            .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_size"))
             .join(starts, key, "left")
-            .selectExpr("*", f"coalesce(next_pos, 0) + coalesce({earlier}, 0) AS _first_pos")
+            .selectExpr("*", f"coalesce(next_pos, 0) + coalesce({earlier}, 0) AS _first_pos"),
+            key,
         )
+        placed = in_order.join(shares, [key, "_part"], "left")
         yield Numbering(
-            in_order.join(shares, [key, "_part"], "left").selectExpr(
-                *rows.columns, "_first_pos + _row - _first_row AS pos"
-            ),
-            shares.groupBy(key).agg(F.expr("max(_first_pos + _size) AS next_pos")),
+            placed.selectExpr(*rows.columns, "_first_pos + _row - _first_row AS pos"),
+            shares.selectExpr(key, "_first_pos + _size AS next_pos"),
         )
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
     return score_vectors(features.vectorize(rows, model.recipe), model)
 
 
+def score_with_pipeline(rows: DataFrame, pipeline: PipelineModel) -> DataFrame:
+    """Replace the non-null ``text`` by ``pred`` and ``prob``, with any Spark ML pipeline that ends in a classifier."""
+    return pipeline.transform(rows).select(
+        *rows.drop("text").columns,
+        F.col("prediction").cast("int").alias("pred"),
+        vector_to_array(F.col("probability"))[1].alias("prob"),
+    )
+
+
 def with_margins(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Score ``text`` with several models in one pass, into one margin column per key of ``models``."""
     scored, vectors = features.with_vectors_for(rows, {name: model.recipe for name, model in models.items()})
@@ -104,11 +115,11 @@ def whitespace_effect(texts: DataFrame, models: Mapping[str, Model]) -> DataFram
         .select(per_model(columns))
         .groupBy("model_dir")
         .agg(
-            F.expr("count(*) AS n_retokenized"),
+            F.count("*").alias("n_retokenized"),
             F.expr(f"count_if((collapsed > {SPAM_THRESHOLD}) <> (raw > {SPAM_THRESHOLD})) AS n_flipped"),
             F.expr("max(abs(collapsed - raw)) AS max_shift"),
         )
     )
-    totals = texts.agg(F.expr("count(*) AS n")).select(per_model({name: {"n_messages": "n"} for name in models}))
+    totals = texts.agg(F.count("*").alias("n")).select(per_model({name: {"n_messages": "n"} for name in models}))
     reports = totals.join(effects, "model_dir", "left").fillna(0)
     return reports.withColumn("max_shift", F.expr("if(n_messages > 0, max_shift, NULL)"))

@@ -1,7 +1,8 @@
 """Joins and duplicate handling that stay parallel when one key holds much of the data."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from siftline.session import shuffle_partitions
 from siftline.sources import files
+from siftline.sources.scratch import stage_measuring
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
@@ -44,21 +46,31 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _bytes_in_memory(lookup: DataFrame, key: str) -> str:
+    """The SQL total for the size of a hash table whose rows are a string key and some numbers."""
+    return f"coalesce(sum(octet_length({key}) + {32 + 8 * len(lookup.columns)}), 0)"
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join with one row of numbers per string key: broadcast if that measures small, else salted."""
-    row_bytes = 32 + 8 * len(lookup.columns)
-    (size,) = lookup.agg(F.expr(f"coalesce(sum(octet_length({key}) + {row_bytes}), 0)")).first()
+    (size,) = lookup.agg(F.expr(_bytes_in_memory(lookup, key))).first()
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
 
+def stage_for_lookup(lookup: DataFrame, key: str) -> DataFrame:
+    """Stage rows of a string key and numbers; joins broadcast them if they measure small, else shuffle them."""
+    staged, size = stage_measuring(lookup, bytes=_bytes_in_memory(lookup, key))
+    return F.broadcast(staged) if size["bytes"] <= BROADCAST_BYTES else staged.hint("merge")
+
+
 def number_copies(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Tell equal rows apart by a ``copy_no`` from 0, whatever order they come in.
 
     Copies are counted before the shuffle and written out again after it, a large count by many tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     further_runs = (
         counted.where(f"_copies > {rows_per_task}")
         .selectExpr("*", f"explode(sequence({rows_per_task}L, _copies - 1, {rows_per_task}L)) AS _first")
@@ -83,3 +95,16 @@ def count_nearby_copies(rows: DataFrame) -> DataFrame:
             yield from counted.select([*columns, "count_all"]).rename_columns([*columns, "n"]).to_batches()
 
     return rows.mapInArrow(combine, StructType([*rows.schema.fields, StructField("n", LongType())]))
+
+
+def drop_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key within each Arrow batch, for the same reason as ``count_nearby_copies``."""
+    key = list(key)
+
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_place", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(keep_first, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.numeric import score_position
 from siftline.functions.strict_json import as_integer, as_number, as_string, object_of, parse_object
-from siftline.functions.utc import utc_date, utc_floor
+from siftline.functions.utc import MICROS_PER_MINUTE, utc_date, utc_floor
 from siftline.operators.fence import computed_once
 from siftline.operators.ordered import Running, window_sql, with_running
 
@@ -41,7 +41,9 @@ def daily_summary(events: DataFrame) -> DataFrame:
     The median is read off running counts of the distinct times, so no day's times are held in memory.
     """
     keys = ["log_date", "stage"]
-    seconds = "CASE WHEN ok <> '1' THEN NULL WHEN stage = 'train' THEN train_time_sec WHEN stage = 'predict' THEN predict_time_sec END"
+    seconds = """CASE WHEN ok <> '1' THEN NULL
+                      WHEN stage = 'train' THEN train_time_sec
+                      WHEN stage = 'predict' THEN predict_time_sec END"""
     times = (
         with_fields(events, "rows", "rows_total", "train_time_sec", "predict_time_sec")
         .groupBy(utc_date("logged_at").alias("log_date"), "stage", F.expr(f"{seconds} AS seconds"))
@@ -63,7 +65,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_ok", "n_failed", "rows_done")),
             F.expr(f"({time_at('(n_timed - 1) DIV 2')} + {time_at('n_timed DIV 2')}) / 2 AS median_sec"),
-            F.expr("max(seconds) AS max_sec"),
+            F.max("seconds").alias("max_sec"),
         )
     )
 
@@ -111,16 +113,21 @@ def failure_episodes(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = f"unix_micros(opening.logged_at) - unix_micros(lag(ended_at) OVER ({in_time}))"
     return (
         with_fields(events.where("ok <> '1'"), "key", "in_key", "error")
-        .groupBy("stage", F.expr("coalesce(key, in_key) AS list_key"), utc_floor("logged_at", gap_minutes).alias("span"))
+        .withColumns({"list_key": F.coalesce("key", "in_key"), "span": utc_floor("logged_at", gap_minutes)})
+        .groupBy(*group, "span")
         .agg(
             F.expr("min(struct(logged_at, entry_id, error)) AS opening"),
-            F.expr("max(logged_at) AS ended_at"),
-            F.expr("count(*) AS n_events"),
+            F.max("logged_at").alias("ended_at"),
+            F.count("*").alias("n_events"),
         )
-        .selectExpr("*", f"{gap} > {gap_minutes * 60_000_000} AS after_gap")
+        .selectExpr("*", f"{gap} > {gap_minutes * MICROS_PER_MINUTE} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_time}) AS episode")
         .groupBy(*group, "episode")
-        .agg(F.expr("min(opening) AS opening"), F.expr("max(ended_at) AS ended_at"), F.expr("sum(n_events) AS n_events"))
+        .agg(
+            F.min("opening").alias("opening"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_events").alias("n_events"),
+        )
         .selectExpr(
             "opening.entry_id AS first_entry_id",
             *group,
@@ -138,10 +145,10 @@ def audit_prediction_counts(events: DataFrame, predictions: DataFrame) -> DataFr
         with_fields(events.where("stage = 'predict' AND ok = '1'"), "out_key", "rows")
         .where("out_key IS NOT NULL")
         .groupBy("out_key")
-        .agg(F.expr("count(*) AS n_reports"), F.expr("sum(rows) AS rows_reported"))
+        .agg(F.count("*").alias("n_reports"), F.sum("rows").alias("rows_reported"))
     )
     stored = predictions.groupBy("out_key").agg(
-        F.expr("count(*) AS rows_stored"), F.expr("count(*) - count(DISTINCT id) AS rows_repeated")
+        F.count("*").alias("rows_stored"), F.expr("count(*) - count(DISTINCT id) AS rows_repeated")
     )
     verdict = """CASE WHEN rows_stored = rows_reported THEN 'match'
                       WHEN rows_stored > rows_reported THEN 'unreported' ELSE 'missing' END AS verdict"""

@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 def token_counts(texts: DataFrame) -> DataFrame:
     """Each distinct ``token`` of ``text`` with its ``occurrences``."""
     tokens = features.with_tokens(texts).selectExpr("explode(tokens) AS token")
-    return tokens.groupBy("token").agg(F.expr("count(*) AS occurrences"))
+    return tokens.groupBy("token").agg(F.count("*").alias("occurrences"))
 
 
 def collisions(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -30,7 +30,7 @@ def collisions(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
         features.with_bucket(token_counts(texts), math.lcm(*widths))
         .selectExpr("*", each_width)
         .groupBy("num_features", F.expr("pmod(bucket, num_features)"))
-        .agg(F.expr("count(*) AS load"), F.expr("sum(occurrences) AS occurrences"))
+        .agg(F.count("*").alias("load"), F.sum("occurrences").alias("occurrences"))
         .select("num_features", "load", "occurrences")
     )
     empty_buckets = texts.sparkSession.sql(f"SELECT {each_width}, 0L AS load, 0L AS occurrences")
@@ -38,10 +38,10 @@ def collisions(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
         loads.unionByName(empty_buckets)
         .groupBy("num_features")
         .agg(
-            F.expr("sum(load) AS n_tokens"),
+            F.sum("load").alias("n_tokens"),
             F.expr("count_if(load > 0) AS buckets_used"),
             F.expr("count_if(load > 1) AS buckets_shared"),
-            F.expr("max(load) AS max_load"),
+            F.max("load").alias("max_load"),
             F.expr("sum(if(load > 1, occurrences, 0)) AS shared_occurrences"),
         )
     )
@@ -53,11 +53,18 @@ def unseen_shares(texts: DataFrame, models: Mapping[str, Model], key: str) -> Da
     counts = {}
     for i, (name, model) in enumerate(models.items()):
         rows = features.with_dot_product(rows, vector_of[name], 1 - model.dense(1.0), f"unseen{i}")
-        counts[name] = {"n_unseen": f"CAST(unseen{i} AS bigint)", "n_tokens": f"size({features.tokens_column(model.recipe)})"}
+        counts[name] = {
+            "n_unseen": F.col(f"unseen{i}").cast("bigint"),
+            "n_tokens": F.size(features.tokens_column(model.recipe)),
+        }
     return (
         rows.select(key, per_model(counts))
         .groupBy("model_dir", key)
-        .agg(F.expr("count(*) AS n_messages"), F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(n_unseen) AS n_unseen"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_unseen").alias("n_unseen"),
+        )
         .selectExpr("*", "try_divide(n_unseen, n_tokens) AS unseen_share")
     )
 
@@ -87,13 +94,17 @@ def vocabulary_sizes(texts: DataFrame, key: str) -> DataFrame:
     tokens = features.with_tokens(texts).selectExpr(key, "posexplode_outer(tokens) AS (place, token)")
     # Hashed first, because the sketch ignores an empty string.
     sketch = f"hll_sketch_agg(if(token IS NULL, NULL, xxhash64(token)), {SKETCH_BITS}) AS sketch"
+    groups = tokens.groupBy(key).agg(
+        F.expr("count_if(coalesce(place, 0) = 0) AS n_items"), F.count("token").alias("n_tokens"), F.expr(sketch)
+    )
+    no_texts = texts.sparkSession.sql("SELECT 0L AS n_items, 0L AS n_tokens")
     return (
-        tokens.groupBy(key)
-        .agg(F.expr("count_if(coalesce(place, 0) = 0) AS n_items"), F.expr("count(token) AS n_tokens"), F.expr(sketch))
-        .rollup(key)
+        groups.withColumn(key, F.explode(F.array(key, F.lit(None))))
+        .unionByName(no_texts, allowMissingColumns=True)
+        .groupBy(key)
         .agg(
-            F.expr("sum(n_items) AS n_items"),
-            F.expr("sum(n_tokens) AS n_tokens"),
+            F.sum("n_items").alias("n_items"),
+            F.sum("n_tokens").alias("n_tokens"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_tokens"),
         )
     )
@@ -108,7 +119,7 @@ def heavy_hitters(texts: DataFrame, key: str, one_in: int) -> DataFrame:
         features.with_tokens(texts)
         .selectExpr(key, "explode(tokens) AS token")
         .groupBy(key)
-        .agg(F.expr("count(*) AS total_tokens"), F.expr(f"approx_top_k(token, {2 * one_in}, {20 * one_in}) AS top"))
+        .agg(F.count("*").alias("total_tokens"), F.expr(f"approx_top_k(token, {2 * one_in}, {20 * one_in}) AS top"))
         .selectExpr(key, "inline(top) AS (token, occurrences)", "total_tokens")
         .where(f"occurrences * {one_in} >= total_tokens")
     )

@@ -1,10 +1,13 @@
 """Predictions against labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import probability_bin
 from siftline.functions.utc import utc_week
+from siftline.model import Model
 from siftline.operators import metrics
 from siftline.operators.bootstrap import bootstrap_intervals
 from siftline.operators.calibration import fit_calibrations
@@ -12,7 +15,7 @@ from siftline.operators.ordered import top_per_group
 from siftline.operators.scoring import margins_by_model, score
 from siftline.operators.skew import lookup_join
 from siftline.plans import inputs
-from siftline.sources.models import ModelCatalog
+from siftline.sources.catalog import ModelCatalog
 from siftline.sources.scratch import stage
 from siftline.sources.tables import read_table
 
@@ -45,9 +48,13 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every saved model on the labelled messages, from one pass over them."""
     catalog = ModelCatalog(spark, data_dir)
-    margins = margins_by_model(inputs.labeled_messages(spark, data_dir).select("text", "label"), catalog.load_all())
-    measured = metrics.evaluate(margins.selectExpr("*", "CAST(z > 0 AS int) AS pred"), ["model_dir"])
-    every_model = catalog.models.join(measured, "model_dir", "left")
+    rows = inputs.labeled_messages(spark, data_dir).select("text", "label")
+
+    def measure(models: Mapping[str, Model]) -> DataFrame:
+        predicted = margins_by_model(rows, models).selectExpr("*", "CAST(z > 0 AS int) AS pred")
+        return metrics.evaluate(predicted, ["model_dir"])
+
+    every_model = catalog.models.join(catalog.for_every_model(measure), "model_dir", "left")
     return every_model.selectExpr("model_dir", "coalesce(n_rows, 0) AS n_rows", *metrics.METRICS)
 
 
@@ -75,9 +82,9 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.labeled_predictions(spark, data_dir)
         .groupBy("out_key", probability_bin("prob", CALIBRATION_BINS).alias("bin"))
         .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("avg(prob) AS mean_prob"),
-            F.expr("avg(label) AS spam_rate"),
+            F.count("*").alias("n_pairs"),
+            F.avg("prob").alias("mean_prob"),
+            F.avg("label").alias("spam_rate"),
             F.expr(f"avg(-ln(greatest(if(label = 1, prob, 1 - prob), {LEAST_LIKELIHOOD}D))) AS log_loss"),
         )
     )
@@ -97,7 +104,7 @@ def metrics_by_channel_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr("lower(trim(channel)) AS channel"), utc_week("received_at").alias("week_start"))
         .agg(*metrics.counters(metrics.OUTCOMES))
         .cube("channel", "week_start")
-        .agg(F.expr(scope), *(F.expr(f"sum({name}) AS {name}") for name in metrics.OUTCOMES))
+        .agg(F.expr(scope), *(F.sum(name).alias(name) for name in metrics.OUTCOMES))
         .selectExpr("scope", "channel", "week_start", *metrics.OUTCOMES, "(tp + tn) / (tp + fp + fn + tn) AS accuracy")
     )
 
@@ -110,13 +117,13 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     mistakes = (
         inputs.labeled_predictions(spark, data_dir)
         .groupBy("out_key", "id", "label")
-        .agg(F.expr("max(pos) AS pos"), F.expr("max_by(pred, pos) AS pred"), F.expr("max_by(prob, pos) AS prob"))
+        .agg(F.max("pos").alias("pos"), F.max_by("pred", "pos").alias("pred"), F.max_by("prob", "pos").alias("prob"))
         .where("pred = 1 - label")
         .selectExpr("*", "if(label = 0, 'false_alarm', 'missed_spam') AS kind")
     )
     worst = stage(top_per_group(mistakes, ["out_key", "kind"], ["if(label = 0, -prob, prob)", "pos"], ERRORS_PER_KIND))
     messages = read_table(spark, data_dir, "messages").selectExpr("msg_id AS id", "body")
-    texts = lookup_join(messages, worst.select("id").distinct(), "id").groupBy("id").agg(F.expr("min(body) AS text"))
+    texts = lookup_join(messages, worst.select("id").distinct(), "id").groupBy("id").agg(F.min("body").alias("text"))
     return worst.join(texts, "id", "left").select("out_key", "kind", "place", "id", "prob", "text")
 
 

@@ -1,5 +1,7 @@
 """Tokens, hashed counts, TF-IDF and the vocabulary behind them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from siftline.model import STANDARD, WIDE
 from siftline.operators import features, vocabulary
 from siftline.operators.items import labeled_items, valid_items
 from siftline.plans import inputs
+from siftline.sources.catalog import ModelCatalog
 from siftline.sources.files import replace_table
-from siftline.sources.models import ModelCatalog
 from siftline.sources.scratch import scratch_folder, stage
 from siftline.sources.tables import read_table
 
@@ -49,7 +51,8 @@ def idf_update(spark: SparkSession, data_dir: str) -> DataFrame:
     model = catalog.load(inputs.SERVING_MODEL)
     records = read_table(spark, data_dir, "topic_records").select("shard", "seq", "payload").distinct()
     known = catalog.weights.where(F.col("model_dir") == inputs.SERVING_MODEL)
-    merged = features.document_frequencies(features.vectorize(valid_items(records), model.recipe), known, model.num_docs)
+    vectors = features.vectorize(valid_items(records), model.recipe)
+    merged = features.document_frequencies(vectors, known, model.num_docs)
     return replace_table(merged, f"{scratch_folder(spark, 'idf')}/frequencies")
 
 
@@ -61,13 +64,13 @@ def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, the share of incoming tokens in buckets that each saved model never saw."""
     texts = inputs.message_texts(spark, data_dir).withColumn("received_date", utc_date("received_at"))
-    return vocabulary.unseen_shares(texts, ModelCatalog(spark, data_dir).load_all(), "received_date")
+    return ModelCatalog(spark, data_dir).for_every_model(partial(vocabulary.unseen_shares, texts, key="received_date"))
 
 
 def model_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages' tokens that each saved model weighs most toward spam and toward wanted."""
-    models = ModelCatalog(spark, data_dir).load_all()
-    top = vocabulary.heaviest_tokens(inputs.message_texts(spark, data_dir), models, TOKENS_PER_SIDE)
+    heaviest = partial(vocabulary.heaviest_tokens, inputs.message_texts(spark, data_dir), limit=TOKENS_PER_SIDE)
+    top = ModelCatalog(spark, data_dir).for_every_model(heaviest)
     return top.select("model_dir", "side", "place", "token", "bucket", "weight", "occurrences")
 
 

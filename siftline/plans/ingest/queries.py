@@ -1,6 +1,7 @@
 """CSV uploads, datasets and exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftline.jobs.push import log_pushes, push_uploads
 from siftline.operators import splits
@@ -14,15 +15,30 @@ from siftline.sources.scratch import scratch_folder, stage
 from siftline.sources.tables import read_table
 
 
+def _stored_lists(spark: SparkSession, data_dir: str, folder: str) -> ListStore:
+    return ListStore(spark, f"{folder}/lists", base=read_table(spark, data_dir, "list_entries"))
+
+
 def push_csv_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all uploads to the stored lists, and return the new items that no later flush removed."""
     folder, journal = inputs.workspace(spark)
-    store = ListStore(spark, f"{folder}/lists", base=read_table(spark, data_dir, "list_entries"))
-    pushed = push_uploads(inputs.upload_records(spark, data_dir), store, journal)
+    pushed = push_uploads(inputs.upload_records(spark, data_dir), _stored_lists(spark, data_dir, folder), journal)
     items = unpack(pushed.entries, "id string, text string, label int")
     return items.select("list_key", "pos", "upload_id", "id", "text", "label")
 
 
+def list_lengths_after_push(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all uploads to the stored lists, and read back how long each list is after its appends and flushes."""
+    folder, journal = inputs.workspace(spark)
+    store = _stored_lists(spark, data_dir, folder)
+    push_uploads(inputs.upload_records(spark, data_dir), store, journal)
+    return (
+        store.read()
+        .groupBy("list_key")
+        .agg(F.count("*").alias("n_items"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
+    )
+
+
 def push_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each upload whether it can be loaded, and how many records that loads and skips."""
     _, journal = inputs.workspace(spark)

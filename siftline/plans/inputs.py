@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siftline.model import Model
 from siftline.operators.csv_records import split_records
 from siftline.operators.metrics import IS_PROBABILITY, with_labels
+from siftline.sources.catalog import ModelCatalog
 from siftline.sources.datasets import Columns
 from siftline.sources.journal import Journal
-from siftline.sources.models import ModelCatalog
 from siftline.sources.scratch import scratch_folder
 from siftline.sources.tables import read_table, read_text_table
 
@@ -16,6 +16,7 @@ PREVIOUS_MODEL = "models/spam_clf_prev"
 WIDE_MODEL = "models/spam_clf_wide"
 INPUT_LIST = "spam:input"
 OUTPUT_LIST = "spam:predictions"
+STATUS_STREAM = "spam:status"
 
 MESSAGE_COLUMNS = Columns(text="body", label="is_spam", id="msg_id")
 IS_RECENT = "received_at >= TIMESTAMP_LTZ '2025-04-01 00:00:00Z'"

@@ -58,7 +58,7 @@ def list_guards(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_items(inputs.list_entries(spark, data_dir), labeled=True)
         .groupBy("list_key")
         .agg(
-            F.expr("count(*) AS n_items"),
+            F.count("*").alias("n_items"),
             F.expr("count_if(NOT reason <=> 'bad_json') AS n_decoded"),
             F.expr("count(id, text) AS n_valid"),
             F.expr("count(id, text, label) AS n_labeled"),
@@ -78,7 +78,7 @@ def split_counts_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         labeled_items(inputs.list_entries(spark, data_dir))
         .groupBy("list_key")
-        .agg(F.expr("count(*) AS rows_total"), F.count_if(is_test).alias("held_out"))
+        .agg(F.count("*").alias("rows_total"), F.count_if(is_test).alias("held_out"))
         .where(f"rows_total >= {splits.MIN_TRAINING_ROWS}")
         .selectExpr(
             "list_key",

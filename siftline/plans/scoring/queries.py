@@ -1,16 +1,22 @@
 """Scoring with saved models, and comparing and explaining their scores."""
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.errors import EmptyInput
 from siftline.functions.numeric import sigmoid
 from siftline.jobs import predict
 from siftline.operators import scoring
 from siftline.operators.items import PREDICTION_FIELDS, unpack, valid_items
+from siftline.operators.status_reports import with_fields
 from siftline.plans import inputs
+from siftline.sources.journal import Journal
 from siftline.sources import datasets
+from siftline.sources.catalog import ModelCatalog
 from siftline.sources.lists import ListStore
-from siftline.sources.models import ModelCatalog
 from siftline.sources.scratch import scratch_folder
 from siftline.sources.tables import read_table, read_text_table
 
@@ -18,43 +24,50 @@ TOKENS_PER_EXPLANATION = 3
 TOP_SENDERS = 100
 
 
+def _predict_all_lists(spark: SparkSession, data_dir: str) -> tuple[ListStore, Journal]:
+    """Run the scoring job, and return its output and its journal, which also tells if there was no input."""
+    folder, journal = inputs.workspace(spark)
+    entries, catalog = inputs.list_entries(spark, data_dir), ModelCatalog(spark, data_dir)
+    output = ListStore(spark, f"{folder}/lists", predict.TRACED_PREDICTIONS)
+    with suppress(EmptyInput):
+        predict.predict_from_lists(entries, output, inputs.OUTPUT_LIST, journal, inputs.SERVING_MODEL, catalog)
+    return output, journal
+
+
 def predict_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all lists with the serving model into an output list, and return what was appended."""
-    folder, journal = inputs.workspace(spark)
-    predicted = predict.predict_from_lists(
-        inputs.list_entries(spark, data_dir),
-        ListStore(spark, f"{folder}/lists"),
-        inputs.OUTPUT_LIST,
-        journal,
-        inputs.SERVING_MODEL,
-        ModelCatalog(spark, data_dir),
-    )
-    items = unpack(predicted.entries, PREDICTION_FIELDS)
+    output, _ = _predict_all_lists(spark, data_dir)
+    items = unpack(output.read(), PREDICTION_FIELDS)
     return items.selectExpr("source_key AS list_key", "source_pos AS pos", "id", "pred", "prob", "ts")
 
 
+def predict_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all lists, and sum up the events that the run logged: failed reads by input list, and its report."""
+    _, journal = _predict_all_lists(spark, data_dir)
+    return (
+        with_fields(journal.events(), "key", "out_key", "rows")
+        .groupBy("stage", "ok", F.coalesce("key", "out_key").alias("list_key"))
+        .agg(F.count("*").alias("n_events"), F.sum("rows").alias("rows_reported"))
+    )
+
+
 def predict_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a scoring run half way, finish it in a second run, and sum up the output by input list."""
     folder, journal = inputs.workspace(spark)
-    run = (
-        inputs.list_entries(spark, data_dir),
-        f"{folder}/lists",
-        inputs.OUTPUT_LIST,
-        journal,
-        inputs.SERVING_MODEL,
-        ModelCatalog(spark, data_dir),
+    entries, catalog = inputs.list_entries(spark, data_dir), ModelCatalog(spark, data_dir)
+    job = predict.ResumablePrediction(
+        spark, f"{folder}/lists", inputs.OUTPUT_LIST, journal, inputs.SERVING_MODEL, catalog
     )
-    predict.predict_resumably(*run, portions=2, stop_after=1)
-    predict.predict_resumably(*run, portions=1)
-    written = ListStore(spark, f"{folder}/lists", predict.TRACED_PREDICTIONS).read()
+    job.run(entries, portions=2, stop_after=1)
+    job.run(entries, portions=1)
     return (
-        unpack(written, PREDICTION_FIELDS)
+        unpack(job.output.read(), PREDICTION_FIELDS)
         .groupBy(F.col("source_key").alias("list_key"))
         .agg(
-            F.expr("count(*) AS n_written"),
+            F.count("*").alias("n_written"),
             F.expr("count(DISTINCT source_pos) AS n_items"),
             F.expr("count_if(pred = 1) AS n_spam"),
-            F.expr("avg(prob) AS mean_prob"),
+            F.avg("prob").alias("mean_prob"),
         )
     )
 
@@ -86,8 +99,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list items that the previous and the serving model predict differently."""
-    models = ModelCatalog(spark, data_dir).load_all([inputs.PREVIOUS_MODEL, inputs.SERVING_MODEL])
-    margins = {"old_z": models[inputs.PREVIOUS_MODEL], "new_z": models[inputs.SERVING_MODEL]}
+    catalog = ModelCatalog(spark, data_dir)
+    margins = {"old_z": catalog.load(inputs.PREVIOUS_MODEL), "new_z": catalog.load(inputs.SERVING_MODEL)}
     scored = scoring.with_margins(valid_items(inputs.list_entries(spark, data_dir)), margins)
     return (
         scoring.with_verdict(scored, "new_z")
@@ -99,7 +112,8 @@ def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitespace_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved model, how far the messages' scores move if white space is not collapsed."""
-    return scoring.whitespace_effect(inputs.message_texts(spark, data_dir), ModelCatalog(spark, data_dir).load_all())
+    texts = inputs.message_texts(spark, data_dir)
+    return ModelCatalog(spark, data_dir).for_every_model(partial(scoring.whitespace_effect, texts))
 
 
 def top_flagged_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +122,7 @@ def top_flagged_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     leaders = (
         scoring.score(messages, inputs.serving_model(spark, data_dir))
         .groupBy("sender_id")
-        .agg(F.expr("count(*) AS n_messages"), F.expr("count_if(z > 0) AS n_flagged"))
+        .agg(F.count("*").alias("n_messages"), F.expr("count_if(z > 0) AS n_flagged"))
         .where("n_flagged > 0")
         .orderBy(F.desc("n_flagged"), "sender_id")
         .limit(TOP_SENDERS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftline.operators.scoring import score
 from siftline.plans import inputs
-from siftline.sources.models import ModelCatalog, ModelRegistry
+from siftline.sources.models import ModelRegistry
 from siftline.sources.scratch import scratch_folder
 from siftline.sources.tables import read_table, stream_table
 from siftline.streaming import learning, monitors, topic
@@ -53,8 +53,8 @@ def stream_spam_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each record of the topic with the saved model that was the newest when it arrived."""
-    job = topic.RolloverScorer(spark, _folder(spark), ModelCatalog(spark, data_dir).schedule())
-    return job.catch_up(_records(spark, data_dir)).predictions()
+    job = topic.RolloverScorer(spark, _folder(spark), catalog_dir=data_dir)
+    return job.catch_up(_records(spark, data_dir)).predictions.read()
 
 
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Fitting, selecting, saving and bundling models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import EmptyInput, NotEnoughRows
@@ -12,13 +15,13 @@ from siftline.jobs.train_per_list import train_each_list
 from siftline.model import STANDARD, WIDE, Model, Recipe
 from siftline.operators import fitting, splits
 from siftline.operators.features import vectorize
-from siftline.operators.items import labeled_items
-from siftline.operators.scoring import score_vectors, with_margins
+from siftline.operators.items import labeled_items, valid_items
+from siftline.operators.scoring import score_vectors, score_with_pipeline, with_margins
 from siftline.plans import inputs
 from siftline.sources import datasets
 from siftline.sources.lists import ListStore
 from siftline.sources.models import ModelRegistry, load_model, save_model
-from siftline.sources.scratch import scratch_folder, stage, stage_counting
+from siftline.sources.scratch import scratch_folder, stage_counting
 from siftline.sources.tables import empty_table, read_table, read_text_table, small_table, table_path
 
 INTERCEPT_BUCKET = -1
@@ -58,7 +61,9 @@ def train_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled items of all lists, and score each of them with the saved model."""
     folder, journal = inputs.workspace(spark)
     model_dir = f"{folder}/{inputs.SERVING_MODEL}"
-    nothing = empty_table(spark, "list_key string, pos bigint, id string, label int, is_test boolean, prob double, pred int")
+    nothing = empty_table(
+        spark, "list_key string, pos bigint, id string, label int, is_test boolean, prob double, pred int"
+    )
     try:
         training = train.train_from_lists(inputs.list_entries(spark, data_dir), journal, model_dir)
     except NotEnoughRows:
@@ -111,13 +116,25 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = _new_model_dir(spark)
     save_model(spark, Model.untrained(WIDE), model_dir)
     rows = inputs.labeled_messages(spark, data_dir).select("text", "label")
-    fitted = fitting.fit(stage(vectorize(rows, STANDARD)), STANDARD).model
+    vectors, n = stage_counting(vectorize(rows, STANDARD), rows="true")
+    fitted = fitting.fit(vectors, STANDARD).model if n["rows"] else Model.untrained(STANDARD)
     save_model(spark, fitted, model_dir)
     models = {"fitted": fitted, "loaded": load_model(spark, model_dir)}
     scored = with_margins(inputs.message_texts(spark, data_dir), models)
     return scored.select("id", "is_spam", *(sigmoid(name).alias(f"prob_{name}") for name in models))
 
 
+def spark_ml_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the lists, save in Spark ML's own format, and score every valid item with Spark ML alone."""
+    folder, journal = inputs.workspace(spark)
+    entries, model_dir = inputs.list_entries(spark, data_dir), f"{folder}/{inputs.SERVING_MODEL}"
+    try:
+        train.train_from_lists(entries, journal, model_dir, replace(train.FOR_LISTS, spark_ml=True))
+    except NotEnoughRows:
+        return empty_table(spark, "list_key string, pos bigint, id string, pred int, prob double")
+    return score_with_pipeline(valid_items(entries), PipelineModel.load(model_dir))
+
+
 def ridge_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the labelled messages to convergence under a ridge penalty, and export the saved coefficients."""
     vectors = _message_vectors(spark, data_dir, RIDGE)
@@ -182,7 +199,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, journal = inputs.workspace(spark)
     dated = inputs.labeled_messages(spark, data_dir).where("received_at IS NOT NULL")
     rows = dated.selectExpr("text", "label", f"{inputs.IS_RECENT} AS is_test")
-    report = selection.challenge(rows, inputs.serving_model(spark, data_dir), f"{folder}/{inputs.SERVING_MODEL}", journal)
+    incumbent = inputs.serving_model(spark, data_dir)
+    report = selection.challenge(rows, incumbent, f"{folder}/{inputs.SERVING_MODEL}", journal)
     schema = "rows_train bigint, rows_test bigint, old_auc double, new_auc double, promoted boolean"
     return small_table(spark, [report], schema)
 

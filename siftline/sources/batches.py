@@ -8,12 +8,14 @@ nothing. Nothing is renamed or deleted, so the layout also holds on object store
 import hashlib
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import ConcurrentWrite
+from siftline.session import run_together
 from siftline.sources import files
 from siftline.sources.tables import empty_table
 
@@ -94,8 +96,22 @@ class AppendTable:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add the rows, once per ``write_id``, and return them as stored."""
-        batch = self.folder.commit(rows.write.parquet, write_id)
-        return self.folder.scan([batch], self.schema).drop("batch")
+        return self._commit(lambda folder: rows.write.parquet(f"{folder}/part=0"), write_id)
+
+    def append_parts(self, parts: Sequence[Callable[[], DataFrame]], write_id: str | None = None) -> DataFrame:
+        """Add several tables as one batch. They are built and written a few at a time, never all at once."""
+
+        def write_part(rows: Callable[[], DataFrame], path: str) -> None:
+            rows().write.parquet(path)
+
+        def write(folder: str) -> None:
+            writes = [partial(write_part, rows, f"{folder}/part={number}") for number, rows in enumerate(parts)]
+            run_together(self.folder.spark, writes)
+
+        return self._commit(write, write_id)
+
+    def _commit(self, write: Callable[[str], None], write_id: str | None) -> DataFrame:
+        return self.folder.scan([self.folder.commit(write, write_id)], self.schema).drop("batch")
 
     def read_with_batch(self) -> DataFrame:
         return self.folder.scan(self.folder.current(), self.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siftline.functions import csv_text
 from siftline.operators.csv_records import explode_lines, split_records
 from siftline.operators.ordered import Running, with_running
+from siftline.operators.skew import lookup_join
 from siftline.sources import files
 from siftline.sources.scratch import stage
 
@@ -35,6 +36,7 @@ def read_csv_records(
     lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
     """The records of a CSV file, folder or pattern. ``upload_id`` numbers the files from 1 by name."""
+    files.require_existing(spark, path)
     sizes = spark.read.format("binaryFile").load(path).selectExpr(_file_name(), "length")
     uris = sorted(sizes.inputFiles())
     listing = pa.table([range(1, len(uris) + 1), uris], pa.schema({"upload_id": pa.int64(), "uri": pa.string()}))
@@ -47,8 +49,7 @@ def read_csv_records(
     if not sizes.where(f"length > {whole_file_bytes}").isEmpty():
         chunks = _chunks(spark.read.text(path, lineSep="\n").where(is_large), lines_per_chunk)
         records = records.unionByName(_records_of_chunks(chunks))
-    # The listing has come from the application's memory, which bounds it.
-    return records.join(F.broadcast(listed), "file_name")
+    return lookup_join(records, listed, "file_name")
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
@@ -83,25 +84,30 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
 
 
 def _records_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Cut each chunk into the ``head`` of a record begun earlier, whole ``lines``, and an unfinished ``tail``.
+
+    Only heads and tails are shuffled, to be mended into the records that span chunks.
+    """
     rest_of_record = f"substr({csv_text.first_record(csv_text.after_quote('text'))}, 2)"
     cut = stage(
         chunks.join(_quote_states(chunks), _CHUNK)
         .selectExpr("*", f"if(starts_inside, {rest_of_record}, '') AS head")
         .selectExpr("*", f"{csv_text.records('substr(text, length(head) + 1)')} AS started")
-        .selectExpr("*", "if(starts_inside, open_from_inside, open_from_outside) AS ends_inside")
+        .selectExpr("*", "size(started) > 0 AND if(starts_inside, open_from_inside, open_from_outside) AS has_tail")
         .selectExpr(
             *_CHUNK,
             "head",
-            "slice(started, 1, size(started) - CAST(ends_inside AS int)) AS lines",
-            "if(ends_inside, element_at(started, -1), '') AS tail",
+            "slice(started, 1, size(started) - CAST(has_tail AS int)) AS lines",
+            "if(has_tail, element_at(started, -1), '') AS tail",
             "size(started) AS n_started",
         )
     )
     counted = Running("sum", "n_started", "lines_before")
     offsets = with_running(cut.select(*_CHUNK, "n_started"), ["file_name"], "split", [counted], ["chunk"])
     placed = cut.join(stage(offsets.drop("n_started")), _CHUNK)
+    loose_ends = "stack(2, lines_before - 1, head, lines_before + n_started - 1, tail) AS (line, part)"
     mended = stage(
-        placed.selectExpr(*_CHUNK, "stack(2, lines_before - 1, head, lines_before + n_started - 1, tail) AS (line, part)")
+        placed.selectExpr(*_CHUNK, loose_ends)
         .where("part <> ''")
         .groupBy("file_name", F.col("line").alias("lines_before"))
         .agg(F.expr("array(array_join(sort_array(collect_list(struct(split, chunk, part))).part, '')) AS lines"))

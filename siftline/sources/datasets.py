@@ -10,9 +10,12 @@ from siftline.errors import InvalidInput
 from siftline.functions.csv_text import plain_integer
 from siftline.operators import csv_records
 from siftline.operators.skew import number_copies
+from siftline.sources import files
 from siftline.sources.csv_files import read_csv_records
 from siftline.sources.tables import spread
 
+FORMATS = ("csv", "parquet")
+
 
 @dataclass(frozen=True)
 class Columns:
@@ -42,10 +45,11 @@ def read_dataset(
     """Read a "csv" or "parquet" file or folder. With ``labeled``, the label column is required."""
     match file_format.lower():
         case "parquet":
+            files.require_existing(spark, path)
             return from_table(spread(spark.read.parquet(path)), columns, labeled)
         case "csv":
             return from_csv_records(read_csv_records(spark, path), columns, labeled)
-    raise InvalidInput(f"Unknown format {file_format!r}: use csv or parquet")
+    raise InvalidInput(f"Unknown format {file_format!r}: use {' or '.join(FORMATS)}")
 
 
 def _quoted(name: str) -> str:

@@ -27,6 +27,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def require_existing(spark: SparkSession, path: str) -> None:
+    """Refuse a path or pattern that matches nothing."""
+    system, located = _locate(spark, path)
+    if not system.globStatus(located):
+        raise InvalidInput(f"There is no file or folder {path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, located = _locate(spark, path)
     system.create(located, False).close()

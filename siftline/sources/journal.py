@@ -42,6 +42,9 @@ class Journal:
             F.expr("if(ok, '1', '0') AS ok"),
             "msg",
         )
+        self._store(lines, write_id)
+
+    def _store(self, lines: DataFrame, write_id: str | None) -> None:
         self._log.append(lines, write_id)
 
     def events(self) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Keyed, ordered, append-only lists, stored as Parquet."""
+"""Keyed, ordered, append-only lists: what the jobs ask of them, and a store for them in Parquet."""
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,39 @@ def with_item_numbers(entries: DataFrame) -> DataFrame:
     return with_running(entries, ["list_key"], "pos", [Running("sum", "1", "item_no", total="n_items")])
 
 
-class ListStore:
-    """Lists of ``(list_key, pos, payload)`` rows that any number of tasks read and write at once.
+class Lists(ABC):
+    """Named lists, whose entries are rows of ``(list_key, pos, payload)``."""
+
+    @abstractmethod
+    def read(self, keys: Sequence[str]) -> DataFrame:
+        """The entries of the named lists, which stay as they are. A missing list is empty."""
+
+    @abstractmethod
+    def append(
+        self,
+        items: DataFrame,
+        order_by: Sequence[str],
+        values: Sequence[Column | str] = ("payload",),
+        flush: DataFrame | None = None,
+        write_id: str | None = None,
+    ) -> DataFrame:
+        """Append items at the tail of their ``list_key``, in the order of the SQL sort keys.
+
+        ``values`` are the columns to store. The lists named in the table ``flush`` are emptied first.
+        Repeating a write under the same ``write_id`` changes nothing. Returns the values as stored, with
+        their ``list_key`` and ``pos``. The items are read twice, so stage them if they are costly to compute.
+        """
+
+    @abstractmethod
+    def flush(self, keys: Sequence[str]) -> None:
+        """Empty the named lists and no others."""
+
+
+class ListStore(Lists):
+    """Lists in a folder of Parquet, which any number of tasks read and write at once.
 
     Every change is one atomic batch: the new items, sorted by list and position so that a scan for one
-    list skips the others, and a head row for each list it touched, from which the next append learns
+    list skips the others, and head rows for each list it touched, from which the next append learns
     the tail without reading items. A store takes one writer at a time.
 
     ``path`` falls back to the environment variable ``SIFTLINE_LISTS``, then to "lists". ``fields``
@@ -74,7 +103,7 @@ class ListStore:
         entries = entries.where(wanted)
         if any(batch.mode == _FLUSHING for batch in batches):
             flushes = self._heads().where(wanted).where("flushed").groupBy("list_key")
-            entries = lookup_join(entries, flushes.agg(F.expr("max(batch) AS _flushed")), "list_key", "left")
+            entries = lookup_join(entries, flushes.agg(F.max("batch").alias("_flushed")), "list_key", "left")
             entries = entries.where("batch >= coalesce(_flushed, 0)")
         return entries.drop("batch", "_flushed")
 
@@ -86,13 +115,6 @@ class ListStore:
         flush: DataFrame | None = None,
         write_id: str | None = None,
     ) -> DataFrame:
-        """Append items at the tail of their ``list_key``, in the order of the SQL sort keys.
-
-        ``values`` are the columns to store. The lists named in the table ``flush`` are emptied first.
-        Repeating a write under the same ``write_id`` changes nothing. Returns the items as stored, with
-        their ``pos``. The items are read twice, so stage them if they are costly to compute.
-        """
-
         def write(folder: str) -> None:
             flushed = empty_table(self.spark, "list_key string") if flush is None else flush.select("list_key")
             tails = self._tails().join(flushed, "list_key", "left_anti")
@@ -111,14 +133,12 @@ class ListStore:
         schema = items.select("list_key", F.expr("0L AS pos"), *values).schema
         return self.spark.read.schema(schema).parquet(f"{self.folder.folder_of(batch)}/part=items")
 
-    def flush(self, keys: Sequence[str], write_id: str | None = None) -> None:
-        """Empty the named lists and no others."""
-
+    def flush(self, keys: Sequence[str]) -> None:
         def write(folder: str) -> None:
             empty_table(self.spark, self.schema).write.parquet(f"{folder}/part=items")
             _flush_heads(key_table(self.spark, keys)).write.parquet(f"{folder}/part=heads")
 
-        self.folder.commit(write, write_id, _FLUSHING, exclusive=True)
+        self.folder.commit(write, None, _FLUSHING, exclusive=True)
 
 
 def _flush_heads(keys: DataFrame) -> DataFrame:

@@ -1,30 +1,22 @@
-"""Saving and loading models: as folders, as Spark ML pipelines, in catalog tables and in registries."""
+"""Saving and loading models: as folders, as Spark ML pipelines and in registries."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, fields
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IDFModel, RegexTokenizer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siftline.errors import InvalidInput, ModelNotFound
-from siftline.model import MAX_FEATURES, Model, Recipe
+from siftline.model import ARRAYS, Model, Recipe
 from siftline.operators.features import WHITESPACE, WHITESPACE_RUN
-from siftline.session import run_together
 from siftline.sources import files
 from siftline.sources.batches import AppendTable
-from siftline.sources.tables import read_table
 
-MODEL_SCHEMA = (
-    "model_dir string, num_features int, max_iter int, collapse_whitespace boolean, penalty double, "
-    "num_docs bigint, intercept double, "
-    "bucket array<int>, doc_freq array<bigint>, idf array<double>, coef array<double>"
-)
 _ARROW_SCHEMA = pa.schema(
     {
         "model_dir": pa.string(),
@@ -40,23 +32,20 @@ _ARROW_SCHEMA = pa.schema(
         "coef": pa.list_(pa.float64()),
     }
 )
-_ARRAYS = ("bucket", "doc_freq", "idf", "coef")
+MODEL_SCHEMA = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(_ARROW_SCHEMA))
 _PIPELINE_FOLDERS = ("metadata", "stages")
 
-MAX_MODELS_AT_ONCE = 64
-MAX_FEATURES_AT_ONCE = 4 * MAX_FEATURES
-
 
 def model_row(model: Model, model_dir: str) -> pa.Table:
     """The model as one row of ``MODEL_SCHEMA``: text settings, idf and coefficients."""
-    values = {name: getattr(model, name) for name in ("num_docs", "intercept", *_ARRAYS)}
+    values = {name: getattr(model, name) for name in ("num_docs", "intercept", *ARRAYS)}
     return pa.Table.from_pylist([{"model_dir": model_dir, **asdict(model.recipe), **values}], _ARROW_SCHEMA)
 
 
 def _from_row(row: pa.Table) -> Model:
-    scalars = row.drop_columns(list(_ARRAYS)).to_pylist()[0]
+    scalars = row.drop_columns(list(ARRAYS)).to_pylist()[0]
     recipe = Recipe(**{field.name: scalars[field.name] for field in fields(Recipe)})
-    arrays = [np.array(row[name][0].values) for name in _ARRAYS]
+    arrays = [np.array(row[name][0].values) for name in ARRAYS]
     return Model(recipe, scalars["num_docs"], scalars["intercept"], *arrays)
 
 
@@ -91,7 +80,12 @@ def from_pipeline(pipeline: PipelineModel) -> Model:
     Texts for a plain ``Tokenizer`` are taken to have had their white space collapsed beforehand.
     """
     match pipeline.stages:
-        case [Tokenizer() | RegexTokenizer() as words, HashingTF() as tf, IDFModel() as idf, LogisticRegressionModel() as lr]:
+        case [
+            Tokenizer() | RegexTokenizer() as words,
+            HashingTF() as tf,
+            IDFModel() as idf,
+            LogisticRegressionModel() as lr,
+        ]:
             pattern = words.getPattern() if isinstance(words, RegexTokenizer) else WHITESPACE_RUN
             if pattern in (WHITESPACE, WHITESPACE_RUN) and not tf.getBinary():
                 recipe = Recipe(tf.getNumFeatures(), lr.getMaxIter(), pattern == WHITESPACE_RUN, lr.getRegParam())
@@ -100,50 +94,6 @@ def from_pipeline(pipeline: PipelineModel) -> Model:
     raise InvalidInput(f"Not a hashed TF-IDF logistic regression on white-space tokens: {pipeline.stages}")
 
 
-class ModelCatalog:
-    """The models in a folder's ``saved_models`` and ``model_weights`` tables."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.models = read_table(spark, data_dir, "saved_models")
-        self.weights = read_table(spark, data_dir, "model_weights")
-
-    def load(self, model_dir: str) -> Model:
-        return self.load_all([model_dir])[model_dir]
-
-    def load_all(self, model_dirs: Sequence[str] | None = None) -> dict[str, Model]:
-        """The named models, or all. Their number and total width are checked, since tasks get them whole."""
-        wanted = F.lit(True) if model_dirs is None else F.col("model_dir").isin(list(model_dirs))
-        headers, weights = run_together(
-            self.spark,
-            [
-                self.models.where(wanted).drop("created_at").limit(MAX_MODELS_AT_ONCE + 1).collect,
-                self.weights.where(wanted).limit(MAX_FEATURES_AT_ONCE + 1).toArrow,
-            ],
-        )
-        if not headers or set(model_dirs or ()) - {header.model_dir for header in headers}:
-            raise ModelNotFound(f"The catalog lacks {'one of ' + str(model_dirs) if model_dirs else 'models'}")
-        size = max(weights.num_rows, sum(header.num_features for header in headers))
-        if len(headers) > MAX_MODELS_AT_ONCE or size > MAX_FEATURES_AT_ONCE:
-            raise InvalidInput("These models are too many or too wide for one pass; name fewer at a time")
-        return {header.model_dir: _from_catalog(header, weights) for header in sorted(headers)}
-
-    def schedule(self) -> list[tuple[int, str, Model]]:
-        """Every model as ``(time of creation in epoch microseconds, model_dir, model)``."""
-        models = self.load_all()
-        created = self.models.selectExpr("unix_micros(created_at)", "model_dir").take(len(models))
-        return [(start, model_dir, models[model_dir]) for start, model_dir in created]
-
-
-def _from_catalog(header, weights: pa.Table) -> Model:
-    # The catalog's buckets come from the unsigned hash, Spark's from the signed one.
-    if header.num_features.bit_count() != 1:
-        raise InvalidInput(f"The width of {header.model_dir} is not a power of two")
-    own = weights.filter(pc.field("model_dir") == header.model_dir).sort_by("bucket")
-    arrays = [np.array(own[name]) for name in _ARRAYS]
-    return Model(Recipe(header.num_features, header.max_iter), header.num_docs, header.intercept, *arrays)
-
-
 class ModelRegistry:
     """Many named models in one table. Publishing under a name atomically replaces that name's model."""
 

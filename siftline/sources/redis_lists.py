@@ -1,4 +1,4 @@
-"""Keyed JSON lists on a Redis server, behind the same three methods as ``ListStore``.
+"""Keyed JSON lists and a status stream on a Redis server.
 
 Needs the optional ``redis`` package, on the executors too.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from siftline.errors import ConcurrentWrite
 from siftline.operators.ordered import numbering
+from siftline.sources.journal import Journal
+from siftline.sources.lists import Lists
 from siftline.sources.scratch import stage
 from siftline.sources.tables import SCHEMAS, small_table
 
@@ -76,7 +78,7 @@ def _push(connect: Connect, page_items: int, entries: Iterator) -> None:
                 raise ConcurrentWrite(f"The list {key} was changed by another writer")
 
 
-class RedisListStore:
+class RedisListStore(Lists):
     """Reads a list page by page in parallel, and writes different lists in parallel.
 
     One list is written by one task, in pages: it lives in the memory of one single-threaded server, which
@@ -109,12 +111,13 @@ class RedisListStore:
         flush: DataFrame | None = None,
         write_id: str | None = None,
     ) -> DataFrame:
-        """Like ``ListStore.append``. The server keeps only the ``payload`` of the values."""
+        """The server keeps only the ``payload`` of the values."""
         lists = items.selectExpr("list_key", "false AS flushed")
         if flush is not None:
             lists = lists.unionByName(flush.selectExpr("list_key", "true AS flushed"))
         claim = partial(_claim_tails, self.connect, f"siftline:write:{write_id or uuid.uuid4().hex}")
-        tails = stage(lists.groupBy("list_key").agg(F.max("flushed")).mapInArrow(claim, "list_key string, next_pos bigint"))
+        touched = lists.groupBy("list_key").agg(F.max("flushed"))
+        tails = stage(touched.mapInArrow(claim, "list_key string, next_pos bigint"))
         with numbering(items, "list_key", order_by, tails) as numbered:
             entries = stage(numbered.rows.select("list_key", "pos", *values))
         by_list = entries.select("list_key", "pos", "payload").repartition("list_key")
@@ -122,6 +125,22 @@ class RedisListStore:
         return entries
 
     def flush(self, keys: Sequence[str]) -> None:
-        """Empty the named lists and no others."""
         if keys:
             self.connect().delete(*keys)
+
+
+def _add_events(connect: Connect, stream_key: str, events: Iterator) -> None:
+    client = connect()
+    for event in events:
+        client.xadd(stream_key, event.asDict())
+
+
+class RedisJournal(Journal):
+    """A journal that also adds each event, at least once, to the Redis stream ``stream_key``."""
+
+    def __init__(self, spark: SparkSession, path: str, stream_key: str, connect: Connect | None = None):
+        super().__init__(spark, path)
+        self._add = partial(_add_events, connect or RedisAddress().connect, stream_key)
+
+    def _store(self, lines: DataFrame, write_id: str | None) -> None:
+        self._log.append(lines, write_id).select("stage", "ok", "msg").foreachPartition(self._add)

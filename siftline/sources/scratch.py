@@ -4,9 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +13,6 @@ from siftline.errors import InvalidInput
 from siftline.session import is_local
 from siftline.sources import files
 
-Rows = TypeVar("Rows", DataFrame, RDD)
-
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -38,19 +35,33 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_measuring(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the rows and, in the same pass, compute the named SQL totals over them; those of no rows are 0."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, *(F.expr(total).alias(name) for name, total in totals.items())))
+    return staged, {name: seen.get.get(name) or 0 for name in totals}
+
+
 def stage_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Stage the rows and, in the same pass, count those that meet each named SQL condition."""
-    seen = Observation()
-    counters = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
-    staged = stage(rows.observe(seen, *counters))
-    return staged, {name: seen.get.get(name, 0) for name in conditions}
+    return stage_measuring(rows, **{name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
 @contextmanager
-def cached(rows: Rows) -> Iterator[Rows]:
+def cached[Rows: (DataFrame, RDD)](rows: Rows) -> Iterator[Rows]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
     rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def broadcasting[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Keep a value of a model's size, which ``Recipe`` bounds, on the executors for the length of a block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()

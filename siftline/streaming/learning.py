@@ -14,7 +14,7 @@ from siftline.sources.batches import AppendTable
 from siftline.sources.models import ModelRegistry
 from siftline.sources.scratch import cached
 from siftline.streaming.job import StreamJob, for_each_batch
-from siftline.streaming.topic import OFFSET, distinct_records
+from siftline.streaming.topic import OFFSET, TopicJob
 
 PENALTY = 0.01
 
@@ -88,14 +88,16 @@ class Retrainer(StreamJob):
                 self.registry.publish(fit_ridge(vectors, self.recipe), self.model_dir, f"{self.folder} {batch_id}")
 
 
-class SwappingScorer(StreamJob):
+class SwappingScorer(TopicJob):
     """Scores a topic with the latest model in a registry, which it looks up anew for every batch.
 
     Each prediction names its ``model_version``; records read before the first model have no scores.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry, model_dir: str):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, registry: ModelRegistry, model_dir: str, forget_after: str | None = None
+    ):
+        super().__init__(spark, folder, forget_after)
         self.registry, self.model_dir = registry, model_dir
         self.predictions = AppendTable(
             spark,
@@ -104,7 +106,7 @@ class SwappingScorer(StreamJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return for_each_batch(valid_items(distinct_records(records)), self._score)
+        return for_each_batch(valid_items(self.first_arrivals(records)), self._score)
 
     def _score(self, items: DataFrame, write_id: str) -> None:
         predictions = items.select(*OFFSET, "id")

@@ -31,7 +31,8 @@ class UploadLoader(StreamJob):
         self._uploads = AppendTable(
             spark,
             f"{folder}/uploads",
-            "list_key string, upload_id bigint, flush_first boolean, ok boolean, rows_pushed bigint, rows_skipped bigint",
+            "list_key string, upload_id bigint, flush_first boolean, "
+            "ok boolean, rows_pushed bigint, rows_skipped bigint",
         )
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
@@ -60,9 +61,9 @@ class UploadLoader(StreamJob):
     def summary(self) -> DataFrame:
         """Per list: its uploads, the refused ones, its last flush and the items left in it."""
         uploads = self._uploads.read().groupBy("list_key").agg(
-            F.expr("count(*) AS n_uploads"),
+            F.count("*").alias("n_uploads"),
             F.expr("count_if(NOT ok) AS n_refused"),
             F.expr("max(if(flush_first, upload_id, NULL)) AS last_flush_id"),
         )
-        left = self._surviving().groupBy("list_key").agg(F.expr("count(*) AS n_items"))
+        left = self._surviving().groupBy("list_key").agg(F.count("*").alias("n_items"))
         return uploads.join(left, "list_key", "left").fillna(0, ["n_items"])

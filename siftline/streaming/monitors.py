@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from siftline.functions.utc import utc_date
 from siftline.operators.metrics import IS_PROBABILITY, OUTCOMES
-from siftline.operators.skew import count_nearby_copies
+from siftline.operators.skew import count_nearby_copies, drop_nearby_repeats
 from siftline.sources.batches import MergeTable
-from siftline.streaming.job import StreamJob, first_arrivals, for_each_batch
+from siftline.streaming.job import StreamJob, for_each_batch
 
 
 class FailureAlerts(StreamJob):
@@ -18,7 +18,12 @@ class FailureAlerts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_failures: int = 3, length: str = "60 minutes", slide: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_failures: int = 3,
+        length: str = "60 minutes",
+        slide: str = "15 minutes",
     ):
         super().__init__(spark, folder)
         self.min_failures, self.length, self.slide = min_failures, length, slide
@@ -33,7 +38,7 @@ class FailureAlerts(StreamJob):
     def writer(self, events: DataFrame) -> DataStreamWriter:
         alerts = (
             events.groupBy(F.window("logged_at", self.length, self.slide), "stage")
-            .agg(F.expr("count(*) AS n_events"), F.expr("count_if(ok <> '1') AS n_failed"))
+            .agg(F.count("*").alias("n_events"), F.expr("count_if(ok <> '1') AS n_failed"))
             .where(f"n_failed >= {self.min_failures}")
             .selectExpr("window.start AS window_start", "stage", "n_events", "n_failed")
         )
@@ -65,7 +70,8 @@ class RunningAccuracy(StreamJob):
     def writer(self, predictions: DataFrame, labels: DataFrame) -> DataStreamWriter:
         dated = predictions.where(IS_PROBABILITY).select("id", "out_key", utc_date("ts").alias("score_date"), "pred")
         facts = labels.where("id IS NOT NULL").selectExpr("id", "explode(sequence(0, label)) AS fact")
-        pairs = count_nearby_copies(dated).join(first_arrivals(facts, ["id", "fact"]), "id")
+        new_facts = drop_nearby_repeats(facts, facts.columns).dropDuplicates()
+        pairs = count_nearby_copies(dated).join(new_facts, "id")
         return for_each_batch(pairs.drop("id"), self._count)
 
     def _count(self, pairs: DataFrame, write_id: str) -> None:

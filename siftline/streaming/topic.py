@@ -1,17 +1,21 @@
 """Jobs on a topic of JSON items: ``(shard, seq, arrived_at, sent_at, payload)``, delivered at least once."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from siftline.functions.utc import utc_floor, utc_text
+from siftline.functions.utc import MICROS_PER_MINUTE, utc_floor, utc_text
 from siftline.model import Model
-from siftline.operators.items import decode_items, valid_items
-from siftline.operators.scoring import score, with_margins, with_verdict
+from siftline.operators.items import screen_items, valid_items
+from siftline.operators.scoring import score
+from siftline.operators.skew import drop_nearby_repeats
 from siftline.sources.batches import AppendTable, MergeTable
-from siftline.streaming.job import StreamJob, first_arrivals, for_each_batch
+from siftline.sources.catalog import ModelCatalog
+from siftline.streaming.job import StreamJob, for_each_batch
 
 OFFSET = ("shard", "seq")
 
@@ -27,23 +31,38 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(records: DataFrame, *times: str) -> DataFrame:
-    """Each record once, with its offset, its payload and the named times."""
-    return first_arrivals(records.select(*OFFSET, *times, "payload"), OFFSET)
+class TopicJob(StreamJob):
+    """A job that remembers what it has seen, so as to handle it once.
+
+    By default it remembers for good: a repeat is recognised however late it comes, at the price of state
+    that grows by one key per record. With ``forget_after``, such as "7 days", the state is bounded, and
+    a record whose ``arrived_at`` lies that far behind the newest is taken for a repeat.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+        super().__init__(spark, folder)
+        self.forget_after = forget_after
+
+    def first_arrivals(self, records: DataFrame, key: Sequence[str] = OFFSET) -> DataFrame:
+        """The first row of each key. Only the keys are kept as state."""
+        thinned = drop_nearby_repeats(records, key)
+        if self.forget_after is None:
+            return thinned.dropDuplicates(list(key))
+        return thinned.withWatermark("arrived_at", self.forget_after).dropDuplicatesWithinWatermark(list(key))
 
 
-class Scorer(StreamJob):
+class Scorer(TopicJob):
     """Scores every valid record and appends ``{shard, seq, id, pred, prob, ts}`` to a folder of JSON lines."""
 
     SCHEMA = "shard int, seq bigint, id string, pred int, prob double, ts string"
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, model: Model, forget_after: str | None = None):
+        super().__init__(spark, folder, forget_after)
         self.model = model
         self.output = f"{folder}/predictions"
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        scored = score(valid_items(distinct_records(records)), self.model)
+        scored = score(valid_items(self.first_arrivals(records)), self.model)
         items = scored.select(*OFFSET, "id", "pred", "prob", utc_text("current_timestamp()").alias("ts"))
         return items.writeStream.format("json").option("path", self.output)
 
@@ -51,26 +70,25 @@ class Scorer(StreamJob):
         return self.spark.read.json(self.output, self.SCHEMA)
 
 
-class Screener(StreamJob):
+class Screener(TopicJob):
     """Sends each record either on to ``good``, decoded, or to ``dead_letters`` with the reason."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+        super().__init__(spark, folder, forget_after)
         self.good = AppendTable(spark, f"{folder}/good", "shard int, seq bigint, id string, text string")
         self.dead_letters = AppendTable(
             spark, f"{folder}/dead_letters", "shard int, seq bigint, reason string, payload string"
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        decoded = decode_items(distinct_records(records))
-        return for_each_batch(decoded.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")), self._route)
+        return for_each_batch(screen_items(self.first_arrivals(records).select(*OFFSET, "payload")), self._route)
 
     def _route(self, batch: DataFrame, write_id: str) -> None:
         self.good.append(batch.where("reason IS NULL").select(*OFFSET, "id", "text"), write_id)
         self.dead_letters.append(batch.where("reason IS NOT NULL").select(*OFFSET, "reason", "payload"), write_id)
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(TopicJob):
     """Passes on each message, a combination of id, text and time of sending, once.
 
     The state holds a 32-byte digest per message, not its text.
@@ -78,14 +96,15 @@ class Deduplicator(StreamJob):
 
     SCHEMA = "id string, sent_at timestamp, text string"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
+        super().__init__(spark, folder, forget_after)
         self.output = f"{folder}/messages"
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         digest = "unhex(sha2(to_json(struct(id, unix_micros(sent_at) AS sent, text)), 256)) AS digest"
-        messages = valid_items(records).selectExpr("id", "sent_at", "text", digest)
-        return first_arrivals(messages, ["digest"]).drop("digest").writeStream.format("parquet").option("path", self.output)
+        messages = valid_items(records).selectExpr("id", "sent_at", "text", "arrived_at", digest)
+        firsts = self.first_arrivals(messages, ["digest"]).select("id", "sent_at", "text")
+        return firsts.writeStream.format("parquet").option("path", self.output)
 
     def messages(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.output)
@@ -115,15 +134,22 @@ class LatestPredictions(StreamJob):
         return for_each_batch(scored.select("id", *self.table.rules), self.table.merge)
 
 
-class SpamRate(StreamJob):
+class SpamRate(TopicJob):
     """Counts records and spam per UTC hour of sending; late and undated records go to ``set_aside``.
 
     Lateness is judged by each record's own two clocks. A watermark would judge it by what else has been
     read, and a replay in another order would give other counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, max_delay_minutes: int = 60):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Model,
+        max_delay_minutes: int = 60,
+        forget_after: str | None = None,
+    ):
+        super().__init__(spark, folder, forget_after)
         self.model = model
         self.max_delay_minutes = max_delay_minutes
         self.set_aside = AppendTable(
@@ -140,9 +166,9 @@ class SpamRate(StreamJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        is_late = f"unix_micros(arrived_at) - unix_micros(sent_at) > {self.max_delay_minutes * 60_000_000}"
+        is_late = f"unix_micros(arrived_at) - unix_micros(sent_at) > {self.max_delay_minutes * MICROS_PER_MINUTE}"
         reason = f"CASE WHEN sent_at IS NULL THEN 'undated' WHEN {is_late} THEN 'late' END AS reason"
-        scored = score(valid_items(distinct_records(records, "arrived_at", "sent_at")), self.model)
+        scored = score(valid_items(self.first_arrivals(records)), self.model)
         judged = scored.selectExpr(*OFFSET, "arrived_at", "sent_at", "id", "z > 0 AS is_spam", reason)
         return for_each_batch(judged, self._count)
 
@@ -155,30 +181,39 @@ class SpamRate(StreamJob):
         return self._hours.read().selectExpr("*", "n_spam / n_records AS spam_share")
 
 
-class RolloverScorer(StreamJob):
-    """Scores each record with the model that was current when it arrived, so that a replay scores alike.
+class RolloverScorer(TopicJob):
+    """Scores each record with the saved model that was the newest when it arrived, so a replay scores alike.
 
-    ``schedule`` lists ``(start in epoch microseconds, model_dir, model)``. Records that arrived before the
-    first start get no prediction.
+    The catalog in ``catalog_dir`` is read anew for every batch, and only the models that the batch needs are
+    loaded. Records that arrived before the first model have null scores.
     """
 
-    SCHEMA = "shard int, seq bigint, id string, model_dir string, pred int, prob double"
-
-    def __init__(self, spark: SparkSession, folder: str, schedule: Sequence[tuple[int, str, Model]]):
-        super().__init__(spark, folder)
-        self.newest_first = sorted(schedule, key=lambda entry: entry[:2], reverse=True)
-        self.output = f"{folder}/predictions"
-
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        models = {f"z{i}": model for i, (_, _, model) in enumerate(self.newest_first)}
-        candidates = (
-            F.when(F.expr(f"unix_micros(arrived_at) >= {start}"), F.struct(F.lit(name).alias("name"), F.col(z).alias("z")))
-            for z, (start, name, _) in zip(models, self.newest_first)
+    def __init__(self, spark: SparkSession, folder: str, catalog_dir: str, forget_after: str | None = None):
+        super().__init__(spark, folder, forget_after)
+        self.catalog_dir = catalog_dir
+        self.predictions = AppendTable(
+            spark, f"{folder}/predictions", "shard int, seq bigint, id string, model_dir string, pred int, prob double"
         )
-        scored = with_margins(valid_items(distinct_records(records, "arrived_at")), models)
-        chosen = with_verdict(scored.withColumn("serving", F.coalesce(*candidates)), "serving.z")
-        predictions = chosen.selectExpr(*OFFSET, "id", "serving.name AS model_dir", "pred", "prob")
-        return predictions.writeStream.format("parquet").option("path", self.output)
 
-    def predictions(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.output)
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        items = valid_items(self.first_arrivals(records)).withColumn("arrived", F.unix_micros("arrived_at"))
+        return for_each_batch(items.select(*OFFSET, "id", "text", "arrived"), self._score)
+
+    def _score(self, items: DataFrame, write_id: str) -> None:
+        catalog = ModelCatalog(self.spark, self.catalog_dir)
+        first, last = items.agg(F.min("arrived"), F.max("arrived")).first()
+
+        def served_by(model_dir: str | None, start: int, end: int) -> DataFrame:
+            own = items.where(f"arrived >= {start} AND arrived < {end}")
+            if model_dir is None:
+                return own.select(*OFFSET, "id")
+            scored = score(own, catalog.load(model_dir))
+            return scored.select(*OFFSET, "id", F.lit(model_dir).alias("model_dir"), "pred", "prob")
+
+        changes = [(first, None), *catalog.history(), (last + 1, None)]
+        parts = [
+            partial(served_by, model_dir, start, end)
+            for (start, model_dir), (end, _) in pairwise(changes)
+            if max(start, first) < min(end, last + 1)
+        ]
+        self.predictions.append_parts(parts, write_id)

@@ -1,34 +1,82 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from siftline.model import Model
+from siftline.sources.catalog import ModelCatalog
 from siftline.session import build_session
+from siftline.sources.journal import Journal
+from siftline.sources.lists import ListStore
+from tests import odd_rows
+from tests.helpers import make_table, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and off the hour, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     session = build_session("siftline-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep even a few rows apart, in several partitions and Arrow batches, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame from a schema and tuples."""
+    return partial(make_table, spark)
+
+
+@pytest.fixture
+def journal(spark, tmp_path) -> Journal:
+    return Journal(spark, str(tmp_path / "journal"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> ListStore:
+    return ListStore(spark, str(tmp_path / "lists"))
+
+
+@pytest.fixture(scope="session")
+def sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows.TABLES)
 
 
 @pytest.fixture(scope="session")
-def small(data_root) -> str:
-    return str(data_root / "sf0.001")
+def model(spark, odd_tables) -> Model:
+    """Starts from log odds of -0.5; each spam word adds 1 and each wanted word takes away 0.75."""
+    return ModelCatalog(spark, odd_tables).load("models/spam_clf")
 
 
 @pytest.fixture(scope="session")
-def medium(data_root) -> str:
-    return str(data_root / "sf0.01")
+def empty_tables(spark, tmp_path_factory) -> str:
+    """The saved models, and no other row in any table."""
+    models = {name: odd_rows.TABLES[name] for name in ("saved_models", "model_weights")}
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows.TABLES, []) | models)

@@ -1,17 +1,62 @@
 """Comparing results, running the queries' SQL, and writing small tables."""
 
+import json
 import math
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from siftline.plans.sql_text import equivalent_sql
 from siftline.sources.tables import SCHEMAS, table_path
 
 
+def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def make_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def make_entries(spark: SparkSession, key: str, items: Iterable[dict | str]) -> DataFrame:
+    """The entries of one list. A dict is written as JSON, a string as it is."""
+    payloads = (item if isinstance(item, str) else json.dumps(item) for item in items)
+    return make_table(spark, SCHEMAS["list_entries"], [(key, pos, payload) for pos, payload in enumerate(payloads)])
+
+
+def write_rows(path: Path | str, name: str, rows: Iterable[tuple]) -> None:
+    """Write rows of the named table as one Parquet file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[name], rows), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    for name, rows in tables.items():
+        write_rows(table_path(str(folder), name), name, rows)
+    return str(folder)
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def payloads_of(lists, key: str) -> list[str]:
+    return [entry.payload for entry in sorted(lists.read([key]).collect(), key=lambda entry: entry.pos)]
+
+
+def events_of(journal) -> list[tuple[str, str, dict]]:
+    """The status log in its order, as stage, ok and decoded message."""
+    return [(event.stage, event.ok, json.loads(event.msg)) for event in sorted(journal.events().collect())]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -35,7 +80,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(left) and math.isnan(right)
     return left == right
 
 

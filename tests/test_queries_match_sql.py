@@ -9,6 +9,8 @@ from tests.helpers import assert_matches_sql
 STATED = [pytest.param(query, id=name) for name, query in named_queries().items() if equivalent_sql(query)]
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("query", STATED)
-def test_on_sample_tables(spark, medium, query):
-    assert_matches_sql(query(spark, medium), query, medium)
+def test_query_matches_its_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), query, data_dir)
