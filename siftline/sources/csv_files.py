@@ -116,12 +116,18 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
     pieces = placed.where("size(lines) > 0").select("file_name", "lines_before", "lines")
     pieces = pieces.withColumn("unclosed", F.lit(False)).unionByName(mended)
     summaries = stage(
-        pieces.where("lines_before = 0 OR unclosed")
+        pieces.where("lines_before <= 1 OR unclosed")
         .groupBy("file_name")
-        .agg(F.expr("max(if(lines_before = 0, lines[0], NULL)) AS first"), F.expr("bool_or(unclosed) AS open_quote"))
-        .selectExpr("file_name", f"{csv_text.fields('first')} AS header", "open_quote")
+        .agg(
+            F.expr("max(if(lines_before = 0, lines[0], NULL)) AS first"),
+            F.expr("bool_or(unclosed) AS open_quote"),
+            F.expr("bool_or(lines_before = 1) AS header_apart"),
+        )
+        .selectExpr("file_name", f"{csv_text.fields('first')} AS header", "open_quote", "header_apart")
     )
-    return explode_lines(pieces.drop("unclosed").join(summaries, "file_name"))
+    # A piece without usable records stands for its whole file, so only a file that has none may keep one.
+    needed = "if(open_quote, lines_before = 0, lines_before > 0 OR NOT header_apart)"
+    return explode_lines(pieces.join(summaries, "file_name").where(needed).drop("unclosed", "header_apart"))
 
 
 def export_csv(rows: DataFrame, path: str) -> None:

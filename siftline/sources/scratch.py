@@ -35,14 +35,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_measuring(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+def stage_measuring(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
     """Stage the rows and, in the same pass, compute the named SQL totals over them; those of no rows are 0."""
     seen = Observation()
     staged = stage(rows.observe(seen, *(F.expr(total).alias(name) for name, total in totals.items())))
     return staged, {name: seen.get.get(name) or 0 for name in totals}
 
 
-def stage_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+def stage_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Stage the rows and, in the same pass, count those that meet each named SQL condition."""
     return stage_measuring(rows, **{name: f"count_if({condition})" for name, condition in conditions.items()})
 
