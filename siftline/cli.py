@@ -23,7 +23,7 @@ from siftline.sources.journal import Journal
 from siftline.sources.lists import Lists, ListStore
 from siftline.sources.models import load_model
 from siftline.sources.redis_lists import RedisJournal, RedisListStore
-from siftline.sources.tables import SCHEMAS
+from siftline.sources.tables import SCHEMAS, stream_files
 from siftline.streaming.topic import Scorer
 
 
@@ -84,8 +84,7 @@ def score_files(spark: SparkSession, args: Namespace) -> dict:
 def score_stream(spark: SparkSession, args: Namespace) -> dict:
     """Score the topic records that arrive as Parquet files in a folder; resumes where it stopped."""
     job = Scorer(spark, args.out, load_model(spark, args.model_dir), args.forget_after)
-    records = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(args.input)
-    job.start(records, interval=args.interval).awaitTermination()
+    job.start(stream_files(spark, args.input, SCHEMAS["topic_records"]), interval=args.interval).awaitTermination()
     return {"out": job.output}
 
 

@@ -25,8 +25,8 @@ def records(text: str) -> str:
 
 
 def first_record(text: str) -> str:
-    """The text up to and including its first line break outside quotes."""
-    return rf"regexp_extract({text}, r'\A{_RECORD}\n?', 0)"
+    """The text before its first line feed outside quotes."""
+    return rf"regexp_extract({text}, r'\A{_RECORD}', 0)"
 
 
 def ends_inside_quotes(text: str) -> str:

@@ -3,9 +3,13 @@
 import itertools
 import posixpath
 import re
+import time
 import uuid
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,8 +23,9 @@ from siftline.sources.scratch import stage
 
 METADATA_FILE = "metadata.json"
 MODEL_TYPE = "Text TF-IDF + LogisticRegression"
+WRITE_BUFFER_BYTES = 1 << 20
 
-_MANIFEST = "model_dir string, archive string, member string, n_bytes bigint, md5 string"
+_READABLE_FILE = 0o100644 << 16
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -28,24 +33,42 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
+def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress ``content`` as zip archives store it: as raw DEFLATE data."""
+    for batch in batches:
+        deflated = [zlib.compress(content, wbits=-zlib.MAX_WBITS) for content in batch["content"].to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("content"), "content", pa.array(deflated, pa.binary()))
+
+
+def _write_archive(sink: pa.NativeFile, members: Iterable[dict]) -> None:
+    """Write deflated members one after the other, and then the directory of them."""
+    entries, now = [], time.gmtime()[:6]
+    for member in members:
+        entry = zipfile.ZipInfo(member["member"], now)
+        entry.compress_type, entry.external_attr = zipfile.ZIP_DEFLATED, _READABLE_FILE
+        entry.CRC, entry.file_size, entry.compress_size = member["crc"], member["size"], len(member["content"])
+        entry.header_offset = sink.tell()
+        sink.write(entry.FileHeader())
+        sink.write(member["content"])
+        entries.append(entry)
+    with zipfile.ZipFile(sink, "w") as directory:
+        directory.filelist.extend(entries)
+
+
 def _write_archives(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Stream members, sorted by archive, into their archives, and pass on the manifest of each batch.
+    """Stream members, sorted by archive, into their archives, and name the archives that were written.
 
     An archive takes its name only once it is complete, so a retried task leaves no broken one.
     """
     system, folder = _open(folder_uri)
     system.create_dir(folder)
-    members = (
-        (archive, batch, row) for batch in batches for row, archive in enumerate(batch["archive"].to_pylist())
-    )
-    for name, own in itertools.groupby(members, key=lambda member: member[0]):
+    members = (member for batch in batches for member in batch.to_pylist())
+    for name, own in itertools.groupby(members, key=itemgetter("archive")):
         unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.unfinished")
-        with system.open_output_stream(unfinished) as sink, zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED) as bundle:
-            for _, batch, row in own:
-                bundle.writestr(batch["member"][row].as_py(), batch["content"][row].as_py())
-                if row == batch.num_rows - 1:
-                    yield batch.drop_columns("content")
+        with system.open_output_stream(unfinished, buffer_size=WRITE_BUFFER_BYTES) as sink:
+            _write_archive(sink, own)
         system.move(unfinished, posixpath.join(folder, name))
+        yield pa.record_batch({"archive": [name]})
 
 
 def _metadata(spark: SparkSession) -> Column:
@@ -64,24 +87,27 @@ def pack_folders(model_files: DataFrame, out_dir: str, archive: str | None = Non
 
     Members lie under a folder named like the model's, with a fresh ``metadata.json``, for which the
     manifest gives no size or digest. An archive is called after the URL-encoded ``model_dir`` unless
-    ``archive`` names it, and replaces an older one. Models are packed in parallel, each as a stream, so
-    none has to fit in memory.
+    ``archive`` names it, and replaces an older one. Files are checksummed and compressed where they are
+    read, so the task that writes an archive only copies bytes, and no model has to fit in memory.
     """
-    spark = model_files.sparkSession
-    kept = model_files.where(F.col("rel_path") != METADATA_FILE).selectExpr(
-        "model_dir", "rel_path", "content", "CAST(length(content) AS bigint) AS n_bytes", "md5(content) AS md5"
-    )
+    spark, is_fresh = model_files.sparkSession, F.col("rel_path") == METADATA_FILE
     fresh = model_files.select("model_dir").distinct()
     fresh = fresh.withColumns({"rel_path": F.lit(METADATA_FILE), "content": _metadata(spark)})
-    members = kept.unionByName(fresh, allowMissingColumns=True).select(
+    members = fresh.unionByName(model_files.where(~is_fresh).select(*fresh.columns)).select(
         "model_dir",
         (F.lit(archive) if archive else F.expr("concat(url_encode(model_dir), '.zip')")).alias("archive"),
         F.expr("concat(substring_index(model_dir, '/', -1), '/', rel_path) AS member"),
-        *("n_bytes", "md5", "content"),
+        F.when(~is_fresh, F.length("content").cast("bigint")).alias("n_bytes"),
+        F.when(~is_fresh, F.md5("content")).alias("md5"),
+        F.length("content").alias("size"),
+        F.crc32("content").alias("crc"),
+        "content",
     )
-    folder_uri = files.qualified_uri(spark, out_dir)
-    by_archive = members.repartition("archive").sortWithinPartitions("archive", "member")
-    return stage(by_archive.mapInArrow(lambda batches: _write_archives(batches, folder_uri), _MANIFEST))
+    deflated = stage(members.mapInArrow(_deflate, members.schema))
+    write = partial(_write_archives, folder_uri=files.qualified_uri(spark, out_dir))
+    by_archive = deflated.select("archive", "member", "size", "crc", "content").repartition("archive")
+    by_archive.sortWithinPartitions("archive", "member").mapInArrow(write, "archive string").count()
+    return deflated.drop("size", "crc", "content")
 
 
 def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ class ResumablePrediction:
     def pending(self, entries: DataFrame) -> DataFrame:
         """The entries after the last one of their list that has a prediction."""
         by_source = self.output.read([self.out_key]).groupBy(F.col("source_key").alias("list_key"))
-        marked = lookup_join(entries, by_source.agg(F.max("source_pos").alias("done")), "list_key", "left")
+        marked = lookup_join(entries, stage(by_source.agg(F.max("source_pos").alias("done"))), "list_key", "left")
         return marked.where("done IS NULL OR pos > done").drop("done")
 
     def run(self, entries: DataFrame, portions: int = 8, stop_after: int | None = None) -> dict | None:

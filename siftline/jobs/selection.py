@@ -79,19 +79,13 @@ def backtest_by_month(rows: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     return _score_parts(with_size(vectors, 0), parts)
 
 
-def search_recipes(
-    rows: DataFrame,
-    recipes: Sequence[Recipe],
-    model_dir: str,
-    test_share: float = splits.FILE_TEST_SHARE,
-    seed: int = splits.SEED,
-) -> list[dict]:
-    """Fit every recipe on one split, save the best model, and return one result per recipe.
+def search_recipes(rows: DataFrame, recipes: Sequence[Recipe], model_dir: str) -> list[dict]:
+    """Fit every recipe on the rows that are not ``is_test``, save the best model, and return one result per recipe.
 
     The best has the greatest held-out AUC; ties go to fewer features, then to the greater penalty.
     """
     candidates = {str(i): recipe for i, recipe in enumerate(recipes)}
-    hashed, vector_of = with_vectors_for(splits.split_unkeyed(rows, test_share, seed), candidates)
+    hashed, vector_of = with_vectors_for(rows, candidates)
     columns = sorted(set(vector_of.values()))
     vectors, n = stage_counting(hashed.select("label", "is_test", *columns), rows_total="true", rows_test="is_test")
     if n["rows_total"] == n["rows_test"]:

@@ -110,11 +110,7 @@ def train_from_dataset(dataset: Dataset, journal: Journal, model_dir: str, setti
 
     Raises ``NotEnoughRows`` if no row is left to train on. The reported time runs from reading to saving.
     """
-    stopwatch = Stopwatch()
-    if dataset.key:
-        split = dataset.rows.withColumn("is_test", splits.held_out(dataset.key, settings.test_share, settings.seed))
-    else:
-        split = splits.split_unkeyed(dataset.rows, settings.test_share, settings.seed)
+    stopwatch, split = Stopwatch(), dataset.split(settings.test_share, settings.seed)
     (vectors, n), rejected = run_together(
         split.sparkSession,
         [

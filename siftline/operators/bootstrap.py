@@ -6,6 +6,7 @@ only those per-resample sums are shuffled. Draws depend on the data and the seed
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,44 +17,56 @@ from pyspark.sql import functions as F
 from siftline.operators.metrics import CLASSES, METRICS, OUTCOMES, add_earlier_wins, score_counts
 from siftline.operators.ordered import window_sql
 
+SCORES_PER_STEP = 512
+
+_DRAW_BITS = 16
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+_POISSON_OF_DRAW = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
+_CELLS = {"n_spam": ("tp", "fn", "other_spam"), "n_wanted": ("tn", "fp", "other_wanted")}
 _SUMS = (*CLASSES, *OUTCOMES, "wins")
 
 
-def _mix(state: np.ndarray) -> np.ndarray:
-    """The SplitMix64 output function, scaled to [0, 1)."""
+def _draw(state: np.ndarray) -> np.ndarray:
+    """The leading bits of the SplitMix64 output function."""
     state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    return ((state ^ (state >> 31)) >> 11) / 2.0**53
+    return ((state ^ (state >> 27)) * 0x94D049BB133111EB) >> (64 - _DRAW_BITS)
 
 
 def _resampled(counts: np.ndarray, seeds: np.ndarray, resamples: int) -> np.ndarray:
-    """One row per count: the count itself, then a Poisson draw around it for each resample."""
-    drawn = np.zeros((len(counts), 1 + resamples))
-    drawn[:, 0] = counts
-    steps = np.arange(1, resamples + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
-    drawn[counts == 1, 1:] = np.searchsorted(_POISSON_CDF, _mix(seeds[counts == 1, None] + steps))
+    """One row per positive count: the count itself, then a Poisson draw around it for each resample."""
+    steps = np.arange(1 + resamples, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    drawn = _POISSON_OF_DRAW[_draw(seeds[:, None] + steps)].astype(float)
     for tied in np.flatnonzero(counts > 1):
-        drawn[tied, 1:] = np.random.default_rng(seeds[tied]).poisson(counts[tied], resamples)
+        drawn[tied] = np.random.default_rng(seeds[tied]).poisson(counts[tied], 1 + resamples)
+    drawn[:, 0] = counts
     return drawn
 
 
+def _add_scores(sums: dict[str, np.ndarray], scores: pa.RecordBatch, resamples: int) -> None:
+    """Add ascending scores, all above those added before, to the sums of every resample."""
+    seeds = np.asarray(scores["seed"]).view(np.uint64)
+    at_score = {label: np.zeros((scores.num_rows, 1 + resamples)) for label in _CELLS}
+    for label, cells in _CELLS.items():
+        for cell in cells:
+            counts, seeds = np.asarray(scores[cell]), seeds + np.uint64(1)
+            drawn = _resampled(counts[counts > 0], seeds[counts > 0], resamples)
+            at_score[label][counts > 0] += drawn
+            sums[cell] += drawn.sum(axis=0)
+    spam, wanted = at_score["n_spam"], at_score["n_wanted"]
+    sums["wins"] += (spam * (sums["n_wanted"] + wanted.cumsum(axis=0) - wanted / 2)).sum(axis=0)
+    for label, drawn in at_score.items():
+        sums[label] += drawn.sum(axis=0)
+
+
 def _reduce_range(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
-    sums, lowest = {name: np.zeros(1 + resamples) for name in _SUMS}, None
+    sums, lowest = defaultdict(lambda: np.zeros(1 + resamples)), None
     for batch in batches:
         lowest = batch["score"][0].as_py() if lowest is None else lowest
-        seeds = np.asarray(batch["seed"]).view(np.uint64)
-        drawn = {
-            name: _resampled(np.asarray(batch[name]), seeds + np.uint64(i), resamples)
-            for i, name in enumerate((*OUTCOMES, "other_spam", "other_wanted"))
-        }
-        spam = drawn["n_spam"] = drawn["tp"] + drawn["fn"] + drawn["other_spam"]
-        wanted = drawn["n_wanted"] = drawn["tn"] + drawn["fp"] + drawn["other_wanted"]
-        drawn["wins"] = spam * (sums["n_wanted"] + wanted.cumsum(axis=0) - wanted / 2)
-        for name in _SUMS:
-            sums[name] += drawn[name].sum(axis=0)
+        for start in range(0, batch.num_rows, SCORES_PER_STEP):
+            _add_scores(sums, batch.slice(start, SCORES_PER_STEP), resamples)
     if lowest is not None:
-        yield pa.record_batch({"resample": np.arange(1 + resamples), "score": [lowest] * (1 + resamples), **sums})
+        stretch = {"resample": np.arange(1 + resamples), "score": [lowest] * (1 + resamples)}
+        yield pa.record_batch(stretch | {name: sums[name] for name in _SUMS})
 
 
 def bootstrap_intervals(pairs: DataFrame, resamples: int = 200, level: float = 0.95, seed: int = 42) -> DataFrame:

@@ -168,7 +168,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
 def equal_ranges(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """Cut the rows into up to ``count`` ascending ranges of a non-null integer expression, similar in size."""
     ranks = [i / count for i in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(F.expr(position), ranks)).first()[0] if ranks else None
+    cuts = rows.agg(F.percentile_approx(F.expr(position), ranks, 100 * count)).first()[0] if ranks else None
     bounds = [None, *sorted(set(cuts or ())), None]
     return [
         rows.where("true" if low is None else f"{position} > {low}").where(

@@ -15,17 +15,19 @@ from siftline.sources.scratch import stage_measuring
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 1000
+SAMPLED_PER_HOT_KEY = 100
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = ROWS_PER_TASK) -> list:
     """The keys with more than ``min_rows`` rows and more than half a shuffle partition's fair share.
 
-    One pass over the key column with a bounded frequent-items sketch.
+    They are told from a sample of the key column, in which ``min_rows`` rows leave about a hundred.
     """
-    sketch = F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    frequent, total = rows.agg(sketch, F.count(key)).first()
-    limit = max(min_rows, total / shuffle_partitions(rows.sparkSession) / 2)
-    return [value for value, count in frequent or [] if value is not None and count > limit]
+    fraction = min(1.0, SAMPLED_PER_HOT_KEY / min_rows)
+    sample = rows.select(key).where(F.col(key).isNotNull()).sample(fraction, seed=0)
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
+    limit = max(min_rows * fraction, counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 2)
+    return [value for value, count in counts.items() if count > limit]
 
 
 def salted_join(

@@ -12,6 +12,7 @@ from siftline.operators.ordered import top_per_group
 from siftline.operators.scoring import per_model
 
 SKETCH_BITS = 14
+SKETCHES_PER_MERGE = 256
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -113,13 +114,19 @@ def vocabulary_sizes(texts: DataFrame, key: str) -> DataFrame:
 def heavy_hitters(texts: DataFrame, key: str, one_in: int) -> DataFrame:
     """Per ``key``, every token that makes up one in ``one_in`` occurrences, from a sketch of fixed size.
 
-    The sketch never undercounts, and overcounts by less than a fifth of that share.
+    The sketch never undercounts, and overcounts by less than a fifth of that share. The tasks' sketches
+    are merged in two steps, so that a key's don't all go to one task.
     """
+    tracked = 20 * one_in
+    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in}) AS top"
     return (
         features.with_tokens(texts)
-        .selectExpr(key, "explode(tokens) AS token")
+        .selectExpr("*", f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS _merge")
+        .selectExpr(key, "_merge", "explode(tokens) AS token")
+        .groupBy(key, "_merge")
+        .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"))
         .groupBy(key)
-        .agg(F.count("*").alias("total_tokens"), F.expr(f"approx_top_k(token, {2 * one_in}, {20 * one_in}) AS top"))
+        .agg(F.sum("n_tokens").alias("total_tokens"), F.expr(estimate))
         .selectExpr(key, "inline(top) AS (token, occurrences)", "total_tokens")
         .where(f"occurrences * {one_in} >= total_tokens")
     )

@@ -174,7 +174,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two widths and three penalties on held-out messages, and save the best model."""
-    rows = inputs.labeled_messages(spark, data_dir).select("id", "text", "label")
+    messages = datasets.read_dataset(spark, table_path(data_dir, "messages"), "parquet", inputs.MESSAGE_COLUMNS)
+    rows = messages.split(splits.FILE_TEST_SHARE)
     schema = (
         "num_features int, penalty double, max_iter int, rows_total bigint, rows_test bigint, "
         "auc double, accuracy double, chosen boolean"

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType
 
 from siftline.errors import InvalidInput
 from siftline.functions.csv_text import plain_integer
-from siftline.operators import csv_records
+from siftline.operators import csv_records, splits
 from siftline.operators.skew import number_copies
 from siftline.sources import files
 from siftline.sources.csv_files import read_csv_records
@@ -16,6 +16,8 @@ from siftline.sources.tables import spread
 
 FORMATS = ("csv", "parquet")
 
+_ROW_IN_FILE = "_row_in_file"
+
 
 @dataclass(frozen=True)
 class Columns:
@@ -30,7 +32,7 @@ class Columns:
 class Dataset:
     """The usable ``rows``, and the ``rejected`` ones in the layout of the quarantine named ``kind``.
 
-    ``key`` names further columns of the rows that tell them apart, if there are any.
+    ``key`` names the columns of the rows that tell them apart, if there are any.
     """
 
     rows: DataFrame
@@ -38,6 +40,12 @@ class Dataset:
     kind: str
     key: tuple[str, ...] = ()
 
+    def split(self, test_share: float, seed: int = splits.SEED) -> DataFrame:
+        """The rows with ``is_test``. Only rows without a key are shuffled for it, to tell copies apart."""
+        if self.key:
+            return self.rows.withColumn("is_test", splits.held_out(self.key, test_share, seed))
+        return splits.split_unkeyed(self.rows, test_share, seed)
+
 
 def read_dataset(
     spark: SparkSession, path: str, file_format: str, columns: Columns = Columns(), labeled: bool = False
@@ -46,7 +54,9 @@ def read_dataset(
     match file_format.lower():
         case "parquet":
             files.require_existing(spark, path)
-            return from_table(spread(spark.read.parquet(path)), columns, labeled)
+            table = spark.read.parquet(path)
+            placed = table.withColumn(_ROW_IN_FILE, table.metadataColumn("_metadata")["row_index"])
+            return from_table(spread(placed), columns, labeled)
         case "csv":
             return from_csv_records(read_csv_records(spark, path), columns, labeled)
     raise InvalidInput(f"Unknown format {file_format!r}: use {' or '.join(FORMATS)}")
@@ -74,10 +84,10 @@ def from_table(table: DataFrame, columns: Columns = Columns(), labeled: bool = F
     Without an id column, ids are made from the text's digest and the number of the copy, so that they
     are unique and the same in every run.
     """
-    types = {field.name: field.dataType for field in table.schema}
+    types = {field.name: field.dataType for field in table.schema if field.name != _ROW_IN_FILE}
     for role, name in {"text": columns.text, **({"label": columns.label} if labeled else {})}.items():
         if name not in types:
-            raise InvalidInput(f"The {role} column {name!r} is missing; the columns are {table.columns}")
+            raise InvalidInput(f"The {role} column {name!r} is missing; the columns are {list(types)}")
 
     def as_text(name: str | None) -> Column:
         return F.expr(f"CAST({_quoted(name) if name in types else 'NULL'} AS string)")
@@ -88,16 +98,20 @@ def from_table(table: DataFrame, columns: Columns = Columns(), labeled: bool = F
     has_text = F.col(_quoted(columns.text)).isNotNull()
     identified = [as_text(columns.id).alias("id"), as_text(columns.text).alias("text")]
 
-    rows = table.where(has_text & is_label).select(*identified, label.alias("label"))
+    usable, mapped = table.where(has_text & is_label), [*identified, label.alias("label")]
     if columns.id not in types:
         made_id = "concat_ws('-', left(sha2(text, 256), 32), label, copy_no) AS id"
-        rows = number_copies(rows.drop("id")).selectExpr(made_id, "text", "label")
+        rows, key = number_copies(usable.select(*mapped).drop("id")).selectExpr(made_id, "text", "label"), ("id",)
+    elif _ROW_IN_FILE in table.columns:
+        rows, key = usable.select(*mapped, _ROW_IN_FILE), ("id", "text", _ROW_IN_FILE)
+    else:
+        rows, key = usable.select(*mapped), ()
     rejected = table.where(~(has_text & is_label).eqNullSafe(True)).select(
         *identified,
         as_text(columns.label).alias("label"),
         F.when(has_text, "bad_label").otherwise("null_text").alias("reason"),
     )
-    return Dataset(rows, rejected, "dataset_rows")
+    return Dataset(rows, rejected, "dataset_rows", key)
 
 
 def from_csv_records(records: DataFrame, columns: Columns = Columns(), labeled: bool = False) -> Dataset:

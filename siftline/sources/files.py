@@ -24,7 +24,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, located = _locate(spark, folder)
     if not system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    # Joined in the JVM, so that a long listing takes no call per name.
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def require_existing(spark: SparkSession, path: str) -> None:

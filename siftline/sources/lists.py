@@ -3,6 +3,8 @@
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from siftline.operators.ordered import Running, numbering, with_running
 from siftline.operators.skew import lookup_join
 from siftline.session import run_together
-from siftline.sources.batches import APPEND, BatchFolder
+from siftline.sources.batches import APPEND, Batch, BatchFolder
 from siftline.sources.tables import empty_table
 
 PATH_VARIABLE = "SIFTLINE_LISTS"
@@ -93,19 +95,30 @@ class ListStore(Lists):
             heads = heads.unionByName(ends.selectExpr("*", "0L AS batch"))
         return heads.groupBy("list_key").agg(F.expr("max(struct(batch, next_pos)).next_pos AS next_pos"))
 
+    def _entries(self, batches: Sequence[Batch]) -> DataFrame:
+        entries = self.folder.scan(batches, self.schema, "part=items")
+        return entries if self.base is None else entries.unionByName(self.base.selectExpr("*", "0L AS batch"))
+
     def read(self, keys: Sequence[str] | None = None) -> DataFrame:
-        """The entries of the named lists, or of all. A missing list is empty."""
+        """The entries of the named lists, or of all. A missing list is empty.
+
+        Named lists are read from their last flush on, so reloading a list doesn't make it slower to read.
+        """
         batches = self.folder.batches()
         wanted = F.lit(True) if keys is None else F.col("list_key").isin(list(keys))
-        entries = self.folder.scan(batches, self.schema, "part=items")
-        if self.base is not None:
-            entries = entries.unionByName(self.base.selectExpr("*", "0L AS batch"))
-        entries = entries.where(wanted)
-        if any(batch.mode == _FLUSHING for batch in batches):
-            flushes = self._heads().where(wanted).where("flushed").groupBy("list_key")
-            entries = lookup_join(entries, flushes.agg(F.max("batch").alias("_flushed")), "list_key", "left")
-            entries = entries.where("batch >= coalesce(_flushed, 0)")
-        return entries.drop("batch", "_flushed")
+        flushing = [batch for batch in batches if batch.mode == _FLUSHING]
+        if not flushing:
+            return self._entries(batches).where(wanted).drop("batch")
+
+        heads = self.folder.scan(flushing, _HEADS, "part=heads").where(wanted).where("flushed")
+        last_flushes = heads.groupBy("list_key").agg(F.max("batch").alias("_flushed"))
+        if keys is None:
+            entries = lookup_join(self._entries(batches), last_flushes, "list_key", "left")
+            return entries.where("batch >= coalesce(_flushed, 0)").drop("batch", "_flushed")
+        since = dict.fromkeys(keys, 0) | dict(last_flushes.collect())
+        is_live = [(F.col("list_key") == key) & (F.col("batch") >= first) for key, first in since.items()]
+        recent = [batch for batch in batches if batch.number >= min(since.values(), default=0)]
+        return self._entries(recent).where(reduce(or_, is_live, F.lit(False))).drop("batch")
 
     def append(
         self,

@@ -30,6 +30,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
 }
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# By default a file stream skips a file that is dated a week before the newest one it has read.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,10 +57,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stream_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read a folder or pattern of Parquet files as a stream: those so far, then those that are added.
+
+    However large the backlog is, a micro-batch takes only as much of it as the executors can hold.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream: its files so far, then those that are added to it."""
-    # A file stream takes a folder or a pattern; the pattern also matches a table that is one file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, "{" + name + "}"))
+    # As a pattern, the path also matches a table that is one file.
+    return stream_files(spark, table_path(data_dir, "{" + name + "}"), SCHEMAS[name])
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
@@ -66,4 +78,4 @@ def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) ->
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>)))").where("false")
+    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")

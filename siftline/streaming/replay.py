@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from siftline.operators.ordered import equal_ranges
 from siftline.sources import files
 from siftline.sources.scratch import scratch_folder
+from siftline.sources.tables import stream_files
 
 
 class Replay:
@@ -16,10 +17,10 @@ class Replay:
         spark = rows.sparkSession
         self._inbox = scratch_folder(spark, "replay")
         self._portions = equal_ranges(rows, position, portions)
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._inbox}/delivered-*")
+        self.stream = stream_files(spark, f"{self._inbox}/delivered-*", rows.schema)
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver the next portion at each step. It appears all at once, so it is read as one batch."""
+        """Deliver the next portion at each step. It appears all at once, so no half-written file is read."""
         for number, portion in enumerate(self._portions):
             portion.write.parquet(f"{self._inbox}/pending-{number}")
             files.rename(portion.sparkSession, f"{self._inbox}/pending-{number}", f"{self._inbox}/delivered-{number}")

@@ -4,6 +4,7 @@ import pytest
 
 from siftline.errors import InvalidInput
 from siftline.operators import splits
+from siftline.sources import files
 from siftline.sources.datasets import Columns, from_table, read_dataset
 from tests.helpers import assert_same_rows, rows_of
 
@@ -80,6 +81,20 @@ def test_a_split_depends_on_the_seed_but_not_on_partitioning(spark):
     assert len(held(1, 42)) == pytest.approx(800, abs=80)
 
 
+def test_parquet_files_are_split_alike_in_any_number_of_tasks_and_copies_draw_apart(spark, table, tmp_path):
+    table("id string, text string", [("same", "mass mailing")] * 2000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+
+    def split() -> list[tuple]:
+        return rows_of(read_dataset(spark, f"{tmp_path}/rows", "parquet").split(0.25))
+
+    dealt_out = split()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "SMALL_INPUT_BYTES", 0)
+        assert split() == dealt_out
+    assert len(dealt_out) == 2000
+    assert sum(is_test for *_, is_test in dealt_out) == pytest.approx(500, abs=60)
+
+
 def test_copies_of_one_row_are_split_in_the_given_share(table):
     split = splits.split_unkeyed(table("text string", [("mass mailing",)] * 2000), 0.25)
     counts = dict(rows_of(split.groupBy("is_test").count()))

@@ -6,8 +6,9 @@ from siftline.operators.items import valid_items
 from siftline.operators.metrics import evaluate
 from siftline.operators.scoring import score
 from siftline.plans import inputs
-from siftline.sources.datasets import from_table
-from siftline.sources.tables import read_table
+from siftline.sources import files
+from siftline.sources.datasets import from_table, read_dataset
+from siftline.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -33,6 +34,12 @@ def test_a_datasets_filters_and_columns_reach_the_scan(spark, odd_tables, plan_o
     assert "ReadSchema: struct<msg_id:string,body:string,is_spam:bigint>" in plan
 
 
+def test_large_parquet_files_are_split_without_a_shuffle(spark, odd_tables, monkeypatch, plan_of):
+    monkeypatch.setattr(files, "SMALL_INPUT_BYTES", 0)
+    dataset = read_dataset(spark, table_path(odd_tables, "messages"), "parquet", inputs.MESSAGE_COLUMNS)
+    assert "Exchange" not in plan_of(dataset.split(0.25))
+
+
 def test_evaluation_scans_each_table_once_and_reads_no_text(spark, odd_tables, plan_of):
     plan = plan_of(evaluate(inputs.labeled_predictions(spark, odd_tables), ["out_key"], "prob"))
     assert plan.count("ReadSchema") == 2

@@ -32,6 +32,15 @@ def test_a_flush_empties_only_its_list_which_then_starts_anew(spark, table, tmp_
     assert_same_rows(store.read(), [("a", 0, "new"), ("b", 7, "kept"), ("b", 8, "new"), ("c", 0, "new")])
 
 
+def test_a_reloaded_list_is_read_without_its_flushed_items(spark, table, store):
+    store.append(table(ITEMS, [("a", 0, "first load"), ("b", 0, "kept")]), ["place"])
+    flushed_files = set(store.read().inputFiles())
+    store.append(table(ITEMS, [("a", 0, "second load")]), ["place"], flush=key_table(spark, ["a"]))
+    assert not flushed_files & set(store.read(["a"]).inputFiles())
+    assert_same_rows(store.read(["a", "b", "missing"]), [("a", 0, "second load"), ("b", 0, "kept")])
+    assert_same_rows(store.read([]), [])
+
+
 def test_the_store_folder_comes_from_the_argument_the_environment_or_a_default(spark, monkeypatch):
     monkeypatch.delenv("SIFTLINE_LISTS", raising=False)
     assert ListStore(spark).folder.path == "lists"

@@ -1,6 +1,7 @@
 """Each job is fed in two deliveries, out of order, and dies on the way; it must still end with the SQL's result."""
 
 import json
+import os
 from contextlib import suppress
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from siftline.plans import inputs
 from siftline.plans.streams import queries
-from siftline.sources import files
+from siftline.sources import files, tables
 from siftline.sources.models import ModelRegistry
 from siftline.sources.tables import stream_table, table_path
 from siftline.streaming import learning, monitors, topic
@@ -71,6 +72,18 @@ def test_each_record_reaches_one_of_the_two_outputs(spark, feed, folder, odd_tab
     assert sorted(offsets) == sorted({record[:2] for record in odd_rows.TOPIC_RECORDS})
 
 
+def test_a_backlog_is_taken_in_bounded_batches_and_no_file_is_too_old(spark, feed, folder, monkeypatch, odd_tables):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    job, records = topic.Screener(spark, folder), odd_rows.TOPIC_RECORDS
+    feed.deliver("topic_records", records[0::3])
+    job.catch_up(feed.deliver("topic_records", records[1::3]))
+    assert len(job.good.folder.batches()) == 2
+
+    stream = feed.deliver("topic_records", records[2::3])
+    os.utime(f"{table_path(feed.folder, 'topic_records')}/3.parquet", (1, 1))
+    assert_matches_sql(job.catch_up(stream).dead_letters.read(), queries.stream_quarantine, odd_tables)
+
+
 def test_a_repeat_is_removed_however_late_it_comes(spark, feed, folder, odd_tables):
     assert_matches_sql(feed.run(topic.Deduplicator(spark, folder)).messages(), queries.stream_dedup, odd_tables)
 
