@@ -1,98 +1,20 @@
-"""One model for every list, in one job.
+"""One model for every list, in one job."""
 
-Most lists are small, and a distributed fit for each would be nearly all overhead: they are fitted in
-parallel, each inside one task. A list that is too large for that gets a distributed fit of its own.
-"""
-
-from functools import reduce
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import uniform_draw
 from siftline.jobs.reports import METRIC_DECIMALS
-from siftline.model import STANDARD, Model, Recipe, inverse_document_frequency
+from siftline.model import STANDARD, Recipe
 from siftline.operators import features, splits
-from siftline.operators.fitting import fit_each
+from siftline.operators.group_fitting import ENTRIES_PER_SHARD, MAX_SEPARATE_FITS, fit_groups
 from siftline.operators.items import labeled_items
-from siftline.operators.logistic import Examples, minimize
 from siftline.operators.metrics import METRICS, evaluate
-from siftline.operators.scoring import with_margin, with_verdict
+from siftline.operators.scoring import with_verdict
 from siftline.operators.skew import lookup_join
-from siftline.session import MAX_CONCURRENT_ACTIONS, shuffle_partitions
-from siftline.sources.batches import AppendTable
 from siftline.sources.journal import Journal
-from siftline.sources.models import MODEL_SCHEMA, ModelRegistry, model_row
-from siftline.sources.scratch import scratch_folder, stage, stage_counting
-
-MAX_ENTRIES_IN_ONE_TASK = 4_000_000
-GRADIENT_TOLERANCE = 1e-6
-
-_TEST_SCORES = "list_key string, label int, z double"
-
-
-def _fit_in_memory(examples: Examples, recipe: Recipe) -> Model:
-    """The fit of ``fitting.fit`` for rows that one task holds: L-BFGS on standardised TF-IDF features."""
-    n = len(examples.label)
-    bucket, column, doc_freq = np.unique(examples.column, return_inverse=True, return_counts=True)
-    idf = inverse_document_frequency(doc_freq, n)
-    value = examples.value * idf[column]
-    mean = np.bincount(column, value) / n
-    deviation = np.sqrt(np.maximum(np.bincount(column, value**2) - n * mean**2, 0) / max(n - 1, 1))
-    scale = np.divide(1, deviation, out=np.zeros(len(bucket)), where=deviation > 0)
-    scaled = examples._replace(column=column, value=value * scale[column])
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = scaled.loss_and_gradient(point)
-        penalised = np.append(point[:-1], 0.0)
-        return loss / n + recipe.penalty / 2 * np.square(penalised).sum(), gradient / n + recipe.penalty * penalised
-
-    def converged(_: float, gradient: np.ndarray) -> bool:
-        return np.sqrt(np.square(gradient).sum()) <= GRADIENT_TOLERANCE
-
-    best = minimize(objective, np.zeros(len(bucket) + 1), recipe.max_iter, converged)
-    return Model(recipe, n, float(best[-1]), bucket, doc_freq, idf, best[:-1] * scale)
-
-
-def _fit_small_lists(vectors: DataFrame, registry: ModelRegistry, recipe: Recipe) -> DataFrame:
-    def fit_list(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        model = _fit_in_memory(Examples.from_arrow(rows.filter(pc.invert(rows["is_test"]))), recipe)
-        test = Examples.from_arrow(rows.filter(rows["is_test"]))
-        return (
-            model_row(model, rows["list_key"][0].as_py())
-            .append_column("label", pa.array([test.label.astype(np.int32)]))
-            .append_column("z", pa.array([test.margins(model.weights(), model.intercept)]))
-        )
-
-    arrays = vectors.select(
-        *("list_key", "label", "draw", "is_test"),
-        features.buckets_of().alias("indices"),
-        features.values_of().alias("values"),
-    )
-    by_list = arrays.repartition(shuffle_partitions(vectors.sparkSession), "list_key").groupBy("list_key")
-    fitted = stage(by_list.applyInArrow(fit_list, f"{MODEL_SCHEMA}, label array<int>, z array<double>"))
-    registry.publish_all(fitted)
-    return fitted.selectExpr("model_dir AS list_key", "inline(arrays_zip(label, z))")
-
-
-def _fit_large_lists(vectors: DataFrame, registry: ModelRegistry, recipe: Recipe) -> DataFrame:
-    spark = vectors.sparkSession
-    scores = AppendTable(spark, scratch_folder(spark, "scores"), _TEST_SCORES)
-    # Sorted by list, so that the scan for one list skips the files of the others.
-    by_list = stage(vectors.select("list_key", "draw", "is_test", "label", "tf").orderBy("list_key", "draw"))
-    keys = (row.list_key for row in by_list.select("list_key").distinct().toLocalIterator())
-    for some in batched(keys, MAX_CONCURRENT_ACTIONS):
-        lists = {key: by_list.where(F.col("list_key") == key) for key in some}
-        models = fit_each({key: (rows.where("NOT is_test"), recipe) for key, rows in lists.items()})
-        registry.publish_all(spark.createDataFrame(pa.concat_tables(model_row(models[key], key) for key in some)))
-        tested = (with_margin(rows.where("is_test"), models[key]) for key, rows in lists.items())
-        scores.append(reduce(DataFrame.unionByName, tested).select("list_key", "label", "z"))
-    return scores.read()
+from siftline.sources.models import ModelRegistry
+from siftline.sources.scratch import stage
 
 
 def train_each_list(
@@ -101,7 +23,8 @@ def train_each_list(
     journal: Journal,
     recipe: Recipe = STANDARD,
     seed: int = splits.SEED,
-    max_entries_in_one_task: int = MAX_ENTRIES_IN_ONE_TASK,
+    max_entries_in_one_task: int = ENTRIES_PER_SHARD,
+    max_separate_fits: int = MAX_SEPARATE_FITS,
 ) -> DataFrame:
     """Train, evaluate and publish a model under each list's key; returns and logs one report per list.
 
@@ -112,23 +35,23 @@ def train_each_list(
     vectors = stage(features.vectorize(items.drop("id", "pos"), recipe))
     outcome = f"""CASE WHEN count(*) < {splits.MIN_TRAINING_ROWS} THEN 'not_enough_rows'
                        WHEN min(label) = max(label) THEN 'one_class' ELSE 'trained' END"""
-    lists, n = stage_counting(
+    lists = stage(
         vectors.groupBy("list_key").agg(
             F.count("*").alias("rows_total"),
             F.expr(f"{outcome} AS outcome"),
             F.min("draw").alias("lowest"),
             F.max("draw").alias("highest"),
-            (F.sum(F.size(features.buckets_of()) + 1) > max_entries_in_one_task).alias("is_large"),
-        ),
-        large="is_large AND outcome = 'trained'",
+            F.ceil(F.sum(F.size(features.buckets_of()) + 1) / max_entries_in_one_task).alias("n_shards"),
+        )
     )
-    trainable = lists.where("outcome = 'trained'").select("list_key", "lowest", "highest", "is_large")
+    trainable = lists.where("outcome = 'trained'").select("list_key", "lowest", "highest", "n_shards")
     is_test = f"draw = lowest OR draw < {splits.LIST_TEST_SHARE} AND draw < highest AS is_test"
     split = lookup_join(vectors, trainable, "list_key").selectExpr("*", is_test)
 
-    scores = _fit_small_lists(split.where("NOT is_large"), registry, recipe)
-    if n["large"]:
-        scores = scores.unionByName(_fit_large_lists(split.where("is_large"), registry, recipe))
+    as_models = (rows.withColumnRenamed("list_key", "model_dir") for rows in (split, trainable))
+    fits = fit_groups(*as_models, recipe, max_separate_fits)
+    registry.publish_all(fits.models)
+    scores = fits.scores.withColumnRenamed("model_dir", "list_key")
     reports = stage(
         entries.select("list_key")
         .distinct()

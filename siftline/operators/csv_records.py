@@ -10,20 +10,41 @@ from pyspark.sql import functions as F
 
 from siftline.functions import csv_text
 from siftline.operators.fence import computed_once
+from siftline.session import shuffle_partitions
 
 REQUIRED_COLUMNS = "if(has_label, array('id', 'label', 'text'), array('id', 'text'))"
+LARGE_UPLOAD_BYTES = 4 << 20
+LINES_PER_PIECE = 4096
 
 
-def split_records(uploads: DataFrame) -> DataFrame:
-    """Split each row's ``content``, a whole CSV file, into records, without a shuffle."""
+def _with_lines(uploads: DataFrame) -> DataFrame:
     lines = csv_text.records(csv_text.without_byte_order_mark("content"))
     files = uploads.selectExpr("* EXCEPT (content)", f"{lines} AS lines").selectExpr(
         "*",
         f"coalesce({csv_text.fields('get(lines, 0)')}, array()) AS header",
         f"coalesce({csv_text.ends_inside_quotes('try_element_at(lines, -1)')}, false) AS open_quote",
-        "0L AS lines_before",
     )
-    return explode_lines(computed_once(files, "header", "open_quote"))
+    return computed_once(files, "header", "open_quote")
+
+
+def split_records(
+    uploads: DataFrame, large_bytes: int | None = LARGE_UPLOAD_BYTES, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """Split each row's ``content``, a whole CSV file, into records.
+
+    Only a file of more than ``large_bytes`` is shuffled: in pieces of two or more lines, so that many tasks
+    share the work on its records.
+    """
+    small = uploads if large_bytes is None else uploads.where(f"octet_length(content) <= {large_bytes}")
+    pieces = _with_lines(small).selectExpr("*", "0L AS lines_before")
+    if large_bytes is None:
+        return explode_lines(pieces)
+    starts = f"sequence(0, if(open_quote, 0, greatest(size(lines) - 1, 0)), {lines_per_piece})"
+    piece = f"struct(slice(lines, start + 1, {lines_per_piece}) AS lines, start AS lines_before)"
+    large = _with_lines(uploads.where(f"octet_length(content) > {large_bytes}"))
+    cut = large.selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {piece}))")
+    dealt_out = cut.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", "lines_before")
+    return explode_lines(pieces.unionByName(dealt_out))
 
 
 def explode_lines(pieces: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from siftline.model import Model, Recipe
 from siftline.operators import features
-from siftline.operators.logistic import Examples, minimize
+from siftline.operators.logistic import Examples, Search
 from siftline.session import run_together
 from siftline.sources.scratch import broadcasting, cached, stage
 
@@ -124,19 +124,19 @@ def fit_each[Key](problems: Mapping[Key, tuple[DataFrame, Recipe]]) -> dict[Key,
     return {key: fitted.model for key, fitted in zip(problems, fits)}
 
 
+def with_arrays(vectors: DataFrame) -> DataFrame:
+    """Replace ``tf`` by the plain arrays that ``Examples`` are made from."""
+    return vectors.withColumns({"indices": features.buckets_of(), "values": features.values_of()}).drop("tf")
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"examples": [pickle.dumps(tuple(Examples.from_arrow(batch)))]})
 
 
 def _partition_sums(weights: Broadcast[np.ndarray], blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-    """The number of rows, their summed loss and its gradient, as one vector."""
-    total = np.zeros(2 + len(weights.value))
-    for examples in map(Examples._make, blocks):
-        loss, gradient = examples.loss_and_gradient(weights.value)
-        total[:2] += len(examples.label), loss
-        total[2:] += gradient
-    yield total
+    nothing = np.zeros(2 + len(weights.value))
+    yield sum((Examples(*block).loss_sums(weights.value) for block in blocks), nothing)
 
 
 def fit_near(vectors: DataFrame, prior: Model, penalty: float, max_iter: int) -> Model:
@@ -147,24 +147,20 @@ def fit_near(vectors: DataFrame, prior: Model, penalty: float, max_iter: int) ->
     time. The penalty makes the objective strongly convex, which lets the gradient tell the distance to the
     minimum: the search stops once that is below ``RELATIVE_GAP``.
     """
-    arrays = vectors.select(features.buckets_of().alias("indices"), features.values_of().alias("values"), "label")
+    arrays = with_arrays(vectors.select("label", "tf"))
     blocks = arrays.mapInArrow(_pack, "examples binary").rdd.map(lambda row: pickle.loads(row.examples))
     depth = _tree_depth(blocks.getNumPartitions())
-    scale = np.append(prior.dense(prior.idf), 1.0)
-    centre = np.append(prior.dense(prior.coef), prior.intercept if math.isfinite(prior.intercept) else 0.0)
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        with broadcasting(vectors.sparkSession, point * scale) as weights:
-            sums = blocks.mapPartitions(partial(_partition_sums, weights)).treeReduce(np.add, depth)
-        loss, gradient = sums[1] / sums[0], sums[2:] / sums[0]
-        offset = np.append((point - centre)[:-1], 0.0)
-        return loss + penalty / 2 * np.square(offset).sum(), gradient * scale + penalty * offset
+    def loss_sums(weights: np.ndarray) -> np.ndarray:
+        with broadcasting(vectors.sparkSession, weights) as shared:
+            return blocks.mapPartitions(partial(_partition_sums, shared)).treeReduce(np.add, depth)
 
     def converged(value: float, gradient: np.ndarray) -> bool:
         return np.square(gradient).sum() <= 2 * penalty * RELATIVE_GAP * value
 
+    start = np.append(prior.dense(prior.coef), prior.intercept if math.isfinite(prior.intercept) else 0.0)
     with cached(blocks):
-        best = minimize(objective, centre, max_iter, converged)
+        best = Search(start, prior.dense(prior.idf), penalty, max_iter, converged).run(loss_sums).point
     fitted = replace(prior, coef=best[prior.bucket], intercept=float(best[-1]))
     return fitted.with_recipe(penalty=penalty, max_iter=max_iter)
 

@@ -1,4 +1,4 @@
-"""The numerics behind the two kinds of fit that Spark ML lacks: near a prior, and many small ones."""
+"""The numerics behind the two kinds of fit that Spark ML lacks: near a prior, and one per group."""
 
 from collections import deque
 from collections.abc import Callable
@@ -39,55 +39,80 @@ class Examples(NamedTuple):
     def margins(self, weights: np.ndarray, intercept: float) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.column], len(self.label)) + intercept
 
-    def loss_and_gradient(self, point: np.ndarray) -> tuple[float, np.ndarray]:
-        """The summed logistic loss and its gradient. The last element of ``point`` is the intercept."""
+    def loss_sums(self, point: np.ndarray) -> np.ndarray:
+        """The number of rows, their summed logistic loss and its gradient, as one vector that adds up over rows.
+
+        The last element of ``point`` is the intercept.
+        """
         margins = self.margins(point[:-1], point[-1])
         errors = sigmoid(margins) - self.label
         loss = np.logaddexp(0.0, np.where(self.label == 1, -margins, margins)).sum()
         slopes = np.bincount(self.column, self.value * errors[self.row], len(point) - 1)
-        return float(loss), np.append(slopes, errors.sum())
-
-
-def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    start: np.ndarray,
-    max_iter: int,
-    converged: Callable[[float, np.ndarray], bool],
-) -> np.ndarray:
-    """Minimise a smooth convex function by L-BFGS (Liu and Nocedal, 1989) with backtracking."""
-    point, (value, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=HISTORY)
-    for _ in range(max_iter):
-        if converged(value, gradient):
-            break
-        direction = _search_direction(gradient, history)
-        slope, length = _dot(gradient, direction), 1.0
-        for _ in range(MAX_BACKTRACKS):
-            new_value, new_gradient = objective(point + length * direction)
-            if new_value <= value + SUFFICIENT_DECREASE * length * slope:
-                break
-            parabola_minimum = -slope * length / (2 * (new_value - value - slope * length))
-            length *= min(max(parabola_minimum, 0.1), 0.5)
-        else:
-            break
-        step, change = length * direction, new_gradient - gradient
-        if (product := _dot(step, change)) > 0:
-            history.append((step, change, product))
-        point, value, gradient = point + step, new_value, new_gradient
-    return point
-
-
-def _search_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
-    direction, shares = -gradient, []
-    for step, change, product in reversed(history):
-        shares.append(_dot(step, direction) / product)
-        direction = direction - shares[-1] * change
-    if history:
-        _, change, product = history[-1]
-        direction *= product / _dot(change, change)
-    for (step, change, product), share in zip(history, reversed(shares)):
-        direction += (share - _dot(change, direction) / product) * step
-    return direction
+        return np.concatenate([[len(self.label), loss], slopes, [errors.sum()]])
+
+
+class Search:
+    """Minimises the mean logistic loss plus ``penalty / 2`` times the squared distance to the ``start``.
+
+    It is L-BFGS (Liu and Nocedal, 1989) with backtracking, and never sees a row: the caller passes over the
+    rows with the ``trial_weights``, wherever they are, and hands their ``loss_sums`` to ``advance``. Features
+    are multiplied by ``scale``. The last element of a point is the intercept, which is not penalised.
+    """
+
+    def __init__(
+        self,
+        start: np.ndarray,
+        scale: np.ndarray,
+        penalty: float,
+        max_iter: int,
+        converged: Callable[[float, np.ndarray], bool],
+    ):
+        self.start, self.scale, self.penalty, self.converged = start, np.append(scale, 1.0), penalty, converged
+        self.point, self.value, self.gradient = start, np.inf, np.zeros(len(start))
+        self.step, self.steps_left, self.backtracks = np.zeros(len(start)), max_iter, 0
+        self.history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=HISTORY)
+        self.done = False
+
+    def weights(self) -> np.ndarray:
+        """The best point so far, as weights of the unscaled features."""
+        return self.point * self.scale
+
+    def trial_weights(self) -> np.ndarray:
+        return (self.point + self.step) * self.scale
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Move to the trial point if the objective is low enough there, and else try a shorter step."""
+        offset = np.append((self.point + self.step - self.start)[:-1], 0.0)
+        value = sums[1] / sums[0] + self.penalty / 2 * _dot(offset, offset)
+        slope = _dot(self.gradient, self.step)
+        if value > self.value + SUFFICIENT_DECREASE * slope:
+            parabola_minimum = -slope / (2 * (value - self.value - slope))
+            self.step, self.backtracks = self.step * min(max(parabola_minimum, 0.1), 0.5), self.backtracks + 1
+            self.done = self.backtracks == MAX_BACKTRACKS
+            return
+        gradient = sums[2:] / sums[0] * self.scale + self.penalty * offset
+        if (product := _dot(self.step, change := gradient - self.gradient)) > 0:
+            self.history.append((self.step, change, product))
+        self.point, self.value, self.gradient = self.point + self.step, value, gradient
+        self.done = bool(self.steps_left == 0 or self.converged(value, gradient))
+        self.step, self.steps_left, self.backtracks = self._direction(), self.steps_left - 1, 0
+
+    def run(self, loss_sums: Callable[[np.ndarray], np.ndarray]) -> "Search":
+        while not self.done:
+            self.advance(loss_sums(self.trial_weights()))
+        return self
+
+    def _direction(self) -> np.ndarray:
+        direction, shares = -self.gradient, []
+        for step, change, product in reversed(self.history):
+            shares.append(_dot(step, direction) / product)
+            direction = direction - shares[-1] * change
+        if self.history:
+            _, change, product = self.history[-1]
+            direction *= product / _dot(change, change)
+        for (step, change, product), share in zip(self.history, reversed(shares)):
+            direction += (share - _dot(change, direction) / product) * step
+        return direction
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

@@ -45,7 +45,7 @@ def read_csv_records(
     is_large = f"_metadata.file_size > {whole_file_bytes}"
     small = spark.read.text(path, wholetext=True).where(f"NOT {is_large}").selectExpr(_file_name(), "value")
     empty = listed.join(sizes, "file_name", "left_anti").selectExpr("file_name", "'' AS value")
-    records = split_records(small.unionByName(empty).withColumnRenamed("value", "content"))
+    records = split_records(small.unionByName(empty).withColumnRenamed("value", "content"), large_bytes=None)
     if not sizes.where(f"length > {whole_file_bytes}").isEmpty():
         chunks = _chunks(spark.read.text(path, lineSep="\n").where(is_large), lines_per_chunk)
         records = records.unionByName(_records_of_chunks(chunks))

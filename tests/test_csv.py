@@ -53,6 +53,14 @@ def test_uploads_are_split_like_pythons_reader(table):
     assert_same_rows(split_records(uploads).select(*COLUMNS), expected_records(CONTENTS))
 
 
+def test_large_uploads_read_the_same_in_pieces_that_many_tasks_share(table):
+    contents = [*CONTENTS, "\n" * 30]
+    records = split_records(table("upload_id bigint, content string", enumerate(contents, 1)), 20, lines_per_piece=2)
+    assert_same_rows(records.select(*COLUMNS), expected_records(contents))
+    placed = records.selectExpr("upload_id", "spark_partition_id()").distinct()
+    assert placed.count() > len(contents)
+
+
 def test_small_files_are_read_whole(spark, folder):
     assert_same_rows(read_csv_records(spark, folder).select(*COLUMNS), expected_records(CONTENTS))
 

@@ -1,12 +1,15 @@
 from dataclasses import replace
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from siftline.errors import InvalidInput, NotEnoughRows
 from siftline.jobs import selection
 from siftline.jobs.train import Settings, train_from_files, train_from_lists
 from siftline.jobs.train_per_list import train_each_list
 from siftline.model import Model, Recipe
+from siftline.operators import group_fitting
 from siftline.operators.scoring import score_vectors
 from siftline.sources.datasets import Columns
 from siftline.sources.models import ModelRegistry, load_model
@@ -77,17 +80,24 @@ def test_files_without_labels_are_refused(spark, journal, model_dir, tmp_path, c
         train_from_files(spark, str(tmp_path / "rows.csv"), "csv", journal, model_dir)
 
 
-def test_a_list_gets_the_same_model_in_one_task_as_in_a_distributed_fit(spark, journal, tmp_path):
+@pytest.mark.parametrize("separate_fits", [pytest.param(2, id="by Spark ML"), pytest.param(0, id="in shards")])
+def test_a_list_gets_the_same_model_in_one_task_as_in_a_distributed_fit(
+    spark, journal, tmp_path, monkeypatch, separate_fits
+):
+    monkeypatch.setattr(group_fitting, "SHARDS_PER_BRANCH", 8)
     recipe = Recipe(max_iter=200, penalty=0.1)
-    entries = make_entries(spark, "long", labeled_items(90)).union(make_entries(spark, "short", labeled_items(3)))
+    lists = {"long": labeled_items(90), "longer": labeled_items(120, seed=1), "short": labeled_items(3)}
+    entries = reduce(DataFrame.union, (make_entries(spark, key, items) for key, items in lists.items()))
     local, distributed = (ModelRegistry(spark, str(tmp_path / name)) for name in ("local", "distributed"))
+    limits = {"max_entries_in_one_task": 10, "max_separate_fits": separate_fits}
     assert_same_rows(
         train_each_list(entries, local, journal, recipe),
-        train_each_list(entries, distributed, journal, recipe, max_entries_in_one_task=10),
+        train_each_list(entries, distributed, journal, recipe, **limits),
     )
-    assert local.latest("long")[1].coef == pytest.approx(distributed.latest("long")[1].coef, abs=1e-3)
+    for key in ("long", "longer"):
+        assert local.latest(key)[1].coef == pytest.approx(distributed.latest(key)[1].coef, abs=1e-3)
     assert local.latest("short") is None
-    assert sorted(ok for _, ok, _ in events_of(journal)) == ["0", "0", "1", "1"]
+    assert sorted(ok for _, ok, _ in events_of(journal)) == ["0"] * 2 + ["1"] * 4
 
 
 def test_cross_validation_never_scores_a_row_with_a_model_that_saw_it(table):
