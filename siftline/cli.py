@@ -104,6 +104,11 @@ def show_status(spark: SparkSession, args: Namespace) -> dict:
     return {"events": _first_rows(_journal(spark, args).events().orderBy("entry_id", ascending=False), args.rows)}
 
 
+def queries(_: SparkSession | None, args: Namespace) -> dict:
+    """List the named queries with what each does."""
+    return {name: function.__doc__.splitlines()[0] for name, function in named_queries().items()}
+
+
 def query(spark: SparkSession, args: Namespace) -> dict:
     """Run a named query on a folder of tables and write its result as a Parquet table."""
     result = replace_table(named_queries()[args.name](spark, args.input), args.out)
@@ -118,7 +123,7 @@ COMMON_OPTIONS = {
     "--status-key": {"default": STATUS_STREAM, "help": "with --redis, the stream that also gets the status events"},
 }
 OPTIONS = {
-    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of those that `siftline queries` lists"},
     "--csv": {"required": True, "help": "CSV file, folder or pattern"},
     "--key": {"required": True, "help": "name of the list"},
     "--flush": {"action": "store_true", "help": "empty the list first"},
@@ -151,6 +156,7 @@ SUBCOMMANDS = {
     pack: ("--model-dir", "--out"),
     show_list: ("--key", "--rows"),
     show_status: ("--rows",),
+    queries: (),
     query: ("name", "--input", "--out", "--rows"),
 }
 
@@ -170,8 +176,10 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand, in a new session unless one is given, and return the exit status."""
     args = build_parser().parse_args(argv)
+    if spark is None and args.command is not queries:
+        spark = build_session(master=args.master)
     try:
-        report = args.command(spark or build_session(master=args.master), args)
+        report = args.command(spark, args)
     except SiftlineError as error:
         print(f"siftline: {error}", file=sys.stderr)
         return 1

@@ -23,9 +23,8 @@ def load_train_predict(
     spark = records.sparkSession
 
     def load(which: str) -> DataFrame:
-        store.flush([in_key])
         files = records.where(which).withColumns({"list_key": F.lit(in_key), "flush_first": F.lit(False)})
-        return push_uploads(files, store, journal).entries
+        return push_uploads(files, store, journal, flush=[in_key]).entries
 
     load("has_label")
     train_from_lists(store.read([in_key]), journal, model_dir)

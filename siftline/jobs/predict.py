@@ -1,6 +1,7 @@
 """Scoring with a saved model: lists into an output list, datasets into a table, and backlogs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,13 +91,10 @@ def predict_from_lists(
         journal.reject_items(scored)
         journal.log("predict", False, {"error": "empty_input", "in_key": in_key})
         raise EmptyInput(f"There is nothing to score in {in_key or 'the input lists'}")
-    appended, _ = run_together(
-        spark,
-        [
-            lambda: _append_predictions(scored, output, out_key, write_id),
-            lambda: journal.reject_items(scored, write_id),
-        ],
-    )
+    writes = [partial(_append_predictions, scored, output, out_key, write_id)]
+    if n["invalid"]:
+        writes.append(partial(journal.reject_items, scored, write_id))
+    appended, *_ = run_together(spark, writes)
     report = _report(n["valid"], out_key, model_dir, stopwatch)
     journal.log("predict", True, report, write_id)
     return Predicted(report, appended)

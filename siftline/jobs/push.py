@@ -1,5 +1,6 @@
 """Loading CSV files into keyed JSON lists."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from siftline.operators.skew import lookup_join
 from siftline.session import run_together
 from siftline.sources.csv_files import read_csv_records
 from siftline.sources.journal import Journal
-from siftline.sources.lists import Lists
-from siftline.sources.scratch import stage
+from siftline.sources.lists import Lists, key_table
+from siftline.sources.scratch import stage, stage_counting
 
 
 @dataclass(frozen=True)
@@ -41,24 +42,34 @@ def log_pushes(journal: Journal, reports: DataFrame, write_id: str | None = None
     journal.log_all("push", reports.where("ok").selectExpr("upload_id", "ok", message), write_id, "upload_id")
 
 
-def push_uploads(records: DataFrame, store: Lists, journal: Journal, write_id: str | None = None) -> Pushed:
+def push_uploads(
+    records: DataFrame, store: Lists, journal: Journal, write_id: str | None = None, flush: Sequence[str] = ()
+) -> Pushed:
     """Apply many loads as if one by one in ``upload_id`` order, in one pass and one atomic write.
 
     Takes CSV records whose files have a ``list_key``, ``flush_first`` and ``has_label``. Only a list's
     last flush matters, so what came before it is never written. A flush holds even if its file is
-    refused. Skipped records go to the quarantine.
+    refused, and the lists named in ``flush`` are emptied even if no file is for them. Skipped records go to
+    the quarantine.
     """
-    write_id = write_id and f"push {write_id}"
-    screened = stage(screen_uploads(records))
+    spark, write_id = records.sparkSession, write_id and f"push {write_id}"
+    screened, n = stage_counting(screen_uploads(records), flushing="flush_first", skipped="reason IS NOT NULL")
     reports = upload_reports(screened)
 
     def append() -> DataFrame:
-        flushes = stage(last_flushes(screened))
-        items = screened.where("accepted").select("list_key", "upload_id", "record_no", "id", "text", "label")
         origin = ["upload_id", "record_no"]
-        return store.append(after_last_flush(items, flushes), origin, [item_payload(), *origin], flushes, write_id)
-
-    entries, _ = run_together(records.sparkSession, [append, lambda: journal.reject_records(screened, write_id)])
+        items = screened.where("accepted").select("list_key", *origin, "id", "text", "label")
+        emptied = key_table(spark, flush) if flush else None
+        if n["flushing"]:
+            flushes = stage(last_flushes(screened))
+            items, emptied = after_last_flush(items, flushes), flushes.select("list_key").union(key_table(spark, flush))
+        return store.append(items, origin, [item_payload(), *origin], emptied, write_id)
+
+    def quarantine() -> None:
+        if n["skipped"]:
+            journal.reject_records(screened, write_id)
+
+    entries, _ = run_together(spark, [append, quarantine])
     log_pushes(journal, reports, write_id)
     return Pushed(reports, entries)
 
@@ -79,10 +90,10 @@ def push_csv(
     have been loaded.
     """
     records = read_csv_records(spark, path).withColumns(
-        {"list_key": F.lit(key), "flush_first": F.expr(f"{flush} AND upload_id = 1"), "has_label": F.lit(has_label)}
+        {"list_key": F.lit(key), "flush_first": F.lit(False), "has_label": F.lit(has_label)}
     )
     first_refusal = "min(if(ok, NULL, struct(upload_id, file_name, missing)))"
-    reports = push_uploads(records, store, journal, write_id).reports
+    reports = push_uploads(records, store, journal, write_id, flush=[key] if flush else []).reports
     rows, refused = reports.agg(F.expr("coalesce(sum(rows_pushed), 0)"), F.expr(first_refusal)).first()
     if refused:
         why = f"lacks the columns {refused.missing}" if refused.missing else "ends inside quotes"

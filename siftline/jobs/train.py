@@ -88,7 +88,10 @@ def train_from_lists(entries: DataFrame, journal: Journal, model_dir: str, setti
     is_test = splits.held_out(["list_key", "pos"], settings.test_share, settings.seed)
     screened = screen_items(entries, labeled=True).withColumn("is_test", is_test)
     items, n = stage_counting(
-        vectorize(screened, settings.recipe), total="reason IS NULL", test="reason IS NULL AND is_test"
+        vectorize(screened, settings.recipe),
+        total="reason IS NULL",
+        test="reason IS NULL AND is_test",
+        unusable="reason IS NOT NULL",
     )
     if n["total"] < splits.MIN_TRAINING_ROWS or n["total"] == n["test"]:
         journal.reject_items(items)
@@ -97,10 +100,10 @@ def train_from_lists(entries: DataFrame, journal: Journal, model_dir: str, setti
 
     vectors = items.where("reason IS NULL").drop("reason", "payload")
     test = vectors.where("is_test") if n["test"] else vectors.orderBy(F.xxhash64("list_key", "pos")).limit(1)
-    training, _ = run_together(
-        entries.sparkSession,
-        [lambda: _fit_and_save(vectors, test, n["total"], model_dir, settings), lambda: journal.reject_items(items)],
-    )
+    steps = [partial(_fit_and_save, vectors, test, n["total"], model_dir, settings)]
+    if n["unusable"]:
+        steps.append(partial(journal.reject_items, items))
+    training, *_ = run_together(entries.sparkSession, steps)
     journal.log("train", True, training.report)
     return training
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftline.operators import splits
 from siftline.operators.features import collapse_whitespace
-from siftline.operators.items import ITEM_FIELDS, decode_items, item_payload, labeled_items, unpack
+from siftline.operators.items import ITEM_FIELDS, decode_items, item_payload, labeled_items, unpack, valid_items
 from siftline.operators.ordered import equal_ranges
 from siftline.plans import inputs
 from siftline.sources.current import CurrentItems
@@ -45,6 +45,11 @@ def labeled_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_items(inputs.list_entries(spark, data_dir)).withColumn("text", collapse_whitespace("text"))
 
 
+def valid_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list items as scoring sees them: labelled or not, with white space collapsed."""
+    return valid_items(inputs.list_entries(spark, data_dir)).withColumn("text", collapse_whitespace("text"))
+
+
 def list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the list items that training can't use, and list them with their reasons."""
     _, journal = inputs.workspace(spark)

@@ -1,5 +1,6 @@
 """Fitting, selecting, saving and bundling models."""
 
+from contextlib import suppress
 from dataclasses import replace
 
 import numpy as np
@@ -16,7 +17,9 @@ from siftline.model import STANDARD, WIDE, Model, Recipe
 from siftline.operators import fitting, splits
 from siftline.operators.features import vectorize
 from siftline.operators.items import labeled_items, valid_items
+from siftline.operators.metrics import METRICS
 from siftline.operators.scoring import score_vectors, score_with_pipeline, with_margins
+from siftline.operators.status_reports import with_fields
 from siftline.plans import inputs
 from siftline.sources import datasets
 from siftline.sources.lists import ListStore
@@ -71,6 +74,16 @@ def train_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_vectors(training.vectors, load_model(spark, model_dir)).select(nothing.columns)
 
 
+def logged_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all lists, and read the run's report back from the status log: its figures, or why it stopped."""
+    folder, journal = inputs.workspace(spark)
+    with suppress(NotEnoughRows):
+        train.train_from_lists(inputs.list_entries(spark, data_dir), journal, f"{folder}/{inputs.SERVING_MODEL}")
+    figures = ("rows_train", "rows_test", *METRICS, "train_time_sec")
+    report = with_fields(journal.events().where("stage = 'train'"), "error", "rows", "rows_total", *figures)
+    return report.selectExpr("ok = '1' AS ok", "error", "coalesce(rows_total, rows) AS rows_total", *figures)
+
+
 def train_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the wide model straight from the messages' Parquet files, and report on its test set."""
     folder, journal = inputs.workspace(spark)

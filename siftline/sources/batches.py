@@ -14,18 +14,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.errors import ConcurrentWrite
+from siftline.errors import ConcurrentWrite, InvalidInput
 from siftline.session import run_together
 from siftline.sources import files
 from siftline.sources.tables import empty_table
 
-APPEND, REPLACE = "append", "replace"
+APPEND = "append"
 
 
 class Batch(NamedTuple):
-    """A committed batch. The name of its marker file is these fields joined by dots."""
+    """A committed batch. The name of its marker file is these fields joined by dots.
+
+    It stands in for the earlier batches from the number ``first`` on, if that is not its own.
+    """
 
     number: int
+    first: int
     attempt: str
     write_digest: str
     mode: str
@@ -35,6 +39,10 @@ def _digest(write_id: str) -> str:
     return hashlib.sha256(write_id.encode()).hexdigest()[:32]
 
 
+def _next_number(batches: Sequence[Batch]) -> int:
+    return batches[-1].number + 1 if batches else 1
+
+
 class BatchFolder:
     """The commit protocol: which batch folders under a path count."""
 
@@ -44,12 +52,16 @@ class BatchFolder:
 
     def batches(self) -> list[Batch]:
         markers = (name.split(".") for name in files.names_in(self.spark, f"{self.path}/_commits"))
-        return sorted(Batch(int(number), *rest) for number, *rest in markers if number)
+        return sorted(Batch(int(number), int(first), *rest) for number, first, *rest in markers if number)
 
     def current(self) -> list[Batch]:
         """The batches that no later one has replaced."""
-        batches = self.batches()
-        return batches[max((i for i, batch in enumerate(batches) if batch.mode == REPLACE), default=0) :]
+        kept: list[Batch] = []
+        for batch in self.batches():
+            while kept and batch.first <= kept[-1].number < batch.number:
+                kept.pop()
+            kept.append(batch)
+        return kept
 
     def has(self, write_id: str) -> bool:
         return any(batch.write_digest == _digest(write_id) for batch in self.batches())
@@ -58,7 +70,12 @@ class BatchFolder:
         return f"{self.path}/batch={batch.number}/attempt={batch.attempt}"
 
     def commit(
-        self, write: Callable[[str], None], write_id: str | None, mode: str = APPEND, exclusive: bool = False
+        self,
+        write: Callable[[str], None],
+        write_id: str | None,
+        mode: str = APPEND,
+        exclusive: bool = False,
+        replace_from: int | None = None,
     ) -> Batch:
         """Have ``write`` fill a new folder and publish it, unless ``write_id`` is already committed.
 
@@ -70,7 +87,8 @@ class BatchFolder:
         for batch in before:
             if batch.write_digest == digest:
                 return batch
-        batch = Batch(before[-1].number + 1 if before else 1, f"a{attempt}", digest, mode)
+        number = _next_number(before)
+        batch = Batch(number, replace_from or number, f"a{attempt}", digest, mode)
         write(self.folder_of(batch))
         if exclusive and self.batches() != before:
             raise ConcurrentWrite(f"{self.path} was changed by another writer; run the write again")
@@ -125,8 +143,8 @@ class MergeTable:
 
     ``rules`` gives for each other column the SQL aggregate that merges rows of one key; it must be
     associative and commutative. A merge writes only its own keys, so it costs as much as the portion
-    and not as much as the table. Once ``max_pending`` portions are stored, the next merge folds them
-    all into one, which bounds the work of a read.
+    and not as much as the table. Every ``max_pending`` portions are folded into one, and so many of those
+    again, so that a read meets few batches and a row is rewritten only a few times in its life.
     """
 
     def __init__(
@@ -138,6 +156,8 @@ class MergeTable:
         rules: Mapping[str, str],
         max_pending: int = 16,
     ):
+        if max_pending < 2:
+            raise InvalidInput(f"max_pending must be at least 2, got {max_pending}")
         self.folder = BatchFolder(spark, path)
         self.schema = schema
         self.keys = list(keys)
@@ -148,18 +168,28 @@ class MergeTable:
         merged = [F.expr(f"{rule} AS {name}") for name, rule in self.rules.items()]
         return rows.groupBy(*self.keys).agg(*merged)
 
-    def _stored(self) -> DataFrame:
-        return self.folder.scan(self.folder.current(), self.schema).drop("batch")
+    def _stored_from(self, first: int) -> DataFrame:
+        batches = [batch for batch in self.folder.current() if batch.number >= first]
+        return self.folder.scan(batches, self.schema).drop("batch")
+
+    def _fold_from(self) -> int | None:
+        """The first of the batches that the next one is to take in, if it completes a group of them."""
+        number, span = _next_number(self.folder.batches()), 1
+        while number % (span * self.max_pending) == 0:
+            span *= self.max_pending
+        return number - span + 1 if span > 1 else None
 
     def merge(self, portion: DataFrame, portion_id: str) -> None:
         """Insert the portion's new keys and update its known ones, once per ``portion_id``."""
-        portion = portion.select(*self.keys, *self.rules)
-        compact = len(self.folder.current()) >= self.max_pending
+        portion, first = portion.select(*self.keys, *self.rules), self._fold_from()
 
         def write(folder: str) -> None:
-            self._reduce(portion.unionByName(self._stored()) if compact else portion).write.parquet(folder)
+            self._reduce(portion.unionByName(self._stored_from(first)) if first else portion).write.parquet(folder)
 
-        self.folder.commit(write, portion_id, REPLACE if compact else APPEND, exclusive=compact)
+        self.folder.commit(write, portion_id, exclusive=bool(first), replace_from=first)
 
     def read(self) -> DataFrame:
-        return self._reduce(self._stored())
+        """One row per key. A table of one batch is read without a shuffle."""
+        batches = self.folder.current()
+        stored = self.folder.scan(batches, self.schema).select(*self.keys, *self.rules)
+        return self._reduce(stored) if len(batches) > 1 else stored

@@ -112,11 +112,13 @@ class ModelRegistry:
         return self.table.folder.has(write_id)
 
     def latest(self, model_dir: str) -> tuple[int, Model] | None:
-        """The version number and model last published under the name."""
-        if not self.table.folder.batches():
+        """The version number and model last published under the name. The newest version is tried first."""
+        batches, is_named = self.table.folder.batches(), F.col("model_dir") == model_dir
+        if not batches:
             return None
-        versions = self.table.read_with_batch().where(F.col("model_dir") == model_dir)
-        (version,) = versions.agg(F.max("batch")).first()
-        if version is None:
-            return None
-        return version, _from_row(versions.where(f"batch = {version}").limit(1).toArrow())
+        found = self.table.folder.scan(batches[-1:], MODEL_SCHEMA).where(is_named).limit(1).toArrow()
+        if not found.num_rows:
+            versions = self.table.read_with_batch().where(is_named)
+            (last,) = versions.agg(F.max("batch")).first()
+            found = versions.where(F.col("batch") == last).limit(1).toArrow()
+        return (found["batch"][0].as_py(), _from_row(found)) if found.num_rows else None

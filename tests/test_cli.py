@@ -52,6 +52,12 @@ def test_a_named_query_is_written_as_a_table(siftline, odd_tables):
     assert (report["rows"], list(report["sample"][0])) == (1, ["n_spam", "n_wanted", "n_scores", "auc"])
 
 
+def test_every_named_query_says_what_it_does(siftline):
+    purposes = siftline("queries")
+    assert purposes["auc_exact"] == "The exact ROC AUC of all stored predictions together."
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [("predict --model-dir @/nothing", "No model is saved"), ("push --csv @/nothing.csv --key in", "nothing.csv")],

@@ -68,6 +68,14 @@ def test_train_from_lists_and_its_spark_ml_twin(spark, sample_tables):
     assert [twin[row[:2]] for row in rows] == pytest.approx([row.prob for row in rows], abs=1e-3)
 
 
+def test_logged_train_report(spark, sample_tables, empty_tables):
+    (report,) = queries.logged_train_report(spark, sample_tables).collect()
+    assert report.ok and report.error is None
+    assert report.rows_train + report.rows_test == report.rows_total == len(labeled_keys(sample_tables))
+    assert all(0.8 <= report[metric] == round(report[metric], 4) for metric in ("auc", "f1", "accuracy"))
+    assert rows_of(queries.logged_train_report(spark, empty_tables)) == [(False, "not_enough_rows", 0, *[None] * 6)]
+
+
 @pytest.mark.parametrize(
     ("query", "usable_rows", "least_auc"),
     [(queries.train_from_parquet, labeled_messages, 0.8), (queries.train_from_csv, csv_labels, 0.7)],

@@ -73,10 +73,16 @@ def test_a_write_that_another_overtook_is_not_committed(spark, table, tmp_path):
 def test_merging_gives_the_same_totals_across_repeats_and_compaction(spark, table, tmp_path):
     schema = "key string, n bigint"
     totals = MergeTable(spark, str(tmp_path), schema, ["key"], {"n": "sum(n)"}, max_pending=2)
-    for portion in (1, 2, 2, 3, 1, 4):
-        totals.merge(table(schema, [("all", portion), (f"own{portion % 2}", 1)]), f"portion {portion}")
+
+    def merge(*portions: int) -> list[tuple[int, int]]:
+        for portion in portions:
+            totals.merge(table(schema, [("all", portion), (f"own{portion % 2}", 1)]), f"portion {portion}")
+        return [(batch.first, batch.number) for batch in totals.folder.current()]
+
+    assert merge(1, 2, 2, 3, 1, 4) == [(1, 4)]
     assert rows_of(totals.read()) == [("all", 10), ("own0", 2), ("own1", 2)]
-    assert len(totals.folder.current()) == 2
+    assert merge(5, 6, 4, 7) == [(1, 4), (5, 6), (7, 7)]
+    assert rows_of(totals.read()) == [("all", 28), ("own0", 3), ("own1", 4)]
 
 
 def test_an_older_item_never_replaces_a_newer_one(spark, table, tmp_path):
