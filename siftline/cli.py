@@ -2,7 +2,7 @@
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -115,8 +115,16 @@ def query(spark: SparkSession, args: Namespace) -> dict:
     return {"rows": result.count(), "out": args.out, "sample": _first_rows(result, args.rows)}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 COMMON_OPTIONS = {
     "--master": {"help": "Spark master, if the session's settings don't name one"},
+    "--conf": {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--lists": {"help": "folder of the list store (default: $SIFTLINE_LISTS, else ./lists)"},
     "--journal": {"default": "journal", "help": "folder of the status log and the quarantine"},
     "--redis": {"action": "store_true", "help": "use the lists on the server named by $REDIS_HOST instead"},
@@ -177,7 +185,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand, in a new session unless one is given, and return the exit status."""
     args = build_parser().parse_args(argv)
     if spark is None and args.command is not queries:
-        spark = build_session(master=args.master)
+        spark = build_session(master=args.master, settings=dict(args.conf))
     try:
         report = args.command(spark, args)
     except SiftlineError as error:

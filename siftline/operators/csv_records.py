@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions import csv_text
 from siftline.operators.fence import computed_once
-from siftline.session import shuffle_partitions
+from siftline.sources.tables import task_count
 
 REQUIRED_COLUMNS = "if(has_label, array('id', 'label', 'text'), array('id', 'text'))"
 LARGE_UPLOAD_BYTES = 4 << 20
@@ -43,7 +43,7 @@ def split_records(
     piece = f"struct(slice(lines, start + 1, {lines_per_piece}) AS lines, start AS lines_before)"
     large = _with_lines(uploads.where(f"octet_length(content) > {large_bytes}"))
     cut = large.selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {piece}))")
-    dealt_out = cut.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", "lines_before")
+    dealt_out = cut.repartition(task_count(uploads), "upload_id", "lines_before")
     return explode_lines(pieces.unionByName(dealt_out))
 
 

@@ -26,6 +26,7 @@ from siftline.session import run_together
 from siftline.sources.scratch import broadcasting, cached, stage
 
 ENTRIES_PER_TASK = 1_000_000
+CHEAP_WIDTH = 1 << 15
 TREE_FAN_IN = 32
 RELATIVE_GAP = 1e-4
 
@@ -88,12 +89,12 @@ def fit(vectors: DataFrame, recipe: Recipe) -> Fit:
     """Fit the idf, then Spark ML's logistic regression on the TF-IDF features. Needs at least one row.
 
     The regression standardises its features, which cancels the idf. So it runs on the term counts as they
-    are, and the idf is divided out of its weights. Where most buckets are empty, the vectors are narrowed
-    to the others first, since every iteration ships and updates all of their width.
+    are, and the idf is divided out of its weights. Wide vectors whose buckets are mostly empty are
+    narrowed to the others first, since every iteration ships and updates all of their width.
     """
     counted = absorb_documents(Model.untrained(recipe), vectors)
     rows = _sized_for_passes(vectors.select("label", "tf"), counted.doc_freq)
-    if 2 * len(counted.bucket) > recipe.num_features and counted.idf.all():
+    if recipe.num_features <= max(2 * len(counted.bucket), CHEAP_WIDTH) and counted.idf.all():
         fitted = _regression(rows, "tf", recipe)
         model = counted.with_weights(fitted.coefficients.toArray(), fitted.intercept)
     else:

@@ -24,9 +24,10 @@ from siftline.model import Model, Recipe
 from siftline.operators.fitting import fit_each, with_arrays
 from siftline.operators.logistic import Examples, Search
 from siftline.operators.scoring import with_margin
-from siftline.session import run_together, shuffle_partitions
+from siftline.session import run_together
 from siftline.sources.models import MODEL_SCHEMA, model_row
 from siftline.sources.scratch import cached, stage, stage_counting
+from siftline.sources.tables import task_count
 
 ENTRIES_PER_SHARD = 4_000_000
 MAX_SEPARATE_FITS = 24
@@ -89,7 +90,7 @@ def _fit_in_tasks(rows: DataFrame, recipe: Recipe) -> GroupFits:
         )
 
     arrays = with_arrays(rows.select("model_dir", "label", "draw", "is_test", "tf"))
-    groups = arrays.repartition(shuffle_partitions(rows.sparkSession), "model_dir").groupBy("model_dir")
+    groups = arrays.repartition(task_count(rows), "model_dir").groupBy("model_dir")
     fitted = stage(groups.applyInArrow(fit_group, f"{MODEL_SCHEMA}, label array<int>, z array<double>"))
     return GroupFits(fitted.drop("label", "z"), fitted.selectExpr("model_dir", "inline(arrays_zip(label, z))"))
 
@@ -176,7 +177,7 @@ def _fit_in_shards(rows: DataFrame, recipe: Recipe) -> GroupFits:
     """The rows are shuffled once. The searches are staged after every pass, so a lost executor costs no more."""
     shards = (
         with_arrays(rows.selectExpr("model_dir", "floor(draw * n_shards) AS shard", "draw", "is_test", "label", "tf"))
-        .repartition(shuffle_partitions(rows.sparkSession), "model_dir", "shard")
+        .repartition(task_count(rows), "model_dir", "shard")
         .sortWithinPartitions("model_dir", "shard", "draw")
     )
     not_begun = ["CAST(NULL AS binary) AS state", "CAST(NULL AS binary) AS weights", "false AS done"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siftline.operators.skew import stage_for_lookup
 from siftline.sources.scratch import cached
+from siftline.sources.tables import task_count
 
 BLOCK_BITS = (16, 24)
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -135,7 +136,7 @@ def numbering(rows: DataFrame, key: str, order: Sequence[str], starts: DataFrame
     sort_keys = [F.expr(column) for column in (key, *order)]
     in_order = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_keys, "_origin")
+        .repartitionByRange(task_count(rows), *sort_keys, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*sort_keys, *rows.columns)
         .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _row")

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from siftline.session import shuffle_partitions
 from siftline.sources import files
 from siftline.sources.scratch import stage_measuring
+from siftline.sources.tables import task_count
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 100_000
@@ -38,7 +39,7 @@ def salted_join(
     Only the lookup rows of hot keys are replicated. Unless given, they are found by ``hot_keys``.
     """
     if hot is None:
-        hot = [] if files.is_small_input(rows) else hot_keys(rows, key)
+        hot = hot_keys(rows, key) if files.small_input_bytes(rows) is None else []
     if not hot:
         return rows.join(lookup, key, how)
     salts, is_hot = shuffle_partitions(rows.sparkSession), F.col(key).isin(hot)
@@ -76,7 +77,7 @@ def number_copies(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
     further_runs = (
         counted.where(f"_copies > {rows_per_task}")
         .selectExpr("*", f"explode(sequence({rows_per_task}L, _copies - 1, {rows_per_task}L)) AS _first")
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+        .repartition(task_count(rows), *rows.columns, "_first")
     )
     runs = counted.selectExpr("*", "0L AS _first").unionByName(further_runs)
     last = f"least(_first + {rows_per_task}, _copies) - 1"

@@ -66,16 +66,16 @@ def require_replaceable(spark: SparkSession, folder: str, expected: tuple[str, .
         raise InvalidInput(f"Won't replace {folder}: it holds other files, such as {foreign[0]!r}")
 
 
-def is_small_input(rows: DataFrame) -> bool:
-    """Whether the rows come from files that one task could read comfortably."""
+def small_input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that the rows come from, if one task could read them comfortably; else None."""
     spark, uris = rows.sparkSession, rows.inputFiles()
     if not uris or len(uris) > SMALL_INPUT_FILES:
-        return False
+        return None
     total = 0
     for uri in uris:
         system, located = _locate(spark, spark._jvm.java.net.URI(uri))
         total += system.getFileStatus(located).getLen()
-    return total <= SMALL_INPUT_BYTES
+    return total if total <= SMALL_INPUT_BYTES else None
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siftline.session import shuffle_partitions
 from siftline.sources import files
 
 SCHEMAS = {
@@ -30,6 +31,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
 }
+MIN_TASK_BYTES = 256 << 10
 BATCH_BYTES_PER_CORE = 256 << 20
 
 # By default a file stream skips a file that is dated a week before the newest one it has read.
@@ -49,12 +51,22 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to shuffle the rows to, where adaptive execution can't or shouldn't merge small ones.
+
+    It is the session's number of shuffle partitions, but for a small input at most one task per core.
+    """
+    spark, size = rows.sparkSession, files.small_input_bytes(rows)
+    if size is None:
+        return shuffle_partitions(spark)
+    return max(2, min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one has enough splits and is never shuffled."""
+    """Deal a small input out to the cores, if that pays. A large one has enough splits and is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if files.is_small_input(rows) and len(rows.inputFiles()) < cores:
-        return rows.repartition(min(cores, files.SMALL_INPUT_FILES))
-    return rows
+    tasks = min((files.small_input_bytes(rows) or 0) // MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and tasks > len(rows.inputFiles()) else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

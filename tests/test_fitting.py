@@ -25,6 +25,7 @@ def probabilities(rows, model) -> list[float]:
     ("width", "penalty", "in_every_text"),
     [
         pytest.param(1 << 14, 0.0, "", id="few buckets used"),
+        pytest.param(1 << 18, 0.0, "", id="few of very many buckets used"),
         pytest.param(16, 0.1, "", id="most buckets used"),
         pytest.param(16, 0.0, "always ", id="a bucket with an idf of zero"),
     ],

@@ -1,9 +1,13 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from functools import partial
+
 import pytest
 
+from siftline.operators import skew
 from siftline.plans.listing import named_queries
 from siftline.plans.sql_text import equivalent_sql
+from siftline.sources import files
 from tests.helpers import assert_matches_sql
 
 STATED = [pytest.param(query, id=name) for name, query in named_queries().items() if equivalent_sql(query)]
@@ -14,3 +18,15 @@ STATED = [pytest.param(query, id=name) for name, query in named_queries().items(
 def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["list_lengths_after_push", "score_backlog", "evaluation_report", "roc_pr_curve", "worst_errors"]
+)
+def test_the_plans_for_large_data_give_the_same_rows(spark, odd_tables, many_tasks, monkeypatch, name):
+    monkeypatch.setattr(files, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "hot_keys", partial(skew.hot_keys, min_rows=1))
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 64)
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, odd_tables), query, odd_tables)
