@@ -68,7 +68,7 @@ def require_replaceable(spark: SparkSession, folder: str, expected: tuple[str, .
 
 def small_input_bytes(rows: DataFrame) -> int | None:
     """The size of the files that the rows come from, if one task could read them comfortably; else None."""
-    spark, uris = rows.sparkSession, rows.inputFiles()
+    spark, uris = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
     if not uris or len(uris) > SMALL_INPUT_FILES:
         return None
     total = 0

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from siftline.session import is_local
+from siftline.session import configured, is_local, shuffle_partitions
 from siftline.sources.scratch import cached
 
 # State that must outlast any delay grows with the stream, so it is kept on disk instead of the heap.
@@ -39,18 +39,14 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "1 minute"; without one, stop at the end of the input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        defaults = dict(STATE_SETTINGS)
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if is_local(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
+            # Every partition has state stores of its own, and one machine gains nothing from more than its cores.
+            partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         # A query copies the session's settings when it starts.
-        try:
-            for key in unset:
-                self.spark.conf.set(key, defaults[key])
+        with configured(self.spark, settings):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process everything that has arrived since the last run, then stop."""

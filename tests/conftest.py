@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from siftline.model import Model
-from siftline.session import build_session
+from siftline.session import build_session, configured
 from siftline.sources.catalog import ModelCatalog
 from siftline.sources.journal import Journal
 from siftline.sources.lists import ListStore
@@ -37,11 +37,8 @@ def many_tasks(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import pytest
 
 from siftline.errors import InvalidInput
 from siftline.operators.csv_records import split_records
+from siftline.session import configured
 from siftline.sources.csv_files import export_csv, read_csv_records, read_export
 from tests.helpers import assert_same_rows
 from tests.odd_rows import CSV_UPLOADS, ODD_TEXTS
@@ -67,14 +68,9 @@ def test_small_files_are_read_whole(spark, folder):
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
 def test_large_files_read_the_same_in_chunks(spark, folder, lines_per_chunk):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
         records = read_csv_records(spark, folder, whole_file_bytes=20, lines_per_chunk=lines_per_chunk)
         assert_same_rows(records.select(*COLUMNS), expected_records(CONTENTS))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
 def test_an_export_replaces_the_last_one_and_reads_back_unchanged(spark, table, tmp_path):
