@@ -20,9 +20,11 @@ from siftline.errors import ModelNotFound
 from siftline.functions.utc import utc_now_text
 from siftline.sources import files
 from siftline.sources.scratch import stage
+from siftline.sources.tables import small_table
 
 METADATA_FILE = "metadata.json"
 MODEL_TYPE = "Text TF-IDF + LogisticRegression"
+MAX_NAME_LENGTH = 200
 WRITE_BUFFER_BYTES = 1 << 20
 
 _READABLE_FILE = 0o100644 << 16
@@ -71,9 +73,9 @@ def _write_archives(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Itera
         yield pa.record_batch({"archive": [name]})
 
 
-def _metadata(spark: SparkSession) -> Column:
+def _metadata(spark: SparkSession, created_utc: str) -> Column:
     facts = {
-        "created_utc": utc_now_text(),
+        "created_utc": created_utc,
         "spark_version": spark.version,
         "java_version": spark._jvm.System.getProperty("java.specification.version"),
         "pipeline_type": MODEL_TYPE,
@@ -82,20 +84,29 @@ def _metadata(spark: SparkSession) -> Column:
     return F.to_json(fields, {"pretty": "true"}).cast("binary")
 
 
-def pack_folders(model_files: DataFrame, out_dir: str, archive: str | None = None) -> DataFrame:
+def _archive_name() -> Column:
+    """The URL-encoded ``model_dir``, or its digest if that is too long for a file name."""
+    encoded = F.url_encode("model_dir")
+    stem = F.when(F.length(encoded) <= MAX_NAME_LENGTH, encoded).otherwise(F.sha2("model_dir", 256))
+    return F.concat(stem, F.lit(".zip"))
+
+
+def pack_folders(
+    model_files: DataFrame, out_dir: str, archive: str | None = None, created_utc: str | None = None
+) -> DataFrame:
     """Write one archive per ``model_dir`` of a table of ``rel_path`` and ``content``; returns the manifest.
 
     Members lie under a folder named like the model's, with a fresh ``metadata.json``, for which the
-    manifest gives no size or digest. An archive is called after the URL-encoded ``model_dir`` unless
-    ``archive`` names it, and replaces an older one. Files are checksummed and compressed where they are
-    read, so the task that writes an archive only copies bytes, and no model has to fit in memory.
+    manifest gives no size or digest. An archive is called after its ``model_dir`` unless ``archive``
+    names it, and replaces an older one. Files are checksummed and compressed where they are read, so the
+    task that writes an archive only copies bytes, and no model has to fit in memory.
     """
     spark, is_fresh = model_files.sparkSession, F.col("rel_path") == METADATA_FILE
-    fresh = model_files.select("model_dir").distinct()
-    fresh = fresh.withColumns({"rel_path": F.lit(METADATA_FILE), "content": _metadata(spark)})
+    metadata = {"rel_path": F.lit(METADATA_FILE), "content": _metadata(spark, created_utc or utc_now_text())}
+    fresh = model_files.select("model_dir").distinct().withColumns(metadata)
     members = fresh.unionByName(model_files.where(~is_fresh).select(*fresh.columns)).select(
         "model_dir",
-        (F.lit(archive) if archive else F.expr("concat(url_encode(model_dir), '.zip')")).alias("archive"),
+        (F.lit(archive) if archive else _archive_name()).alias("archive"),
         F.expr("concat(substring_index(model_dir, '/', -1), '/', rel_path) AS member"),
         F.when(~is_fresh, F.length("content").cast("bigint")).alias("n_bytes"),
         F.when(~is_fresh, F.md5("content")).alias("md5"),
@@ -118,6 +129,8 @@ def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:
         raise ModelNotFound(f"There is no model folder {model_dir}")
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
     names = {posixpath.relpath(entry.path, root) for entry in found if entry.is_file}
+    if not names:
+        raise ModelNotFound(f"The model folder {model_dir} is empty")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(uri)
@@ -131,6 +144,14 @@ def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:
 
 
 def pack_model(spark: SparkSession, model_dir: str, out_path: str) -> DataFrame:
-    """Bundle one model folder, which stays as it is, as the archive ``out_path``; returns the manifest."""
-    out_dir, archive = posixpath.split(out_path)
-    return pack_folders(read_folder(spark, model_dir), out_dir or ".", archive)
+    """Bundle one model folder as the archive ``out_path``, and return the manifest.
+
+    The folder gets the same ``metadata.json`` as the archive, so the two can be matched later.
+    """
+    (out_dir, archive), now = posixpath.split(out_path), utc_now_text()
+    manifest = pack_folders(read_folder(spark, model_dir), out_dir or ".", archive, now)
+    named = small_table(spark, [{"model_dir": model_dir.rstrip("/")}], "model_dir string")
+    system, root = _open(files.qualified_uri(spark, model_dir))
+    with system.open_output_stream(posixpath.join(root, METADATA_FILE)) as sink:
+        sink.write(named.select(_metadata(spark, now)).first()[0])
+    return manifest

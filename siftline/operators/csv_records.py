@@ -73,7 +73,7 @@ def field(name: str | None) -> Column:
 
 
 def screen_uploads(records: DataFrame) -> DataFrame:
-    """Judge the records of files that are to be loaded into lists, with labels if ``has_label``.
+    """Check the records of files that are to be loaded into lists, with labels if ``has_label``.
 
     Adds the file's ``problem`` and ``missing`` columns, the ``reason`` for skipping a record, and ``id``,
     ``text`` and ``label``. ``accepted`` marks the records to load. Only skipped ones keep their ``fields``.

@@ -21,7 +21,8 @@ _EVERY_DOCUMENT = -1
 
 def collapse_whitespace(text: str) -> Column:
     """The text with each run of white space replaced by one space; nothing is trimmed."""
-    return F.regexp_replace(text, WHITESPACE_RUN, " ")
+    # A lone space is left unmatched, which saves a replacement for nearly every word.
+    return F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
 
 
 def tokenizer(collapse: bool, output: str = "tokens") -> RegexTokenizer:

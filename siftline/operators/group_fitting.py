@@ -26,7 +26,7 @@ from siftline.operators.logistic import Examples, Search
 from siftline.operators.scoring import with_margin
 from siftline.session import run_together
 from siftline.sources.models import MODEL_SCHEMA, model_row
-from siftline.sources.scratch import cached, stage, stage_counting
+from siftline.sources.scratch import cached, discard, stage, stage_counting
 from siftline.sources.tables import task_count
 
 ENTRIES_PER_SHARD = 4_000_000
@@ -174,7 +174,7 @@ def _models(progress: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_in_shards(rows: DataFrame, recipe: Recipe) -> GroupFits:
-    """The rows are shuffled once. The searches are staged after every pass, so a lost executor costs no more."""
+    """The rows are shuffled once. The searches are staged after every pass, so no earlier one is ever repeated."""
     shards = (
         with_arrays(rows.selectExpr("model_dir", "floor(draw * n_shards) AS shard", "draw", "is_test", "label", "tf"))
         .repartition(task_count(rows), "model_dir", "shard")
@@ -185,8 +185,9 @@ def _fit_in_shards(rows: DataFrame, recipe: Recipe) -> GroupFits:
     with cached(shards):
         progress, n = stage_counting(groups, unfinished="NOT done")
         while n["unfinished"]:
-            advanced = _one_pass(shards.where("NOT is_test"), progress, recipe)
-            progress, n = stage_counting(advanced, unfinished="NOT done")
+            before = progress
+            progress, n = stage_counting(_one_pass(shards.where("NOT is_test"), before, recipe), unfinished="NOT done")
+            discard(before)
         scores = _visit_shards(shards.where("is_test"), progress, _score_shard, "model_dir string, label int, z double")
         return GroupFits(progress.select("model_dir", "state").mapInArrow(_models, MODEL_SCHEMA), stage(scores))
 

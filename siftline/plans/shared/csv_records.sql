@@ -3,7 +3,8 @@ cells AS (
     SELECT upload_id, unnest(found) AS cell, generate_subscripts(found, 1) AS cell_no
     FROM (
         SELECT upload_id,
-            regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '(?:"[^"]*"|[^",\n])*[,\n]') AS found
+            regexp_extract_all(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '(?:"[^"]*"|[^",\n])*[,\n]')
+                AS found
         FROM csv_uploads
     )
 ),

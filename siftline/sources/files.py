@@ -1,5 +1,7 @@
 """Small operations on whichever file system the session's Hadoop configuration names."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import InvalidInput
@@ -48,14 +50,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist before and that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
-    system, located = _locate(spark, path)
-    if system.exists(located) or not system.mkdirs(located):
-        raise OSError(f"Could not create a new folder at {path}")
-    system.deleteOnExit(located)
-    return path
+class TemporaryFolder:
+    """A folder with a random name that did not exist before, and that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._made = _locate(spark, self.path)
+        if self._system.exists(self._made) or not self._system.mkdirs(self._made):
+            raise OSError(f"Could not create a new folder at {self.path}")
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
 
 
 def require_replaceable(spark: SparkSession, folder: str, expected: tuple[str, ...] = ()) -> None:

@@ -1,9 +1,9 @@
 """Intermediate results, kept where they outlive any one executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
 from siftline.session import is_local
-from siftline.sources import files
+from siftline.sources.files import TemporaryFolder
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,16 +25,27 @@ def _shared_folder(spark: SparkSession) -> str:
     raise InvalidInput("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"siftline-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.new_temporary_folder(spark, _shared_folder(spark), f"siftline-{purpose}-{uuid.uuid4().hex}")
+    return _new_folder(spark, purpose).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there, cutting their lineage."""
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[staged] = folder
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Free the space of a staged table that nothing will read again."""
+    _FOLDER_OF.pop(staged).remove()
 
 
 def stage_measuring(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:

@@ -1,5 +1,7 @@
 """Small tables full of edge cases. Every message, file and broken item here is made up for the tests."""
 
+import csv
+import io
 import json
 import math
 import random
@@ -225,3 +227,17 @@ TABLES = {
     "documents": [(doc_id, text) for doc_id, (text, _) in enumerate(_DOCUMENTS)],
     "labels": [(-1, 1), *((doc_id, label) for doc_id, (_, label) in enumerate(_DOCUMENTS) if doc_id % 5)],
 }
+
+
+def learnable_tables(count: int = 3000) -> dict[str, list[tuple]]:
+    """The odd tables, with enough plain rows added to measure a model's accuracy on those that are held out."""
+    texts = [row for number, row in enumerate(labeled_texts(count, seed=5)) if number % 10 != 7 or number % 50 == 7]
+    items = [{"id": f"plain{i}", "text": text, "label": label} for i, (text, label) in enumerate(texts)]
+    content = io.StringIO()
+    csv.writer(content).writerows([items[0], *(item.values() for item in items)])
+    plain = {
+        "list_entries": [("plain", pos, json.dumps(item)) for pos, item in enumerate(items)],
+        "messages": [(f"plain{i}", at(60 * i), "sms", 1, text, label) for i, (text, label) in enumerate(texts)],
+        "csv_uploads": [(100 + i, at(0), "plain.csv", "plain", False, i == 0, content.getvalue()) for i in range(2)],
+    }
+    return {name: rows + plain.get(name, []) for name, rows in TABLES.items()}

@@ -9,16 +9,25 @@ import pytest
 
 from siftline.errors import NotEnoughRows
 from siftline.plans.ingest.queries import csv_dataset_rows
+from siftline.plans.lists.queries import split_counts_per_list
 from siftline.plans.scoring.queries import predict_from_lists
 from siftline.plans.sql_text import equivalent_sql
 from siftline.plans.streams.queries import stream_online_training, stream_retrain_and_swap
 from siftline.plans.training import queries
 from tests import brute_force, odd_rows
-from tests.helpers import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.helpers import assert_same_rows, rows_of, run_sql, stored_rows, write_tables
 
 APRIL = datetime(2025, 4, 1, tzinfo=UTC)
 
 
+@pytest.fixture(scope="module", params=["sample", "built"])
+def tables(request, spark, sample_tables, tmp_path_factory) -> str:
+    """Tables with enough labelled rows to learn from: the sample, and the odd rows among plain ones."""
+    if request.param == "sample":
+        return sample_tables
+    return write_tables(tmp_path_factory.mktemp("learnable"), odd_rows.learnable_tables())
+
+
 def auc_of(rows) -> float:
     labels, probs = zip(*((row.label, row.prob) for row in rows))
     return brute_force.auc(labels, probs)
@@ -56,22 +65,33 @@ def test_predict_from_lists(spark, odd_tables):
     assert_same_rows(predict_from_lists(spark, odd_tables).drop("ts"), expected)
 
 
-def test_train_from_lists_and_its_spark_ml_twin(spark, sample_tables):
-    rows = sorted(queries.train_from_lists(spark, sample_tables).collect())
-    assert [row[:4] for row in rows] == labeled_keys(sample_tables)
+def test_split_counts_per_list(spark, tables):
+    rows = split_counts_per_list(spark, tables).collect()
+    sizes = Counter(key for key, *_ in labeled_keys(tables))
+    assert sorted(row[:2] for row in rows) == sorted((key, size) for key, size in sizes.items() if size >= 10)
+    for row in rows:
+        assert row.rows_train + row.rows_test == row.rows_total + row.borrowed
+        assert row.rows_test >= 1 and (row.rows_test == 1 or not row.borrowed)
+        assert abs(row.rows_test - row.rows_total / 5) <= 2.4 * math.sqrt(row.rows_total) + 1
+    assert sorted(split_counts_per_list(spark, tables).collect()) == sorted(rows)
+
+
+def test_train_from_lists_and_its_spark_ml_twin(spark, tables):
+    rows = sorted(queries.train_from_lists(spark, tables).collect())
+    assert [row[:4] for row in rows] == labeled_keys(tables)
     assert all(row.pred == (row.prob > 0.5) for row in rows)
     assert np.mean([row.is_test for row in rows]) == pytest.approx(0.2, abs=0.02)
     assert auc_of(row for row in rows if row.is_test) >= 0.8
 
-    twin = {row[:2]: row.prob for row in queries.spark_ml_model_scores(spark, sample_tables).collect()}
-    assert twin.keys() == list_items(sample_tables).keys()
+    twin = {row[:2]: row.prob for row in queries.spark_ml_model_scores(spark, tables).collect()}
+    assert twin.keys() == list_items(tables).keys()
     assert [twin[row[:2]] for row in rows] == pytest.approx([row.prob for row in rows], abs=1e-3)
 
 
-def test_logged_train_report(spark, sample_tables, empty_tables):
-    (report,) = queries.logged_train_report(spark, sample_tables).collect()
+def test_logged_train_report(spark, tables, empty_tables):
+    (report,) = queries.logged_train_report(spark, tables).collect()
     assert report.ok and report.error is None
-    assert report.rows_train + report.rows_test == report.rows_total == len(labeled_keys(sample_tables))
+    assert report.rows_train + report.rows_test == report.rows_total == len(labeled_keys(tables))
     assert all(0.8 <= report[metric] == round(report[metric], 4) for metric in ("auc", "f1", "accuracy"))
     assert rows_of(queries.logged_train_report(spark, empty_tables)) == [(False, "not_enough_rows", 0, *[None] * 6)]
 
@@ -80,9 +100,9 @@ def test_logged_train_report(spark, sample_tables, empty_tables):
     ("query", "usable_rows", "least_auc"),
     [(queries.train_from_parquet, labeled_messages, 0.8), (queries.train_from_csv, csv_labels, 0.7)],
 )
-def test_training_from_files(spark, sample_tables, query, usable_rows, least_auc):
-    (report,) = query(spark, sample_tables).collect()
-    assert report.rows_train + report.rows_test == report.rows_total == len(usable_rows(sample_tables))
+def test_training_from_files(spark, tables, query, usable_rows, least_auc):
+    (report,) = query(spark, tables).collect()
+    assert report.rows_train + report.rows_test == report.rows_total == len(usable_rows(tables))
     assert report.rows_test == pytest.approx(report.rows_total / 4, rel=0.15)
     labels, preds = np.repeat([[1, 0, 1, 0], [1, 1, 0, 0]], [report.tp, report.fp, report.fn, report.tn], axis=1)
     assert len(labels) == report.rows_test
@@ -91,9 +111,9 @@ def test_training_from_files(spark, sample_tables, query, usable_rows, least_auc
     assert report.auc >= least_auc
 
 
-def test_load_train_predict_cycle(spark, sample_tables):
-    rows, label_of = queries.load_train_predict_cycle(spark, sample_tables).collect(), csv_labels(sample_tables)
-    to_score = {row["upload_id"] for row in stored_rows(sample_tables, "csv_uploads") if not row["has_label"]}
+def test_load_train_predict_cycle(spark, tables):
+    rows, label_of = queries.load_train_predict_cycle(spark, tables).collect(), csv_labels(tables)
+    to_score = {row["upload_id"] for row in stored_rows(tables, "csv_uploads") if not row["has_label"]}
     assert {row.upload_id for row in rows} <= to_score
     assert len({row[:2] for row in rows}) == len(rows)
     labels, probs = zip(*((label_of[row[:2]], row.prob) for row in rows if row[:2] in label_of))
@@ -129,9 +149,9 @@ def test_exported_coefficients_minimise_their_objective(spark, odd_tables, query
     assert reached == pytest.approx(brute_force.logistic_minimum(*problem, 0.01, centre), rel=1e-3)
 
 
-def test_training_loss_history(spark, sample_tables):
-    iterations, sizes, losses = zip(*sorted(queries.training_loss_history(spark, sample_tables).collect()))
-    labels = [row["is_spam"] for row in labeled_messages(sample_tables)]
+def test_training_loss_history(spark, tables):
+    iterations, sizes, losses = zip(*sorted(queries.training_loss_history(spark, tables).collect()))
+    labels = [row["is_spam"] for row in labeled_messages(tables)]
     assert iterations == tuple(range(len(losses))) and len(losses) <= 51
     assert set(sizes) == {len(labels)}
     assert losses[0] == pytest.approx(-sum(share * math.log(share) for share in (np.mean(labels), 1 - np.mean(labels))))
@@ -139,18 +159,18 @@ def test_training_loss_history(spark, sample_tables):
     assert 0 <= losses[-1] < losses[0] / 2
 
 
-def test_cross_validated_scores(spark, sample_tables):
-    rows = sorted(queries.cross_validated_scores(spark, sample_tables).collect())
-    assert [row[:4] for row in rows] == labeled_keys(sample_tables)
+def test_cross_validated_scores(spark, tables):
+    rows = sorted(queries.cross_validated_scores(spark, tables).collect())
+    assert [row[:4] for row in rows] == labeled_keys(tables)
     assert len({(row.list_key, row.id, row.fold) for row in rows}) == len({(row.list_key, row.id) for row in rows})
     assert np.bincount([row.fold for row in rows]) == pytest.approx([len(rows) / 5] * 5, rel=0.15)
     assert auc_of(rows) >= 0.8
 
 
-def test_parameter_search(spark, sample_tables):
-    rows = queries.parameter_search(spark, sample_tables).collect()
+def test_parameter_search(spark, tables):
+    rows = queries.parameter_search(spark, tables).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 6
-    assert {row.rows_total for row in rows} == {len(labeled_messages(sample_tables))}
+    assert {row.rows_total for row in rows} == {len(labeled_messages(tables))}
     assert [row.auc for row in rows if row.chosen] == [max(row.auc for row in rows)] >= [0.85]
 
 
@@ -170,9 +190,9 @@ def test_train_per_list(spark, odd_tables):
             assert set(report[3:]) == {None}
 
 
-def test_monthly_backtest(spark, sample_tables):
-    months, dates = defaultdict(list), [time.date() for time in times_received(sample_tables)]
-    for row in queries.monthly_backtest(spark, sample_tables).collect():
+def test_monthly_backtest(spark, tables):
+    months, dates = defaultdict(list), [time.date() for time in times_received(tables)]
+    for row in queries.monthly_backtest(spark, tables).collect():
         months[row.month_start, row.rows_train].append(row)
     assert len(months) == len({date.replace(day=1) for date in dates}) - 1
     for (month, rows_train), rows in months.items():
@@ -181,9 +201,9 @@ def test_monthly_backtest(spark, sample_tables):
     assert auc_of(row for rows in months.values() for row in rows) >= 0.75
 
 
-def test_retrain_and_promote(spark, sample_tables):
-    (report,) = queries.retrain_and_promote(spark, sample_tables).collect()
-    assert report[:2] == tuple(np.bincount([time >= APRIL for time in times_received(sample_tables)]))
+def test_retrain_and_promote(spark, tables):
+    (report,) = queries.retrain_and_promote(spark, tables).collect()
+    assert report[:2] == tuple(np.bincount([time >= APRIL for time in times_received(tables)]))
     assert report.promoted == (report.new_auc > report.old_auc)
     assert report.new_auc >= 0.75
 
@@ -197,9 +217,9 @@ def test_classify_unlabeled_documents(spark, odd_tables):
     assert auc_of(rows) >= 0.8
 
 
-def test_stream_online_training(spark, sample_tables):
-    rows = stream_online_training(spark, sample_tables).collect()
-    older, recent = np.bincount([time >= APRIL for time in times_received(sample_tables)])
+def test_stream_online_training(spark, tables):
+    rows = stream_online_training(spark, tables).collect()
+    older, recent = np.bincount([time >= APRIL for time in times_received(tables)])
     assert [row.rows_train for row in rows] == [older] * recent
     assert auc_of(rows) >= 0.8
 

@@ -30,12 +30,14 @@ def test_a_folder_is_bundled_whole_with_fresh_metadata_over_an_older_archive(spa
     assert members == {f"my model/{path}": content for path, content in contents.items()}
     assert list(metadata) == ["model_dir", "created_utc", "spark_version", "java_version", "pipeline_type"]
     assert (metadata["model_dir"], metadata["spark_version"]) == (str(folder), spark.version)
+    assert json.loads((folder / "metadata.json").read_bytes()) == metadata
     assert [path.name for path in archive.parent.iterdir()] == ["model.zip"]
 
 
-def test_a_missing_folder_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("name", ["nothing", "."])
+def test_a_missing_or_empty_folder_is_refused(spark, tmp_path, name):
     with pytest.raises(ModelNotFound):
-        pack_model(spark, str(tmp_path / "nothing"), str(tmp_path / "model.zip"))
+        pack_model(spark, str(tmp_path / name), str(tmp_path / "model.zip"))
 
 
 def test_every_archive_holds_its_folders_files_as_the_manifest_says(table, many_tasks, tmp_path):
@@ -52,3 +54,10 @@ def test_every_archive_holds_its_folders_files_as_the_manifest_says(table, many_
         expected.append((model_dir, f"{root}/metadata.json", None, None))
         expected += [(model_dir, name, len(data), hashlib.md5(data).hexdigest()) for name, data in own.items()]
     assert_same_rows(manifest.drop("archive"), expected)
+
+
+def test_folders_whose_names_are_too_long_for_a_file_get_an_archive_each(table, tmp_path):
+    files = [(f"{'модель/' * 20}{name}", "weights", at(0), name.encode()) for name in "ab"]
+    pack_folders(table(SCHEMAS["model_files"], files), str(tmp_path))
+    members = sorted(sorted(unpacked(path)) for path in tmp_path.iterdir())
+    assert members == [[f"{name}/metadata.json", f"{name}/weights"] for name in "ab"]

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -104,6 +105,18 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert Path(scratch.scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_staged_table_can_be_discarded(spark, table, tmp_path):
+    table("n int", [(1,)]).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    staged = scratch.stage(stored)
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    scratch.discard(staged)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        scratch.discard(stored)
+    assert rows_of(stored) == [(1,)]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

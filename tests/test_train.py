@@ -62,6 +62,12 @@ def test_ten_items_do_and_an_empty_test_set_borrows_one(spark, journal, model_di
     assert set(report["metrics"]) == {"f1", "accuracy"}
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_gives_a_model_and_a_report_without_an_auc(spark, journal, model_dir, label):
+    entries = make_entries(spark, "in", [item | {"label": label} for item in labeled_items(20)])
+    assert train_from_lists(entries, journal, model_dir, QUICK).report["metrics"] == {"f1": 1, "accuracy": 1}
+
+
 def test_files_without_ids_or_test_rows_still_give_a_model(spark, journal, model_dir, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text("spam,body\n" + "1,win\n0,lunch\n" * 3 + "2,odd\n")
