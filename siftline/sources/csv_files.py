@@ -14,7 +14,7 @@ from siftline.operators.csv_records import explode_lines, split_records
 from siftline.operators.ordered import Running, with_running
 from siftline.operators.skew import lookup_join
 from siftline.sources import files
-from siftline.sources.scratch import stage
+from siftline.sources.scratch import cached, stage
 
 WHOLE_FILE_BYTES = 16 << 20
 LINES_PER_CHUNK = 4096
@@ -47,53 +47,55 @@ def read_csv_records(
     empty = listed.join(sizes, "file_name", "left_anti").selectExpr("file_name", "'' AS value")
     records = split_records(small.unionByName(empty).withColumnRenamed("value", "content"), large_bytes=None)
     if not sizes.where(f"length > {whole_file_bytes}").isEmpty():
-        chunks = _chunks(spark.read.text(path, lineSep="\n").where(is_large), lines_per_chunk)
-        records = records.unionByName(_records_of_chunks(chunks))
+        with cached(_chunks(spark.read.text(path, lineSep="\n").where(is_large), lines_per_chunk)) as chunks:
+            cut = stage(_cut_at_records(chunks))
+        records = records.unionByName(_mended_records(cut))
     return lookup_join(records, listed, "file_name")
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Runs of lines, each with whether it would end inside quotes if it started outside, or inside."""
+    """Runs of lines as one ``text`` each. They end up partitioned by chunk, so joins by chunk don't move them."""
     numbered = lines.selectExpr(
         _file_name(), "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line", "value"
     )
     text = r"concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n') AS text"
-    chunks = numbered.groupBy("file_name", "split", F.expr(f"line DIV {lines_per_chunk} AS chunk")).agg(F.expr(text))
-    return stage(
-        chunks.selectExpr(
-            "*",
-            f"{csv_text.ends_inside_quotes('text')} AS open_from_outside",
-            f"{csv_text.ends_inside_quotes(csv_text.after_quote('text'))} AS open_from_inside",
-        )
-    )
+    return numbered.groupBy("file_name", "split", F.expr(f"line DIV {lines_per_chunk} AS chunk")).agg(F.expr(text))
 
 
 def _quote_states(chunks: DataFrame) -> DataFrame:
-    """Whether each chunk ``starts_inside`` quotes.
+    """Whether each chunk ``starts_inside`` and ``ends_inside`` quotes.
 
     A chunk either keeps the state, flips it, or settles it whatever it was. So the state is that of the
     last settling chunk, flipped once for every flipping chunk since.
     """
+    states = chunks.selectExpr(
+        *_CHUNK,
+        f"{csv_text.ends_inside_quotes('text')} AS open_from_outside",
+        f"{csv_text.ends_inside_quotes(csv_text.after_quote('text'))} AS open_from_inside",
+    )
     flips = Running("sum", "CAST(open_from_outside AND NOT open_from_inside AS int)", "flips")
     settling = "struct(split, chunk, CAST(open_from_outside AS int) + flips AS parity)"
     settled = Running("max", f"if(open_from_outside = open_from_inside, {settling}, NULL)", "settled")
-    states = chunks.drop("text")
     for running in (flips, settled):
-        states = stage(with_running(states, ["file_name"], "split", [running], tie_break=["chunk"]))
-    return states.selectExpr(*_CHUNK, "(coalesce(settled.parity, 0) + flips) & 1 = 1 AS starts_inside")
+        states = with_running(stage(states), ["file_name"], "split", [running], tie_break=["chunk"])
+    return stage(
+        states.selectExpr("*", "(coalesce(settled.parity, 0) + flips) & 1 = 1 AS starts_inside").selectExpr(
+            *_CHUNK, "starts_inside", "if(starts_inside, open_from_inside, open_from_outside) AS ends_inside"
+        )
+    )
 
 
-def _records_of_chunks(chunks: DataFrame) -> DataFrame:
+def _cut_at_records(chunks: DataFrame) -> DataFrame:
     """Cut each chunk into the ``head`` of a record begun earlier, whole ``lines``, and an unfinished ``tail``.
 
-    Only heads and tails are shuffled, to be mended into the records that span chunks.
+    ``n_started`` counts the records that begin in the chunk, and ``lines_before`` those of earlier chunks.
     """
     rest_of_record = f"substr({csv_text.first_record(csv_text.after_quote('text'))}, 2)"
-    cut = stage(
+    cut = (
         chunks.join(_quote_states(chunks), _CHUNK)
         .selectExpr("*", f"if(starts_inside, {rest_of_record}, '') AS head")
         .selectExpr("*", f"{csv_text.records('substr(text, length(head) + 1)')} AS started")
-        .selectExpr("*", "size(started) > 0 AND if(starts_inside, open_from_inside, open_from_outside) AS has_tail")
+        .selectExpr("*", "size(started) > 0 AND ends_inside AS has_tail")
         .selectExpr(
             *_CHUNK,
             "head",
@@ -103,8 +105,12 @@ def _records_of_chunks(chunks: DataFrame) -> DataFrame:
         )
     )
     counted = Running("sum", "n_started", "lines_before")
-    offsets = with_running(cut.select(*_CHUNK, "n_started"), ["file_name"], "split", [counted], ["chunk"])
-    placed = cut.join(stage(offsets.drop("n_started")), _CHUNK)
+    offsets = with_running(stage(cut.select(*_CHUNK, "n_started")), ["file_name"], "split", [counted], ["chunk"])
+    return cut.join(offsets.drop("n_started"), _CHUNK)
+
+
+def _mended_records(placed: DataFrame) -> DataFrame:
+    """The records of cut chunks. Only heads and tails are shuffled, to make the records that span chunks."""
     loose_ends = "stack(2, lines_before - 1, head, lines_before + n_started - 1, tail) AS (line, part)"
     mended = stage(
         placed.selectExpr(*_CHUNK, loose_ends)
