@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
@@ -49,14 +49,14 @@ def discard(staged: DataFrame) -> None:
 
 
 def stage_measuring(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
-    """Stage the rows and, in the same pass, compute the named SQL totals over them; those of no rows are 0."""
-    seen = Observation()
-    staged = stage(rows.observe(seen, *(F.expr(total).alias(name) for name, total in totals.items())))
-    return staged, {name: seen.get.get(name) or 0 for name in totals}
+    """Stage the rows and compute the named SQL totals from the staged columns; those of no rows are 0."""
+    staged = stage(rows)
+    measured = staged.agg(*(F.expr(total) for total in totals.values())).first()
+    return staged, {name: value or 0 for name, value in zip(totals, measured)}
 
 
 def stage_counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """Stage the rows and, in the same pass, count those that meet each named SQL condition."""
+    """Stage the rows and count those that meet each named SQL condition."""
     return stage_measuring(rows, **{name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
