@@ -20,6 +20,7 @@ from siftline.sources import files
 from siftline.sources.tables import empty_table
 
 APPEND = "append"
+MAX_PENDING = 16
 
 
 class Batch(NamedTuple):
@@ -66,6 +67,13 @@ class BatchFolder:
     def has(self, write_id: str) -> bool:
         return any(batch.write_digest == _digest(write_id) for batch in self.batches())
 
+    def fold_from(self, max_pending: int = MAX_PENDING) -> int | None:
+        """The first of the batches that the next one is to take in, if it completes a group of ``max_pending``."""
+        number, span = _next_number(self.batches()), 1
+        while number % (span * max_pending) == 0:
+            span *= max_pending
+        return number - span + 1 if span > 1 else None
+
     def folder_of(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch.number}/attempt={batch.attempt}"
 
@@ -154,7 +162,7 @@ class MergeTable:
         schema: str,
         keys: Sequence[str],
         rules: Mapping[str, str],
-        max_pending: int = 16,
+        max_pending: int = MAX_PENDING,
     ):
         if max_pending < 2:
             raise InvalidInput(f"max_pending must be at least 2, got {max_pending}")
@@ -172,16 +180,9 @@ class MergeTable:
         batches = [batch for batch in self.folder.current() if batch.number >= first]
         return self.folder.scan(batches, self.schema).drop("batch")
 
-    def _fold_from(self) -> int | None:
-        """The first of the batches that the next one is to take in, if it completes a group of them."""
-        number, span = _next_number(self.folder.batches()), 1
-        while number % (span * self.max_pending) == 0:
-            span *= self.max_pending
-        return number - span + 1 if span > 1 else None
-
     def merge(self, portion: DataFrame, portion_id: str) -> None:
         """Insert the portion's new keys and update its known ones, once per ``portion_id``."""
-        portion, first = portion.select(*self.keys, *self.rules), self._fold_from()
+        portion, first = portion.select(*self.keys, *self.rules), self.folder.fold_from(self.max_pending)
 
         def write(folder: str) -> None:
             self._reduce(portion.unionByName(self._stored_from(first)) if first else portion).write.parquet(folder)
