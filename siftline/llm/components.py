@@ -5,10 +5,12 @@ Beyond", 2014), whose rounds grow with the logarithm of a component's size and n
 a pre-aggregated minimum and a join, so a hub's neighbours are never gathered in one place.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.frames import settle, sized
+from siftline.llm.frames import settle
 from siftline.sources.scratch import discard
 
 
@@ -23,9 +25,9 @@ def _large_star(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return edges.join(roots, F.col("low") == F.col("node")).selectExpr("high", "root AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("root")), "high")
+    joined = edges.join(roots, F.col("high") == F.col("node"))
     return joined.selectExpr("if(low = root, high, low) AS high", "root AS low")
 
 
@@ -36,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round is staged in the shared folder, so a lost executor costs only part of one round.
     """
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = settle(edges.distinct())
+    edges, steps = settle(edges.distinct()), cycle((_small_star, _large_star))
     while True:
         nodes = settle(_neighbourhoods(edges))
         if nodes.where("root < node AND root < last").isEmpty():
             discard(edges)
             return nodes.select("node", "root")
-        closer = settle(_small_star(_large_star(edges, sized(nodes.select("node", "root")))).distinct())
+        closer = settle(next(steps)(edges, nodes).distinct())
         discard(edges)
         discard(nodes)
         edges = closer
@@ -50,8 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to rows of ``node`` and ``first_id`` the smallest such id in their component, as ``component_id``."""
-    rooted = nodes.join(sized(connected_components(edges)), "node", "left")
-    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    # Nodes without links join on their own key: as nulls they would all meet in one partition.
-    labelled = rooted.withColumn("root", F.coalesce("root", "node")).join(sized(settle(smallest)), "root", "left")
-    return labelled.select(*nodes.columns, F.coalesce("component_id", "first_id").alias("component_id"))
+    linked = settle(nodes.select("node", "first_id").join(connected_components(edges), "node"))
+    smallest = settle(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    labelled = nodes.join(linked.join(smallest, "root").select("node", "component_id"), "node", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from siftline.errors import InvalidInput
 from siftline.llm.binary_codes import Quantizer, undecided_pairs
 from siftline.llm.components import component_ids
-from siftline.llm.frames import attach, settle, sized
+from siftline.llm.frames import attach, settle
 from siftline.llm.groups import BOTH, LEFT, RIGHT, in_tiles, map_groups, merge_sets
 from siftline.llm.texts import Texts
 from siftline.sources.scratch import discard
@@ -174,7 +174,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: Similarity = Similari
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     links = _links(nodes, similarity)
-    degrees = sized(settle(links.groupBy("node").agg(F.sum("links").alias("links"))))
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
         component_ids(nodes, links.select("node", "root"))
         .join(degrees, "node", "left")
@@ -182,7 +182,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: Similarity = Similari
         .where("n_links > 0")
     )
     return (
-        attach(rows, sized(settle(linked)), {"embedding": F.col("embedding")})
+        attach(rows, settle(linked), {"embedding": F.col("embedding")})
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

@@ -15,7 +15,11 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Stage the rows in the shared folder, and free the shuffle files that led to them at once."""
+    """Stage the rows in the shared folder, and free the shuffle files that led to them at once.
+
+    Staging an aggregate before a join also lets adaptive execution split the hot keys of the other side, which it
+    can't do while the join reuses the aggregate's partitioning.
+    """
     with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return stage(rows)
 
@@ -33,9 +37,9 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
 
 
 def sized(staged: DataFrame) -> DataFrame:
-    """Prepare a staged table for joins: it is broadcast if it measures small, and else shuffled.
+    """Prepare a staged table of sources, rules or the like for joins: broadcast if it measures small, else shuffled.
 
-    In a shuffled join, adaptive execution splits the partitions of hot keys.
+    Tables with a row per document, link or component grow with the corpus, and are simply shuffled.
     """
     (size,) = staged.agg(F.sum(_bytes_in_memory(F.struct("*"), staged.schema))).first()
     return staged.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")

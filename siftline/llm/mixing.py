@@ -124,4 +124,4 @@ def mix(docs: DataFrame, mixture: Mixture, offset_column: str | None = None) ->
     placed = docs.withColumn(offset_column, F.lit(0)) if offset_column else docs
     rows = boxed(placed, "doc_id", "text", "source")
     offset = rows.columns[placed.columns.index(offset_column)] if offset_column else "offset"
-    return unboxed(attach(rows, sized(settle(turns)), _keys()).withColumn(offset, F.explode("offsets")), placed)
+    return unboxed(attach(rows, settle(turns), _keys()).withColumn(offset, F.explode("offsets")), placed)

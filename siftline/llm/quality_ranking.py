@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
-from siftline.llm.frames import settle, sized
+from siftline.llm.frames import settle
 from siftline.llm.labels import usable_labels
 from siftline.llm.quality_features import FEATURES, quality_features
 from siftline.llm.texts import valid_text
@@ -111,7 +111,7 @@ def _histogram(described: DataFrame, weights: list[float], *keys: str) -> list[n
 
 def low_quality_share(described: DataFrame, weights: list[float], labels: DataFrame) -> float:
     """The share of all documents that would be labelled 0, by a logistic curve from strength to the known labels."""
-    labelled = described.join(sized(settle(usable_labels(labels))), "doc_id")
+    labelled = described.join(usable_labels(labels), "doc_id")
     strengths, label, counts = _histogram(labelled, weights, "label")
     if not len(counts):
         return 0.0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
 from siftline.llm.components import component_ids
-from siftline.llm.frames import attach, boxed, document_keys, named, settle, sized, unboxed
+from siftline.llm.frames import attach, boxed, document_keys, named, settle, unboxed
 from siftline.llm.groups import BOTH, LEFT, in_tiles, map_groups, merge_sets
 from siftline.llm.texts import Texts, chunk_bounds, is_space, offsets_of, ranges, run_offsets, text_function
 from siftline.operators.ordered import top_per_group
@@ -147,7 +147,7 @@ def _cluster(prints: DataFrame, max_distance: int) -> DataFrame:
     prints = settle(prints)
     nodes = settle(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
     classes = settle(component_ids(nodes, near_links(nodes, max_distance)).drop("first_id"))
-    return attach(prints, sized(classes), {"node": F.col("fingerprint")})
+    return attach(prints, classes, {"node": F.col("fingerprint")})
 
 
 def near_duplicate_groups(
@@ -174,7 +174,7 @@ def drop_near_duplicates(
     fates = _cluster(prints, max_distance).groupBy(*keys, F.expr("doc_id <=> component_id AS stays")).count()
     exceptions = settle(fates.where("NOT stays OR count > 1").drop("count"))
     rows = boxed(docs, "doc_id", "text")
-    judged = attach(rows, sized(exceptions), keys)
+    judged = attach(rows, exceptions, keys)
     kept = judged.where("stays IS NULL")
     if not exceptions.where("stays").isEmpty():
         whole_row = f"to_json(struct({', '.join(rows.columns)}))"

@@ -69,7 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     aliases = settle(_aliases(pages, redirects))
     ruled = settle(aliases.join(match_rules(aliases, rules), "url", "left"))
     decided = ruled.where("rule IS NOT NULL").groupBy("alias_group").agg(F.min(F.struct("action", "rule")).alias("shared"))
-    verdicts = ruled.join(sized(settle(decided)), "alias_group", "left").selectExpr(
+    verdicts = ruled.join(settle(decided), "alias_group", "left").selectExpr(
         "url", "rule", "coalesce(action, shared.action) AS verdict", "alias_group", "shared.rule AS alias_rule"
     )
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
