@@ -1,7 +1,7 @@
 """Bringing together the passages of a corpus that may repeat each other, without shuffling every string.
 
-Each window of ``length`` bytes has an anchor: the smallest hash among its substrings of a bit over half that
-length (a minimizer). Equal windows have equal anchors, and a dozen neighbouring windows share one. Only anchors are
+Each window of ``length`` bytes has an anchor: the smallest hash among its substrings of a shorter length (a
+minimizer). Equal windows have equal anchors, and neighbouring windows mostly share one. Only anchors are
 shuffled at first. A window whose anchor occurs once can't repeat and is left out. The others get a route that
 depends on the anchor alone: the label of one piece of text that has it. A copy therefore goes as one long
 passage to where its original goes. Hash collisions only add passages; they never lose one.
@@ -19,11 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.frames import document_keys, named
 from siftline.llm.suffix_array import words_at
 from siftline.llm.texts import Texts, chunk_bounds, offsets_of, owners, run_offsets
 
-PIECE_BYTES = 4096
 BLOCK_BYTES = 2 << 20
 ANCHORS_PER_BUCKET = 500_000
 PIECES_PER_ROUTE = 256
@@ -37,6 +35,13 @@ _ANCHOR_FIELDS = ("tags", "labels", "counts")
 _ANCHORS = "bucket bigint, block bigint, " + ", ".join(f"{name} binary" for name in _ANCHOR_FIELDS)
 
 
+class _Layout(NamedTuple):
+    length: int
+    anchor_length: int
+    buckets: int
+    pieces_per_route: int
+
+
 class _Stretches(NamedTuple):
     """Maximal runs of windows with one anchor, by the position of the first window and the one after the last."""
 
@@ -45,18 +50,13 @@ class _Stretches(NamedTuple):
     anchors: np.ndarray
 
 
-def _anchor_length(length: int) -> int:
-    return max(8, length * 9 // 16)
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIER
     return values ^ (values >> 32)
 
 
-def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
+def _minimizers(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """For the window at each position, the smallest hash of an anchor-sized substring."""
-    anchor_length = _anchor_length(length)
     choices = length - anchor_length + 1
     words = _scramble(words_at(data, length, "<"))
     hashes = np.zeros(len(data) + choices - 1, np.uint64)
@@ -70,13 +70,14 @@ def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _stretches(pieces: Texts, length: int, buckets: int) -> _Stretches:
+def _stretches(pieces: Texts, layout: _Layout) -> _Stretches:
     """An anchor is given as its bucket in the upper 32 bits and its tag in the lower."""
+    length, anchor_length, buckets, _ = layout
 
     def in_parts() -> Iterator[tuple[np.ndarray, ...]]:
         for first, last in chunk_bounds(pieces.offsets, _CACHE_BYTES):
             base = pieces.offsets[first]
-            hashes = _minimizers(pieces.data[base : pieces.offsets[last]], length) | 1
+            hashes = _minimizers(pieces.data[base : pieces.offsets[last]], length, anchor_length) | 1
             # Zero marks the windows that run past the end of their piece.
             hashes[(pieces.offsets[first + 1 : last + 1] - base)[:, None] - np.arange(1, length)] = 0
             edges = run_offsets(hashes)
@@ -99,10 +100,10 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, ...]:
     return fields[0].offsets // 4, *(field.data.view("<u4").astype(np.int64) for field in fields)
 
 
-def _list_anchors(block: pa.Table, length: int, buckets: int) -> pa.Table:
+def _list_anchors(block: pa.Table, layout: _Layout) -> pa.Table:
     """A block's distinct anchors, in one row per bucket."""
     pieces = Texts.of(block["bytes"])
-    stretches = _stretches(pieces, length, buckets)
+    stretches = _stretches(pieces, layout)
     order = np.argsort(stretches.anchors, kind="stable")
     anchors, piece = stretches.anchors[order], owners(pieces.offsets, stretches.starts)[order]
     firsts = run_offsets(anchors)[:-1]
@@ -130,10 +131,10 @@ def _keep_shared_anchors(bucket: pa.Table) -> pa.Table:
     return answers.filter(np.diff(offsets) > 0)
 
 
-def _cut_passages(block: pa.Table, answers: pa.Table, length: int, buckets: int, pieces_per_route: int) -> pa.Table:
+def _cut_passages(block: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
     """The maximal runs of a block's windows that have shared anchors and one route."""
     pieces = Texts.of(block["bytes"])
-    stretches = _stretches(pieces, length, buckets)
+    stretches = _stretches(pieces, layout)
     offsets, tags, labels, counts = _unpack(answers)
     shared = np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)) << 32 | tags
     answer = pc.index_in(stretches.anchors, pa.array(shared)).fill_null(-1).to_numpy()
@@ -141,13 +142,13 @@ def _cut_passages(block: pa.Table, answers: pa.Table, length: int, buckets: int,
 
     piece = owners(pieces.offsets, starts)
     # A power of two, so that neighbouring anchors with slightly different counts still share their routes.
-    splits = 1 << np.frexp((counts[answer] - 1) // pieces_per_route)[1].astype(np.int64)
+    splits = 1 << np.frexp((counts[answer] - 1) // layout.pieces_per_route)[1].astype(np.int64)
     routes = labels[answer] << 32 | splits + block["label"].to_numpy()[piece] % splits
 
     edges = np.ones(len(starts) + 1, bool)
     edges[1:-1] = (starts[1:] != ends[:-1]) | (routes[1:] != routes[:-1])
     first, last = edges[:-1], edges[1:]
-    starts, ends, piece = starts[first], ends[last] + length - 1, piece[first]
+    starts, ends, piece = starts[first], ends[last] + layout.length - 1, piece[first]
     return pa.table(
         {
             "route": routes[first],
@@ -160,36 +161,23 @@ def _cut_passages(block: pa.Table, answers: pa.Table, length: int, buckets: int,
     )
 
 
-def candidate_passages(docs: DataFrame, length: int) -> DataFrame:
-    """Passages, in the layout ``PASSAGES``, that hold each window of ``length`` bytes found in several documents.
+def candidate_passages(pieces: DataFrame, total_bytes: int, length: int, anchor_length: int) -> DataFrame:
+    """Passages, in the layout ``PASSAGES``, that hold each window of ``length`` bytes found in several pieces.
 
-    Equal windows lie in passages of one ``route``, unless these are marked ``is_split``. A route holds passages
-    of at most about ``PIECES_PER_ROUTE`` pieces per anchor, however long a document or large a group of copies is.
+    A piece is a few kilobytes of a document: ``doc_id``, ``text_key``, ``start`` and ``bytes``. Equal windows lie in
+    passages of one ``route``, unless these are marked ``is_split``. A route holds passages of at most about
+    ``PIECES_PER_ROUTE`` pieces per anchor, however long a document or large a group of copies is.
     """
-    texts = docs.select(*named(document_keys()), F.col("text").cast("binary").alias("bytes")).where(
-        f"doc_id IS NOT NULL AND length(bytes) >= {length}"
-    )
-    total_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0] or 1
-    blocks = max(ceil(total_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    buckets = ceil(2 * total_bytes / (length - _anchor_length(length) + 2) / ANCHORS_PER_BUCKET)
-    pieces_per_route = PIECES_PER_ROUTE
-
-    pieces = texts.selectExpr("*", f"explode(sequence(0, length(bytes) - {length}, {PIECE_BYTES})) AS start").selectExpr(
-        "doc_id",
-        "text_key",
-        "start",
-        f"substring(bytes, start + 1, {PIECE_BYTES + length - 1}) AS bytes",
+    buckets = ceil(2 * total_bytes / (length - anchor_length + 2) / ANCHORS_PER_BUCKET)
+    blocks = max(ceil(total_bytes / BLOCK_BYTES), buckets, pieces.sparkSession.sparkContext.defaultParallelism)
+    layout = _Layout(length, anchor_length, buckets, PIECES_PER_ROUTE)
+
+    by_block = pieces.selectExpr(
+        "*",
         "shiftrightunsigned(xxhash64(doc_id, start), 32) AS label",
         f"pmod(xxhash64(start, doc_id), {blocks}) AS block",
-    )
-    answers = (
-        pieces.groupBy("block")
-        .applyInArrow(lambda block: _list_anchors(block, length, buckets), _ANCHORS)
-        .groupBy("bucket")
-        .applyInArrow(_keep_shared_anchors, _ANCHORS)
-    )
-    return (
-        pieces.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, found: _cut_passages(block, found, length, buckets, pieces_per_route), PASSAGES)
-    )
+    ).groupBy("block")
+    anchors = by_block.applyInArrow(lambda block: _list_anchors(block, layout), _ANCHORS)
+    answers = anchors.groupBy("bucket").applyInArrow(_keep_shared_anchors, _ANCHORS)
+    answered = by_block.cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(lambda block, shared: _cut_passages(block, shared, layout), PASSAGES)

@@ -3,7 +3,7 @@
 Passages that may repeat each other are shuffled together (see ``passages``), and each task builds suffix arrays
 over them. Suffixes that share the minimum length lie side by side there, and all but those of the earliest
 document are repeats. Where a very common passage had to be split over tasks, the first occurrences that each task
-found are compared once more.
+found are searched again, now anchored by whole windows. What is still too common then is merged by a grouping.
 """
 
 from collections.abc import Iterator
@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
-from siftline.llm.frames import attach, boxed, document_keys, settle, sized, unboxed
+from siftline.llm.frames import attach, boxed, document_keys, named, settle, unboxed
 from siftline.llm.groups import map_groups
 from siftline.llm.passages import candidate_passages
 from siftline.llm.suffix_array import common_prefixes, suffix_array
 from siftline.llm.texts import Texts, chunk_bounds, owners, true_runs
-from siftline.sources.scratch import discard
+from siftline.sources.tables import empty_table
 
 MIN_LENGTH = 50
+PIECE_BYTES = 4096
 SUFFIX_ARRAY_BYTES = 256 << 10
 
 # A range of bytes that repeats an earlier document, or, with its ``unsettled`` bytes, one that still may.
@@ -29,6 +30,16 @@ _FINDINGS = "doc_id bigint, text_key bigint, start int, end int, unsettled binar
 _SEPARATOR = 0xFF
 
 
+def _pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Cut the texts into overlapping pieces, so that each window lies in exactly one."""
+    return (
+        docs.select(*named(document_keys()), F.col("text").cast("binary").alias("bytes"))
+        .where(f"doc_id IS NOT NULL AND length(bytes) >= {length}")
+        .selectExpr("*", f"explode(sequence(0, length(bytes) - {length}, {PIECE_BYTES})) AS start")
+        .withColumn("bytes", F.expr(f"substring(bytes, start + 1, {PIECE_BYTES + length - 1})"))
+    )
+
+
 def _find_repeats(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Judge every window of the passages with one suffix array over all of them."""
     plain = Texts.of(passages["bytes"])
@@ -60,14 +71,18 @@ def _find_repeats(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _search_routes(passages: DataFrame, length: int) -> DataFrame:
-    array_bytes = SUFFIX_ARRAY_BYTES
+def _search(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Stage the ``_FINDINGS`` among the pieces."""
+    array_bytes, (total_bytes,) = SUFFIX_ARRAY_BYTES, pieces.agg(F.sum(F.length("bytes"))).first()
+    if not total_bytes:
+        return empty_table(pieces.sparkSession, _FINDINGS)
 
     def search(rows: pa.Table, routes: np.ndarray) -> Iterator[pa.RecordBatch]:
         for first, last in chunk_bounds(Texts.of(rows["bytes"]).offsets[routes], array_bytes):
             yield from _find_repeats(rows[routes[first] : routes[last]], length)
 
-    return map_groups(passages, "route", search, _FINDINGS)
+    passages = candidate_passages(pieces, total_bytes, length, anchor_length)
+    return settle(map_groups(passages, "route", search, _FINDINGS))
 
 
 def _repeats_across_splits(findings: DataFrame, length: int) -> DataFrame:
@@ -78,7 +93,7 @@ def _repeats_across_splits(findings: DataFrame, length: int) -> DataFrame:
         .selectExpr("doc_id", "text_key", "start + at AS start", f"substring(unsettled, at + 1, {length}) AS window")
     )
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    shared = sized(settle(holders.where("earliest < latest").drop("latest")))
+    shared = settle(holders.where("earliest < latest").drop("latest"))
     later = windows.join(shared, "window").where("earliest < doc_id")
     return later.selectExpr("doc_id", "text_key", "start", f"start + {length} AS end")
 
@@ -104,11 +119,13 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     if min_length < 8:
         raise InvalidInput(f"min_length must be at least 8 bytes, got {min_length}")
-    findings = settle(_search_routes(candidate_passages(docs, min_length), min_length))
-    settled = findings.where("unsettled IS NULL").drop("unsettled")
-    spans = settle(_merge_ranges(settled.unionByName(_repeats_across_splits(findings, min_length))))
-    discard(findings)
-    marked = attach(docs, sized(spans), document_keys())
+    # Anchors of a bit over half the length are rare enough to tell texts apart, and a dozen windows share one.
+    first = _search(_pieces(docs, min_length), min_length, anchor_length=max(8, min_length * 9 // 16))
+    still_open = first.where("unsettled IS NOT NULL").selectExpr("doc_id", "text_key", "start", "unsettled AS bytes")
+    second = _search(still_open, min_length, anchor_length=min_length)
+    settled = first.union(second).where("unsettled IS NULL").drop("unsettled")
+    spans = settle(_merge_ranges(settled.unionByName(_repeats_across_splits(second, min_length))))
+    marked = attach(docs, spans, document_keys())
     return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
 
 
