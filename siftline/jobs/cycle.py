@@ -11,8 +11,10 @@ from siftline.operators.items import PREDICTION_FIELDS, unpack
 from siftline.session import run_together
 from siftline.sources.journal import Journal
 from siftline.sources.lists import Lists
+from siftline.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def load_train_predict(
     records: DataFrame, store: Lists, journal: Journal, in_key: str, out_key: str, model_dir: str, bundle_path: str
 ) -> DataFrame:

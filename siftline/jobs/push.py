@@ -14,7 +14,7 @@ from siftline.session import run_together
 from siftline.sources.csv_files import read_csv_records
 from siftline.sources.journal import Journal
 from siftline.sources.lists import Lists, key_table
-from siftline.sources.scratch import stage, stage_counting
+from siftline.sources.scratch import frees_scratch, stage, stage_counting
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ def log_pushes(journal: Journal, reports: DataFrame, write_id: str | None = None
     journal.log_all("push", reports.where("ok").selectExpr("upload_id", "ok", message), write_id, "upload_id")
 
 
+@frees_scratch
 def push_uploads(
     records: DataFrame, store: Lists, journal: Journal, write_id: str | None = None, flush: Sequence[str] = ()
 ) -> Pushed:
@@ -74,6 +75,7 @@ def push_uploads(
     return Pushed(reports, entries)
 
 
+@frees_scratch
 def push_csv(
     spark: SparkSession,
     path: str,
@@ -87,7 +89,7 @@ def push_csv(
     """Load a CSV file, or a folder of them in name order, into the list ``key``; returns key and rows.
 
     Raises ``InvalidInput`` for a file that is cut off or lacks a required column, after the other files
-    have been loaded.
+    have been loaded. A path without any file is refused before the list is touched.
     """
     records = read_csv_records(spark, path).withColumns(
         {"list_key": F.lit(key), "flush_first": F.lit(False), "has_label": F.lit(has_label)}

@@ -147,8 +147,7 @@ def numbering(rows: DataFrame, key: str, order: Sequence[str], starts: DataFrame
             in_order.groupBy(key, "_part")
             .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_size"))
             .join(starts, key, "left")
-            .selectExpr("*", f"coalesce(next_pos, 0) + coalesce({earlier}, 0) AS _first_pos"),
-            key,
+            .selectExpr("*", f"coalesce(next_pos, 0) + coalesce({earlier}, 0) AS _first_pos")
         )
         placed = in_order.join(shares, [key, "_part"], "left")
         yield Numbering(
@@ -166,11 +165,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     return ranked.where(f"place <= {int(limit)}")
 
 
-def equal_ranges(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """Cut the rows into up to ``count`` ascending ranges of a non-null integer expression, similar in size."""
+def equal_cuts(rows: DataFrame, position: str, count: int) -> list[int]:
+    """The upper ends of all but the last of up to ``count`` similar ranges of a non-null integer expression."""
     ranks = [i / count for i in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.expr(position), ranks, 100 * count)).first()[0] if ranks else None
-    bounds = [None, *sorted(set(cuts or ())), None]
+    return sorted(set(cuts or ()))
+
+
+def equal_ranges(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
+    """Cut the rows into ascending ranges at their ``equal_cuts``."""
+    bounds = [None, *equal_cuts(rows, position, count), None]
     return [
         rows.where("true" if low is None else f"{position} > {low}").where(
             "true" if high is None else f"{position} <= {high}"

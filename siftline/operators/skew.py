@@ -49,22 +49,23 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def _bytes_in_memory(lookup: DataFrame, key: str) -> str:
-    """The SQL total for the size of a hash table whose rows are a string key and some numbers."""
-    return f"coalesce(sum(octet_length({key}) + {32 + 8 * len(lookup.columns)}), 0)"
+def _bytes_in_memory(lookup: DataFrame) -> str:
+    """The SQL total for the size of a hash table whose rows are strings and numbers."""
+    strings = "".join(f" + coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string")
+    return f"coalesce(sum({32 + 8 * len(lookup.columns)}{strings}), 0)"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join with one row of numbers per string key: broadcast if that measures small, else salted."""
-    (size,) = lookup.agg(F.expr(_bytes_in_memory(lookup, key))).first()
+    """Join with one row of strings and numbers per key: broadcast if that measures small, else salted."""
+    (size,) = lookup.agg(F.expr(_bytes_in_memory(lookup))).first()
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
 
-def stage_for_lookup(lookup: DataFrame, key: str) -> DataFrame:
-    """Stage rows of a string key and numbers; joins broadcast them if they measure small, else shuffle them."""
-    staged, size = stage_measuring(lookup, bytes=_bytes_in_memory(lookup, key))
+def stage_for_lookup(lookup: DataFrame) -> DataFrame:
+    """Stage rows of strings and numbers; joins broadcast them if they measure small, else shuffle them."""
+    staged, size = stage_measuring(lookup, bytes=_bytes_in_memory(lookup))
     return F.broadcast(staged) if size["bytes"] <= BROADCAST_BYTES else staged.hint("merge")
 
 
@@ -101,13 +102,15 @@ def count_nearby_copies(rows: DataFrame) -> DataFrame:
 
 
 def drop_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key within each Arrow batch, for the same reason as ``count_nearby_copies``."""
-    key = list(key)
+    """Keep the first row of each key within each Arrow batch, for the same reason as ``count_nearby_copies``.
 
-    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_place", [np.arange(batch.num_rows)])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
+    Only the key columns are sent to Python.
+    """
+
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places, names = np.arange(len(columns[0])), [str(number) for number in range(len(columns))]
+        keys = pa.table([*columns, places], [*names, "place"])
+        firsts = keys.group_by(names, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, firsts["place_min"]))
 
-    return rows.mapInArrow(keep_first, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*key))

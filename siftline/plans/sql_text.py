@@ -21,5 +21,5 @@ def _expand(path: Path) -> str:
 
 def equivalent_sql(query: Callable) -> str | None:
     """SQL that returns the query's rows; None where they depend on a fit, a sketch, a draw or the clock."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(query))).with_name(f"{query.__name__}.sql")
     return _expand(path) if path.exists() else None

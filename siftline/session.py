@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -57,5 +58,5 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions concurrently, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

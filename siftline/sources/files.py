@@ -1,7 +1,11 @@
 """Small operations on whichever file system the session's Hadoop configuration names."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import InvalidInput
@@ -10,8 +14,13 @@ SMALL_INPUT_BYTES = 32 << 20
 SMALL_INPUT_FILES = 64
 
 
+def _jvm(spark: SparkSession, name: str):
+    """A class by its full name, which takes one call to the JVM instead of one per part of the name."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _jvm(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,22 +30,90 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Tasks reach shared storage through Arrow, whose name for Hadoop's ``s3a`` scheme is ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _names_of(spark: SparkSession, statuses) -> list[str]:
+    paths = _jvm(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Joined in the JVM, so that a long listing takes no call per name.
+    joined = _jvm(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
+    return system.getFileStatus(located).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, located = _locate(spark, folder)
-    if not system.exists(located):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
-    # Joined in the JVM, so that a long listing takes no call per name.
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return sorted(_names_of(spark, system.listStatus(located))) if system.exists(located) else []
 
 
-def require_existing(spark: SparkSession, path: str) -> None:
-    """Refuse a path or pattern that matches nothing."""
-    system, located = _locate(spark, path)
+def existing_pattern(spark: SparkSession, path: str) -> str:
+    """The path as Spark's readers need it. It counts as a pattern only if nothing has this very name."""
+    pattern = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) if exists(spark, path) else path
+    system, located = _locate(spark, pattern)
     if not system.globStatus(located):
         raise InvalidInput(f"There is no file or folder {path}")
+    return pattern
+
+
+def hidden_files(spark: SparkSession, pattern: str, suffix: str) -> list[str]:
+    """The URIs of data files that Spark's readers skip, because a name on their path starts with "_" or ".".
+
+    A file counts if the pattern names it, or if it has the ``suffix`` and isn't part of an unfinished write.
+    """
+    system, located = _locate(spark, pattern)
+    named = system.globStatus(located)
+
+    def matches(below: str):
+        return system.globStatus(_locate(spark, pattern + below)[1]) or ()
+
+    def found() -> Iterator:
+        for place, name in enumerate(_names_of(spark, named)):
+            if name.startswith(("_", ".")) and (len(named) == 1 or name.lower().endswith(suffix)):
+                yield named[place]
+        folders = ""
+        while matches(f"{folders}/*"):
+            for hidden in matches(f"{folders}/[_.]*"):
+                inside = system.listFiles(hidden.getPath(), True)
+                while inside.hasNext():
+                    path = (status := inside.next()).getPath().toString()
+                    if path.lower().endswith(suffix) and not re.search(r"/(_temporary/|\.spark-staging)", path):
+                        yield status
+            folders += "/*"
+
+    return sorted({status.getPath().toUri().toASCIIString() for status in found() if status.isFile()})
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that the rows come from, empty ones too. The listing stays in the JVM."""
+    spark = rows.sparkSession
+    uris = _jvm(spark, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, _jvm(spark, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as source:
+        return bytes(source.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    system, located = _locate(spark, path)
+    with closing(system.create(located, overwrite)) as sink:
+        sink.write(content)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -54,7 +131,8 @@ class TemporaryFolder:
     """A folder with a random name that did not exist before, and that goes away when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._made = _locate(spark, self.path)
         if self._system.exists(self._made) or not self._system.mkdirs(self._made):
             raise OSError(f"Could not create a new folder at {self.path}")
@@ -79,7 +157,7 @@ def small_input_bytes(rows: DataFrame) -> int | None:
         return None
     total = 0
     for uri in uris:
-        system, located = _locate(spark, spark._jvm.java.net.URI(uri))
+        system, located = _locate(spark, _jvm(spark, "java.net.URI")(uri))
         total += system.getFileStatus(located).getLen()
     return total if total <= SMALL_INPUT_BYTES else None
 

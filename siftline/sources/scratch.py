@@ -1,8 +1,11 @@
 """Intermediate results, kept where they outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import is_dataclass
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import RDD, Broadcast, StorageLevel
@@ -14,6 +17,7 @@ from siftline.session import is_local
 from siftline.sources.files import TemporaryFolder
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_STAGED_BY_JOB: ContextVar[list[TemporaryFolder]] = ContextVar("staged_by_job")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,15 +38,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and read them from there, cutting their lineage."""
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table and read them from there, cutting their lineage.
+
+    A filter on the column ``partition_by`` then reads only the files of its own values.
+    """
     folder = _new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(f"{folder.path}/rows")
+    _STAGED_BY_JOB.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[staged] = folder
     return staged
 
 
+def _tables_in(result: object) -> Iterator[DataFrame]:
+    if isinstance(result, DataFrame):
+        yield result
+    elif is_dataclass(result) or isinstance(result, tuple):
+        for part in result if isinstance(result, tuple) else vars(result).values():
+            yield from _tables_in(part)
+
+
+def frees_scratch[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """When the job ends, free every table that it staged and that no DataFrame in its result reads."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        staged, result = [], None
+        outer = _STAGED_BY_JOB.set(staged)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _STAGED_BY_JOB.reset(outer)
+            uris = [uri for table in _tables_in(result) for uri in table.inputFiles()] if staged else []
+            still_read = {name for uri in uris for name in uri.split("/")}
+            for folder in staged:
+                if folder.name in still_read:
+                    _STAGED_BY_JOB.get([]).append(folder)
+                else:
+                    folder.remove()
+
+    return run
+
+
 def discard(staged: DataFrame) -> None:
     """Free the space of a staged table that nothing will read again."""
     _FOLDER_OF.pop(staged).remove()

@@ -57,6 +57,11 @@ def events_of(journal) -> list[tuple[str, str, dict]]:
     return [(event.stage, event.ok, json.loads(event.msg)) for event in sorted(journal.events().collect())]
 
 
+def stages_of(spark: SparkSession) -> set[Path]:
+    """The staged tables that exist now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("siftline-stage-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
