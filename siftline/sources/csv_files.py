@@ -5,16 +5,22 @@ task. Here large files are read in splits all the same: as chunks of lines, whic
 record boundaries once it is known which chunks start inside quotes.
 """
 
+import hashlib
+from collections.abc import Iterator
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.errors import InvalidInput
 from siftline.functions import csv_text
 from siftline.operators.csv_records import explode_lines, split_records
 from siftline.operators.ordered import Running, with_running
 from siftline.operators.skew import lookup_join
 from siftline.sources import files
-from siftline.sources.scratch import cached, stage
+from siftline.sources.scratch import cached, scratch_folder, stage
+from siftline.sources.tables import small_table
 
 WHOLE_FILE_BYTES = 16 << 20
 LINES_PER_CHUNK = 4096
@@ -29,28 +35,82 @@ def _file_name(uri: str = "_metadata.file_path") -> str:
     return f"replace({uri}, ':///', ':/') AS file_name"
 
 
+def _readable_name(uri: str) -> str:
+    return f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS name"
+
+
+def _copy_files(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in copies:
+        for copy in batch.to_pylist():
+            (source_system, source), (target_system, target) = map(files.open_in_task, (copy["name"], copy["uri"]))
+            fs.copy_files(source, target, source_system, target_system)
+        yield batch
+
+
+def _reveal(spark: SparkSession, hidden: list[str]) -> tuple[str, DataFrame]:
+    """Have tasks copy files to a scratch folder under plain names; gives it, and each new and old name."""
+    folder = scratch_folder(spark, "csv")
+    base = files.qualified_uri(spark, folder)
+    pairs = [{"name": name, "uri": f"{base}/{hashlib.sha256(name.encode()).hexdigest()}"} for name in hidden]
+    copies = small_table(spark, pairs, "name string, uri string")
+    copies.mapInArrow(_copy_files, copies.schema).count()
+    return folder, copies.selectExpr(_file_name("uri"), _readable_name("name"))
+
+
 def read_csv_records(
     spark: SparkSession,
     path: str,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
-    """The records of a CSV file, folder or pattern. ``upload_id`` numbers the files from 1 by name."""
-    files.require_existing(spark, path)
-    sizes = spark.read.format("binaryFile").load(path).selectExpr(_file_name(), "length")
-    uris = sorted(sizes.inputFiles())
-    listing = pa.table([range(1, len(uris) + 1), uris], pa.schema({"upload_id": pa.int64(), "uri": pa.string()}))
-    listed = spark.createDataFrame(listing).selectExpr("upload_id", _file_name("uri"))
-
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-    small = spark.read.text(path, wholetext=True).where(f"NOT {is_large}").selectExpr(_file_name(), "value")
+    """The records of a CSV file, a folder with its subfolders, or a pattern. ``upload_id`` numbers the files by name.
+
+    A name that starts with "_" or "." hides only markers and checksums: a file that is named outright or ends
+    in ".csv" is read all the same. A path without any file is refused.
+    """
+    paths = [files.existing_pattern(spark, path)]
+
+    def scan(file_format: str, **options) -> DataFrame:
+        return spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
+
+    listed = files.input_files(scan("binaryFile")).selectExpr(_file_name("uri"), _readable_name("uri"))
+    if hidden := files.hidden_files(spark, paths[0], ".csv"):
+        folder, copies = _reveal(spark, hidden)
+        paths.append(files.existing_pattern(spark, folder))
+        listed = listed.join(copies, "name", "anti").unionByName(copies)
+    if listed.isEmpty():
+        raise InvalidInput(f"There is no data file in {path}")
+    listed = listed.selectExpr("*", "CAST(row_number() OVER (ORDER BY name) AS bigint) AS upload_id")
+
+    sizes, is_large = scan("binaryFile").selectExpr(_file_name(), "length"), f"_metadata.file_size > {whole_file_bytes}"
+    small = scan("text", wholetext=True).where(f"NOT {is_large}").selectExpr(_file_name(), "value")
     empty = listed.join(sizes, "file_name", "left_anti").selectExpr("file_name", "'' AS value")
     records = split_records(small.unionByName(empty).withColumnRenamed("value", "content"), large_bytes=None)
     if not sizes.where(f"length > {whole_file_bytes}").isEmpty():
-        with cached(_chunks(spark.read.text(path, lineSep="\n").where(is_large), lines_per_chunk)) as chunks:
-            cut = stage(_cut_at_records(chunks))
-        records = records.unionByName(_mended_records(cut))
-    return lookup_join(records, listed, "file_name")
+        lines = scan("text", lineSep="\n").where(is_large)
+        records = records.unionByName(_records_of_large_files(lines, lines_per_chunk))
+    return lookup_join(records, listed, "file_name").withColumn("file_name", F.col("name")).drop("name")
+
+
+def _records_of_large_files(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """A file that ends inside quotes is refused from its chunks' states, before any of its text is put together."""
+    with cached(_chunks(lines, lines_per_chunk)) as chunks:
+        states = _quote_states(chunks)
+        ends = states.groupBy("file_name").agg(
+            F.expr("min(struct(split, chunk)) AS first"),
+            F.expr("max_by(ends_inside, struct(split, chunk)) AS open_quote"),
+        )
+        unclosed = stage(ends.where("open_quote").select("file_name", "first.*", "open_quote"))
+        header = csv_text.fields(f"get({csv_text.records('text')}, 0)")
+        refused = chunks.join(unclosed, _CHUNK).selectExpr(
+            "file_name",
+            "open_quote",
+            f"coalesce({header}, array()) AS header",
+            "0L AS lines_before",
+            "array('') AS lines",
+        )
+        cut = stage(_cut_at_records(chunks.join(states.join(unclosed, "file_name", "anti"), _CHUNK)))
+        return explode_lines(stage(refused)).unionByName(_mended_records(cut))
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
@@ -92,8 +152,7 @@ def _cut_at_records(chunks: DataFrame) -> DataFrame:
     """
     rest_of_record = f"substr({csv_text.first_record(csv_text.after_quote('text'))}, 2)"
     cut = (
-        chunks.join(_quote_states(chunks), _CHUNK)
-        .selectExpr("*", f"if(starts_inside, {rest_of_record}, '') AS head")
+        chunks.selectExpr("*", f"if(starts_inside, {rest_of_record}, '') AS head")
         .selectExpr("*", f"{csv_text.records('substr(text, length(head) + 1)')} AS started")
         .selectExpr("*", "size(started) > 0 AND ends_inside AS has_tail")
         .selectExpr(
@@ -117,23 +176,20 @@ def _mended_records(placed: DataFrame) -> DataFrame:
         .where("part <> ''")
         .groupBy("file_name", F.col("line").alias("lines_before"))
         .agg(F.expr("array(array_join(sort_array(collect_list(struct(split, chunk, part))).part, '')) AS lines"))
-        .selectExpr("*", f"{csv_text.ends_inside_quotes('lines[0]')} AS unclosed")
     )
-    pieces = placed.where("size(lines) > 0").select("file_name", "lines_before", "lines")
-    pieces = pieces.withColumn("unclosed", F.lit(False)).unionByName(mended)
+    pieces = placed.where("size(lines) > 0").select("file_name", "lines_before", "lines").unionByName(mended)
     summaries = stage(
-        pieces.where("lines_before <= 1 OR unclosed")
+        pieces.where("lines_before <= 1")
         .groupBy("file_name")
         .agg(
             F.expr("max(if(lines_before = 0, lines[0], NULL)) AS first"),
-            F.expr("bool_or(unclosed) AS open_quote"),
             F.expr("bool_or(lines_before = 1) AS header_apart"),
         )
-        .selectExpr("file_name", f"{csv_text.fields('first')} AS header", "open_quote", "header_apart")
+        .selectExpr("file_name", f"{csv_text.fields('first')} AS header", "false AS open_quote", "header_apart")
     )
     # A piece without usable records stands for its whole file, so only a file that has none may keep one.
-    needed = "if(open_quote, lines_before = 0, lines_before > 0 OR NOT header_apart)"
-    return explode_lines(pieces.join(summaries, "file_name").where(needed).drop("unclosed", "header_apart"))
+    needed = pieces.join(summaries, "file_name").where("lines_before > 0 OR NOT header_apart")
+    return explode_lines(needed.drop("header_apart"))
 
 
 def export_csv(rows: DataFrame, path: str) -> None:

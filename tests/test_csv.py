@@ -7,6 +7,7 @@ import pytest
 from siftline.errors import InvalidInput
 from siftline.operators.csv_records import split_records
 from siftline.session import configured
+from siftline.sources import csv_files
 from siftline.sources.csv_files import export_csv, read_csv_records, read_export
 from tests.helpers import assert_same_rows
 from tests.odd_rows import CSV_UPLOADS, ODD_TEXTS
@@ -73,6 +74,15 @@ def test_large_files_read_the_same_in_chunks(spark, folder, lines_per_chunk):
         assert_same_rows(records.select(*COLUMNS), expected_records(CONTENTS))
 
 
+def test_a_large_file_with_an_open_quote_is_refused_without_being_gathered(spark, tmp_path, monkeypatch):
+    (tmp_path / "cut off.csv").write_text('id,text\n1,"never closed\n' + "2,more\n" * 500)
+    mend, gathered = csv_files._mended_records, []
+    monkeypatch.setattr(csv_files, "_mended_records", lambda placed: gathered.append(placed.count()) or mend(placed))
+    records = read_csv_records(spark, str(tmp_path), whole_file_bytes=20, lines_per_chunk=10)
+    assert_same_rows(records.select(*COLUMNS, "header"), [(1, True, None, None, ["id", "text"])])
+    assert gathered == [0]
+
+
 def test_an_export_replaces_the_last_one_and_reads_back_unchanged(spark, table, tmp_path):
     schema = "id string, text string, label bigint"
     texts = [*ODD_TEXTS, None, "a\rb", "a\r\nb\n", "\r", '"', '""', '\\"', "ends in \\", "#x", "\ufeffx", "a\0b"]
