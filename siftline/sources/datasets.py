@@ -16,8 +16,6 @@ from siftline.sources.tables import spread
 
 FORMATS = ("csv", "parquet")
 
-_ROW_IN_FILE = "_row_in_file"
-
 
 @dataclass(frozen=True)
 class Columns:
@@ -41,7 +39,7 @@ class Dataset:
     key: tuple[str, ...] = ()
 
     def split(self, test_share: float, seed: int = splits.SEED) -> DataFrame:
-        """The rows with ``is_test``. Only rows without a key are shuffled for it, to tell copies apart."""
+        """The rows with ``is_test``, whatever their order. Rows without a key are shuffled, to tell copies apart."""
         if self.key:
             return self.rows.withColumn("is_test", splits.held_out(self.key, test_share, seed))
         return splits.split_unkeyed(self.rows, test_share, seed)
@@ -53,10 +51,7 @@ def read_dataset(
     """Read a "csv" or "parquet" file or folder. With ``labeled``, the label column is required."""
     match file_format.lower():
         case "parquet":
-            files.require_existing(spark, path)
-            table = spark.read.parquet(path)
-            placed = table.withColumn(_ROW_IN_FILE, table.metadataColumn("_metadata")["row_index"])
-            return from_table(spread(placed), columns, labeled)
+            return from_table(spread(spark.read.parquet(files.existing_pattern(spark, path))), columns, labeled)
         case "csv":
             return from_csv_records(read_csv_records(spark, path), columns, labeled)
     raise InvalidInput(f"Unknown format {file_format!r}: use {' or '.join(FORMATS)}")
@@ -84,7 +79,7 @@ def from_table(table: DataFrame, columns: Columns = Columns(), labeled: bool = F
     Without an id column, ids are made from the text's digest and the number of the copy, so that they
     are unique and the same in every run.
     """
-    types = {field.name: field.dataType for field in table.schema if field.name != _ROW_IN_FILE}
+    types = {field.name: field.dataType for field in table.schema}
     for role, name in {"text": columns.text, **({"label": columns.label} if labeled else {})}.items():
         if name not in types:
             raise InvalidInput(f"The {role} column {name!r} is missing; the columns are {list(types)}")
@@ -102,8 +97,6 @@ def from_table(table: DataFrame, columns: Columns = Columns(), labeled: bool = F
     if columns.id not in types:
         made_id = "concat_ws('-', left(sha2(text, 256), 32), label, copy_no) AS id"
         rows, key = number_copies(usable.select(*mapped).drop("id")).selectExpr(made_id, "text", "label"), ("id",)
-    elif _ROW_IN_FILE in table.columns:
-        rows, key = usable.select(*mapped, _ROW_IN_FILE), ("id", "text", _ROW_IN_FILE)
     else:
         rows, key = usable.select(*mapped), ()
     rejected = table.where(~(has_text & is_label).eqNullSafe(True)).select(

@@ -4,7 +4,6 @@ import pytest
 
 from siftline.errors import InvalidInput
 from siftline.operators import splits
-from siftline.sources import files
 from siftline.sources.datasets import Columns, from_table, read_dataset
 from tests.helpers import assert_same_rows, rows_of
 
@@ -81,18 +80,18 @@ def test_a_split_depends_on_the_seed_but_not_on_partitioning(spark):
     assert len(held(1, 42)) == pytest.approx(800, abs=80)
 
 
-def test_parquet_files_are_split_alike_in_any_number_of_tasks_and_copies_draw_apart(spark, table, tmp_path):
-    table("id string, text string", [("same", "mass mailing")] * 2000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+def test_parquet_rows_are_split_alike_in_any_order_and_any_number_of_files(spark, table, tmp_path):
+    rows = [(str(i % 300), f"text {i % 700}", i % 2) for i in range(1000)] + [("same", "mass mailing", 1)] * 1000
 
-    def split() -> list[tuple]:
-        return rows_of(read_dataset(spark, f"{tmp_path}/rows", "parquet").split(0.25))
+    def split(name: str, ordered: list[tuple], n_files: int) -> list[tuple]:
+        stored = table("id string, text string, label int", ordered).coalesce(1)
+        stored.write.option("maxRecordsPerFile", len(rows) // n_files).parquet(f"{tmp_path}/{name}")
+        return rows_of(read_dataset(spark, f"{tmp_path}/{name}", "parquet").split(0.25))
 
-    dealt_out = split()
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "SMALL_INPUT_BYTES", 0)
-        assert split() == dealt_out
-    assert len(dealt_out) == 2000
-    assert sum(is_test for *_, is_test in dealt_out) == pytest.approx(500, abs=60)
+    as_given = split("given", rows, 1)
+    assert as_given == split("reversed", rows[::-1], 1) == split("several", rows, 5)
+    assert len(as_given) == 2000
+    assert sum(is_test for *_, is_test in as_given) == pytest.approx(500, abs=60)
 
 
 def test_copies_of_one_row_are_split_in_the_given_share(table):
