@@ -7,16 +7,17 @@ from siftline.functions.numeric import uniform_draw
 from siftline.jobs.reports import METRIC_DECIMALS
 from siftline.model import STANDARD, Recipe
 from siftline.operators import features, splits
-from siftline.operators.group_fitting import ENTRIES_PER_SHARD, MAX_SEPARATE_FITS, fit_groups
+from siftline.operators.group_fitting import ENTRIES_PER_SHARD, fit_groups
 from siftline.operators.items import labeled_items
 from siftline.operators.metrics import METRICS, evaluate
 from siftline.operators.scoring import with_verdict
 from siftline.operators.skew import lookup_join
 from siftline.sources.journal import Journal
 from siftline.sources.models import ModelRegistry
-from siftline.sources.scratch import stage
+from siftline.sources.scratch import frees_scratch, stage
 
 
+@frees_scratch
 def train_each_list(
     entries: DataFrame,
     registry: ModelRegistry,
@@ -24,7 +25,6 @@ def train_each_list(
     recipe: Recipe = STANDARD,
     seed: int = splits.SEED,
     max_entries_in_one_task: int = ENTRIES_PER_SHARD,
-    max_separate_fits: int = MAX_SEPARATE_FITS,
 ) -> DataFrame:
     """Train, evaluate and publish a model under each list's key; returns and logs one report per list.
 
@@ -49,7 +49,7 @@ def train_each_list(
     split = lookup_join(vectors, trainable, "list_key").selectExpr("*", is_test)
 
     as_models = (rows.withColumnRenamed("list_key", "model_dir") for rows in (split, trainable))
-    fits = fit_groups(*as_models, recipe, max_separate_fits)
+    fits = fit_groups(*as_models, recipe)
     registry.publish_all(fits.models)
     scores = fits.scores.withColumnRenamed("model_dir", "list_key")
     reports = stage(

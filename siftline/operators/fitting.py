@@ -13,8 +13,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -23,7 +24,7 @@ from siftline.model import Model, Recipe
 from siftline.operators import features
 from siftline.operators.logistic import Examples, Search
 from siftline.session import run_together
-from siftline.sources.scratch import broadcasting, cached, stage
+from siftline.sources.scratch import broadcasting, cached
 
 ENTRIES_PER_TASK = 1_000_000
 CHEAP_WIDTH = 1 << 15
@@ -39,11 +40,6 @@ class Fit:
     losses: list[float]
 
 
-def label_counts(rows: DataFrame) -> tuple[int, int]:
-    """The numbers of wanted and of spam rows."""
-    return tuple(rows.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).first())
-
-
 def absorb_documents(model: Model, vectors: DataFrame) -> Model:
     """Add the vectors to a model's document frequencies, rescaling its coefs so that it scores as before."""
     idf = features.fit_idf(vectors)
@@ -61,14 +57,25 @@ def _tree_depth(tasks: int) -> int:
     return max(1, math.ceil(math.log(max(tasks, 1), TREE_FAN_IN)))
 
 
-def _regression(rows: DataFrame, vector: str, recipe: Recipe) -> LogisticRegressionModel:
-    depth = max(2, _tree_depth(rows.rdd.getNumPartitions()))
+def _regression(rows: DataFrame, vector: str, recipe: Recipe, standardize: bool = True) -> LogisticRegressionModel:
     estimator = LogisticRegression(
-        featuresCol=vector, maxIter=recipe.max_iter, regParam=recipe.penalty, aggregationDepth=depth
+        featuresCol=vector,
+        maxIter=recipe.max_iter,
+        regParam=recipe.penalty,
+        standardization=standardize,
+        aggregationDepth=max(2, _tree_depth(rows.rdd.getNumPartitions())),
     )
     return estimator.fit(rows)
 
 
+def _fit_tfidf(rows: DataFrame, counted: Model, standardize: bool = True) -> Fit:
+    """Fit the coefs on the full-width TF-IDF features, all in the JVM."""
+    idf = ElementwiseProduct(scalingVec=Vectors.dense(counted.dense(counted.idf)), inputCol="tf", outputCol="features")
+    fitted = _regression(idf.transform(rows), "features", counted.recipe, standardize)
+    model = replace(counted, coef=fitted.coefficients.toArray()[counted.bucket], intercept=fitted.intercept)
+    return Fit(model, list(fitted.summary.objectiveHistory))
+
+
 def _narrow_tfidf(seen: Broadcast[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``tf`` into TF-IDF vectors over the seen buckets only, given each bucket's column and each column's idf."""
     column_of, idf = seen.value
@@ -88,13 +95,15 @@ def _narrow_tfidf(seen: Broadcast[tuple], batches: Iterator[pa.RecordBatch]) ->
 def fit(vectors: DataFrame, recipe: Recipe) -> Fit:
     """Fit the idf, then Spark ML's logistic regression on the TF-IDF features. Needs at least one row.
 
-    The regression standardises its features, which cancels the idf. So it runs on the term counts as they
-    are, and the idf is divided out of its weights. Wide vectors whose buckets are mostly empty are
+    The regression standardises its features, which cancels any idf but 0. So it runs on the term counts as
+    they are, and the idf is divided out of its weights. Wide vectors whose buckets are mostly empty are
     narrowed to the others first, since every iteration ships and updates all of their width.
     """
     counted = absorb_documents(Model.untrained(recipe), vectors)
     rows = _sized_for_passes(vectors.select("label", "tf"), counted.doc_freq)
-    if recipe.num_features <= max(2 * len(counted.bucket), CHEAP_WIDTH) and counted.idf.all():
+    if recipe.num_features <= max(2 * len(counted.bucket), CHEAP_WIDTH):
+        if not counted.idf.all():
+            return _fit_tfidf(rows, counted)
         fitted = _regression(rows, "tf", recipe)
         model = counted.with_weights(fitted.coefficients.toArray(), fitted.intercept)
     else:
@@ -106,16 +115,6 @@ def fit(vectors: DataFrame, recipe: Recipe) -> Fit:
     return Fit(model, list(fitted.summary.objectiveHistory))
 
 
-def fit_pipeline(vectors: DataFrame, recipe: Recipe) -> PipelineModel:
-    """The model of ``fit`` as four Spark ML stages, which score a ``text`` column without this library."""
-    idf = features.fit_idf(vectors)
-    # Staged, so that the idf isn't sent along with the tasks of every iteration.
-    weighted = stage(idf.transform(vectors).select("label", "features"))
-    fitted = _regression(_sized_for_passes(weighted, np.array(idf.docFreq)), "features", recipe)
-    words, counts = features.tokenizer(recipe.collapse_whitespace), features.hasher(recipe.num_features)
-    return PipelineModel([words, counts, idf, fitted])
-
-
 def fit_each[Key](problems: Mapping[Key, tuple[DataFrame, Recipe]]) -> dict[Key, Model]:
     """Run several distributed fits side by side."""
     if not problems:
@@ -167,6 +166,7 @@ def fit_near(vectors: DataFrame, prior: Model, penalty: float, max_iter: int) ->
 
 
 def fit_ridge(vectors: DataFrame, recipe: Recipe) -> Model:
-    """Fit the idf, then coefficients under the recipe's penalty on unscaled features."""
+    """Fit the idf, then Spark ML's logistic regression under the recipe's penalty on unscaled features."""
     counted = absorb_documents(Model.untrained(recipe), vectors)
-    return fit_near(_sized_for_passes(vectors, counted.doc_freq), counted, recipe.penalty, recipe.max_iter)
+    rows = _sized_for_passes(vectors.select("label", "tf"), counted.doc_freq)
+    return _fit_tfidf(rows, counted, standardize=False).model

@@ -2,14 +2,13 @@
 
 The rows have a ``model_dir`` that names their group, term counts ``tf``, a ``label``, ``is_test``, a uniform
 ``draw`` from [0, 1), and the ``n_shards`` that it takes to cut their group into parts that a task can hold.
-There are three ways to fit a group, which minimise the same objective:
+Every group is fitted by the same search; its size decides only where the sums over its rows are added up:
 
 * A group of one shard is fitted inside a task. Most are, and a distributed fit would be nearly all overhead.
-* The few largest groups get a Spark ML fit each, whose passes cost the least.
 * All other groups advance together, a step per pass over their shards, so their number adds no jobs.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,16 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.model import Model, Recipe
-from siftline.operators.fitting import fit_each, with_arrays
+from siftline.operators.fitting import with_arrays
 from siftline.operators.logistic import Examples, Search
-from siftline.operators.scoring import with_margin
 from siftline.session import run_together
 from siftline.sources.models import MODEL_SCHEMA, model_row
 from siftline.sources.scratch import cached, discard, stage, stage_counting
 from siftline.sources.tables import task_count
 
 ENTRIES_PER_SHARD = 4_000_000
-MAX_SEPARATE_FITS = 24
 SHARDS_PER_BRANCH = 256
 GRADIENT_TOLERANCE = 1e-6
 
@@ -95,18 +92,6 @@ def _fit_in_tasks(rows: DataFrame, recipe: Recipe) -> GroupFits:
     return GroupFits(fitted.drop("label", "z"), fitted.selectExpr("model_dir", "inline(arrays_zip(label, z))"))
 
 
-def _fit_separately(rows: DataFrame, recipe: Recipe, names: Sequence[str]) -> GroupFits:
-    # Sorted by group, so that the scans for one group skip the files of the others.
-    in_order = stage(rows.select("model_dir", "draw", "is_test", "label", "tf").orderBy("model_dir", "draw"))
-    groups = {name: in_order.where(F.col("model_dir") == name) for name in names}
-    models = fit_each({name: (group.where("NOT is_test"), recipe) for name, group in groups.items()})
-    tested = (with_margin(group.where("is_test"), models[name]) for name, group in groups.items())
-    return GroupFits(
-        rows.sparkSession.createDataFrame(pa.concat_tables(model_row(models[name], name) for name in names)),
-        reduce(DataFrame.unionByName, tested).select("model_dir", "label", "z"),
-    )
-
-
 def _visit_shards(shards: DataFrame, progress: DataFrame, visit: Callable, schema: str) -> DataFrame:
     """Take each group's weights to its shards, which stay where they are.
 
@@ -192,19 +177,12 @@ def _fit_in_shards(rows: DataFrame, recipe: Recipe) -> GroupFits:
         return GroupFits(progress.select("model_dir", "state").mapInArrow(_models, MODEL_SCHEMA), stage(scores))
 
 
-def fit_groups(
-    rows: DataFrame, groups: DataFrame, recipe: Recipe, max_separate_fits: int = MAX_SEPARATE_FITS
-) -> GroupFits:
+def fit_groups(rows: DataFrame, groups: DataFrame, recipe: Recipe) -> GroupFits:
     """Fit each group on its rows that are not ``is_test``, of which it needs one, and score its others.
 
     ``groups`` has each group's ``model_dir`` and ``n_shards`` once.
     """
-    largest = groups.where("n_shards > 1").orderBy(F.desc("n_shards"), "model_dir").take(max_separate_fits + 1)
-    separate = [group.model_dir for group in largest[:max_separate_fits]]
-    is_separate = F.col("model_dir").isin(separate)
     ways = [partial(_fit_in_tasks, rows.where("n_shards = 1"), recipe)]
-    if separate:
-        ways.append(partial(_fit_separately, rows.where(is_separate), recipe, separate))
-    if len(largest) > len(separate):
-        ways.append(partial(_fit_in_shards, rows.where("n_shards > 1").where(~is_separate), recipe))
+    if not groups.where("n_shards > 1").isEmpty():
+        ways.append(partial(_fit_in_shards, rows.where("n_shards > 1"), recipe))
     return GroupFits(*(reduce(DataFrame.unionByName, tables) for tables in zip(*run_together(rows.sparkSession, ways))))

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 HISTORY = 10
 MAX_BACKTRACKS = 40
 SUFFICIENT_DECREASE = 1e-4
+GRID = 2.0**-30
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -42,11 +43,12 @@ class Examples(NamedTuple):
     def loss_sums(self, point: np.ndarray) -> np.ndarray:
         """The number of rows, their summed logistic loss and its gradient, as one vector that adds up over rows.
 
-        The last element of ``point`` is the intercept.
+        The last element of ``point`` is the intercept. Each row's terms are rounded to multiples of ``GRID``, which
+        add up without error. So the sums, and with them a whole fit, don't depend on how the rows are divided.
         """
         margins = self.margins(point[:-1], point[-1])
-        errors = sigmoid(margins) - self.label
-        loss = np.logaddexp(0.0, np.where(self.label == 1, -margins, margins)).sum()
+        errors = np.rint((sigmoid(margins) - self.label) / GRID) * GRID
+        loss = np.rint(np.logaddexp(0.0, np.where(self.label == 1, -margins, margins)) / GRID).sum() * GRID
         slopes = np.bincount(self.column, self.value * errors[self.row], len(point) - 1)
         return np.concatenate([[len(self.label), loss], slopes, [errors.sum()]])
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from siftline.model import Recipe
+from siftline.model import Model, Recipe
 from siftline.operators import fitting, ordered
 from siftline.operators.features import vectorize
 from siftline.plans.ingest.queries import push_csv_to_lists
@@ -48,7 +48,8 @@ def test_positions_hold_if_the_sorted_rows_are_lost_after_they_were_counted(
 def test_a_fit_goes_on_if_its_rows_are_lost_between_passes(table, lose_executors_after):
     recipe = Recipe(max_iter=3, penalty=0.01)
     vectors = vectorize(table("text string, label int", labeled_texts(40)), recipe)
-    undisturbed = fitting.fit_ridge(vectors, recipe)
+    problem = vectors, fitting.absorb_documents(Model.untrained(recipe), vectors), recipe.penalty, recipe.max_iter
+    undisturbed = fitting.fit_near(*problem)
     lost = lose_executors_after(fitting, "broadcasting")
-    assert fitting.fit_ridge(vectors, recipe).coef == pytest.approx(undisturbed.coef)
+    assert fitting.fit_near(*problem).coef == pytest.approx(undisturbed.coef)
     assert len(lost) > recipe.max_iter

@@ -8,7 +8,6 @@ from siftline.model import Recipe
 from siftline.operators import fitting
 from siftline.operators.features import vectorize
 from siftline.operators.scoring import score
-from siftline.sources.models import from_pipeline
 from tests import brute_force
 from tests.odd_rows import labeled_texts
 
@@ -46,7 +45,7 @@ def test_a_fit_scores_like_the_plain_spark_ml_pipeline(table, many_tasks, monkey
     fitted = fitting.fit(vectorize(rows, recipe), recipe)
     assert probabilities(rows, fitted.model) == pytest.approx(expected, abs=1e-9)
     assert fitted.losses == pytest.approx(plain.stages[-1].summary.objectiveHistory)
-    assert fitted.model.coef == pytest.approx(from_pipeline(plain).coef, abs=1e-8)
+    assert fitted.model.dense(fitted.model.coef) == pytest.approx(plain.stages[-1].coefficients.toArray(), abs=1e-8)
 
 
 @pytest.mark.parametrize(

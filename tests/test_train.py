@@ -79,6 +79,14 @@ def test_files_without_ids_or_test_rows_still_give_a_model(spark, journal, model
     assert rows_of(journal.quarantine("csv_records").read().select("fields")) == [(["2", "odd"],)]
 
 
+def test_the_file_job_reports_unrounded_metrics(spark, table, journal, model_dir, tmp_path):
+    table("text string, label int", labeled_texts(110)).write.parquet(f"{tmp_path}/rows[1]")
+    training = train_from_files(spark, f"{tmp_path}/rows[1]", "parquet", journal, model_dir, settings=QUICK)
+    ((_, _, logged),) = events_of(journal)
+    assert logged["metrics"] == {name: training.evaluation[name] for name in ("auc", "f1", "accuracy")}
+    assert logged["metrics"]["f1"] != round(logged["metrics"]["f1"], 4)
+
+
 @pytest.mark.parametrize(("content", "error"), [("text\nwin\n", InvalidInput), ("text,label\nwin,2\n", NotEnoughRows)])
 def test_files_without_labels_are_refused(spark, journal, model_dir, tmp_path, content, error):
     (tmp_path / "rows.csv").write_text(content)
@@ -86,22 +94,15 @@ def test_files_without_labels_are_refused(spark, journal, model_dir, tmp_path, c
         train_from_files(spark, str(tmp_path / "rows.csv"), "csv", journal, model_dir)
 
 
-@pytest.mark.parametrize("separate_fits", [pytest.param(2, id="by Spark ML"), pytest.param(0, id="in shards")])
-def test_a_list_gets_the_same_model_in_one_task_as_in_a_distributed_fit(
-    spark, journal, tmp_path, monkeypatch, separate_fits
-):
-    monkeypatch.setattr(group_fitting, "SHARDS_PER_BRANCH", 8)
-    recipe = Recipe(max_iter=200, penalty=0.1)
+def test_a_list_gets_the_same_model_and_report_in_one_task_as_in_shards(spark, journal, tmp_path, monkeypatch):
+    monkeypatch.setattr(group_fitting, "SHARDS_PER_BRANCH", 4)
     lists = {"long": labeled_items(90), "longer": labeled_items(120, seed=1), "short": labeled_items(3)}
     entries = reduce(DataFrame.union, (make_entries(spark, key, items) for key, items in lists.items()))
     local, distributed = (ModelRegistry(spark, str(tmp_path / name)) for name in ("local", "distributed"))
-    limits = {"max_entries_in_one_task": 10, "max_separate_fits": separate_fits}
-    assert_same_rows(
-        train_each_list(entries, local, journal, recipe),
-        train_each_list(entries, distributed, journal, recipe, **limits),
-    )
+    reports = rows_of(train_each_list(entries, local, journal))
+    assert rows_of(train_each_list(entries, distributed, journal, max_entries_in_one_task=80)) == reports
     for key in ("long", "longer"):
-        assert local.latest(key)[1].coef == pytest.approx(distributed.latest(key)[1].coef, abs=1e-3)
+        assert local.latest(key)[1].coef.tolist() == distributed.latest(key)[1].coef.tolist()
     assert local.latest("short") is None
     assert sorted(ok for _, ok, _ in events_of(journal)) == ["0"] * 2 + ["1"] * 4
 
