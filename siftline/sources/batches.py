@@ -3,24 +3,30 @@
 Each batch is an ordinary Parquet folder, which readers see once its marker file exists. A write that
 died leaves no marker, and a write that is repeated under the same id finds its marker and does
 nothing. Nothing is renamed or deleted, so the layout also holds on object stores.
+
+Every few batches are folded into one, and so many of those again. So a table of any age is read from few
+folders, and a row is rewritten only a few times in its life. Markers are filed in pages and write ids by
+their digest, so that a commit doesn't list the table's history either.
 """
 
 import hashlib
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from contextlib import suppress
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftline.errors import ConcurrentWrite, InvalidInput
 from siftline.session import run_together
 from siftline.sources import files
-from siftline.sources.tables import empty_table
 
-APPEND = "append"
+APPEND, FOLD = "append", "fold"
 MAX_PENDING = 16
+PAGE_SIZE = 256
 
 
 class Batch(NamedTuple):
@@ -35,6 +41,10 @@ class Batch(NamedTuple):
     write_digest: str
     mode: str
 
+    @property
+    def marker(self) -> str:
+        return ".".join(map(str, self))
+
 
 def _digest(write_id: str) -> str:
     return hashlib.sha256(write_id.encode()).hexdigest()[:32]
@@ -44,38 +54,59 @@ def _next_number(batches: Sequence[Batch]) -> int:
     return batches[-1].number + 1 if batches else 1
 
 
+def as_folded(rows: DataFrame) -> DataFrame:
+    """Scanned rows as a fold must store them, so that they keep the number of the ``batch`` that added them."""
+    return rows.withColumnRenamed("batch", "added_in")
+
+
 class BatchFolder:
     """The commit protocol: which batch folders under a path count."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING):
+        if max_pending < 2:
+            raise InvalidInput(f"max_pending must be at least 2, got {max_pending}")
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.max_pending = max_pending
 
-    def batches(self) -> list[Batch]:
-        markers = (name.split(".") for name in files.names_in(self.spark, f"{self.path}/_commits"))
+    def _page_of(self, number: int) -> str:
+        return f"{self.path}/_commits/{number // PAGE_SIZE**2}/{number // PAGE_SIZE % PAGE_SIZE}"
+
+    def _markers_in(self, folder: str) -> list[Batch]:
+        markers = (name.split(".") for name in files.names_in(self.spark, folder))
         return sorted(Batch(int(number), int(first), *rest) for number, first, *rest in markers if number)
 
     def current(self) -> list[Batch]:
-        """The batches that no later one has replaced."""
-        kept: list[Batch] = []
-        for batch in self.batches():
-            while kept and batch.first <= kept[-1].number < batch.number:
-                kept.pop()
-            kept.append(batch)
+        """The batches that no later one has replaced, oldest first. They are found by walking back from the last."""
+        markers_in = cache(self._markers_in)
+
+        def newest_first(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in sorted(files.names_in(self.spark, folder), key=int, reverse=True)]
+
+        pages = (page for volume in newest_first(f"{self.path}/_commits") for page in newest_first(volume))
+        number, kept = next((markers[-1].number for markers in map(markers_in, pages) if markers), 0), []
+        while number:
+            same_number = [batch for batch in markers_in(self._page_of(number)) if batch.number == number]
+            number, kept = min(batch.first for batch in same_number) - 1, same_number + kept
         return kept
 
+    def _committed(self, write_id: str) -> Batch | None:
+        attempts = self._markers_in(f"{self.path}/_writes/{_digest(write_id)}")
+        return next((b for b in attempts if files.exists(self.spark, f"{self._page_of(b.number)}/{b.marker}")), None)
+
     def has(self, write_id: str) -> bool:
-        return any(batch.write_digest == _digest(write_id) for batch in self.batches())
+        return self._committed(write_id) is not None
 
-    def fold_from(self, max_pending: int = MAX_PENDING) -> int | None:
+    def fold_from(self) -> int | None:
         """The first of the batches that the next one is to take in, if it completes a group of ``max_pending``."""
-        number, span = _next_number(self.batches()), 1
-        while number % (span * max_pending) == 0:
-            span *= max_pending
+        number, span = _next_number(self.current()), 1
+        while number % (span * self.max_pending) == 0:
+            span *= self.max_pending
         return number - span + 1 if span > 1 else None
 
     def folder_of(self, batch: Batch) -> str:
-        return f"{self.path}/batch={batch.number}/attempt={batch.attempt}"
+        begun_as, _, attempt = batch.attempt.partition("-")
+        return f"{self.path}/batch={begun_as}/attempt={attempt}"
 
     def commit(
         self,
@@ -87,38 +118,65 @@ class BatchFolder:
     ) -> Batch:
         """Have ``write`` fill a new folder and publish it, unless ``write_id`` is already committed.
 
-        An ``exclusive`` write builds on what it has read, and fails if another batch got in first.
+        An ``exclusive`` write builds on what it has read, and fails if another batch got in first. Any other takes
+        its number only when it is done, so that no fold in the meantime can stand in for it.
         """
-        attempt = uuid.uuid4().hex
-        digest = _digest(write_id or attempt)
-        before = self.batches()
-        for batch in before:
-            if batch.write_digest == digest:
-                return batch
-        number = _next_number(before)
-        batch = Batch(number, replace_from or number, f"a{attempt}", digest, mode)
+        if write_id and (batch := self._committed(write_id)):
+            return batch
+        before = self.current()
+        attempt = f"{_next_number(before)}-a{uuid.uuid4().hex}"
+        batch = Batch(0, 0, attempt, _digest(write_id or attempt), mode)
         write(self.folder_of(batch))
-        if exclusive and self.batches() != before:
+
+        now = self.current()
+        if exclusive and now != before:
             raise ConcurrentWrite(f"{self.path} was changed by another writer; run the write again")
-        files.touch(self.spark, f"{self.path}/_commits/{'.'.join(map(str, batch))}")
+        batch = batch._replace(number=_next_number(now), first=replace_from or _next_number(now))
+        if write_id:
+            files.touch(self.spark, f"{self.path}/_writes/{batch.write_digest}/{batch.marker}")
+        files.touch(self.spark, f"{self._page_of(batch.number)}/{batch.marker}")
         return batch
 
-    def scan(self, batches: Sequence[Batch], schema: str, part: str = "") -> DataFrame:
-        """The rows of some batches, or of one subfolder of each, with their ``batch`` number."""
-        schema = f"{schema}, batch bigint"
-        if not batches:
-            return empty_table(self.spark, schema)
-        folders = [f"{self.folder_of(batch)}/{part}" for batch in batches]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.drop("attempt", "part")
+    def fold_if_due(self, write: Callable[[list[Batch], str], None]) -> None:
+        """Have ``write`` put the batches that are due to be folded into one folder, and publish it in their place."""
+        if first := self.fold_from():
+
+            def fold(folder: str) -> None:
+                write([batch for batch in self.current() if batch.number >= first], folder)
+
+            # If another writer gets in first, the batches stay as they are until the next larger fold.
+            with suppress(ConcurrentWrite):
+                self.commit(fold, None, FOLD, exclusive=True, replace_from=first)
+
+    def scan(self, batches: Sequence[Batch], schema: str | StructType, part: str = "") -> DataFrame:
+        """The rows of some batches, or of one subfolder of each, with the number of the ``batch`` that added them."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = StructType(list(fields)).add("added_in", "long").add("batch", "long")
+        if batches:
+            folders = [f"{self.folder_of(batch)}/{part}" for batch in batches]
+            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        else:
+            rows = self.spark.range(0).select(F.lit(None).cast(stored).alias("row")).select("row.*").limit(0)
+        return rows.selectExpr(*fields.names, "coalesce(added_in, batch) AS batch")
 
 
 class AppendTable:
-    """An append-only table in which a retried write adds no row twice."""
+    """An append-only table in which a retried write adds no row twice.
+
+    When batches are folded, ``keep`` says which of their rows, given with their ``batch``, are still needed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.folder = BatchFolder(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_pending: int = MAX_PENDING,
+    ):
+        self.folder = BatchFolder(spark, path, max_pending)
         self.schema = schema
+        self.keep = keep
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add the rows, once per ``write_id``, and return them as stored."""
@@ -136,7 +194,11 @@ class AppendTable:
 
         return self._commit(write, write_id)
 
+    def _fold(self, batches: list[Batch], folder: str) -> None:
+        as_folded(self.keep(self.folder.scan(batches, self.schema))).write.parquet(f"{folder}/part=0")
+
     def _commit(self, write: Callable[[str], None], write_id: str | None) -> DataFrame:
+        self.folder.fold_if_due(self._fold)
         return self.folder.scan([self.folder.commit(write, write_id)], self.schema).drop("batch")
 
     def read_with_batch(self) -> DataFrame:
@@ -151,8 +213,7 @@ class MergeTable:
 
     ``rules`` gives for each other column the SQL aggregate that merges rows of one key; it must be
     associative and commutative. A merge writes only its own keys, so it costs as much as the portion
-    and not as much as the table. Every ``max_pending`` portions are folded into one, and so many of those
-    again, so that a read meets few batches and a row is rewritten only a few times in its life.
+    and not as much as the table.
     """
 
     def __init__(
@@ -164,13 +225,10 @@ class MergeTable:
         rules: Mapping[str, str],
         max_pending: int = MAX_PENDING,
     ):
-        if max_pending < 2:
-            raise InvalidInput(f"max_pending must be at least 2, got {max_pending}")
-        self.folder = BatchFolder(spark, path)
+        self.folder = BatchFolder(spark, path, max_pending)
         self.schema = schema
         self.keys = list(keys)
         self.rules = rules
-        self.max_pending = max_pending
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         merged = [F.expr(f"{rule} AS {name}") for name, rule in self.rules.items()]
@@ -182,7 +240,7 @@ class MergeTable:
 
     def merge(self, portion: DataFrame, portion_id: str) -> None:
         """Insert the portion's new keys and update its known ones, once per ``portion_id``."""
-        portion, first = portion.select(*self.keys, *self.rules), self.folder.fold_from(self.max_pending)
+        portion, first = portion.select(*self.keys, *self.rules), self.folder.fold_from()
 
         def write(folder: str) -> None:
             self._reduce(portion.unionByName(self._stored_from(first)) if first else portion).write.parquet(folder)

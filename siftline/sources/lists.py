@@ -2,8 +2,8 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from siftline.operators.ordered import Running, numbering, with_running
 from siftline.operators.skew import lookup_join
 from siftline.session import run_together
-from siftline.sources.batches import APPEND, Batch, BatchFolder
+from siftline.sources.batches import APPEND, MAX_PENDING, Batch, BatchFolder, as_folded
+from siftline.sources.scratch import frees_scratch
 from siftline.sources.tables import empty_table
 
 PATH_VARIABLE = "SIFTLINE_LISTS"
@@ -66,7 +67,8 @@ class ListStore(Lists):
 
     Every change is one atomic batch: the new items, sorted by list and position so that a scan for one
     list skips the others, and head rows for each list it touched, from which the next append learns
-    the tail without reading items. A store takes one writer at a time.
+    the tail without reading items. Folding batches leaves out what has been flushed. A store takes one
+    writer at a time.
 
     ``path`` falls back to the environment variable ``SIFTLINE_LISTS``, then to "lists". ``fields``
     declares the item columns if they are other than one JSON payload. ``base`` is an existing table of
@@ -79,21 +81,42 @@ class ListStore(Lists):
         path: str | None = None,
         fields: str = "payload string",
         base: DataFrame | None = None,
+        max_pending: int = MAX_PENDING,
     ):
         self.spark = spark
-        self.folder = BatchFolder(spark, path or os.environ.get(PATH_VARIABLE) or DEFAULT_PATH)
+        self.folder = BatchFolder(spark, path or os.environ.get(PATH_VARIABLE) or DEFAULT_PATH, max_pending)
         self.schema = f"list_key string, pos bigint, {fields}"
         self.base = base
 
-    def _heads(self) -> DataFrame:
-        return self.folder.scan(self.folder.batches(), _HEADS, "part=heads")
+    def _heads(self, batches: Sequence[Batch]) -> DataFrame:
+        return self.folder.scan(batches, _HEADS, "part=heads")
 
-    def _tails(self) -> DataFrame:
-        heads = self._heads().drop("flushed")
-        if self.base is not None:
-            ends = self.base.groupBy("list_key").agg(F.expr("max(pos) + 1 AS next_pos"))
-            heads = heads.unionByName(ends.selectExpr("*", "0L AS batch"))
-        return heads.groupBy("list_key").agg(F.expr("max(struct(batch, next_pos)).next_pos AS next_pos"))
+    def _tails(self, batches: Sequence[Batch]) -> DataFrame:
+        last = self._heads(batches).groupBy("list_key").agg(F.expr("max(struct(batch, next_pos)) AS last"))
+        return last.select("list_key", "last.*")
+
+    def _last_flushes(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._heads(batches).where("flushed").groupBy("list_key").agg(F.max("batch").alias("_flushed"))
+
+    def _write(self, folder: str, entries: DataFrame, heads: DataFrame) -> None:
+        parts = {"items": entries, "heads": heads}
+        run_together(self.spark, [partial(rows.write.parquet, f"{folder}/part={name}") for name, rows in parts.items()])
+
+    def _fold(self, batches: list[Batch], folder: str) -> None:
+        flushes = self._last_flushes(batches)
+        entries = _unflushed(self.folder.scan(batches, self.schema, "part=items"), flushes).orderBy("list_key", "pos")
+        heads = self._tails(batches).selectExpr("*", "false AS flushed").unionByName(
+            flushes.selectExpr("list_key", "_flushed AS batch", "0L AS next_pos", "true AS flushed")
+        )
+        self._write(folder, as_folded(entries), as_folded(heads))
+
+    def _commit(self, write: Callable[[str], None], write_id: str | None, mode: str) -> Batch:
+        """Before the first change, the tails of the base are stored, so that no append has to read it again."""
+        if self.base is not None and not self.folder.current():
+            tails = self.base.groupBy("list_key").agg(F.expr("max(pos) + 1 AS next_pos"), F.expr("false AS flushed"))
+            self.folder.commit(partial(self._write, entries=self.base.limit(0), heads=tails), None, exclusive=True)
+        self.folder.fold_if_due(self._fold)
+        return self.folder.commit(frees_scratch(write), write_id, mode, exclusive=True)
 
     def _entries(self, batches: Sequence[Batch]) -> DataFrame:
         entries = self.folder.scan(batches, self.schema, "part=items")
@@ -104,17 +127,15 @@ class ListStore(Lists):
 
         Named lists are read from their last flush on, so reloading a list doesn't make it slower to read.
         """
-        batches = self.folder.batches()
+        batches = self.folder.current()
         wanted = F.lit(True) if keys is None else F.col("list_key").isin(list(keys))
-        flushing = [batch for batch in batches if batch.mode == _FLUSHING]
+        flushing = [batch for batch in batches if batch.mode != APPEND]
         if not flushing:
             return self._entries(batches).where(wanted).drop("batch")
 
-        heads = self.folder.scan(flushing, _HEADS, "part=heads").where(wanted).where("flushed")
-        last_flushes = heads.groupBy("list_key").agg(F.max("batch").alias("_flushed"))
+        last_flushes = self._last_flushes(flushing).where(wanted)
         if keys is None:
-            entries = lookup_join(self._entries(batches), last_flushes, "list_key", "left")
-            return entries.where("batch >= coalesce(_flushed, 0)").drop("batch", "_flushed")
+            return _unflushed(self._entries(batches), last_flushes).drop("batch")
         since = dict.fromkeys(keys, 0) | dict(last_flushes.collect())
         is_live = [(F.col("list_key") == key) & (F.col("batch") >= first) for key, first in since.items()]
         recent = [batch for batch in batches if batch.number >= min(since.values(), default=0)]
@@ -130,28 +151,26 @@ class ListStore(Lists):
     ) -> DataFrame:
         def write(folder: str) -> None:
             flushed = empty_table(self.spark, "list_key string") if flush is None else flush.select("list_key")
-            tails = self._tails().join(flushed, "list_key", "left_anti")
+            tails = self._tails(self.folder.current()).drop("batch").join(flushed, "list_key", "left_anti")
             with numbering(items, "list_key", order_by, tails) as numbered:
                 entries = numbered.rows.select("list_key", "pos", *values)
                 heads = numbered.ends.selectExpr("*", "false AS flushed").unionByName(_flush_heads(flushed))
-                run_together(
-                    self.spark,
-                    [
-                        lambda: entries.write.parquet(f"{folder}/part=items"),
-                        lambda: heads.write.parquet(f"{folder}/part=heads"),
-                    ],
-                )
-
-        batch = self.folder.commit(write, write_id, APPEND if flush is None else _FLUSHING, exclusive=True)
+                self._write(folder, entries, heads)
+
+        batch = self._commit(write, write_id, APPEND if flush is None else _FLUSHING)
         schema = items.select("list_key", F.expr("0L AS pos"), *values).schema
         return self.spark.read.schema(schema).parquet(f"{self.folder.folder_of(batch)}/part=items")
 
     def flush(self, keys: Sequence[str]) -> None:
         def write(folder: str) -> None:
-            empty_table(self.spark, self.schema).write.parquet(f"{folder}/part=items")
-            _flush_heads(key_table(self.spark, keys)).write.parquet(f"{folder}/part=heads")
+            self._write(folder, empty_table(self.spark, self.schema), _flush_heads(key_table(self.spark, keys)))
+
+        self._commit(write, None, _FLUSHING)
+
 
-        self.folder.commit(write, None, _FLUSHING, exclusive=True)
+def _unflushed(entries: DataFrame, last_flushes: DataFrame) -> DataFrame:
+    marked = lookup_join(entries, last_flushes, "list_key", "left")
+    return marked.where("batch >= coalesce(_flushed, 0)").drop("_flushed")
 
 
 def _flush_heads(keys: DataFrame) -> DataFrame:

@@ -136,11 +136,21 @@ def _add_events(connect: Connect, stream_key: str, events: Iterator) -> None:
 
 
 class RedisJournal(Journal):
-    """A journal that also adds each event, at least once, to the Redis stream ``stream_key``."""
+    """A journal that also adds each event to the Redis stream ``stream_key``.
+
+    A repeated write adds its events again only if the first one died while it was sending them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, stream_key: str, connect: Connect | None = None):
         super().__init__(spark, path)
-        self._add = partial(_add_events, connect or RedisAddress().connect, stream_key)
+        self.stream_key = stream_key
+        self.connect = connect or RedisAddress().connect
 
     def _store(self, lines: DataFrame, write_id: str | None) -> None:
-        self._log.append(lines, write_id).select("stage", "ok", "msg").foreachPartition(self._add)
+        stored, client, record = self._log.append(lines, write_id), self.connect(), f"siftline:events:{write_id}"
+        if write_id and client.hget(record, self.stream_key):
+            return
+        stored.select("stage", "ok", "msg").foreachPartition(partial(_add_events, self.connect, self.stream_key))
+        if write_id:
+            client.hset(record, self.stream_key, 1)
+            client.expire(record, WRITE_MEMORY_SECONDS)

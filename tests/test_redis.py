@@ -94,9 +94,10 @@ def test_a_write_that_stopped_half_way_is_finished_without_repeats(spark, table,
     assert (connect().llen("kept"), connect().llen("flushed")) == (0, 8)
 
 
-def test_events_reach_the_log_and_the_stream(spark, connect, tmp_path):
+def test_events_reach_the_log_and_the_stream_once(spark, connect, tmp_path):
     journal = RedisJournal(spark, str(tmp_path / "journal"), "status", connect)
-    journal.log("push", True, {"rows": 3})
+    for _ in range(2):
+        journal.log("push", True, {"rows": 3}, write_id="one write")
     assert events_of(journal) == [("push", "1", {"rows": 3})]
     assert connect().get("status") == [{"stage": "push", "ok": "1", "msg": '{"rows": 3}'}]
 

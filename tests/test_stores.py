@@ -4,12 +4,13 @@ from urllib.parse import urlparse
 import pytest
 
 from siftline.errors import ConcurrentWrite, InvalidInput
-from siftline.sources import scratch
-from siftline.sources.batches import AppendTable, MergeTable
+from siftline.session import run_together
+from siftline.sources import batches, files, scratch
+from siftline.sources.batches import AppendTable, BatchFolder, MergeTable
 from siftline.sources.current import CurrentItems
 from siftline.sources.lists import ListStore, key_table
 from siftline.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, events_of, payloads_of, rows_of
+from tests.helpers import assert_same_rows, events_of, payloads_of, rows_of, stages_of
 
 ITEMS = "list_key string, place int, payload string"
 
@@ -86,6 +87,54 @@ def test_merging_gives_the_same_totals_across_repeats_and_compaction(spark, tabl
     assert rows_of(totals.read()) == [("all", 28), ("own0", 3), ("own1", 4)]
 
 
+def test_an_old_table_is_read_from_few_folders_and_commits_list_few_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PAGE_SIZE", 4)
+    folder, names_in, listed = BatchFolder(spark, str(tmp_path), max_pending=4), files.names_in, []
+    for number in range(1, 131):
+        folder.commit(lambda _: None, f"write {number}", replace_from=folder.fold_from())
+    assert [(batch.first, batch.number) for batch in folder.current()] == [(1, 64), (65, 128), (129, 129), (130, 130)]
+
+    monkeypatch.setattr(files, "names_in", lambda *place: listed.append(names_in(*place)) or listed[-1])
+    assert [folder.commit(lambda _: None, write_id).number for write_id in ("write 7", "new")] == [7, 131]
+    assert max(map(len, listed)) < 10 and len(listed) < 20
+
+
+def test_folded_appends_keep_their_rows_their_order_and_their_write_ids(spark, table, tmp_path):
+    numbers = AppendTable(spark, str(tmp_path), "n int", max_pending=3)
+    for n in (*range(7), 0, 3):
+        assert rows_of(numbers.append(table("n int", [(n,)]), f"write {n}")) == [(n,)]
+    assert [row.n for row in numbers.read_with_batch().orderBy("batch").collect()] == list(range(7))
+    assert len({Path(uri).parent for uri in numbers.read().inputFiles()}) == 2
+
+
+def test_a_slow_append_survives_a_fold_that_overtakes_it(spark, table, tmp_path):
+    numbers = AppendTable(spark, str(tmp_path), "n int", max_pending=2)
+
+    def write_slowly(folder: str) -> None:
+        table("n int", [(0,)]).write.parquet(f"{folder}/part=0")
+        for n in (1, 2):
+            numbers.append(table("n int", [(n,)]))
+
+    numbers.folder.commit(write_slowly, None)
+    assert rows_of(numbers.read()) == [(0,), (1,), (2,)]
+
+
+def test_folding_lists_keeps_tails_and_flushes_and_drops_flushed_items(spark, table, tmp_path):
+    base = table(SCHEMAS["list_entries"], [("a", 7, "flushed"), ("b", 7, "kept")])
+    store = ListStore(spark, str(tmp_path), base=base, max_pending=2)
+    store.append(table(ITEMS, [("a", 0, "flushed"), ("b", 0, "first"), ("c", 0, "flushed")]), ["place"])
+    store.flush(["c"])
+    store.append(table(ITEMS, [("a", 0, "reloaded")]), ["place"], flush=key_table(spark, ["a"]))
+    store.append(table(ITEMS, [(key, 0, "last") for key in "abc"]), ["place"])
+
+    expected = [("a", 0, "reloaded"), ("b", 7, "kept"), ("b", 8, "first")]
+    expected += [("a", 1, "last"), ("b", 9, "last"), ("c", 0, "last")]
+    assert_same_rows(store.read(), expected)
+    assert_same_rows(store.read(["a", "b", "c"]), expected)
+    assert len(store.folder.current()) == 2
+    assert store.folder.scan(store.folder.current(), store.schema, "part=items").count() == 5
+
+
 def test_an_older_item_never_replaces_a_newer_one(spark, table, tmp_path):
     items, schema = CurrentItems(spark, str(tmp_path)), "list_key string, id string, pos bigint, text string, label int"
     items.merge_items(table(schema, [("a", "7", 9, "corrected", 0)]), "newer")
@@ -117,6 +166,17 @@ def test_only_a_staged_table_can_be_discarded(spark, table, tmp_path):
     assert rows_of(stored) == [(1,)]
 
 
+def test_a_job_leaves_only_the_stages_that_its_result_reads(spark, table):
+    @scratch.frees_scratch
+    def job():
+        (first,) = run_together(spark, [lambda: scratch.stage(table("n int", [(1,)]))])
+        return "report", scratch.stage(first).where("n > 0")
+
+    before = stages_of(spark)
+    assert scratch.frees_scratch(lambda: job()[1].count())() == 1 and stages_of(spark) == before
+    assert rows_of(job()[1]) == [(1,)] and len(stages_of(spark) - before) == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
