@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import SiftlineError
 from siftline.jobs import train as training
-from siftline.jobs.pack import pack_model
+from siftline.jobs.pack import DEFAULT_BUNDLE, pack_model
 from siftline.jobs.predict import predict_from_lists, score_dataset
 from siftline.jobs.push import push_csv
 from siftline.operators import splits
@@ -48,14 +48,13 @@ def push(spark: SparkSession, args: Namespace) -> dict:
 def train(spark: SparkSession, args: Namespace) -> dict:
     """Train, evaluate and save a model from labelled list items."""
     entries = _lists(spark, args).read(args.in_key)
-    settings = replace(training.FOR_LISTS, spark_ml=args.spark_ml)
-    return training.train_from_lists(entries, _journal(spark, args), args.model_dir, settings).report
+    return training.train_from_lists(entries, _journal(spark, args), args.model_dir).report
 
 
 def train_files(spark: SparkSession, args: Namespace) -> dict:
     """Train, evaluate and save the wide model straight from CSV or Parquet files."""
     journal, columns = _journal(spark, args), Columns(args.text_col, args.label_col, args.id_col)
-    settings = replace(training.FOR_FILES, test_share=args.test_size, seed=args.seed, spark_ml=args.spark_ml)
+    settings = replace(training.FOR_FILES, test_share=args.test_size, seed=args.seed)
     return training.train_from_files(spark, args.input, args.format, journal, args.model_dir, columns, settings).report
 
 
@@ -70,6 +69,7 @@ def predict(spark: SparkSession, args: Namespace) -> dict:
         args.model_dir,
         in_key=",".join(args.in_key),
         write_id=args.run_id,
+        collapse_whitespace=args.collapse_whitespace,
     )
     return predicted.report
 
@@ -90,7 +90,8 @@ def score_stream(spark: SparkSession, args: Namespace) -> dict:
 
 def pack(spark: SparkSession, args: Namespace) -> dict:
     """Bundle a model folder as a zip archive with metadata."""
-    return {"out": args.out, "files": pack_model(spark, args.model_dir, args.out).count()}
+    bundle = pack_model(spark, args.model_dir, args.out)
+    return {"out": bundle.path, "bytes": bundle.n_bytes, "files": bundle.manifest.count()}
 
 
 def show_list(spark: SparkSession, args: Namespace) -> dict:
@@ -139,7 +140,7 @@ OPTIONS = {
     "--in-key": {"nargs": "+", "default": [INPUT_LIST], "help": "input lists"},
     "--out-key": {"default": OUTPUT_LIST, "help": "list to append the predictions to"},
     "--model-dir": {"default": SERVING_MODEL, "help": "model folder"},
-    "--spark-ml": {"action": "store_true", "help": "save the model as a Spark ML pipeline"},
+    "--collapse-whitespace": {"action": "store_true", "help": "collapse white space even if training didn't"},
     "--input": {"required": True, "help": "input file or folder"},
     "--format": {"default": "csv", "type": str.lower, "choices": FORMATS, "help": "format of the input"},
     "--text-col": {"default": Columns.text, "help": "name of the text column"},
@@ -150,15 +151,16 @@ OPTIONS = {
     "--out": {"required": True, "help": "where to write"},
     "--run-id": {"help": "name for this run; repeating a run under its name writes nothing twice"},
     "--interval": {"help": 'keep running, with a batch every so often, such as "1 minute"'},
-    "--forget-after": {"help": 'how long a redelivery may take, such as "7 days" (default: no limit)'},
+    "--forget-after": {"help": 'how long to remember a record, such as "7 days" (default: no limit)'},
     "--rows": {"type": int, "default": 10, "help": "how many rows to show"},
 }
+OWN_OPTIONS = {pack: {"--out": {"default": DEFAULT_BUNDLE, "help": "the archive to write"}}}
 _DATASET = ("--input", "--format", "--text-col", "--id-col")
 SUBCOMMANDS = {
     push: ("--csv", "--key", "--flush", "--has-label", "--run-id"),
-    train: ("--in-key", "--model-dir", "--spark-ml"),
-    train_files: (*_DATASET, "--label-col", "--test-size", "--seed", "--model-dir", "--spark-ml"),
-    predict: ("--in-key", "--out-key", "--model-dir", "--run-id"),
+    train: ("--in-key", "--model-dir"),
+    train_files: (*_DATASET, "--label-col", "--test-size", "--seed", "--model-dir"),
+    predict: ("--in-key", "--out-key", "--model-dir", "--run-id", "--collapse-whitespace"),
     score_files: (*_DATASET, "--model-dir", "--out"),
     score_stream: ("--input", "--model-dir", "--out", "--interval", "--forget-after"),
     pack: ("--model-dir", "--out"),
@@ -177,7 +179,7 @@ def build_parser() -> ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in (*options, *COMMON_OPTIONS):
-            subparser.add_argument(option, **(OPTIONS | COMMON_OPTIONS)[option])
+            subparser.add_argument(option, **(OPTIONS | COMMON_OPTIONS | OWN_OPTIONS.get(command, {}))[option])
     return parser
 
 

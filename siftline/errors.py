@@ -9,6 +9,10 @@ class InvalidInput(SiftlineError, ValueError):
     """An argument, a file or a dataset's columns can't be used."""
 
 
+class UnsupportedPipeline(InvalidInput):
+    """A saved Spark ML pipeline has stages or settings that a ``Model`` can't express."""
+
+
 class NotEnoughRows(SiftlineError):
     """There are too few labelled rows to train on."""
 

@@ -2,12 +2,12 @@
 
 import itertools
 import posixpath
-import re
 import time
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
@@ -16,12 +16,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.errors import ModelNotFound
+from siftline.errors import InvalidInput, ModelNotFound
 from siftline.functions.utc import utc_now_text
 from siftline.sources import files
 from siftline.sources.scratch import stage
 from siftline.sources.tables import small_table
 
+DEFAULT_BUNDLE = "dist/spam_clf.zip"
 METADATA_FILE = "metadata.json"
 MODEL_TYPE = "Text TF-IDF + LogisticRegression"
 MAX_NAME_LENGTH = 200
@@ -30,9 +31,13 @@ WRITE_BUFFER_BYTES = 1 << 20
 _READABLE_FILE = 0o100644 << 16
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Tasks reach shared storage through Arrow, whose name for Hadoop's ``s3a`` scheme is ``s3``."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+@dataclass(frozen=True)
+class Bundle:
+    """Where an archive is, how large it is, and what it holds."""
+
+    path: str
+    n_bytes: int
+    manifest: DataFrame
 
 
 def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +67,7 @@ def _write_archives(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Itera
 
     An archive takes its name only once it is complete, so a retried task leaves no broken one.
     """
-    system, folder = _open(folder_uri)
+    system, folder = files.open_in_task(folder_uri)
     system.create_dir(folder)
     members = (member for batch in batches for member in batch.to_pylist())
     for name, own in itertools.groupby(members, key=itemgetter("archive")):
@@ -124,7 +129,7 @@ def pack_folders(
 def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:
     """Every file under a folder, including the hidden and empty ones that Spark's readers skip."""
     uri = files.qualified_uri(spark, model_dir)
-    system, root = _open(uri)
+    system, root = files.open_in_task(uri)
     if system.get_file_info(root).type != fs.FileType.Directory:
         raise ModelNotFound(f"There is no model folder {model_dir}")
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -133,7 +138,7 @@ def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:
         raise ModelNotFound(f"The model folder {model_dir} is empty")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(uri)
+        system, root = files.open_in_task(uri)
         for name in (name for batch in batches for name in batch["rel_path"].to_pylist()):
             with system.open_input_file(posixpath.join(root, name)) as source:
                 yield pa.record_batch({"rel_path": [name], "content": [source.read()]})
@@ -143,15 +148,32 @@ def read_folder(spark: SparkSession, model_dir: str) -> DataFrame:
     return contents.withColumn("model_dir", F.lit(model_dir.rstrip("/")))
 
 
-def pack_model(spark: SparkSession, model_dir: str, out_path: str) -> DataFrame:
-    """Bundle one model folder as the archive ``out_path``, and return the manifest.
+def pack_model(spark: SparkSession, model_dir: str, out_path: str = DEFAULT_BUNDLE) -> Bundle:
+    """Bundle one model folder as the archive ``out_path``, in place of an older one.
 
     The folder gets the same ``metadata.json`` as the archive, so the two can be matched later.
     """
     (out_dir, archive), now = posixpath.split(out_path), utc_now_text()
     manifest = pack_folders(read_folder(spark, model_dir), out_dir or ".", archive, now)
     named = small_table(spark, [{"model_dir": model_dir.rstrip("/")}], "model_dir string")
-    system, root = _open(files.qualified_uri(spark, model_dir))
+    system, root = files.open_in_task(files.qualified_uri(spark, model_dir))
     with system.open_output_stream(posixpath.join(root, METADATA_FILE)) as sink:
         sink.write(named.select(_metadata(spark, now)).first()[0])
-    return manifest
+    return Bundle(out_path, files.size_of(spark, out_path), manifest)
+
+
+def unpack_model(spark: SparkSession, bundle_path: str, folder: str) -> str:
+    """Unpack a bundle, member by member, into a new or empty folder, and return the model folder in it."""
+    if files.names_in(spark, folder):
+        raise InvalidInput(f"Won't unpack into {folder}: it isn't empty")
+    system, path = files.open_in_task(files.qualified_uri(spark, bundle_path))
+    with system.open_input_file(path) as source, zipfile.ZipFile(source) as archive:
+        members = [name for name in archive.namelist() if not name.endswith("/")]
+        roots = {name.partition("/")[0] for name in members}
+        if len(roots) != 1 or any(".." in name.split("/") for name in members):
+            raise InvalidInput(f"{bundle_path} doesn't hold exactly one model folder")
+        for name in members:
+            # Hadoop writes a file's hidden checksum file by itself.
+            if not name.endswith(".crc"):
+                files.write_bytes(spark, f"{folder}/{name}", archive.read(name))
+    return f"{folder}/{roots.pop()}"

@@ -11,25 +11,24 @@ from siftline.jobs.reports import METRIC_DECIMALS, Stopwatch
 from siftline.model import STANDARD, WIDE, Model, Recipe
 from siftline.operators import splits
 from siftline.operators.features import vectorize
-from siftline.operators.fitting import fit, fit_pipeline
+from siftline.operators.fitting import fit
 from siftline.operators.items import screen_items
 from siftline.operators.metrics import METRICS, OUTCOMES, evaluate
 from siftline.operators.scoring import score_vectors
 from siftline.session import run_together
 from siftline.sources.datasets import Columns, Dataset, read_dataset
 from siftline.sources.journal import Journal
-from siftline.sources.models import from_pipeline, save_model, save_pipeline
-from siftline.sources.scratch import stage_counting
+from siftline.sources.models import save_model
+from siftline.sources.scratch import frees_scratch, stage_counting
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What to fit and what to hold out. With ``spark_ml`` the model is saved as a Spark ML pipeline."""
+    """What to fit and what to hold out."""
 
     recipe: Recipe
     test_share: float
     seed: int = splits.SEED
-    spark_ml: bool = False
 
 
 FOR_LISTS = Settings(STANDARD, splits.LIST_TEST_SHARE)
@@ -53,20 +52,16 @@ class Training:
 def _fit_and_save(vectors: DataFrame, test: DataFrame, rows_total: int, model_dir: str, settings: Settings) -> Training:
     """Fit on the staged vectors that are not ``is_test``, then evaluate on ``test`` while the model is saved."""
     spark, train, stopwatch = vectors.sparkSession, vectors.where("NOT is_test"), Stopwatch()
-    if settings.spark_ml:
-        pipeline = fit_pipeline(train, settings.recipe)
-        model, save = from_pipeline(pipeline), partial(save_pipeline, spark, pipeline, model_dir)
-    else:
-        model = fit(train, settings.recipe).model
-        save = partial(save_model, spark, model, model_dir)
+    model = fit(train, settings.recipe).model
     seconds = stopwatch.seconds()
 
+    save = partial(save_model, spark, model, model_dir)
     measured, _ = run_together(spark, [evaluate(score_vectors(test, model)).first, save])
     report = {
         "rows_total": rows_total,
         "rows_train": model.num_docs,
         "rows_test": measured.n_rows,
-        "metrics": {name: round(measured[name], METRIC_DECIMALS) for name in METRICS if measured[name] is not None},
+        "metrics": {name: measured[name] for name in METRICS if measured[name] is not None},
         "model_dir": model_dir,
         "train_time_sec": seconds,
     }
@@ -78,12 +73,13 @@ def _refusal(journal: Journal, rows: int, why: str) -> NotEnoughRows:
     return NotEnoughRows(why)
 
 
+@frees_scratch
 def train_from_lists(entries: DataFrame, journal: Journal, model_dir: str, settings: Settings = FOR_LISTS) -> Training:
     """Train on the labelled items among list entries; the others go to the quarantine.
 
     The payloads are parsed and hashed once. With fewer than ten labelled items the job logs
     ``not_enough_rows`` and raises ``NotEnoughRows``. If none is held out, one training item stands in for
-    the test set. The reported time is that of the fit.
+    the test set. The report has rounded metrics, and the time of the fit.
     """
     is_test = splits.held_out(["list_key", "pos"], settings.test_share, settings.seed)
     screened = screen_items(entries, labeled=True).withColumn("is_test", is_test)
@@ -104,14 +100,18 @@ def train_from_lists(entries: DataFrame, journal: Journal, model_dir: str, setti
     if n["unusable"]:
         steps.append(partial(journal.reject_items, items))
     training, *_ = run_together(entries.sparkSession, steps)
-    journal.log("train", True, training.report)
-    return training
+    rounded = {name: round(value, METRIC_DECIMALS) for name, value in training.report["metrics"].items()}
+    report = training.report | {"metrics": rounded}
+    journal.log("train", True, report)
+    return replace(training, report=report)
 
 
+@frees_scratch
 def train_from_dataset(dataset: Dataset, journal: Journal, model_dir: str, settings: Settings = FOR_FILES) -> Training:
     """Train on a labelled dataset, quarantining what it rejects.
 
-    Raises ``NotEnoughRows`` if no row is left to train on. The reported time runs from reading to saving.
+    Raises ``NotEnoughRows`` if no row is left to train on. The report has unrounded metrics, and the time
+    from reading to saving.
     """
     stopwatch, split = Stopwatch(), dataset.split(settings.test_share, settings.seed)
     (vectors, n), rejected = run_together(
@@ -132,6 +132,7 @@ def train_from_dataset(dataset: Dataset, journal: Journal, model_dir: str, setti
     return replace(training, report=report)
 
 
+@frees_scratch
 def train_from_files(
     spark: SparkSession,
     path: str,

@@ -1,21 +1,21 @@
-"""Saving and loading models: as folders, as Spark ML pipelines and in registries."""
+"""Saving and loading models: as folders in Spark ML's format, and in registries."""
 
+from collections.abc import Callable
 from dataclasses import asdict, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IDFModel, RegexTokenizer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siftline.errors import InvalidInput, ModelNotFound
+from siftline.errors import ModelNotFound, UnsupportedPipeline
 from siftline.model import ARRAYS, Model, Recipe
-from siftline.operators.features import WHITESPACE, WHITESPACE_RUN
-from siftline.sources import files
-from siftline.sources.batches import AppendTable
+from siftline.operators import features
+from siftline.operators.scoring import score, score_with_pipeline
+from siftline.sources import files, pipelines
+from siftline.sources.batches import MAX_PENDING, AppendTable
 
 _ARROW_SCHEMA = pa.schema(
     {
@@ -33,7 +33,6 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 MODEL_SCHEMA = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(_ARROW_SCHEMA))
-_PIPELINE_FOLDERS = ("metadata", "stages")
 
 
 def model_row(model: Model, model_dir: str) -> pa.Table:
@@ -50,56 +49,51 @@ def _from_row(row: pa.Table) -> Model:
 
 
 def save_model(spark: SparkSession, model: Model, model_dir: str) -> None:
-    """Save the model as a folder of Parquet, in place of an older model there."""
-    files.require_replaceable(spark, model_dir, _PIPELINE_FOLDERS)
-    spark.createDataFrame(model_row(model, model_dir)).write.parquet(model_dir, mode="overwrite")
+    """Save the model as a folder that ``PipelineModel.load`` reads, in place of an older model there."""
+    files.require_replaceable(spark, model_dir, pipelines.FOLDERS)
+    pipelines.PipelineWriter(model).session(spark).overwrite().save(model_dir)
 
 
-def save_pipeline(spark: SparkSession, stages: PipelineModel, model_dir: str) -> None:
-    """Save the model so that ``PipelineModel.load`` can read it, in place of an older model there."""
-    files.require_replaceable(spark, model_dir, _PIPELINE_FOLDERS)
-    stages.write().overwrite().save(model_dir)
+def load_model(spark: SparkSession, model_dir: str) -> Model:
+    """Load a folder that ``save_model`` or Spark ML wrote; raises ``UnsupportedPipeline`` for another kind of model."""
+    try:
+        return pipelines.to_model(spark, pipelines.read_stages(spark, model_dir))
+    except FileNotFoundError as error:
+        raise ModelNotFound(f"No model is saved in {model_dir}: {error}") from error
 
 
-def load_model(spark: SparkSession, model_dir: str) -> Model:
-    """Load a folder written by ``save_model``, or one that holds a Spark ML pipeline of the same kind."""
-    names = files.names_in(spark, model_dir)
-    if set(_PIPELINE_FOLDERS) <= set(names):
-        return from_pipeline(PipelineModel.load(model_dir))
-    if any(name.endswith(".parquet") for name in names):
-        saved = spark.read.schema(MODEL_SCHEMA).parquet(model_dir, pathGlobFilter="*.parquet")
-        row = saved.where("coef IS NOT NULL").limit(1).toArrow()
-        if row.num_rows:
-            return _from_row(row)
-    raise ModelNotFound(f"No model is saved in {model_dir}")
-
-
-def from_pipeline(pipeline: PipelineModel) -> Model:
-    """Convert fitted Spark ML stages: a tokenizer, hashed term counts, idf and a logistic regression.
-
-    Texts for a plain ``Tokenizer`` are taken to have had their white space collapsed beforehand.
+def scorer_of(model: Model, collapse_whitespace: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces ``text`` by ``pred`` and ``prob``.
+
+    With ``collapse_whitespace``, runs of white space are collapsed even if they weren't in training.
     """
-    match pipeline.stages:
-        case [
-            Tokenizer() | RegexTokenizer() as words,
-            HashingTF() as tf,
-            IDFModel() as idf,
-            LogisticRegressionModel() as lr,
-        ]:
-            pattern = words.getPattern() if isinstance(words, RegexTokenizer) else WHITESPACE_RUN
-            if pattern in (WHITESPACE, WHITESPACE_RUN) and not tf.getBinary():
-                recipe = Recipe(tf.getNumFeatures(), lr.getMaxIter(), pattern == WHITESPACE_RUN, lr.getRegParam())
-                doc_freq = np.array(idf.docFreq, np.int64)
-                return Model.from_dense(recipe, idf.numDocs, doc_freq, lr.coefficients.toArray(), lr.intercept)
-    raise InvalidInput(f"Not a hashed TF-IDF logistic regression on white-space tokens: {pipeline.stages}")
+    model = model.with_recipe(collapse_whitespace=True) if collapse_whitespace else model
+    return lambda rows: score(rows, model).drop("z")
+
+
+def load_scorer(
+    spark: SparkSession, model_dir: str, collapse_whitespace: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """``scorer_of`` a saved model. Any other pipeline from ``text`` to a classifier is run by Spark ML itself."""
+    try:
+        return scorer_of(load_model(spark, model_dir), collapse_whitespace)
+    except UnsupportedPipeline:
+        pipeline = PipelineModel.load(model_dir)
+    collapse = collapse_whitespace or pipelines.expects_collapsed_text(pipelines.read_stages(spark, model_dir))
+    text = features.collapse_whitespace("text") if collapse else F.col("text")
+    return lambda rows: score_with_pipeline(rows.withColumn("text", text), pipeline)
+
+
+def _latest_versions(models: DataFrame) -> DataFrame:
+    return models.join(models.groupBy("model_dir").agg(F.max("batch").alias("batch")), ["model_dir", "batch"], "semi")
 
 
 class ModelRegistry:
     """Many named models in one table. Publishing under a name atomically replaces that name's model."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING):
         self.spark = spark
-        self.table = AppendTable(spark, path, MODEL_SCHEMA)
+        self.table = AppendTable(spark, path, MODEL_SCHEMA, _latest_versions, max_pending)
 
     def publish(self, model: Model, model_dir: str, write_id: str | None = None) -> None:
         self.publish_all(self.spark.createDataFrame(model_row(model, model_dir)), write_id)
@@ -113,7 +107,7 @@ class ModelRegistry:
 
     def latest(self, model_dir: str) -> tuple[int, Model] | None:
         """The version number and model last published under the name. The newest version is tried first."""
-        batches, is_named = self.table.folder.batches(), F.col("model_dir") == model_dir
+        batches, is_named = self.table.folder.current(), F.col("model_dir") == model_dir
         if not batches:
             return None
         found = self.table.folder.scan(batches[-1:], MODEL_SCHEMA).where(is_named).limit(1).toArrow()

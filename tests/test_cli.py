@@ -3,8 +3,9 @@ import json
 import zipfile
 
 import pytest
+from pyspark.ml import PipelineModel
 
-from siftline.cli import main
+from siftline.cli import build_parser, main
 from tests.helpers import write_rows
 from tests.odd_rows import at, labeled_items
 
@@ -25,19 +26,28 @@ def siftline(spark, tmp_path, capsys):
     return run
 
 
-def test_the_workflow_on_lists(siftline, tmp_path):
+def test_the_workflow_on_lists(spark, siftline, tmp_path):
     assert siftline("push --csv @/train.csv --key spam:input --flush --has-label") == {"key": "spam:input", "rows": 35}
     assert siftline("train --model-dir @/model")["metrics"]["accuracy"] == 1
-    siftline("pack --model-dir @/model --out @/dist/model.zip")
+    packed = siftline("pack --model-dir @/model --out @/dist/model.zip")
+    assert packed["bytes"] == (tmp_path / "dist" / "model.zip").stat().st_size
     siftline("push --csv @/new.csv --key spam:input --flush")
     with zipfile.ZipFile(tmp_path / "dist" / "model.zip") as archive:
         archive.extractall(tmp_path / "unpacked")
     assert siftline("predict --model-dir @/unpacked/model")["rows"] == 2
 
-    predictions = map(json.loads, siftline("show-list --key spam:predictions")["items"])
+    predictions = list(map(json.loads, siftline("show-list --key spam:predictions")["items"]))
     assert [(item["id"], item["pred"]) for item in predictions] == [("101", 1), ("102", 0)]
     assert [event["stage"] for event in siftline("show-status")["events"]] == ["predict", "push", "train", "push"]
 
+    new_items = spark.read.csv(f"{tmp_path}/new.csv", header=True)
+    plain = PipelineModel.load(f"{tmp_path}/unpacked/model").transform(new_items)
+    assert [row.probability[1] for row in plain.collect()] == pytest.approx([item["prob"] for item in predictions])
+
+
+def test_a_bundle_has_a_default_path():
+    assert build_parser().parse_args(["pack"]).out == "dist/spam_clf.zip"
+
 
 def test_the_workflow_on_files_and_streams(spark, siftline, tmp_path):
     assert siftline("train-files --input @/train.csv --model-dir @/model --test-size 0.1")["rows_total"] == 35

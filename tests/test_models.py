@@ -5,24 +5,25 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, Tokenizer
 
-from siftline.errors import InvalidInput, ModelNotFound
+from siftline.errors import InvalidInput, ModelNotFound, UnsupportedPipeline
 from siftline.model import WIDE, Model
 from siftline.operators.features import collapse_whitespace
 from siftline.operators.scoring import margins_by_model, score, score_with_pipeline
 from siftline.sources.catalog import ModelCatalog
-from siftline.sources.models import ModelRegistry, from_pipeline, load_model, save_model
+from siftline.sources.models import ModelRegistry, load_model, load_scorer, save_model
+from siftline.sources.scratch import stage_counting
 from tests.helpers import assert_same_rows, write_tables
 from tests.odd_rows import ODD_TEXTS, labeled_texts
 
 
 def test_a_saved_model_replaces_the_older_one_and_loads_unchanged(spark, model, tmp_path):
     save_model(spark, Model.untrained(WIDE), str(tmp_path))
-    older_files = set(tmp_path.glob("part-*"))
+    (older_stage := tmp_path / "stages" / "4_older").mkdir()
     save_model(spark, model, str(tmp_path))
     np.testing.assert_equal(asdict(load_model(spark, str(tmp_path))), asdict(model))
-    assert not older_files & set(tmp_path.iterdir())
+    assert not older_stage.exists()
 
 
 def test_a_model_is_not_saved_over_other_files(spark, model, tmp_path):
@@ -55,13 +56,40 @@ def test_a_pipeline_that_spark_ml_saved_loads_and_scores_the_same(spark, table,
     )
 
 
-def test_another_kind_of_pipeline_is_refused(spark):
-    with pytest.raises(InvalidInput):
-        from_pipeline(PipelineModel([Tokenizer()]))
+@pytest.mark.parametrize("collapse", [True, False])
+def test_plain_spark_scores_a_saved_model_the_same(spark, table, model, tmp_path, collapse):
+    model = model.with_recipe(collapse_whitespace=collapse)
+    rows = table("number int, text string", enumerate(ODD_TEXTS))
+    save_model(spark, model, str(tmp_path))
+    expected = score(rows, model).select("number", "pred", "prob")
+    assert_same_rows(score_with_pipeline(rows, PipelineModel.load(str(tmp_path))), expected)
+
+
+def test_settings_that_a_model_cant_hold_are_left_to_spark_ml(spark, table, tmp_path):
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\w+", gaps=False, toLowercase=False),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=64, binary=True),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(maxIter=3, threshold=0.9),
+    ]
+    # Staging first shows that it leaves the session fit to go into a fitted model's tasks.
+    examples, _ = stage_counting(table("text string, label int", labeled_texts(30)), rows="true")
+    pipeline = Pipeline(stages=stages).fit(examples)
+    pipeline.save(path := str(tmp_path / "model"))
+    with pytest.raises(UnsupportedPipeline, match="toLowercase, minTokenLength, gaps, binary, threshold, pattern"):
+        load_model(spark, path)
+    rows = table("number int, text string", enumerate(ODD_TEXTS))
+    assert_same_rows(load_scorer(spark, path)(rows), score_with_pipeline(rows, pipeline))
+
+
+def test_another_kind_of_pipeline_is_no_model(spark, tmp_path):
+    PipelineModel([Tokenizer()]).save(str(tmp_path / "model"))
+    with pytest.raises(UnsupportedPipeline):
+        load_model(spark, str(tmp_path / "model"))
 
 
-def test_a_registry_serves_the_last_model_of_each_name(spark, model, tmp_path):
-    registry = ModelRegistry(spark, str(tmp_path))
+def test_a_registry_serves_the_last_model_of_each_name_and_folds_away_the_others(spark, model, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path), max_pending=3)
     assert registry.latest("a") is None
     registry.publish(Model.untrained(WIDE), "a")
     registry.publish(model, "a")
@@ -69,6 +97,7 @@ def test_a_registry_serves_the_last_model_of_each_name(spark, model, tmp_path):
     version, latest = registry.latest("a")
     np.testing.assert_equal((version, asdict(latest)), (2, asdict(model)))
     assert registry.latest("c") is None
+    assert registry.table.read().count() == 2
 
 
 def test_a_catalog_of_any_size_is_reported_on_whole(spark, table, odd_tables, tmp_path):

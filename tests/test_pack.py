@@ -5,8 +5,8 @@ from urllib.parse import quote_plus
 
 import pytest
 
-from siftline.errors import ModelNotFound
-from siftline.jobs.pack import pack_folders, pack_model
+from siftline.errors import InvalidInput, ModelNotFound
+from siftline.jobs.pack import pack_folders, pack_model, unpack_model
 from siftline.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 from tests.odd_rows import MODEL_FILES, at
@@ -24,7 +24,8 @@ def test_a_folder_is_bundled_whole_with_fresh_metadata_over_an_older_archive(spa
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
 
-    assert pack_model(spark, f"{folder}/", str(archive)).count() == 4
+    bundle = pack_model(spark, f"{folder}/", str(archive))
+    assert (bundle.path, bundle.n_bytes, bundle.manifest.count()) == (str(archive), archive.stat().st_size, 4)
     members = unpacked(archive)
     metadata = json.loads(members.pop("my model/metadata.json"))
     assert members == {f"my model/{path}": content for path, content in contents.items()}
@@ -40,6 +41,14 @@ def test_a_missing_or_empty_folder_is_refused(spark, tmp_path, name):
         pack_model(spark, str(tmp_path / name), str(tmp_path / "model.zip"))
 
 
+def test_a_bundle_cant_unpack_outside_its_folder(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "model.zip", "w") as archive:
+        archive.writestr("model/../../outside", "made up for the test")
+    with pytest.raises(InvalidInput):
+        unpack_model(spark, str(tmp_path / "model.zip"), str(tmp_path / "unpacked"))
+    assert not (tmp_path / "outside").exists()
+
+
 def test_every_archive_holds_its_folders_files_as_the_manifest_says(table, many_tasks, tmp_path):
     files = MODEL_FILES + [(f"many/{i % 9}", f"part-{i}", at(0), bytes([i]) * i) for i in range(100)]
     manifest = pack_folders(table(SCHEMAS["model_files"], files), str(tmp_path))
