@@ -1,5 +1,6 @@
 """Scoring with a saved model: lists into an output list, datasets into a table, and backlogs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,17 +12,16 @@ from siftline.functions.utc import utc_now_text
 from siftline.jobs.reports import Stopwatch
 from siftline.model import Model
 from siftline.operators.items import prediction_payload, screen_items
-from siftline.operators.ordered import equal_ranges
+from siftline.operators.ordered import equal_cuts
 from siftline.operators.scoring import score
-from siftline.operators.skew import lookup_join
 from siftline.session import run_together
 from siftline.sources import files
 from siftline.sources.catalog import ModelCatalog
 from siftline.sources.datasets import Dataset
 from siftline.sources.journal import Journal
 from siftline.sources.lists import Lists, ListStore
-from siftline.sources.models import load_model
-from siftline.sources.scratch import stage, stage_counting
+from siftline.sources.models import load_scorer, scorer_of
+from siftline.sources.scratch import frees_scratch, stage, stage_counting
 
 # Item columns of an output store: JSON predictions with the entry that each scores, or typed ones.
 TRACED_PREDICTIONS = "payload string, source_key string, source_pos bigint"
@@ -36,21 +36,27 @@ class Predicted:
     entries: DataFrame
 
 
-def _saved_model(spark: SparkSession, model_dir: str, catalog: ModelCatalog | None) -> Model:
-    return catalog.load(model_dir) if catalog else load_model(spark, model_dir)
+def _saved_scorer(
+    spark: SparkSession, model_dir: str, catalog: ModelCatalog | None, collapse_whitespace: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    if catalog:
+        return scorer_of(catalog.load(model_dir), collapse_whitespace)
+    return load_scorer(spark, model_dir, collapse_whitespace)
 
 
-def _score_entries(entries: DataFrame, model: Model) -> tuple[DataFrame, dict[str, int]]:
+def _score_entries(entries: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict[str, int]]:
     """Parse and score in one pass. Invalid items stay, with their reason and payload."""
     return stage_counting(
-        score(screen_items(entries), model).drop("z"),
+        scorer(screen_items(entries)),
         valid="reason IS NULL",
         invalid="reason IS NOT NULL",
         decoded="NOT reason <=> 'bad_json'",
     )
 
 
-def _append_predictions(scored: DataFrame, output: Lists, out_key: str, write_id: str | None = None) -> DataFrame:
+def _append_predictions(
+    scored: DataFrame, output: Lists, out_key: str, write_id: str | None = None, also_store: tuple[str, ...] = ()
+) -> DataFrame:
     predictions = scored.where("reason IS NULL").select(
         F.lit(out_key).alias("list_key"),
         F.col("list_key").alias("source_key"),
@@ -59,15 +65,17 @@ def _append_predictions(scored: DataFrame, output: Lists, out_key: str, write_id
         "pred",
         "prob",
         F.lit(utc_now_text()).alias("ts"),
+        *also_store,
     )
     source = ["source_key", "source_pos"]
-    return output.append(predictions, source, [prediction_payload(), *source], write_id=write_id)
+    return output.append(predictions, source, [prediction_payload(), *source, *also_store], write_id=write_id)
 
 
 def _report(rows: int, out_key: str, model_dir: str, stopwatch: Stopwatch) -> dict:
     return {"rows": rows, "out_key": out_key, "model_dir": model_dir, "predict_time_sec": stopwatch.seconds()}
 
 
+@frees_scratch
 def predict_from_lists(
     entries: DataFrame,
     output: Lists,
@@ -77,19 +85,23 @@ def predict_from_lists(
     catalog: ModelCatalog | None = None,
     in_key: str | None = None,
     write_id: str | None = None,
+    collapse_whitespace: bool = False,
 ) -> Predicted:
     """Score the valid list entries and append ``{id, pred, prob, ts}`` items to ``out_key``, in input order.
 
     The model comes from the ``catalog`` if there is one, else from the folder ``model_dir``. Invalid items
     go to the quarantine. If no entry is JSON, the job logs ``empty_input`` under the input's name
     ``in_key`` and raises ``EmptyInput``. A run that is repeated under its ``write_id`` writes nothing.
+    Texts are tokenised as in training, unless ``collapse_whitespace`` asks for that with any model.
     """
     spark, stopwatch = entries.sparkSession, Stopwatch()
     write_id = write_id and f"predict {write_id}"
-    scored, n = _score_entries(entries, _saved_model(spark, model_dir, catalog))
+    scored, n = _score_entries(entries, _saved_scorer(spark, model_dir, catalog, collapse_whitespace))
     if not n["decoded"]:
-        journal.reject_items(scored)
-        journal.log("predict", False, {"error": "empty_input", "in_key": in_key})
+        # Under an id of its own, so that the run can still succeed once there is input.
+        write_id = write_id and f"empty {write_id}"
+        journal.reject_items(scored, write_id)
+        journal.log("predict", False, {"error": "empty_input", "in_key": in_key}, write_id)
         raise EmptyInput(f"There is nothing to score in {in_key or 'the input lists'}")
     writes = [partial(_append_predictions, scored, output, out_key, write_id)]
     if n["invalid"]:
@@ -103,9 +115,9 @@ def predict_from_lists(
 class ResumablePrediction:
     """A scoring run that commits portion by portion, so that it may die anywhere and be run again.
 
-    Portions are ascending ranges of ``pos``, so what is done is always a head of each input list, and the
-    ``output`` itself tells where to go on. A later run also picks up the items appended since. Flushing an
-    input list starts its positions anew, so it calls for a new ``out_key``.
+    Each prediction is stored with the list, position and payload digest of its item, so the ``output`` itself
+    tells what is done. A later run picks up what has been appended since, and also the new items of a list
+    that has been flushed and reloaded. Portions are ascending ranges of ``pos``, which keeps each list's order.
     """
 
     def __init__(
@@ -117,39 +129,43 @@ class ResumablePrediction:
         model_dir: str,
         catalog: ModelCatalog | None = None,
     ):
-        self.output = ListStore(spark, output_path, TRACED_PREDICTIONS)
+        self.output = ListStore(spark, output_path, f"{TRACED_PREDICTIONS}, source_digest bigint")
         self.out_key = out_key
         self.journal = journal
         self.model_dir = model_dir
-        self.model = _saved_model(spark, model_dir, catalog)
+        self.scorer = _saved_scorer(spark, model_dir, catalog)
 
-    def pending(self, entries: DataFrame) -> DataFrame:
-        """The entries after the last one of their list that has a prediction."""
-        by_source = self.output.read([self.out_key]).groupBy(F.col("source_key").alias("list_key"))
-        marked = lookup_join(entries, stage(by_source.agg(F.max("source_pos").alias("done"))), "list_key", "left")
-        return marked.where("done IS NULL OR pos > done").drop("done")
+    def pending(self, entries: DataFrame, portions: int) -> DataFrame:
+        """Stage the entries that have no prediction, partitioned by their ``portion``."""
+        predictions = self.output.read([self.out_key])
+        done = predictions.selectExpr("source_key AS list_key", "source_pos AS pos", "source_digest")
+        undone = entries.withColumn("source_digest", F.xxhash64("payload")).join(done, done.columns, "left_anti")
+        portion = sum(((F.col("pos") > cut).cast("int") for cut in equal_cuts(entries, "pos", portions)), F.lit(0))
+        return stage(undone.withColumn("portion", portion), partition_by="portion")
 
+    @frees_scratch
     def run(self, entries: DataFrame, portions: int = 8, stop_after: int | None = None) -> dict | None:
         """Score the pending entries. Returns the report, or None if ``stop_after`` left portions undone."""
-        stopwatch = Stopwatch()
-        ranges = equal_ranges(self.pending(entries), "pos", portions)
-        for portion in ranges[:stop_after]:
-            self._commit(portion)
-        if stop_after is not None and stop_after < len(ranges):
+        stopwatch, pending = Stopwatch(), self.pending(entries, portions)
+        numbers = sorted(row.portion for row in pending.select("portion").distinct().collect())
+        for number in numbers[:stop_after]:
+            self._commit(pending.where(F.col("portion") == number).drop("portion"))
+        if stop_after is not None and stop_after < len(numbers):
             return None
         rows = self.output.read([self.out_key]).count()
         report = _report(rows, self.out_key, self.model_dir, stopwatch)
         self.journal.log("predict", True, report, write_id=f"{self.output.folder.path} {self.out_key} {rows}")
         return report
 
+    @frees_scratch
     def _commit(self, portion: DataFrame) -> None:
         """The predictions are written last, since they mark the portion as done."""
-        scored, n = _score_entries(portion, self.model)
+        scored, n = _score_entries(portion, self.scorer)
         if n["invalid"]:
             known = self.journal.quarantine("list_items").read()
             self.journal.reject_items(scored.join(known, ["list_key", "pos", "payload"], "left_anti"))
         if n["valid"]:
-            _append_predictions(scored, self.output, self.out_key)
+            _append_predictions(scored, self.output, self.out_key, also_store=("source_digest",))
 
 
 def score_dataset(dataset: Dataset, model: Model, journal: Journal, path: str) -> DataFrame:
@@ -164,6 +180,7 @@ def score_dataset(dataset: Dataset, model: Model, journal: Journal, path: str) -
     return scores
 
 
+@frees_scratch
 def score_backlog(messages: DataFrame, model: Model, store: ListStore, out_key: str) -> DataFrame:
     """Score the ids that have no prediction in any list of a store of ``TYPED_PREDICTIONS``.
 

@@ -9,7 +9,7 @@ from siftline.jobs import predict
 from siftline.sources.datasets import from_table
 from siftline.sources.lists import ListStore
 from siftline.sources.models import save_model
-from tests.helpers import events_of, make_entries, payloads_of, rows_of
+from tests.helpers import events_of, make_entries, payloads_of, rows_of, stages_of
 from tests.odd_rows import at, labeled_items
 
 
@@ -41,9 +41,12 @@ def test_predictions_are_appended_as_json_items_in_input_order(spark, store, jou
 
 @pytest.mark.parametrize("payloads", [[], ["not json"]])
 def test_an_input_without_json_is_empty(spark, store, journal, model_dir, payloads):
-    with pytest.raises(EmptyInput):
-        predict.predict_from_lists(make_entries(spark, "in", payloads), store, "out", journal, model_dir, in_key="in")
-    assert events_of(journal)[-1] == ("predict", "0", {"error": "empty_input", "in_key": "in"})
+    entries = make_entries(spark, "in", payloads)
+    for _ in range(2):
+        with pytest.raises(EmptyInput):
+            predict.predict_from_lists(entries, store, "out", journal, model_dir, in_key="in", write_id="one run")
+    assert events_of(journal)[len(payloads) :] == [("predict", "0", {"error": "empty_input", "in_key": "in"})]
+    assert journal.quarantine("list_items").read().count() == len(payloads)
 
 
 def test_json_without_a_valid_item_scores_no_rows(spark, store, journal, model_dir):
@@ -71,6 +74,22 @@ def test_a_stopped_run_is_finished_and_a_further_one_adds_nothing(spark, journal
     assert journal.quarantine("list_items").read().count() == 7
 
 
+def test_a_list_that_was_flushed_and_reloaded_is_scored_anew(spark, journal, model_dir, tmp_path):
+    job, before = predict.ResumablePrediction(spark, str(tmp_path / "out"), "out", journal, model_dir), stages_of(spark)
+    for load in ("old", "new"):
+        job.run(make_entries(spark, "in", [{"id": f"{load}{i}", "text": "win"} for i in range(2)]), portions=1)
+    assert [json.loads(payload)["id"] for payload in payloads_of(job.output, "out")] == ["old0", "old1", "new0", "new1"]
+    assert stages_of(spark) == before
+
+
+def test_white_space_is_collapsed_on_request(spark, model, store, journal, tmp_path):
+    save_model(spark, model.with_recipe(collapse_whitespace=False), model_dir := str(tmp_path / "model"))
+    entries = make_entries(spark, "in", [{"id": "1", "text": "lunch    report"}])
+    for collapse in (False, True):
+        predict.predict_from_lists(entries, store, "out", journal, model_dir, collapse_whitespace=collapse)
+    assert [json.loads(payload)["pred"] for payload in payloads_of(store, "out")] == [1, 0]
+
+
 def test_scoring_a_dataset_replaces_the_table_and_quarantines_null_texts(table, model, journal, tmp_path):
     for rows in ([("older", "win")], [("1", "win"), (None, "lunch"), ("3", None)]):
         dataset = from_table(table("id string, text string", rows))
