@@ -1,7 +1,6 @@
 """Fitting, selecting, saving and bundling models."""
 
 from contextlib import suppress
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftline.errors import EmptyInput, NotEnoughRows
 from siftline.functions.numeric import sigmoid
-from siftline.jobs import cycle, selection, train
-from siftline.jobs.pack import pack_folders
+from siftline.jobs import cycle, predict, selection, train
+from siftline.jobs.pack import DEFAULT_BUNDLE, pack_folders, pack_model, unpack_model
 from siftline.jobs.train_per_list import train_each_list
 from siftline.model import STANDARD, WIDE, Model, Recipe
 from siftline.operators import fitting, splits
 from siftline.operators.features import vectorize
-from siftline.operators.items import labeled_items, valid_items
+from siftline.operators.items import PREDICTION_FIELDS, labeled_items, unpack, valid_items
 from siftline.operators.metrics import METRICS
 from siftline.operators.scoring import score_vectors, score_with_pipeline, with_margins
 from siftline.operators.status_reports import with_fields
 from siftline.plans import inputs
 from siftline.sources import datasets
 from siftline.sources.lists import ListStore
-from siftline.sources.models import ModelRegistry, load_model, save_model
-from siftline.sources.scratch import scratch_folder, stage_counting
+from siftline.sources.models import ModelRegistry, load_model, save_model, scorer_of
+from siftline.sources.scratch import frees_scratch, scratch_folder, stage_counting
 from siftline.sources.tables import empty_table, read_table, read_text_table, small_table, table_path
 
 INTERCEPT_BUCKET = -1
@@ -74,6 +73,7 @@ def train_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_vectors(training.vectors, load_model(spark, model_dir)).select(nothing.columns)
 
 
+@frees_scratch
 def logged_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all lists, and read the run's report back from the status log: its figures, or why it stopped."""
     folder, journal = inputs.workspace(spark)
@@ -84,6 +84,7 @@ def logged_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("ok = '1' AS ok", "error", "coalesce(rows_total, rows) AS rows_total", *figures)
 
 
+@frees_scratch
 def train_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the wide model straight from the messages' Parquet files, and report on its test set."""
     folder, journal = inputs.workspace(spark)
@@ -92,6 +93,7 @@ def train_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_report(spark, training)
 
 
+@frees_scratch
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the wide model on all uploaded files that have labels, and report on its test set."""
     folder, journal = inputs.workspace(spark)
@@ -118,12 +120,36 @@ def load_train_predict_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(nothing.columns)
 
 
+@frees_scratch
+def train_ship_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the messages, ship the model as a bundle, and score the lists with the unpacked bundle alone.
+
+    Each prediction comes with ``prob_fitted``, from the model as it was before it was saved.
+    """
+    folder, journal = inputs.workspace(spark)
+    path, model_dir = table_path(data_dir, "messages"), f"{folder}/{inputs.SERVING_MODEL}"
+    fitted = train.train_from_files(spark, path, "parquet", journal, model_dir, inputs.MESSAGE_COLUMNS).model
+    bundle = pack_model(spark, model_dir, f"{folder}/{DEFAULT_BUNDLE}")
+    shipped = unpack_model(spark, bundle.path, f"{folder}/shipped")
+
+    entries, output = inputs.list_entries(spark, data_dir), ListStore(spark, f"{folder}/lists")
+    predicted = predict.predict_from_lists(
+        entries, output, inputs.OUTPUT_LIST, journal, shipped, collapse_whitespace=True
+    )
+    scores = unpack(predicted.entries, PREDICTION_FIELDS).selectExpr(
+        "source_key AS list_key", "source_pos AS pos", "id", "pred", "prob"
+    )
+    as_fitted = scorer_of(fitted, collapse_whitespace=True)(valid_items(entries))
+    return scores.join(as_fitted.selectExpr("list_key", "pos", "prob AS prob_fitted"), ["list_key", "pos"])
+
+
 def pack_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle every stored model folder as a zip archive, and list the archives' members."""
     manifest = pack_folders(read_table(spark, data_dir, "model_files"), scratch_folder(spark, "bundles"))
     return manifest.drop("archive")
 
 
+@frees_scratch
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model over an older one, and score every message with it before and after loading."""
     model_dir = _new_model_dir(spark)
@@ -137,17 +163,19 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "is_spam", *(sigmoid(name).alias(f"prob_{name}") for name in models))
 
 
+@frees_scratch
 def spark_ml_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the lists, save in Spark ML's own format, and score every valid item with Spark ML alone."""
+    """Train on the lists, and score every valid item with the saved folder and Spark ML alone."""
     folder, journal = inputs.workspace(spark)
     entries, model_dir = inputs.list_entries(spark, data_dir), f"{folder}/{inputs.SERVING_MODEL}"
     try:
-        train.train_from_lists(entries, journal, model_dir, replace(train.FOR_LISTS, spark_ml=True))
+        train.train_from_lists(entries, journal, model_dir)
     except NotEnoughRows:
         return empty_table(spark, "list_key string, pos bigint, id string, pred int, prob double")
     return score_with_pipeline(valid_items(entries), PipelineModel.load(model_dir))
 
 
+@frees_scratch
 def ridge_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the labelled messages to convergence under a ridge penalty, and export the saved coefficients."""
     vectors = _message_vectors(spark, data_dir, RIDGE)
@@ -158,6 +186,7 @@ def ridge_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_bucket(spark, model, idf=(model.idf, None), coef=(model.coef, model.intercept))
 
 
+@frees_scratch
 def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the serving model on the labelled messages, staying near its weights, and save it as a new one."""
     old = inputs.serving_model(spark, data_dir)
@@ -169,6 +198,7 @@ def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_bucket(spark, new, old_coef=(old.coef, old.intercept), coef=(new.coef, new.intercept))
 
 
+@frees_scratch
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean loss on the labelled messages before the first iteration of a fit and after each."""
     history = []

@@ -1,13 +1,16 @@
 """The queries whose rows depend on a fit or the clock: exact row sets, and accuracy on held-out rows."""
 
 import math
+import zipfile
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from itertools import groupby
 
 import numpy as np
 import pytest
 
 from siftline.errors import NotEnoughRows
+from siftline.plans import inputs
 from siftline.plans.ingest.queries import csv_dataset_rows
 from siftline.plans.lists.queries import split_counts_per_list
 from siftline.plans.scoring.queries import predict_from_lists
@@ -15,7 +18,7 @@ from siftline.plans.sql_text import equivalent_sql
 from siftline.plans.streams.queries import stream_online_training, stream_retrain_and_swap
 from siftline.plans.training import queries
 from tests import brute_force, odd_rows
-from tests.helpers import assert_same_rows, rows_of, run_sql, stored_rows, write_tables
+from tests.helpers import assert_same_rows, events_of, rows_of, run_sql, stored_rows, write_tables
 
 APRIL = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -120,10 +123,23 @@ def test_load_train_predict_cycle(spark, tables):
     assert brute_force.auc(labels, probs) >= 0.7
 
 
-def test_the_cycle_predicts_exactly_the_kept_records_of_unlabelled_files(spark, odd_tables):
+def test_the_cycle_runs_in_order_and_predicts_the_kept_records(spark, odd_tables, journal, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "workspace", lambda _: (str(tmp_path), journal))
     found = queries.load_train_predict_cycle(spark, odd_tables).select("upload_id", "record_no", "id")
     kept = {3: ["1", "2", "3"], 5: ["1"], 7: ["1", "1"], 1 << 45: ["2147483648", "1"]}
     assert_same_rows(found, [(upload, *record) for upload, ids in kept.items() for record in enumerate(ids, 1)])
+    steps = [stage for stage, _ in groupby(stage for stage, _, _ in events_of(journal))]
+    assert steps == ["push", "train", "push", "predict"]
+    with zipfile.ZipFile(tmp_path / "dist" / "model.zip") as bundle:
+        assert {"spam_clf/metadata.json", "spam_clf/metadata/part-00000"} < set(bundle.namelist())
+
+
+def test_train_ship_predict(spark, tables):
+    rows, items = sorted(queries.train_ship_predict(spark, tables).collect()), list_items(tables)
+    assert [row[:3] for row in rows] == sorted((*key, item[0]) for key, item in items.items())
+    assert all(abs(row.prob - row.prob_fitted) <= 1e-9 and row.pred == (row.prob > 0.5) for row in rows)
+    labelled = [(items[row[:2]][2], row.prob) for row in rows if items[row[:2]][2] is not None]
+    assert brute_force.auc(*zip(*labelled)) >= 0.8
 
 
 def test_model_save_reload(spark, odd_tables):
@@ -190,6 +206,12 @@ def test_train_per_list(spark, odd_tables):
             assert set(report[3:]) == {None}
 
 
+def test_long_lists_get_accurate_models_of_their_own(spark, tables):
+    longest = queries.train_per_list(spark, tables).orderBy("rows_total", ascending=False).first()
+    assert longest.rows_test == pytest.approx(longest.rows_total / 5, rel=0.2)
+    assert all(0.8 <= longest[metric] == round(longest[metric], 4) for metric in ("auc", "f1", "accuracy"))
+
+
 def test_monthly_backtest(spark, tables):
     months, dates = defaultdict(list), [time.date() for time in times_received(tables)]
     for row in queries.monthly_backtest(spark, tables).collect():
@@ -198,7 +220,7 @@ def test_monthly_backtest(spark, tables):
     for (month, rows_train), rows in months.items():
         assert rows_train == sum(date < month for date in dates)
         assert len(rows) == sum(date.replace(day=1) == month for date in dates)
-    assert auc_of(row for rows in months.values() for row in rows) >= 0.75
+        assert rows_train < 500 or auc_of(rows) >= 0.75
 
 
 def test_retrain_and_promote(spark, tables):
@@ -214,7 +236,10 @@ def test_classify_unlabeled_documents(spark, odd_tables):
     expected = [(doc_id, label_of.get(doc_id)) for doc_id, text in odd_rows.TABLES["documents"] if text is not None]
     assert sorted(row[:2] for row in rows) == expected
     assert all((row.is_test is None) == (row.label is None) for row in rows)
-    assert auc_of(rows) >= 0.8
+
+
+def test_documents_are_classified_well_where_their_labels_were_held_out(spark, sample_tables):
+    assert auc_of(queries.classify_unlabeled_documents(spark, sample_tables).where("is_test").collect()) >= 0.7
 
 
 def test_stream_online_training(spark, tables):
@@ -255,7 +280,9 @@ def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.train_from_parquet, queries.train_from_csv, queries.parameter_search])
+@pytest.mark.parametrize(
+    "query", [queries.train_from_parquet, queries.train_from_csv, queries.parameter_search, queries.train_ship_predict]
+)
 def test_training_on_empty_files_fails(spark, empty_tables, query):
     with pytest.raises(NotEnoughRows):
         query(spark, empty_tables)
