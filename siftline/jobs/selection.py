@@ -19,7 +19,7 @@ from siftline.operators.metrics import evaluate
 from siftline.operators.scoring import per_model, score_vectors, with_margin, with_verdict
 from siftline.sources.journal import Journal
 from siftline.sources.models import save_model
-from siftline.sources.scratch import stage, stage_counting
+from siftline.sources.scratch import frees_scratch, stage, stage_counting
 
 
 def _score_parts(vectors: DataFrame, parts: Sequence[tuple[DataFrame, Model]]) -> DataFrame:
@@ -63,7 +63,7 @@ def backtest_by_month(rows: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     A month is left out unless the earlier rows are at least ten and hold both labels.
     """
     dated = rows.where("received_at IS NOT NULL").withColumn("month_start", utc_month("received_at"))
-    vectors = stage(vectorize(dated, recipe))
+    vectors = stage(vectorize(dated, recipe), partition_by="month_start")
     months = vectors.groupBy("month_start").agg(F.count("*"), F.sum("label"))
     sizes, earlier, earlier_spam = {}, 0, 0
     for month, n_rows, n_spam in sorted(months.collect()):
@@ -79,6 +79,7 @@ def backtest_by_month(rows: DataFrame, recipe: Recipe = STANDARD) -> DataFrame:
     return _score_parts(with_size(vectors, 0), parts)
 
 
+@frees_scratch
 def search_recipes(rows: DataFrame, recipes: Sequence[Recipe], model_dir: str) -> list[dict]:
     """Fit every recipe on the rows that are not ``is_test``, save the best model, and return one result per recipe.
 
@@ -105,6 +106,7 @@ def search_recipes(rows: DataFrame, recipes: Sequence[Recipe], model_dir: str) -
     return [{**vars(recipe), **n, **metrics[name], "chosen": name == best} for name, recipe in candidates.items()]
 
 
+@frees_scratch
 def challenge(rows: DataFrame, incumbent: Model, serving_dir: str, journal: Journal, max_iter: int = 50) -> dict:
     """Fit a model of the incumbent's width on the rows that are not ``is_test``, and serve the better one.
 

@@ -11,6 +11,7 @@ from siftline.functions.strict_json import as_integer, as_number, as_string, obj
 from siftline.functions.utc import MICROS_PER_MINUTE, utc_date, utc_floor
 from siftline.operators.fence import computed_once
 from siftline.operators.ordered import Running, window_sql, with_running
+from siftline.sources.scratch import stage
 
 _READERS = {
     as_string: ("key", "in_key", "out_key", "model_dir", "error"),
@@ -18,15 +19,14 @@ _READERS = {
     as_number: ("train_time_sec", "predict_time_sec"),
 }
 _FIELDS = {name: read(f"_message.{name}") for read, names in _READERS.items() for name in names}
-_METRICS = {
-    name: as_number(f"try_variant_get(_message.metrics, '$.{name}')") for name in ("auc", "f1", "accuracy")
-}
+_METRICS = {name: as_number(f"_message.metrics.{name}") for name in ("auc", "f1", "accuracy")}
+_METRICS_FIELD = f"metrics struct<{', '.join(f'{name} variant' for name in _METRICS)}>"
 
 
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
     """Replace ``msg`` by the named fields of it, or of its ``metrics``."""
-    top_level = dict.fromkeys("metrics" if name in _METRICS else name for name in names)
-    parsed = parse_object("msg", ", ".join(f"{name} variant" for name in top_level))
+    top_level = dict.fromkeys(_METRICS_FIELD if name in _METRICS else f"{name} variant" for name in names)
+    parsed = parse_object("msg", ", ".join(top_level))
     read = (
         events.selectExpr("*", f"{parsed} AS _parsed")
         .selectExpr("* EXCEPT (msg, _parsed)", f"{object_of('_parsed', 'msg')} AS _message")
@@ -60,7 +60,7 @@ def daily_summary(events: DataFrame) -> DataFrame:
         return f"max(seconds) FILTER (WHERE faster <= {rank})"
 
     return (
-        with_running(times, keys, "position", [timed], tie_break=["seconds"])
+        with_running(stage(times), keys, "position", [timed], tie_break=["seconds"])
         .groupBy(*keys)
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_ok", "n_failed", "rows_done")),
@@ -74,7 +74,7 @@ def _with_earlier_of_model(events: DataFrame, **values: str) -> DataFrame:
     """Add the greatest of each value over the earlier events with the same non-null ``model_dir``."""
     grouped = events.selectExpr("*", "coalesce(model_dir, '') AS _model", "model_dir IS NULL AS _unnamed")
     running = [Running("max", f"if(_unnamed, NULL, {value})", name) for name, value in values.items()]
-    return with_running(grouped, ["_model", "_unnamed"], "entry_id", running)
+    return with_running(stage(grouped), ["_model", "_unnamed"], "entry_id", running)
 
 
 def training_history(events: DataFrame) -> DataFrame:

@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from siftline.functions.utc import utc_month
 from siftline.operators import monitoring, status_reports
 from siftline.sources.current import CurrentPredictions
-from siftline.sources.scratch import scratch_folder
+from siftline.sources.scratch import frees_scratch, scratch_folder, stage
 from siftline.sources.tables import read_table
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
+@frees_scratch
 def latest_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the output lists, one UTC month at a time, into a table of each id's current prediction."""
-    predictions = read_table(spark, data_dir, "predictions")
-    table = CurrentPredictions(spark, scratch_folder(spark, "latest"))
-    months = predictions.groupBy(utc_month("ts")).agg(F.expr("unix_micros(min(ts))"), F.expr("unix_micros(max(ts))"))
-    for month, first, last in sorted(months.collect()):
-        portion = predictions.where(f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-        table.merge_predictions(portion, f"month {month}")
+    dated = read_table(spark, data_dir, "predictions").withColumn("month", utc_month("ts"))
+    by_month, table = stage(dated, partition_by="month"), CurrentPredictions(spark, scratch_folder(spark, "latest"))
+    for (month,) in sorted(by_month.select("month").distinct().collect()):
+        table.merge_predictions(by_month.where(F.col("month") == month), f"month {month}")
     return table.read()
 
 

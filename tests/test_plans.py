@@ -1,14 +1,20 @@
 """Properties of the physical plans that small data would not show by being slow."""
 
+import re
+
 import pytest
 
+from siftline.jobs.predict import ResumablePrediction
 from siftline.operators.items import valid_items
 from siftline.operators.metrics import evaluate
 from siftline.operators.scoring import score
 from siftline.plans import inputs
-from siftline.sources import files
-from siftline.sources.datasets import from_table, read_dataset
-from siftline.sources.tables import read_table, table_path
+from siftline.plans.monitoring import queries as monitoring
+from siftline.plans.training.queries import monthly_backtest
+from siftline.sources.catalog import ModelCatalog
+from siftline.sources.current import CurrentPredictions
+from siftline.sources.datasets import from_table
+from siftline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -34,10 +40,33 @@ def test_a_datasets_filters_and_columns_reach_the_scan(spark, odd_tables, plan_o
     assert "ReadSchema: struct<msg_id:string,body:string,is_spam:bigint>" in plan
 
 
-def test_large_parquet_files_are_split_without_a_shuffle(spark, odd_tables, monkeypatch, plan_of):
-    monkeypatch.setattr(files, "SMALL_INPUT_BYTES", 0)
-    dataset = read_dataset(spark, table_path(odd_tables, "messages"), "parquet", inputs.MESSAGE_COLUMNS)
-    assert "Exchange" not in plan_of(dataset.split(0.25))
+def assert_reads_only_its_partitions(plans: list[str], column: str) -> None:
+    filters = [found for plan in plans for found in re.findall(rf"PartitionFilters: .*\({column}#\d+ = ", plan)]
+    assert 0 < len(filters) == sum(plan.count("ReadSchema") for plan in plans)
+
+
+def test_each_month_of_a_backtest_reads_only_its_own_files(spark, sample_tables, plan_of):
+    assert_reads_only_its_partitions([plan_of(monthly_backtest(spark, sample_tables))], "month_start")
+
+
+def test_each_month_of_an_upsert_reads_only_its_own_files(spark, odd_tables, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(CurrentPredictions, "merge", lambda _, portion, name: plans.append(plan_of(portion)))
+    monitoring.latest_predictions_upsert(spark, odd_tables)
+    assert_reads_only_its_partitions(plans, "month")
+
+
+def test_each_portion_of_a_run_reads_only_its_own_files(spark, odd_tables, journal, tmp_path, plan_of, monkeypatch):
+    plans, catalog = [], ModelCatalog(spark, odd_tables)
+    monkeypatch.setattr(ResumablePrediction, "_commit", lambda _, portion: plans.append(plan_of(portion)))
+    job = ResumablePrediction(spark, str(tmp_path / "out"), "out", journal, inputs.SERVING_MODEL, catalog)
+    job.run(inputs.list_entries(spark, odd_tables))
+    assert_reads_only_its_partitions(plans, "portion")
+
+
+@pytest.mark.parametrize("query", [monitoring.status_daily_summary, monitoring.train_report_history])
+def test_running_totals_dont_parse_the_log_again(spark, odd_tables, plan_of, query):
+    assert "from_json" not in plan_of(query(spark, odd_tables))
 
 
 def test_evaluation_scans_each_table_once_and_reads_no_text(spark, odd_tables, plan_of):

@@ -20,13 +20,10 @@ def test_query_matches_its_sql(spark, request, query, tables):
     assert_matches_sql(query(spark, data_dir), query, data_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["list_lengths_after_push", "score_backlog", "evaluation_report", "roc_pr_curve", "worst_errors"]
-)
-def test_the_plans_for_large_data_give_the_same_rows(spark, odd_tables, many_tasks, monkeypatch, name):
+@pytest.mark.parametrize("query", STATED)
+def test_the_plans_for_large_data_give_the_same_rows(spark, odd_tables, many_tasks, monkeypatch, query):
     monkeypatch.setattr(files, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "hot_keys", partial(skew.hot_keys, min_rows=1))
     monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 64)
-    query = named_queries()[name]
     assert_matches_sql(query(spark, odd_tables), query, odd_tables)
