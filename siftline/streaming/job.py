@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siftline.session import configured, is_local, shuffle_partitions
-from siftline.sources.scratch import cached
+from siftline.sources.scratch import cached, frees_scratch
 
 # State that must outlast any delay grows with the stream, so it is kept on disk instead of the heap.
 STATE_SETTINGS = {
@@ -57,6 +57,7 @@ class StreamJob(ABC):
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Give each micro-batch, computed once, to ``handle`` with the id under which to write its outputs."""
 
+    @frees_scratch
     def run(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State is committed by reading the whole batch, even if its outputs are already written.

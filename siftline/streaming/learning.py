@@ -1,18 +1,21 @@
 """Learning from streams, and scoring with whatever was learnt last."""
 
+from typing import Self
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from siftline.model import Model, Recipe
 from siftline.operators.features import vectorize
-from siftline.operators.fitting import absorb_documents, fit_near, fit_ridge, label_counts
+from siftline.operators.fitting import absorb_documents, fit_near, fit_ridge
 from siftline.operators.items import labeled_items, valid_items
 from siftline.operators.scoring import score
 from siftline.operators.splits import MIN_TRAINING_ROWS
-from siftline.sources.batches import AppendTable
+from siftline.sources.batches import AppendTable, MergeTable
 from siftline.sources.models import ModelRegistry
-from siftline.sources.scratch import cached
 from siftline.streaming.job import StreamJob, for_each_batch
 from siftline.streaming.topic import OFFSET, TopicJob
 
@@ -56,10 +59,10 @@ class OnlineTrainer(StreamJob):
 
 
 class Retrainer(StreamJob):
-    """Collects the labelled items of a stream of list entries, and refits on all of them now and then.
+    """Collects the labelled items of a stream of list entries, and refits on all of them periodically.
 
-    A new model is published whenever the collection has grown by the factor ``growth``, so that all the
-    fits together cost a fixed multiple of the last one.
+    The period is the ``interval`` that the job is started with: every batch that brings labelled items ends in a
+    new model. ``catch_up`` fits once, after the whole backlog. Texts are hashed once, as they arrive.
     """
 
     def __init__(
@@ -69,29 +72,45 @@ class Retrainer(StreamJob):
         registry: ModelRegistry,
         model_dir: str,
         recipe: Recipe = Recipe(penalty=PENALTY),
-        growth: float = 1.25,
     ):
         super().__init__(spark, folder)
-        self.registry, self.model_dir, self.recipe, self.growth = registry, model_dir, recipe, growth
-        self.examples = AppendTable(spark, f"{folder}/examples", "text string, label int")
+        self.registry, self.model_dir, self.recipe = registry, model_dir, recipe
+        vectors = StructType().add("label", "integer").add("tf", VectorUDT())
+        self.examples = AppendTable(spark, f"{folder}/examples", vectors)
+        self._counts = MergeTable(spark, f"{folder}/counts", "label int, n bigint", ["label"], {"n": "sum(n)"})
+        self._catching_up = False
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        return for_each_batch(labeled_items(entries).select("text", "label"), self._collect)
-
-    def _collect(self, batch: DataFrame, batch_id: str) -> None:
-        self.examples.append(batch, batch_id)
-        examples = self.examples.read()
-        counts = label_counts(examples)
-        _, serving = self.registry.latest(self.model_dir) or (None, Model.untrained(self.recipe))
-        if all(counts) and sum(counts) >= max(MIN_TRAINING_ROWS, self.growth * serving.num_docs):
-            with cached(vectorize(examples, self.recipe)) as vectors:
-                self.registry.publish(fit_ridge(vectors, self.recipe), self.model_dir, f"{self.folder} {batch_id}")
+        return for_each_batch(vectorize(labeled_items(entries).select("text", "label"), self.recipe), self._collect)
+
+    def catch_up(self, entries: DataFrame) -> Self:
+        self._catching_up = True
+        try:
+            super().catch_up(entries)
+        finally:
+            self._catching_up = False
+        self._refit()
+        return self
+
+    def _collect(self, vectors: DataFrame, batch_id: str) -> None:
+        self.examples.append(vectors, batch_id)
+        self._counts.merge(vectors.selectExpr("label", "1L AS n"), batch_id)
+        if not self._catching_up:
+            self._refit()
+
+    def _refit(self) -> None:
+        """Publish a model of all items so far, unless there is one, or they are too few or all of one class."""
+        counts = dict(self._counts.read().collect())
+        write_id = f"{self.folder} {sum(counts.values())} items"
+        if len(counts) == 2 and sum(counts.values()) >= MIN_TRAINING_ROWS and not self.registry.has(write_id):
+            self.registry.publish(fit_ridge(self.examples.read(), self.recipe), self.model_dir, write_id)
 
 
 class SwappingScorer(TopicJob):
     """Scores a topic with the latest model in a registry, which it looks up anew for every batch.
 
-    Each prediction names its ``model_version``; records read before the first model have no scores.
+    Each prediction names its ``model_version``. Records that are read before the first model are held in
+    ``waiting``, and scored with the first batch or ``catch_up`` after it appears.
     """
 
     def __init__(
@@ -99,6 +118,7 @@ class SwappingScorer(TopicJob):
     ):
         super().__init__(spark, folder, forget_after)
         self.registry, self.model_dir = registry, model_dir
+        self.waiting = AppendTable(spark, f"{folder}/waiting", "shard int, seq bigint, id string, text string")
         self.predictions = AppendTable(
             spark,
             f"{folder}/predictions",
@@ -106,12 +126,28 @@ class SwappingScorer(TopicJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return for_each_batch(valid_items(self.first_arrivals(records)), self._score)
+        return for_each_batch(self.first_arrivals(valid_items(records).select(*OFFSET, "id", "text")), self._handle)
+
+    def catch_up(self, records: DataFrame) -> Self:
+        super().catch_up(records)
+        if latest := self.registry.latest(self.model_dir):
+            self._score_waiting(*latest)
+        return self
 
-    def _score(self, items: DataFrame, write_id: str) -> None:
-        predictions = items.select(*OFFSET, "id")
+    def _handle(self, items: DataFrame, write_id: str) -> None:
         if latest := self.registry.latest(self.model_dir):
-            version, model = latest
-            provenance = F.expr(f"{version}L AS model_version"), F.expr(f"{model.num_docs}L AS rows_train")
-            predictions = score(items, model).select(*OFFSET, "id", *provenance, "pred", "prob")
-        self.predictions.append(predictions, write_id)
+            self._score_waiting(*latest)
+            # A batch that is run again may have been put aside the first time.
+            if not self.waiting.folder.has(write_id):
+                self._score(items, write_id, *latest)
+        else:
+            self.waiting.append(items, write_id)
+
+    def _score_waiting(self, version: int, model: Model) -> None:
+        """Nothing is put aside once there is a model, so this is a single write."""
+        if self.waiting.folder.current() and not self.predictions.folder.has("waiting"):
+            self._score(self.waiting.read(), "waiting", version, model)
+
+    def _score(self, items: DataFrame, write_id: str, version: int, model: Model) -> None:
+        provenance = F.expr(f"{version}L AS model_version"), F.expr(f"{model.num_docs}L AS rows_train")
+        self.predictions.append(score(items, model).select(*OFFSET, "id", *provenance, "pred", "prob"), write_id)

@@ -54,10 +54,14 @@ class RunningAccuracy(StreamJob):
     An id's label is the greatest it is ever given, so a pair may first count as wanted and later as spam.
     To make that an append-only join, labels become two facts, each stated once per id. The first label
     of any kind adds the id's pairs as wanted; the first spam label moves them from wanted to spam.
+
+    One id's predictions are spread over so many ``salts`` of the join's state, and each fact goes to all of
+    them. The number can't change once the job has run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
         super().__init__(spark, folder)
+        self.salts = salts
         counts = ("n_pairs", *OUTCOMES)
         self._days = MergeTable(
             spark,
@@ -71,8 +75,10 @@ class RunningAccuracy(StreamJob):
         dated = predictions.where(IS_PROBABILITY).select("id", "out_key", utc_date("ts").alias("score_date"), "pred")
         facts = labels.where("id IS NOT NULL").selectExpr("id", "explode(sequence(0, label)) AS fact")
         new_facts = drop_nearby_repeats(facts, facts.columns).dropDuplicates()
-        pairs = count_nearby_copies(dated).join(new_facts, "id")
-        return for_each_batch(pairs.drop("id"), self._count)
+        one_salt = f"pmod(hash(out_key, score_date, pred, spark_partition_id()), {self.salts}) AS salt"
+        salted_facts = new_facts.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
+        pairs = count_nearby_copies(dated).selectExpr("*", one_salt).join(salted_facts, ["id", "salt"])
+        return for_each_batch(pairs.drop("id", "salt"), self._count)
 
     def _count(self, pairs: DataFrame, write_id: str) -> None:
         changes = pairs.selectExpr("*", "stack(2, 0, if(fact = 0, n, -n), 1, fact * n) AS (label, change)")

@@ -35,8 +35,8 @@ class TopicJob(StreamJob):
     """A job that remembers what it has seen, so as to handle it once.
 
     By default it remembers for good: a repeat is recognised however late it comes, at the price of state
-    that grows by one key per record. With ``forget_after``, such as "7 days", the state is bounded, and
-    a record whose ``arrived_at`` lies that far behind the newest is taken for a repeat.
+    that grows by one key per record. With ``forget_after``, such as "7 days", a key is forgotten that long
+    after it was read, and a still later repeat passes as new. No record is ever dropped for being late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
@@ -45,14 +45,18 @@ class TopicJob(StreamJob):
 
     def first_arrivals(self, records: DataFrame, key: Sequence[str] = OFFSET) -> DataFrame:
         """The first row of each key. Only the keys are kept as state."""
-        thinned = drop_nearby_repeats(records, key)
         if self.forget_after is None:
-            return thinned.dropDuplicates(list(key))
-        return thinned.withWatermark("arrived_at", self.forget_after).dropDuplicatesWithinWatermark(list(key))
+            return records.dropDuplicates(list(key))
+        # The watermark follows the time of reading, which no record can lag behind.
+        timed = records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", self.forget_after)
+        return timed.dropDuplicatesWithinWatermark(list(key)).drop("_read_at")
 
 
 class Scorer(TopicJob):
-    """Scores every valid record and appends ``{shard, seq, id, pred, prob, ts}`` to a folder of JSON lines."""
+    """Scores every valid record and appends ``{shard, seq, id, pred, prob, ts}`` to a folder of JSON lines.
+
+    Records are scored where they are read, so that only their scores are shuffled to find the repeats.
+    """
 
     SCHEMA = "shard int, seq bigint, id string, pred int, prob double, ts string"
 
@@ -62,8 +66,8 @@ class Scorer(TopicJob):
         self.output = f"{folder}/predictions"
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        scored = score(valid_items(self.first_arrivals(records)), self.model)
-        items = scored.select(*OFFSET, "id", "pred", "prob", utc_text("current_timestamp()").alias("ts"))
+        scores = self.first_arrivals(score(valid_items(records), self.model).select(*OFFSET, "id", "pred", "prob"))
+        items = scores.withColumn("ts", utc_text("current_timestamp()"))
         return items.writeStream.format("json").option("path", self.output)
 
     def predictions(self) -> DataFrame:
@@ -91,7 +95,8 @@ class Screener(TopicJob):
 class Deduplicator(TopicJob):
     """Passes on each message, a combination of id, text and time of sending, once.
 
-    The state holds a 32-byte digest per message, not its text.
+    The state holds a 32-byte digest per message, not its text. A sender may retry one message without end, so
+    repeats are thinned by their digests before the shuffle.
     """
 
     SCHEMA = "id string, sent_at timestamp, text string"
@@ -102,9 +107,9 @@ class Deduplicator(TopicJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         digest = "unhex(sha2(to_json(struct(id, unix_micros(sent_at) AS sent, text)), 256)) AS digest"
-        messages = valid_items(records).selectExpr("id", "sent_at", "text", "arrived_at", digest)
-        firsts = self.first_arrivals(messages, ["digest"]).select("id", "sent_at", "text")
-        return firsts.writeStream.format("parquet").option("path", self.output)
+        messages = valid_items(records).selectExpr("id", "sent_at", "text", digest)
+        firsts = self.first_arrivals(drop_nearby_repeats(messages, ["digest"]), ["digest"])
+        return firsts.select("id", "sent_at", "text").writeStream.format("parquet").option("path", self.output)
 
     def messages(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.output)
@@ -168,9 +173,9 @@ class SpamRate(TopicJob):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         is_late = f"unix_micros(arrived_at) - unix_micros(sent_at) > {self.max_delay_minutes * MICROS_PER_MINUTE}"
         reason = f"CASE WHEN sent_at IS NULL THEN 'undated' WHEN {is_late} THEN 'late' END AS reason"
-        scored = score(valid_items(self.first_arrivals(records)), self.model)
+        scored = score(valid_items(records), self.model)
         judged = scored.selectExpr(*OFFSET, "arrived_at", "sent_at", "id", "z > 0 AS is_spam", reason)
-        return for_each_batch(judged, self._count)
+        return for_each_batch(self.first_arrivals(judged), self._count)
 
     def _count(self, batch: DataFrame, write_id: str) -> None:
         self.set_aside.append(batch.where("reason IS NOT NULL"), write_id)
@@ -196,8 +201,8 @@ class RolloverScorer(TopicJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        items = valid_items(self.first_arrivals(records)).withColumn("arrived", F.unix_micros("arrived_at"))
-        return for_each_batch(items.select(*OFFSET, "id", "text", "arrived"), self._score)
+        items = valid_items(records).selectExpr(*OFFSET, "id", "text", "unix_micros(arrived_at) AS arrived")
+        return for_each_batch(self.first_arrivals(items), self._score)
 
     def _score(self, items: DataFrame, write_id: str) -> None:
         catalog = ModelCatalog(self.spark, self.catalog_dir)

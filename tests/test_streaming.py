@@ -2,14 +2,15 @@
 
 import json
 import os
-from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from siftline.plans import inputs
 from siftline.plans.streams import queries
-from siftline.sources import files, tables
+from siftline.sources import tables
+from siftline.sources.batches import BatchFolder
 from siftline.sources.models import ModelRegistry
 from siftline.sources.tables import stream_table, table_path
 from siftline.streaming import learning, monitors, topic
@@ -20,7 +21,7 @@ from tests.odd_rows import at
 
 
 class Feed:
-    """Tables that grow by deliveries, and a way to make a job die right after its next commit."""
+    """Tables that grow by deliveries, and ways to make a job die."""
 
     def __init__(self, spark, folder, monkeypatch):
         self.spark, self.folder, self.monkeypatch, self.deliveries = spark, str(folder), monkeypatch, 0
@@ -31,16 +32,32 @@ class Feed:
         return stream_table(self.spark, self.folder, name)
 
     def run_dying_once(self, job, *streams) -> None:
-        commit = files.touch
+        """The job dies in the middle of a batch, and then once more has to repeat a batch that it had finished.
 
-        def commit_and_die(*arguments):
-            commit(*arguments)
+        It dies right after its first commit to a table, or, if it writes through Spark's file sink, while it reads.
+        """
+        commit, (last_file,) = BatchFolder.commit, Path(self.folder).glob(f"*/{self.deliveries}.parquet")
+        content, has_file_sink = last_file.read_bytes(), hasattr(job, "output")
+
+        def commit_and_die(*arguments, **options):
+            commit(*arguments, **options)
             raise OSError("lost the cluster")
 
-        with self.monkeypatch.context() as patch, suppress(StreamingQueryException):
-            patch.setattr(files, "touch", commit_and_die)
-            job.catch_up(*streams)
+        if has_file_sink:
+            last_file.write_bytes(bytes(len(content)))
+        with self.monkeypatch.context() as patch:
+            patch.setattr(BatchFolder, "commit", commit_and_die)
+            cause = "FAILED_READ_FILE" if has_file_sink else "lost the cluster"
+            with pytest.raises(StreamingQueryException, match=cause):
+                job.catch_up(*streams)
+        last_file.write_bytes(content)
+        job.catch_up(*streams)
+
+        finished = max(Path(job.folder, "checkpoint", "commits").glob("[0-9]*"))
+        for marker in (finished, finished.with_name(f".{finished.name}.crc")):
+            marker.unlink(missing_ok=True)
         job.catch_up(*streams)
+        assert finished.exists()
 
     def run(self, job, name: str = "topic_records"):
         """Every other row first, so that older rows and repeats follow in a later run."""
@@ -77,7 +94,7 @@ def test_a_backlog_is_taken_in_bounded_batches_and_no_file_is_too_old(spark, fee
     job, records = topic.Screener(spark, folder), odd_rows.TOPIC_RECORDS
     feed.deliver("topic_records", records[0::3])
     job.catch_up(feed.deliver("topic_records", records[1::3]))
-    assert len(job.good.folder.batches()) == 2
+    assert len(job.good.folder.current()) == 2
 
     stream = feed.deliver("topic_records", records[2::3])
     os.utime(f"{table_path(feed.folder, 'topic_records')}/3.parquet", (1, 1))
@@ -88,12 +105,26 @@ def test_a_repeat_is_removed_however_late_it_comes(spark, feed, folder, odd_tabl
     assert_matches_sql(feed.run(topic.Deduplicator(spark, folder)).messages(), queries.stream_dedup, odd_tables)
 
 
-def test_with_a_limited_memory_only_recent_repeats_are_removed(spark, feed, folder):
-    job = topic.Deduplicator(spark, folder, forget_after="1 hour")
-    for seq, (minute, id_) in enumerate([(0, "a"), (30, "a"), (1000, "b"), (1001, "a")]):
-        record = (0, seq, at(minute), None, json.dumps({"id": id_, "text": ""}))
-        job.catch_up(feed.deliver("topic_records", [record]))
-    assert rows_of(job.messages().select("id")) == [("a",), ("a",), ("b",)]
+@pytest.mark.parametrize(
+    ("memory", "passed"), [("1 hour", ["a", "b", "late"]), ("1 millisecond", ["a", "a", "b", "late"])]
+)
+def test_a_limited_memory_forgets_keys_but_drops_no_late_record(spark, feed, folder, memory, passed):
+    job = topic.Deduplicator(spark, folder, forget_after=memory)
+    for delivery in ([(0, "a"), (1, "a")], [(100_000, "b")], [(2, "late"), (3, "a")]):
+        records = [(0, minute, at(minute), None, json.dumps({"id": id_, "text": ""})) for minute, id_ in delivery]
+        job.catch_up(feed.deliver("topic_records", records))
+    assert rows_of(job.messages().select("id")) == list(zip(passed))
+
+
+@pytest.mark.parametrize("kind", [topic.Scorer, topic.SpamRate])
+def test_scoring_streams_shuffle_no_text_and_run_no_python_tasks(spark, feed, folder, model, kind):
+    query = kind(spark, folder, model).start(feed.deliver("topic_records", odd_rows.TOPIC_RECORDS))
+    query.awaitTermination()
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert "Python" not in node.toString() and "Arrow" not in node.toString()
+    while node.nodeName() != "Exchange":
+        node = node.child()
+    assert {"shard", "seq"} < set(node.schema().names()) and not {"text", "payload"} & set(node.schema().names())
 
 
 def test_a_late_older_record_does_not_replace_a_newer_one(spark, feed, folder, model, odd_tables):
@@ -146,15 +177,29 @@ def test_no_batch_is_learnt_twice(spark, feed, folder):
     assert (version, model.num_docs) == (2, 60)
 
 
-def test_a_new_model_waits_for_enough_new_items(spark, feed, folder):
-    trainer = learning.Retrainer(spark, folder, ModelRegistry(spark, f"{folder}/models"), "serving", growth=2)
+def test_retraining_leaves_no_item_unlearnt(spark, feed, folder):
+    trainer = learning.Retrainer(spark, folder, ModelRegistry(spark, f"{folder}/models"), "serving")
     entries = [("in", pos, json.dumps(item)) for pos, item in enumerate(odd_rows.labeled_items(24))]
-    served = []
-    for start, end in [(0, 9), (9, 12), (12, 23), (23, 24)]:
-        trainer.catch_up(feed.deliver("list_entries", entries[start:end]))
-        latest = trainer.registry.latest("serving")
-        served.append(latest and latest[1].num_docs)
-    assert served == [None, 12, 12, 24]
+    trainer.catch_up(feed.deliver("list_entries", entries[:9]))
+    assert trainer.registry.latest("serving") is None
+    feed.run_dying_once(trainer, feed.deliver("list_entries", entries[9:23]))
+    assert trainer.registry.latest("serving")[1].num_docs == 23
+
+    running = trainer.start(feed.deliver("list_entries", entries[23:]), interval="100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    version, latest = trainer.registry.latest("serving")
+    assert (version, latest.num_docs) == (2, 24)
+
+
+@pytest.mark.parametrize("early", [4, len(odd_rows.TOPIC_RECORDS)])
+def test_records_that_come_before_the_first_model_are_scored_with_it(spark, feed, folder, model, odd_tables, early):
+    job = learning.SwappingScorer(spark, folder, ModelRegistry(spark, f"{folder}/models"), "serving")
+    job.catch_up(feed.deliver("topic_records", odd_rows.TOPIC_RECORDS[:early]))
+    assert job.predictions.read().isEmpty() and not job.waiting.read().isEmpty()
+    job.registry.publish(model, "serving")
+    job.catch_up(feed.deliver("topic_records", odd_rows.TOPIC_RECORDS[early:]))
+    assert_matches_sql(job.predictions.read().drop("model_version", "rows_train"), queries.stream_score, odd_tables)
 
 
 def test_kafka_rows_become_topic_records(table):
