@@ -60,7 +60,7 @@ def _word_edges(texts: Texts, classes: np.ndarray) -> np.ndarray:
     return edges
 
 
-def _trie_branches(words: pa.Array) -> Iterator[tuple[int, bytes]]:
+def trie_branches(words: pa.Array) -> Iterator[tuple[int, bytes]]:
     """Insert sorted, distinct words into a trie: the depth at which each branches off, and the nodes that it adds."""
     previous = b""
     for word in words.to_numpy(zero_copy_only=False):
@@ -87,7 +87,9 @@ class Codec:
         self.classify = cache(_character_class)
         self.tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
         self.specials = pa.array(vocabulary.special_ids.keys(), pa.large_binary())
-        self.special_ids = pa.array([self.encoder.packed[n] for n in vocabulary.special_ids.values()], pa.large_binary())
+        self.special_ids = pa.array(self.encoder.packed, pa.large_binary()).take(
+            pa.array(vocabulary.special_ids.values(), pa.int64())
+        )
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
 
@@ -107,7 +109,7 @@ class Codec:
         encoded = words.to_arrow().dictionary_encode()
         order = pc.sort_indices(encoded.dictionary).to_numpy()
         distinct = encoded.dictionary.take(order)
-        ids = pa.array(self.encoder.walk(_trie_branches(distinct)), pa.large_binary())
+        ids = pa.array(self.encoder.walk(trie_branches(distinct)), pa.large_binary())
         ids = pc.coalesce(self.special_ids.take(pc.index_in(distinct, self.specials)), ids)
         places = np.argsort(order)[encoded.indices.to_numpy()]
         return _concatenate(ids, places, np.searchsorted(words.offsets, texts.offsets))
@@ -175,10 +177,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def id_array(packed: Column) -> Column:
     """Packed token ids as an array of integers."""
-
-    def id_at(start: Column) -> Column:
-        big_endian = F.concat(*(F.substring(packed, start + place, 1) for place in (4, 3, 2, 1)))
-        return F.conv(F.hex(big_endian), 16, 10).cast("int")
-
-    starts = F.sequence(F.lit(0), F.length(packed), F.lit(4))
-    return F.transform(F.slice(starts, 1, F.size(starts) - 1), id_at)
+    little_endian = F.regexp_extract_all(F.hex(packed), F.lit(".{8}"), 0)
+    big_endian = F.transform(little_endian, lambda digits: F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"))
+    return F.transform(big_endian, lambda digits: F.conv(digits, 16, 10).cast("int"))

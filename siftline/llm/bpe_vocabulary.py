@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from siftline.errors import InvalidInput
+from siftline.sources import files
 
 _NO_MERGE = -1
 # Tokenizer files write these bytes as the characters of the same number, and the others, in order, from U+0100 on.
@@ -31,11 +32,13 @@ def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec.get("model") or {}, spec.get("pre_tokenizer") or {}
     unsupported = {
         "a model other than BPE": model.get("type") != "BPE",
-        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
+        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel",
+        "no splitting into words": not splitter.get("use_regex", True),
         "a decoder other than ByteLevel": (spec.get("decoder") or {}).get("type") != "ByteLevel",
         "a normalizer": spec.get("normalizer"),
         "add_prefix_space": splitter.get("add_prefix_space"),
-        **{key: model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")},
+        "dropout": model.get("dropout"),
+        **{key: model.get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")},
         **{
             f"an added token with {key}": any(token.get(key) for token in spec.get("added_tokens", ()))
             for key in ("single_word", "lstrip", "rstrip")
@@ -73,15 +76,9 @@ def parse_vocabulary(content: bytes | str) -> Vocabulary:
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Read a ``tokenizer.json`` from any file system that the session reaches. Executors don't need the file."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = located.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.exists(located):
+    if not files.exists(spark, path):
         raise InvalidInput(f"There is no tokenizer file {path}")
-    stream = system.open(located)
-    try:
-        return parse_vocabulary(stream.readAllBytes())
-    finally:
-        stream.close()
+    return parse_vocabulary(files.read_bytes(spark, path))
 
 
 class _Extensions(dict):

@@ -23,7 +23,7 @@ from siftline.llm.components import component_ids
 from siftline.llm.frames import attach, settle
 from siftline.llm.groups import BOTH, LEFT, RIGHT, in_tiles, map_groups, merge_sets
 from siftline.llm.texts import Texts
-from siftline.sources.scratch import discard
+from siftline.sources.scratch import frees_scratch
 
 CELL_ROWS = 512
 MIN_CELL_BITS = 4
@@ -155,11 +155,10 @@ def _links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     involved = _for_each_tile(tiled, similarity, _involved, "node bigint, table int, tile bigint, side tinyint")
     fetched = involved.join(index, "node").join(nodes.drop("first_id"), "node")
     verify = partial(_verify, threshold=similarity.threshold)
-    links = settle(_for_each_tile(fetched, similarity, verify, "node bigint, root bigint, links bigint"))
-    discard(index)
-    return links
+    return settle(_for_each_tile(fetched, similarity, verify, "node bigint, root bigint, links bigint"))
 
 
+@frees_scratch
 def near_duplicate_vectors(vectors: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 

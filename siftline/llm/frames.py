@@ -28,7 +28,7 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         held = F.octet_length(value) + 8
     elif isinstance(kind, ArrayType):
-        held = F.aggregate(value, F.lit(16).cast("bigint"), lambda n, item: n + _bytes_in_memory(item, kind.elementType))
+        held = F.aggregate(value, F.expr("16L"), lambda n, item: n + _bytes_in_memory(item, kind.elementType))
     elif isinstance(kind, StructType):
         held = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(16))
     else:

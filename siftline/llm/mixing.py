@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from siftline.errors import InvalidInput
 from siftline.llm.frames import attach, boxed, document_keys, named, settle, sized, unboxed, with_total_before
 from siftline.llm.texts import word_count
+from siftline.sources.scratch import frees_scratch
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,7 @@ def _schedule(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return scheduled.selectExpr(*keys, "rows", "size", "source_size", "target", "coalesce(offsets, array()) AS offsets")
 
 
+@frees_scratch
 def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """What the mix takes of each row of ``doc_id``, ``text`` and ``source``, in words. Reruns agree.
 
@@ -114,6 +116,7 @@ def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+@frees_scratch
 def mix(docs: DataFrame, mixture: Mixture, offset_column: str | None = None) -> DataFrame:
     """Each row as often as the ``mixing_plan`` takes it.
 

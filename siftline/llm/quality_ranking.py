@@ -17,6 +17,7 @@ from siftline.llm.frames import settle
 from siftline.llm.labels import usable_labels
 from siftline.llm.quality_features import FEATURES, quality_features
 from siftline.llm.texts import valid_text
+from siftline.sources.scratch import frees_scratch
 
 MAX_PAIRS = 100_000
 OPPONENTS = 4
@@ -85,7 +86,8 @@ def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int = M
     known = described.join(F.broadcast(players), "doc_id", "semi").groupBy("doc_id").agg(F.min("features").alias("x"))
     known = known.toArrow()
     features = pc.list_flatten(known["x"]).to_numpy().reshape(-1, len(FEATURES))
-    winners, losers = (pc.index_in(ids, known["doc_id"].combine_chunks()).fill_null(-1).to_numpy() for ids in pairs.columns)
+    known_ids = known["doc_id"].combine_chunks()
+    winners, losers = (pc.index_in(ids, known_ids).fill_null(-1).to_numpy() for ids in pairs.columns)
     is_known = (winners >= 0) & (losers >= 0)
     differences = features[winners[is_known]] - features[losers[is_known]]
 
@@ -144,6 +146,7 @@ def rank(described: DataFrame, weights: list[float], reject_share: float, pass_m
     return scored.withColumn("kept", F.col("score") >= pass_mark)
 
 
+@frees_scratch
 def rank_by_labels(docs: DataFrame, labels: DataFrame, pass_mark: float = 0.5, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """``rank`` all documents by the preferences that 0/1 labels imply, rejecting their ``low_quality_share``."""
     described = describe(docs)

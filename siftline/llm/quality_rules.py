@@ -17,9 +17,9 @@ from siftline.errors import InvalidInput
 from siftline.llm.frames import attach, settle, sized
 from siftline.llm.labels import usable_labels
 from siftline.llm.texts import WORD
+from siftline.sources.scratch import frees_scratch
 
-MIN_WORDS = 50
-MAX_REPEAT_PERCENT = 50
+FAILS_BASE_RULES = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 SYMBOL = "[#*$%&|<>]"
 # Each rule rejects a document whose value is above the rule's cutoff.
 RULES = {
@@ -34,7 +34,7 @@ CANDIDATE_CUTOFFS = [2 ** (step / 4) for step in range(-32, 9)]
 
 @dataclass(frozen=True)
 class Risk:
-    """With this ``confidence``, the learnt rules reject at most ``false_rejection`` of each stratum's good documents."""
+    """With this ``confidence``, the learnt rules reject at most ``false_rejection`` of each stratum's good texts."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95
@@ -82,7 +82,7 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"bigint(size(array_distinct(flatten({covered})))) AS n_repeat_words",
         )
-        .selectExpr("*", f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed")
+        .selectExpr("*", f"{FAILS_BASE_RULES} AS base_failed")
     )
 
 
@@ -136,7 +136,7 @@ def calibrate(signals: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Dat
 
 def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. The learnt rules aren't applied to a document that fails the base rules."""
-    limits = cutoffs.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(r) for r in RULES))
+    limits = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).max("cutoff")
     broken = [F.when(~F.col("base_failed") & (F.expr(value) > F.col(name)), name) for name, value in RULES.items()]
     return (
         attach(signals, sized(settle(limits)), {"stratum": F.col("stratum")})
@@ -145,6 +145,7 @@ def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """The ``text_signals`` and the verdict for each row, with cutoffs calibrated on ``labels``; texts are read once.
 

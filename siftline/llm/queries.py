@@ -44,7 +44,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text signals and verdict, with cutoffs that the quality labels certify for its language."""
     judged = judge_quality(inputs.documents(spark, data_dir), inputs.labels(spark, data_dir, "quality"))
     signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *signals, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    return judged.selectExpr("doc_id", *signals, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

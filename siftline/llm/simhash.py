@@ -23,6 +23,7 @@ from siftline.llm.frames import attach, boxed, document_keys, named, settle, unb
 from siftline.llm.groups import BOTH, LEFT, in_tiles, map_groups, merge_sets
 from siftline.llm.texts import Texts, chunk_bounds, is_space, offsets_of, ranges, run_offsets, text_function
 from siftline.operators.ordered import top_per_group
+from siftline.sources.scratch import frees_scratch
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -111,7 +112,8 @@ def _link_tile(values: np.ndarray, sides: np.ndarray, mask: int, max_distance: i
     partners, roots = counts.sum(axis=1), np.arange(len(values))
     for first, last in chunk_bounds(offsets_of(partners), _TALLIES_AT_ONCE):
         met = postings[ranges(starts[first:last].ravel(), counts[first:last].ravel())]
-        pairs, tallies = np.unique(np.repeat(np.arange(first, last), partners[first:last]) << 32 | met, return_counts=True)
+        own = np.repeat(np.arange(first, last), partners[first:last])
+        pairs, tallies = np.unique(own << 32 | met, return_counts=True)
         pairs = pairs[tallies + mask.bit_count() // 8 >= 8 - max_distance]
         left, right = pairs >> 32, pairs & 0xFFFFFFFF
         near = np.bitwise_count(values[left] ^ values[right]) <= max_distance
@@ -137,7 +139,8 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         yield pa.record_batch({"node": values[linked], "root": values[roots[linked]]})
 
     masks = F.lit(_shard_masks(nodes.count(), 8 - max_distance)).cast("array<bigint>")
-    members = nodes.select("node", F.explode(masks).alias("mask")).selectExpr("*", "xxhash64(mask, node & mask) AS shard")
+    members = nodes.select("node", F.explode(masks).alias("mask"))
+    members = members.selectExpr("*", "xxhash64(mask, node & mask) AS shard")
     tiled = in_tiles(members, "shard", "node", TILE_ROWS).drop("shard")
     return map_groups(tiled, "tile", link, "node bigint, root bigint")
 
@@ -150,6 +153,7 @@ def _cluster(prints: DataFrame, max_distance: int) -> DataFrame:
     return attach(prints, classes, {"node": F.col("fingerprint")})
 
 
+@frees_scratch
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -162,6 +166,7 @@ def near_duplicate_groups(
     return _cluster(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), max_distance)
 
 
+@frees_scratch
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

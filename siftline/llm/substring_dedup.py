@@ -19,6 +19,7 @@ from siftline.llm.groups import map_groups
 from siftline.llm.passages import candidate_passages
 from siftline.llm.suffix_array import common_prefixes, suffix_array
 from siftline.llm.texts import Texts, chunk_bounds, owners, true_runs
+from siftline.sources.scratch import frees_scratch
 from siftline.sources.tables import empty_table
 
 MIN_LENGTH = 50
@@ -109,6 +110,7 @@ def _merge_ranges(ranges: DataFrame) -> DataFrame:
     return bounds.selectExpr("doc_id", "text_key", f"{spans} AS repeated_spans")
 
 
+@frees_scratch
 def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs of UTF-8 bytes, from ``start`` up to ``end``, that repeat.
 

@@ -14,8 +14,8 @@ from siftline.llm.bpe import encode
 from siftline.llm.bpe_vocabulary import Vocabulary
 from siftline.llm.frames import settle
 from siftline.llm.texts import word_count
-from siftline.sources.batches import BatchFolder
-from siftline.sources.scratch import discard
+from siftline.sources.batches import MAX_PENDING, BatchFolder
+from siftline.sources.scratch import frees_scratch
 from siftline.sources.tables import empty_table
 
 WORDS = "words"
@@ -44,11 +44,14 @@ def _net(signed: DataFrame, *keys: str) -> DataFrame:
 
 
 class TokenLedger:
-    """A ledger in a folder. It takes one writer at a time; a second one fails without changing anything."""
+    """A ledger in a folder. It takes one writer at a time; a second one fails without changing anything.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The entries of every ``max_pending`` batches are netted into one, so that a commit reads few folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING):
         self.spark = spark
-        self.folder = BatchFolder(spark, path)
+        self.folder = BatchFolder(spark, path, max_pending)
 
     def totals(self) -> DataFrame:
         """The current ``TOTALS``. Null is a source or language like any other; a group without documents has no row."""
@@ -88,13 +91,14 @@ class TokenLedger:
         fold_from = self.folder.fold_from()
         nothing = empty_table(self.spark, COUNTS)
 
+        @frees_scratch
         def write(path: str) -> None:
             given = settle((nothing if counts is None else counts).to(nothing.schema).fillna(0, "n_tokens"))
             deltas = settle(self._deltas(given, (nothing if deleted is None else deleted).select("doc_id")))
-            entries = _net(deltas.unionByName(self._entries_from(fold_from)), "doc_id", *DIMENSIONS) if fold_from else deltas
+            entries = deltas
+            if fold_from:
+                entries = _net(deltas.unionByName(self._entries_from(fold_from)), "doc_id", *DIMENSIONS)
             entries.write.parquet(f"{path}/entries")
             _net(self.totals().unionByName(deltas.drop("doc_id")), *DIMENSIONS).write.parquet(f"{path}/totals")
-            discard(given)
-            discard(deltas)
 
         self.folder.commit(write, batch_id, exclusive=True, replace_from=fold_from)

@@ -22,16 +22,19 @@ from siftline.llm.frames import settle, sized
 from siftline.llm.labels import MAX_LABELS, labelled_sample
 from siftline.llm.segments import ExtremeValues, Segment, combined_p_value, maximal_segments
 from siftline.llm.texts import Texts, byte_classes, chunks, run_offsets, split_words, text_function, valid_text
-from siftline.sources.scratch import discard
+from siftline.sources.scratch import frees_scratch
 
 STEM_CHARS = 4
 PRIOR_WEIGHT = 1.0
 MIN_LOG_ODDS = 1.0
+CHANCE_TERMS = 0.05
 MAX_TERMS = 100_000
 FALSE_ALARM_RATE = 0.005
 
 _COUNTING_BYTES = 4 << 20
-_PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
+_PASSAGES = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
+)
 _VERDICT = "struct<score: double, passages: array<struct<start: int, end: int, log_odds: double, e_value: double>>>"
 
 
@@ -95,7 +98,6 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         *sums, F.count("*"), F.count_distinct(F.left("term", F.lit(STEM_CHARS)))
     ).first()
     if not all_toxic or not all_clean:
-        discard(counts)
         return Lexicon({}, {}, -1.0)
     toxic_share = all_toxic / (all_toxic + all_clean)
 
@@ -104,21 +106,21 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         return (toxic / toxic_share + PRIOR_WEIGHT) / (clean / (1 - toxic_share) + PRIOR_WEIGHT)
 
     def significant(terms: DataFrame, tested: int) -> DataFrame:
-        """By Chernoff's bound, fewer than one of the tested terms is expected to have this much evidence by chance."""
+        """By Chernoff's bound, at most ``CHANCE_TERMS`` of the tested terms are expected to pass by chance."""
         evidence = sum(
             F.expr(f"if({name} = 0, 0, {name} * ln({name} / ((toxic + clean) * {share!r}D)))")
             for name, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
         )
         rated = terms.withColumns({"evidence": evidence, "log_odds": F.ln(odds(F.col("toxic"), F.col("clean")))})
-        strong = rated.where((F.col("evidence") > log(tested)) & (F.col("log_odds") >= MIN_LOG_ODDS))
+        strong = rated.where((F.col("evidence") > log(tested / CHANCE_TERMS)) & (F.col("log_odds") >= MIN_LOG_ODDS))
         return strong.orderBy(F.desc("evidence"), "term").limit(max_terms)
 
     words = significant(counts, vocabulary)
     others = counts.join(F.broadcast(words.select("term")), "term", "anti")
     stems = significant(others.groupBy(F.left("term", F.lit(STEM_CHARS)).alias("term")).agg(*sums), stem_count)
     words, stems = words.collect(), stems.collect()
-    discard(counts)
-    rest = odds(all_toxic - sum(row.toxic for row in words + stems), all_clean - sum(row.clean for row in words + stems))
+    listed = words + stems
+    rest = odds(all_toxic - sum(row.toxic for row in listed), all_clean - sum(row.clean for row in listed))
     return Lexicon(*({row.term: row.log_odds for row in rows} for rows in (words, stems)), min(log(rest), 0.0))
 
 
@@ -162,6 +164,7 @@ def _calibrate(clean: DataFrame, lexicon: Lexicon) -> ExtremeValues:
     return ExtremeValues.fit(*(total or 0 for total in totals), MIN_LOG_ODDS)
 
 
+@frees_scratch
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
@@ -191,7 +194,7 @@ def toxicity(model: ToxicityModel, false_alarm_rate: float = FALSE_ALARM_RATE) -
             surprises = [chance.surprise(segment.score, tokens) for segment in segments]
             scores.append(false_alarm_rate / (false_alarm_rate + combined_p_value(surprises)))
             passages.append([(*segment, np.exp(-value)) for segment, value in zip(segments, surprises) if value > 0])
-        return pa.StructArray.from_arrays([pa.array(scores), pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])
+        return pc.make_struct(pa.array(scores), pa.array(passages, _PASSAGES), field_names=["score", "passages"])
 
     return text_function(judge, _VERDICT)(valid_text())
 

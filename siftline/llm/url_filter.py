@@ -12,6 +12,7 @@ from siftline.errors import InvalidInput
 from siftline.llm.components import connected_components
 from siftline.llm.frames import attach, settle, sized
 from siftline.llm.urls import declared_links, host_of, normal_form, path_of, resolve
+from siftline.sources.scratch import frees_scratch
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "action string, host string, path string"
@@ -58,8 +59,9 @@ def _aliases(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
     return spellings.join(components, "url", "full").selectExpr("url", "coalesce(root, url) AS alias_group")
 
 
+@frees_scratch
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``alias_group`` and ``alias_rule`` to rows of ``url`` and ``html``.
+    """To rows of ``url`` and ``html``, add host, path, ``rule``, ``verdict``, ``alias_group`` and ``alias_rule``.
 
     ``rules`` has the layout ``RULE_SCHEMA``, and ``redirects`` the ``url`` and ``target`` of those that a crawler
     followed. ``rule`` is the URL's own, or null; ``alias_rule`` is the one that decides for the rest of its group.
@@ -68,7 +70,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     """
     aliases = settle(_aliases(pages, redirects))
     ruled = settle(aliases.join(match_rules(aliases, rules), "url", "left"))
-    decided = ruled.where("rule IS NOT NULL").groupBy("alias_group").agg(F.min(F.struct("action", "rule")).alias("shared"))
+    allow_first = F.min(F.struct("action", "rule"))
+    decided = ruled.where("rule IS NOT NULL").groupBy("alias_group").agg(allow_first.alias("shared"))
     verdicts = ruled.join(settle(decided), "alias_group", "left").selectExpr(
         "url", "rule", "coalesce(action, shared.action) AS verdict", "alias_group", "shared.rule AS alias_rule"
     )

@@ -51,7 +51,8 @@ def resolve(base: Column, link: Column) -> Column:
     origin = F.nullif(F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), F.lit(""))
     path, rest = F.regexp_extract(link, "^[^?#]*", 0), F.regexp_replace(link, "^[^?#]*", "")
     folder = F.regexp_replace(path_of(base), r"/[^/]*\z", "")
-    full_path = F.when(path.startswith("/"), path).when(path == "", path_of(base)).otherwise(F.concat_ws("/", folder, path))
+    relative = F.when(path == "", path_of(base)).otherwise(F.concat_ws("/", folder, path))
+    full_path = F.when(path.startswith("/"), path).otherwise(relative)
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
