@@ -4,12 +4,15 @@ Equal vectors are counted and indexed once. Random hyperplanes put each vector i
 only its codes (see ``binary_codes``) are shuffled there. Confidence bounds on the estimated inner products rule
 out nearly all pairs. Only the vectors left in an undecided pair are then fetched, and only those pairs are
 recomputed in double precision. Tasks emit counts and a spanning forest, never the pairs.
+
+Vectors within half the linking angle of one point all link with each other. Around the centres of large groups of
+near copies, such cliques are counted as a whole and only compared with the vectors outside them.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,11 @@ from siftline.sources.scratch import frees_scratch
 CELL_ROWS = 512
 MIN_CELL_BITS = 4
 TILE_ROWS = 1024
+# Large groups are looked for in a sample of this size. It only saves work, and has no bearing on the result.
+SAMPLE_ROWS = 2000
+MIN_SAMPLED_GROUP = 8
 
-_INDEX = "node bigint, dims int, cells array<bigint>, codes binary, factors array<float>"
+_INDEX = "node bigint, dims int, team bigint, cells array<bigint>, codes binary, factors array<float>"
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -68,8 +74,37 @@ def _scaled(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
+def _large_groups(nodes: DataFrame, count: int, threshold: float) -> dict[int, np.ndarray]:
+    """The unit centre of each large group of near copies, under the number of one of its nodes."""
+    drawn = nodes.where(f"pmod(xxhash64(node), {max(count, 1)}) < {SAMPLE_ROWS}").limit(SAMPLE_ROWS)
+    sample, centres = drawn.selectExpr("node", "size(embedding) AS dims", "embedding").toArrow(), {}
+    for dims in pc.unique(sample["dims"]).to_pylist():
+        rows = sample.filter(pc.equal(sample["dims"], dims))
+        vectors, norms = _scaled(rows["embedding"])
+        units = vectors / norms[:, None]
+        near = units @ units.T >= threshold
+        sizes = near.sum(axis=1)
+        while sizes[densest := int(sizes.argmax())] >= MIN_SAMPLED_GROUP:
+            members = np.flatnonzero(near[densest])
+            centre = units[members].sum(axis=0)
+            centres[rows["node"][densest].as_py()] = centre / np.linalg.norm(centre)
+            sizes -= near[:, members].sum(axis=1)
+            near[:, members] = False
+    return centres
+
+
+def _cliques(units: np.ndarray, centres: dict[int, np.ndarray], threshold: float) -> pa.Array:
+    """For each vector, a centre that is safely within half the linking angle; else null."""
+    teams = np.full(len(units), -1)
+    for team, centre in centres.items():
+        if len(centre) == units.shape[1]:
+            teams[units @ centre > sqrt((1 + threshold) / 2) + 1e-9] = team
+    return pa.array(teams, mask=teams < 0)
+
+
 def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    (tables, bits), seed = similarity.table_shape(nodes.count()), similarity.seed
+    count, threshold, seed = nodes.count(), similarity.threshold, similarity.seed
+    (tables, bits), centres = similarity.table_shape(count), _large_groups(nodes, count, threshold)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = cache(partial(Quantizer, seed=seed))
@@ -77,13 +112,15 @@ def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             for dims in pc.unique(batch["dims"]).to_pylist():
                 rows = batch.filter(pc.equal(batch["dims"], dims))
                 vectors, norms = _scaled(rows["embedding"])
-                codes, factors = quantizer(dims).encode(vectors / norms[:, None])
+                units = vectors / norms[:, None]
+                codes, factors = quantizer(dims).encode(units)
                 planes = np.random.default_rng([seed, dims, 1]).standard_normal((tables, dims, bits))
                 cells = np.stack([(vectors @ own > 0) @ (1 << np.arange(bits)) for own in planes], axis=1)
                 yield pa.record_batch(
                     {
                         "node": rows["node"],
                         "dims": rows["dims"],
+                        "team": _cliques(units, centres, threshold),
                         "cells": pa.array(list(cells)),
                         "codes": pa.array([code.tobytes() for code in codes]),
                         "factors": pa.array(list(factors)),
@@ -111,7 +148,8 @@ def _for_each_tile(
             codes, factors = Texts.of(tile["codes"]).data.reshape(len(tile), -1), _matrix(tile["factors"])
             left, right = np.flatnonzero(sides != RIGHT), np.flatnonzero(sides != LEFT)
             estimates = (quantizers[dims].decode(codes[own], factors[own], i) for i, own in enumerate((left, right)))
-            undecided = undecided_pairs(*estimates, threshold, deviations)
+            teams = pc.coalesce(tile["team"], pc.bit_wise_not(tile["node"])).to_numpy()
+            undecided = undecided_pairs(*estimates, threshold, deviations) & (teams[left, None] != teams[right])
             lefts, rights = np.nonzero(np.triu(undecided, 1) if sides[0] == BOTH else undecided)
             if len(lefts):
                 yield from function(tile, left[lefts], right[rights]).to_batches()
@@ -149,13 +187,18 @@ def _links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and a share of its ``links``."""
     index = settle(_index(nodes, similarity))
     members = index.selectExpr("*", "posexplode(cells) AS (table, signs)").selectExpr(
-        "node", "dims", "codes", "factors", "table", "xxhash64(dims, table, signs) AS cell"
+        "node", "dims", "team", "codes", "factors", "table", "xxhash64(dims, table, signs) AS cell"
     )
-    tiled = in_tiles(members, "cell", "node", TILE_ROWS).drop("cell")
+    tiled = in_tiles(members, TILE_ROWS)
     involved = _for_each_tile(tiled, similarity, _involved, "node bigint, table int, tile bigint, side tinyint")
     fetched = involved.join(index, "node").join(nodes.drop("first_id"), "node")
     verify = partial(_verify, threshold=similarity.threshold)
-    return settle(_for_each_tile(fetched, similarity, verify, "node bigint, root bigint, links bigint"))
+    verified = _for_each_tile(fetched, similarity, verify, "node bigint, root bigint, links bigint")
+
+    in_cliques = index.where("team IS NOT NULL").join(nodes, "node")
+    # There are fewer cliques than sampled rows.
+    sizes = F.broadcast(in_cliques.groupBy("team").agg(F.min("node").alias("root"), F.sum("copies").alias("size")))
+    return settle(verified.union(in_cliques.join(sizes, "team").selectExpr("node", "root", "size - copies")))
 
 
 @frees_scratch

@@ -37,21 +37,37 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
 
 
-def in_tiles(members: DataFrame, cell: str, node: str, tile_rows: int) -> DataFrame:
-    """Add a ``tile`` and a ``side``, so that any two members of a cell meet in exactly one tile of bounded size.
+def in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Add a ``tile`` and a ``side``, so that any two ``node`` values of a ``cell`` meet in one tile of bounded size.
 
     A cell of up to ``tile_rows`` members is one tile. A larger one is dealt into parts of about that size, and
-    each part and each two parts make a tile, so that many tasks share the work on it.
+    each part and each two parts make a tile, so that many tasks share the work on it. Members with the same
+    non-null ``team`` are known to belong together. Those of a large cell's largest team meet only the others, so
+    that the work on one big group of near copies doesn't grow with its square.
     """
-    crowded = members.groupBy(cell).agg(F.ceil(F.count("*") / tile_rows).alias("_parts")).where("_parts > 1")
-    parts, other = F.coalesce("_parts", F.lit(1)), F.col("_other")
-    own = F.pmod(F.xxhash64(node), parts)
+    crowded = (
+        members.groupBy("cell", "team")
+        .count()
+        .groupBy("cell")
+        .agg(F.expr("sum(count) AS n"), F.expr("max(struct(if(team IS NULL, 0, count) AS n, team)) AS largest"))
+        .where(f"n > {tile_rows}")
+        .selectExpr(
+            "cell",
+            "largest.team AS _team",
+            f"ceil((n - largest.n) / {tile_rows}) AS _open_parts",
+            f"ceil(largest.n / {tile_rows}) AS _team_parts",
+        )
+    )
+    open_parts, team_parts = F.coalesce("_open_parts", F.lit(1)), F.coalesce("_team_parts", F.lit(0))
+    in_team, draw, other = F.col("team") == F.col("_team"), F.xxhash64("node"), F.col("_other")
+    own = F.when(in_team, open_parts + F.pmod(draw, team_parts)).otherwise(F.pmod(draw, open_parts))
+    parts_to_meet = F.when(in_team, open_parts).otherwise(open_parts + team_parts)
     return (
-        members.join(sized(settle(crowded)), cell, "left")
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        members.join(sized(settle(crowded)), "cell", "left")
+        .withColumn("_other", F.explode(F.when(parts_to_meet > 0, F.sequence(F.lit(0), parts_to_meet - 1))))
         .select(
-            *members.columns,
-            F.xxhash64(cell, F.least(own, other), F.greatest(own, other)).alias("tile"),
+            *members.drop("cell").columns,
+            F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH).cast("tinyint").alias("side"),
         )
     )

@@ -6,6 +6,8 @@ pairs that reach the minimum have their distance verified.
 
 A whole list holds 1/256 of the corpus, so the index is sharded by the first few bytes that a pair shares, and each
 task builds the lists of the remaining positions for its shards. Tasks emit a spanning forest, never all pairs.
+A crowded shard is first searched in parts. The parts are then compared with each other, but for the members that are
+already connected, as most of a large group of near copies is.
 """
 
 from collections.abc import Iterator
@@ -18,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InvalidInput
-from siftline.llm.components import component_ids
-from siftline.llm.frames import attach, boxed, document_keys, named, settle, unboxed
+from siftline.llm.components import component_ids, connected_components
+from siftline.llm.frames import attach, boxed, document_keys, named, settle, sized, unboxed
 from siftline.llm.groups import BOTH, LEFT, in_tiles, map_groups, merge_sets
 from siftline.llm.texts import Texts, chunk_bounds, is_space, offsets_of, ranges, run_offsets, text_function
 from siftline.operators.ordered import top_per_group
@@ -121,11 +123,7 @@ def _link_tile(values: np.ndarray, sides: np.ndarray, mask: int, max_distance: i
     return roots
 
 
-def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Edges that connect the distinct fingerprints in ``node`` exactly as all pairs within the distance would."""
-    if not 0 <= max_distance <= 6:
-        raise InvalidInput(f"max_distance must be from 0 to 6 bits, got {max_distance}")
-
+def _link_tiles(tiled: DataFrame, max_distance: int) -> DataFrame:
     def link(rows: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
         values, sides, masks = (rows[name].to_numpy() for name in ("node", "side", "mask"))
@@ -138,11 +136,26 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         linked = roots != np.arange(len(values))
         yield pa.record_batch({"node": values[linked], "root": values[roots[linked]]})
 
+    return map_groups(tiled.select("tile", "side", "mask", "node"), "tile", link, "node bigint, root bigint")
+
+
+def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Edges that connect the distinct fingerprints in ``node`` exactly as all pairs within the distance would."""
+    if not 0 <= max_distance <= 6:
+        raise InvalidInput(f"max_distance must be from 0 to 6 bits, got {max_distance}")
     masks = F.lit(_shard_masks(nodes.count(), 8 - max_distance)).cast("array<bigint>")
     members = nodes.select("node", F.explode(masks).alias("mask"))
-    members = members.selectExpr("*", "xxhash64(mask, node & mask) AS shard")
-    tiled = in_tiles(members, "shard", "node", TILE_ROWS).drop("shard")
-    return map_groups(tiled, "tile", link, "node bigint, root bigint")
+    members = members.selectExpr("*", "xxhash64(mask, node & mask) AS cell")
+    crowded = settle(members.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts")).where("parts > 1"))
+    members = members.join(sized(crowded), "cell", "left")
+
+    own_part = "xxhash64(cell, pmod(xxhash64(mask, node), parts)) AS tile"
+    links = _link_tiles(members.selectExpr("*", own_part, f"{BOTH}Y AS side"), max_distance)
+    if crowded.isEmpty():
+        return links
+    connected = connected_components(links).withColumnRenamed("root", "team")
+    in_teams = settle(members.where("parts IS NOT NULL").join(connected, "node", "left"))
+    return connected.union(_link_tiles(in_tiles(in_teams, TILE_ROWS), max_distance))
 
 
 def _cluster(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -42,17 +42,21 @@ def test_components_of_a_chain_a_hub_and_odd_edges(table, as_if_large):
     assert_same_rows(connected_components(table("a bigint, b bigint", edges)), expected)
 
 
-def test_any_two_members_of_a_hot_cell_meet_in_exactly_one_small_tile(table):
-    members = table("cell bigint, node bigint", [(int(node < 5), node) for node in range(105)])
+def test_members_of_hot_cells_meet_once_in_small_tiles_but_for_the_largest_team(table):
+    cells = {0: range(5), 1: range(5, 105), 2: range(105, 155), 3: range(155, 200)}
+    teams = dict.fromkeys(range(70), 1) | dict.fromkeys(range(70, 80), 2) | dict.fromkeys(cells[2], 3)
+    members = [(cell, node, teams.get(node)) for cell, nodes in cells.items() for node in nodes]
     tiles = defaultdict(lambda: defaultdict(list))
-    for row in in_tiles(members, "cell", "node", 10).collect():
+    for row in in_tiles(table("cell bigint, node bigint, team bigint", members), 10).collect():
         tiles[row.tile][row.side].append(row.node)
     met = Counter(
         frozenset(pair)
         for sides in tiles.values()
         for pair in (*combinations(sides[BOTH], 2), *product(sides[LEFT], sides[RIGHT]))
     )
-    assert met == Counter(map(frozenset, [*combinations(range(5), 2), *combinations(range(5, 105), 2)]))
+    spared = {*combinations(range(5, 70), 2), *combinations(cells[2], 2)}
+    pairs = {pair for nodes in cells.values() for pair in combinations(nodes, 2)}
+    assert met == Counter(map(frozenset, pairs - spared))
     assert max(sum(map(len, sides.values())) for sides in tiles.values()) < 40
 
 

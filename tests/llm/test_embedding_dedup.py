@@ -63,7 +63,7 @@ def test_full_recall_around_the_threshold_and_in_a_hot_group(table, monkeypatch,
     rng = np.random.default_rng(2)
     bases = unit(rng.standard_normal((300, 64)))
     partners = turned(rng, bases, rng.choice([0.9, 0.9499999, 0.9500001, 0.96], 300))
-    chained, hot = turned(rng, partners[:50], 0.955), turned(rng, bases[[0] * 150], rng.uniform(0.96, 1, 150))
+    chained, hot = turned(rng, partners[:50], 0.955), turned(rng, bases[[0] * 150], rng.uniform(0.97, 1, 150))
     vectors = np.vstack([bases, 7 * partners, chained, hot, bases[[0] * 100]])
     ids = rng.permutation(len(vectors)).tolist()
     assert_same_rows(near_duplicate_vectors(table(VECTORS, zip(ids, vectors.tolist()))), brute_force(ids, vectors))
