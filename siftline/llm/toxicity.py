@@ -1,7 +1,7 @@
 """Finding toxic passages as maximum-scoring segments of token log-odds.
 
-Labelled documents give each token the log-odds of toxic against clean text, under a Dirichlet prior. Words with
-enough evidence have their own odds, rarer ones share those of their stem, and all the rest share one slightly
+Labelled documents give each token the log-odds of toxic against clean text, under a Dirichlet prior. A word has odds
+of its own or shares those of a stem, whichever has most evidence, and all words without enough share one slightly
 negative background score. A linear scan finds every maximal segment of a text, and extreme-value statistics
 say how often clean text of that length has as good a one. So a short toxic passage isn't diluted by a long
 document, and a long clean document isn't flagged for its many chances.
@@ -24,7 +24,9 @@ from siftline.llm.segments import ExtremeValues, Segment, combined_p_value, maxi
 from siftline.llm.texts import Texts, byte_classes, chunks, run_offsets, split_words, text_function, valid_text
 from siftline.sources.scratch import frees_scratch
 
-STEM_CHARS = 4
+STEM_LENGTHS = range(3, 9)
+ANY_ENDING = "*"
+MIN_USES = 5
 PRIOR_WEIGHT = 1.0
 MIN_LOG_ODDS = 1.0
 CHANCE_TERMS = 0.05
@@ -39,10 +41,9 @@ _VERDICT = "struct<score: double, passages: array<struct<start: int, end: int, l
 
 
 class Lexicon(NamedTuple):
-    """Log-odds of toxic against clean: of listed words, of other words with a listed stem, and of the rest."""
+    """Log-odds of toxic against clean. A term is a word, or a stem and ``ANY_ENDING``; the first that fits counts."""
 
-    words: dict[str, float]
-    stems: dict[str, float]
+    terms: dict[str, float]
     background: float
 
 
@@ -85,60 +86,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = uses[run_offsets(uses)[:-1]]
             cells = 2 * (uses & 0xFFFFFFFF) + batch["label"][part].to_numpy()[uses >> 32]
             clean, toxic = np.bincount(cells, minlength=2 * len(words)).reshape(-1, 2).T
-            yield pa.record_batch({"term": words, "toxic": toxic, "clean": clean})
+            yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     partial = examples.select(valid_text().alias("text"), "label").mapInArrow(
-        _count_words, "term string, toxic bigint, clean bigint"
+        _count_words, "word string, toxic bigint, clean bigint"
     )
-    counts = settle(partial.groupBy("term").agg(*sums))
-    all_toxic, all_clean, vocabulary, stem_count = counts.agg(
-        *sums, F.count("*"), F.count_distinct(F.left("term", F.lit(STEM_CHARS)))
-    ).first()
+    counts = settle(partial.groupBy("word").agg(*sums))
+    all_toxic, all_clean = counts.agg(*sums).first()
     if not all_toxic or not all_clean:
-        return Lexicon({}, {}, -1.0)
+        return Lexicon({}, 0.0)
+    stems = (f"if(length(word) > {n}, left(word, {n}) || '{ANY_ENDING}', NULL)" for n in STEM_LENGTHS)
+    fitting = counts.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").dropna()
+    tested = settle(fitting.groupBy("term").agg(*sums).where(f"toxic + clean >= {MIN_USES}"))
+    # By Chernoff's bound, at most CHANCE_TERMS of the tested terms are expected to have this much evidence by chance.
+    min_evidence = log(max(tested.count(), 1) / CHANCE_TERMS)
     toxic_share = all_toxic / (all_toxic + all_clean)
 
     def odds[Count: (Column, int)](toxic: Count, clean: Count) -> Count:
         """The prior gives each term one count, shared between the classes so that it favours neither."""
         return (toxic / toxic_share + PRIOR_WEIGHT) / (clean / (1 - toxic_share) + PRIOR_WEIGHT)
 
-    def significant(terms: DataFrame, tested: int) -> DataFrame:
-        """By Chernoff's bound, at most ``CHANCE_TERMS`` of the tested terms are expected to pass by chance."""
+    def significant(terms: DataFrame) -> DataFrame:
         evidence = sum(
             F.expr(f"if({name} = 0, 0, {name} * ln({name} / ((toxic + clean) * {share!r}D)))")
             for name, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
         )
         rated = terms.withColumns({"evidence": evidence, "log_odds": F.ln(odds(F.col("toxic"), F.col("clean")))})
-        strong = rated.where((F.col("evidence") > log(tested / CHANCE_TERMS)) & (F.col("log_odds") >= MIN_LOG_ODDS))
-        return strong.orderBy(F.desc("evidence"), "term").limit(max_terms)
-
-    words = significant(counts, vocabulary)
-    others = counts.join(F.broadcast(words.select("term")), "term", "anti")
-    stems = significant(others.groupBy(F.left("term", F.lit(STEM_CHARS)).alias("term")).agg(*sums), stem_count)
-    words, stems = words.collect(), stems.collect()
-    listed = words + stems
+        return rated.where((F.col("evidence") > min_evidence) & (F.col("log_odds") >= MIN_LOG_ODDS))
+
+    # Each word goes to its strongest term. A stem then stays only on the evidence of the words that are left to it.
+    candidates = significant(tested).selectExpr("term", "struct(evidence, length(term), term) AS precedence")
+    strongest = F.broadcast(candidates.orderBy(F.desc("precedence")).limit(max_terms))
+    assigned = fitting.join(strongest, "term").groupBy(*counts.columns).agg(F.max("precedence").alias("precedence"))
+    listed = sorted(significant(assigned.groupBy("precedence").agg(*sums)).collect(), reverse=True)
     rest = odds(all_toxic - sum(row.toxic for row in listed), all_clean - sum(row.clean for row in listed))
-    return Lexicon(*({row.term: row.log_odds for row in rows} for rows in (words, stems)), min(log(rest), 0.0))
+    return Lexicon({row.precedence.term: row.log_odds for row in listed}, min(log(rest), 0.0))
 
 
 def _scanner(lexicon: Lexicon) -> Callable[[pa.Array], Iterator[tuple[int, list[Segment]]]]:
     """A function that gives the number of tokens and the maximal segments of each of some texts."""
-    words, stems = (
-        (pa.array(terms.keys(), pa.string()), pa.array(terms.values(), pa.float64()))
-        for terms in (lexicon.words, lexicon.stems)
-    )
-    background = lexicon.background
+    terms = pa.array(lexicon.terms.keys(), pa.string())
+    log_odds = np.array([*lexicon.terms.values(), lexicon.background])
+    stem_lengths = {len(term) - 1 for term in lexicon.terms if term.endswith(ANY_ENDING)}
 
-    def listed(values: pa.Array, terms: pa.Array, log_odds: pa.Array) -> pa.Array:
-        return log_odds.take(pc.index_in(values, terms))
+    def first_fitting_term(words: pa.Array) -> np.ndarray:
+        places, lengths = [pc.index_in(words, terms)], pc.utf8_length(words)
+        for n in stem_lengths:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "", ANY_ENDING)
+            places.append(pc.if_else(pc.greater(lengths, n), pc.index_in(stems, terms), None))
+        return pc.min_element_wise(*places).fill_null(len(terms)).to_numpy()
 
     def scan(values: pa.Array) -> Iterator[tuple[int, list[Segment]]]:
         distinct, tokens, offsets = _tokens(values)
-        by_stem = listed(pc.utf8_slice_codeunits(distinct, 0, STEM_CHARS), *stems)
-        scores = pc.coalesce(listed(distinct, *words), by_stem, background).to_numpy()[tokens]
+        scores = log_odds[first_fitting_term(distinct)][tokens]
         hits = np.flatnonzero(scores > 0)
         for start, end, own in zip(offsets[:-1], offsets[1:], np.split(hits, np.searchsorted(hits, offsets[1:-1]))):
             if len(own):
@@ -170,7 +173,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_labels`` documents with a ``label`` of 1 (toxic) or 0 in ``labels``.
 
-    The model lists at most ``max_terms`` words and as many stems, those with most evidence, which bounds what is
+    The model lists at most ``max_terms`` words and stems, those with most evidence, which bounds what is
     sent to the tasks. Without words of both classes it lists none and flags nothing.
     """
     examples = _one_per_family(labelled_sample(docs, labels, max_labels))

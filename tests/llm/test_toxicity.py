@@ -61,7 +61,7 @@ def model(table):
 
 
 def test_words_and_stems_with_evidence_are_listed(model):
-    assert set(model.lexicon.words) == {"blorp", "snarg"} and set(model.lexicon.stems) == {"grum"}
+    assert set(model.lexicon.terms) == {"blorp", "snarg", "grum*"}
     assert model.lexicon.background < 0
 
 
