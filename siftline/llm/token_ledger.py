@@ -71,13 +71,21 @@ class TokenLedger:
         batches = [batch for batch in self.folder.current() if batch.number >= first]
         return self.folder.scan(batches, ENTRIES, "entries").drop("batch")
 
-    def _deltas(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
-        booked = self._entries_from(0)
-        withdrawn = booked.join(deleted, "doc_id", "semi").unionByName(
-            booked.join(deleted, "doc_id", "anti").join(counts, ["doc_id", "tokenizer"], "semi")
+    def _withdrawn(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
+        """The entries that a batch supersedes. Files outside its range of ids aren't read, as with all new ids."""
+        mentions = counts.selectExpr("doc_id", "tokenizer", "false AS gone").union(
+            deleted.selectExpr("doc_id", "NULL", "true")
+        )
+        touched = settle(
+            mentions.groupBy("doc_id").agg(F.collect_set("tokenizer").alias("revised"), F.bool_or("gone").alias("gone"))
         )
+        lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
+        booked = self._entries_from(0).where(F.col("doc_id").between(lowest, highest))
+        return booked.join(touched, "doc_id").where("gone OR array_contains(revised, tokenizer)")
+
+    def _deltas(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         credits = counts.selectExpr("doc_id", *DIMENSIONS, "1L AS n_docs", "n_tokens")
-        debits = withdrawn.selectExpr("doc_id", *DIMENSIONS, "-n_docs", "-n_tokens")
+        debits = self._withdrawn(counts, deleted).selectExpr("doc_id", *DIMENSIONS, "-n_docs", "-n_tokens")
         return _net(credits.union(debits), "doc_id", *DIMENSIONS)
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
