@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filtering, de-duplication, mixing and tokenising.
 
-Operators on documents take a DataFrame with ``doc_id`` and ``text``. They return its rows with their own columns
-added; any other column passes through, unless a result of the same name replaces it.
+Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns may have any names:
+an operator either ignores them or passes them through, unless it adds a result of the same name.
 """

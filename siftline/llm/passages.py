@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftline.llm.suffix_array import words_at
 from siftline.llm.texts import Texts, chunk_bounds, offsets_of, owners, run_offsets
@@ -156,7 +155,7 @@ def _cut_passages(block: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Tab
             "doc_id": block["doc_id"].take(piece),
             "text_key": block["text_key"].take(piece),
             "start": (block["start"].to_numpy()[piece] + starts - pieces.offsets[piece]).astype(np.int32),
-            "bytes": pieces.cut(starts, ends).to_arrow().cast(pa.binary()),
+            "bytes": pieces.cut(starts, ends),
         }
     )
 

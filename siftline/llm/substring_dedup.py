@@ -60,14 +60,13 @@ def _find_repeats(passages: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         starts, ends = true_runs(windows)
         ends, passage = ends + length - 1, owners(texts.offsets, starts)
         shift = passages["start"].to_numpy()[passage] - texts.offsets[passage]
-        unsettled = pa.nulls(len(starts)) if is_settled else texts.cut(starts, ends).to_arrow()
         yield pa.record_batch(
             {
                 "doc_id": passages["doc_id"].to_numpy()[passage],
                 "text_key": passages["text_key"].to_numpy()[passage],
                 "start": (starts + shift).astype(np.int32),
                 "end": (ends + shift).astype(np.int32),
-                "unsettled": unsettled.cast(pa.binary()),
+                "unsettled": pa.nulls(len(starts), pa.binary()) if is_settled else texts.cut(starts, ends),
             }
         )
 

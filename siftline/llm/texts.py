@@ -39,9 +39,10 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
-    def cut(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """The given ranges of ``data``, which may overlap."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        data = self.data.tobytes()
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
