@@ -14,7 +14,7 @@ from siftline.operators.scoring import score_vectors
 from siftline.sources.datasets import Columns
 from siftline.sources.models import ModelRegistry, load_model
 from tests import brute_force
-from tests.helpers import assert_same_rows, events_of, make_entries, rows_of
+from tests.helpers import events_of, make_entries, rows_of
 from tests.odd_rows import at, labeled_items, labeled_texts
 
 QUICK = Settings(Recipe(max_iter=5), test_share=0.3)
