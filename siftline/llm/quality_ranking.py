@@ -26,6 +26,8 @@ PENALTY = 1.0
 MAX_STRENGTH = 100
 BINS_PER_UNIT = 100
 
+_HAS_WORDS = f"features[{FEATURES.index('log_words')}] > 0"
+
 
 def describe(docs: DataFrame) -> DataFrame:
     """Stage the ``doc_id`` and ``features`` of every row: the one pass over the texts."""
@@ -78,14 +80,19 @@ def _fit_wins(differences: np.ndarray, counts: np.ndarray, penalty: float) -> np
 def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> list[float]:
     """One weight per feature, from a hashed sample of up to ``max_pairs`` rows of ``winner_id`` and ``loser_id``.
 
-    Pairs with a null or unknown id are ignored; without any pair, all weights are 0.
+    Pairs with a null or unknown id or a text without words are ignored; without any pair, all weights are 0.
     """
     order = [F.xxhash64("winner_id", "loser_id"), "winner_id", "loser_id"]
     pairs = preferences.select("winner_id", "loser_id").dropna().orderBy(*order).limit(max_pairs).toArrow()
     players = described.sparkSession.createDataFrame(pairs).selectExpr("explode(array(winner_id, loser_id)) AS doc_id")
-    known = described.join(F.broadcast(players), "doc_id", "semi").groupBy("doc_id").agg(F.min("features").alias("x"))
-    known = known.toArrow()
-    features = pc.list_flatten(known["x"]).to_numpy().reshape(-1, len(FEATURES))
+    known = (
+        described.where(_HAS_WORDS)
+        .join(F.broadcast(players), "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min("features").alias("features"))
+        .toArrow()
+    )
+    features = pc.list_flatten(known["features"]).to_numpy().reshape(-1, len(FEATURES))
     known_ids = known["doc_id"].combine_chunks()
     winners, losers = (pc.index_in(ids, known_ids).fill_null(-1).to_numpy() for ids in pairs.columns)
     is_known = (winners >= 0) & (losers >= 0)
@@ -98,10 +105,8 @@ def fit_weights(described: DataFrame, preferences: DataFrame, max_pairs: int = M
 
 def _strength(weights: list[float]) -> Column:
     """A text without words is the weakest of all."""
-    features = F.col("features")
-    weighted = sum(features[i] * weight for i, weight in enumerate(weights))
-    has_words = features[FEATURES.index("log_words")] > 0
-    return F.greatest(F.when(has_words, F.least(weighted, F.lit(MAX_STRENGTH))), F.lit(-MAX_STRENGTH))
+    weighted = sum(F.col("features")[i] * weight for i, weight in enumerate(weights))
+    return F.greatest(F.when(F.expr(_HAS_WORDS), F.least(weighted, F.lit(MAX_STRENGTH))), F.lit(-MAX_STRENGTH))
 
 
 def _histogram(described: DataFrame, weights: list[float], *keys: str) -> list[np.ndarray]:
@@ -113,7 +118,7 @@ def _histogram(described: DataFrame, weights: list[float], *keys: str) -> list[n
 
 def low_quality_share(described: DataFrame, weights: list[float], labels: DataFrame) -> float:
     """The share of all documents that would be labelled 0, by a logistic curve from strength to the known labels."""
-    labelled = described.join(usable_labels(labels), "doc_id")
+    labelled = described.where(_HAS_WORDS).join(usable_labels(labels), "doc_id")
     strengths, label, counts = _histogram(labelled, weights, "label")
     if not len(counts):
         return 0.0
