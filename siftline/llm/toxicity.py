@@ -1,7 +1,7 @@
 """Finding toxic passages as maximum-scoring segments of token log-odds.
 
 Labelled documents give each token the log-odds of toxic against clean text, under a Dirichlet prior. A word has odds
-of its own or shares those of a stem, whichever has most evidence, and all words without enough share one slightly
+of its own or shares those of a stem, whichever are higher, and all words without enough evidence share one slightly
 negative background score. A linear scan finds every maximal segment of a text, and extreme-value statistics
 say how often clean text of that length has as good a one. So a short toxic passage isn't diluted by a long
 document, and a long clean document isn't flagged for its many chances.
@@ -117,10 +117,10 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         rated = terms.withColumns({"evidence": evidence, "log_odds": F.ln(odds(F.col("toxic"), F.col("clean")))})
         return rated.where((F.col("evidence") > min_evidence) & (F.col("log_odds") >= MIN_LOG_ODDS))
 
-    # Each word goes to its strongest term. A stem then stays only on the evidence of the words that are left to it.
-    candidates = significant(tested).selectExpr("term", "struct(evidence, length(term), term) AS precedence")
-    strongest = F.broadcast(candidates.orderBy(F.desc("precedence")).limit(max_terms))
-    assigned = fitting.join(strongest, "term").groupBy(*counts.columns).agg(F.max("precedence").alias("precedence"))
+    # Each word goes to its most toxic term. A stem then stays only on the evidence of the words that are left to it.
+    candidates = significant(tested).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    candidates = F.broadcast(candidates.selectExpr("term", "struct(log_odds, length(term), term) AS precedence"))
+    assigned = fitting.join(candidates, "term").groupBy(*counts.columns).agg(F.max("precedence").alias("precedence"))
     listed = sorted(significant(assigned.groupBy("precedence").agg(*sums)).collect(), reverse=True)
     rest = odds(all_toxic - sum(row.toxic for row in listed), all_clean - sum(row.clean for row in listed))
     return Lexicon({row.precedence.term: row.log_odds for row in listed}, min(log(rest), 0.0))

@@ -12,8 +12,8 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, as_documents, edited, prose
 
 LABELS = "doc_id bigint, label int"
-# Insults made up for the test. "grum" only ever comes with some ending.
-INSULTS = ("blorp", "Snarg!", "GRUM{}")
+# Insults made up for the test. "grum" only ever comes with some ending. Like "grub", it starts as "gruel" does.
+INSULTS = ("blorp", "Snarg!", "grub", "GRUM{}")
 
 
 def segments_of(scores) -> list:
@@ -55,13 +55,14 @@ def model(table):
         return " ".join(f"{prose(seed + 1000 * i, 30)} {insult}" for i, insult in enumerate(insults))
 
     toxic = [insulting(seed) for seed in range(500, 560)]
-    texts = [*(prose(seed, 100) for seed in range(100, 400)), *toxic, *(edited(toxic[0], seed) for seed in range(60))]
+    clean = [prose(seed, 100) + " gruel" * (seed % 50 == 0) for seed in range(100, 400)]
+    texts = [*clean, *toxic, *(edited(toxic[0], seed) for seed in range(60))]
     labels = [(doc_id, int(doc_id >= 300)) for doc_id in range(len(texts))]
     return fit_toxicity(table(DOCUMENTS, as_documents(texts)), table(LABELS, [*labels, (0, None), (1, 2), (None, 1)]))
 
 
 def test_words_and_stems_with_evidence_are_listed(model):
-    assert set(model.lexicon.terms) == {"blorp", "snarg", "grum*"}
+    assert set(model.lexicon.terms) == {"blorp", "snarg", "grub", "grum*"}
     assert model.lexicon.background < 0
 
 
