@@ -96,7 +96,9 @@ def test_files_without_labels_are_refused(spark, journal, model_dir, tmp_path, c
 
 def test_a_list_gets_the_same_model_and_report_in_one_task_as_in_shards(spark, journal, tmp_path, monkeypatch):
     monkeypatch.setattr(group_fitting, "SHARDS_PER_BRANCH", 4)
-    lists = {"long": labeled_items(90), "longer": labeled_items(120, seed=1), "short": labeled_items(3)}
+    # Without the mislabelled items the weights never settle, so the least difference between two fits would show.
+    separable = [item for number, item in enumerate(labeled_items(230)) if number % 10 != 7]
+    lists = {"long": separable[:90], "longer": separable[90:], "short": labeled_items(3)}
     entries = reduce(DataFrame.union, (make_entries(spark, key, items) for key, items in lists.items()))
     local, distributed = (ModelRegistry(spark, str(tmp_path / name)) for name in ("local", "distributed"))
     reports = rows_of(train_each_list(entries, local, journal))
