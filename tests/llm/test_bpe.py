@@ -17,7 +17,7 @@ from siftline.llm.bpe_vocabulary import load_vocabulary, parse_vocabulary
 from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpus import CLASHING, ODD_DOCUMENTS
 
-CHARACTERS = "'stdmlrev aA1.!\n\t\r\x00\x1c\x85\xa0 é日٣😀́"
+CHARACTERS = "'stdmlrev aA1.!\n\t\r\x00\x1c\x85\xa0\u2003é日٣😀\u0301"
 PIECES = [*CHARACTERS, "'ll", "'re", "  ", "the", "<|endoftext|>", "<|", "000"]
 
 
