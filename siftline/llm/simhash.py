@@ -192,7 +192,8 @@ def drop_near_duplicates(
     fates = _cluster(prints, max_distance).groupBy(*keys, F.expr("doc_id <=> component_id AS stays")).count()
     exceptions = settle(fates.where("NOT stays OR count > 1").drop("count"))
     rows = boxed(docs, "doc_id", "text")
-    judged = attach(rows, exceptions, keys)
+    # The exceptions grow with the corpus, so they aren't gathered for a broadcast even while they are few.
+    judged = attach(rows, exceptions.hint("merge"), keys)
     kept = judged.where("stays IS NULL")
     if not exceptions.where("stays").isEmpty():
         whole_row = f"to_json(struct({', '.join(rows.columns)}))"
