@@ -191,7 +191,7 @@ def _links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     tiled = in_tiles(members, TILE_ROWS)
     involved = _for_each_tile(tiled, similarity, _involved, "node bigint, table int, tile bigint, side tinyint")
-    fetched = involved.join(index, "node").join(nodes.drop("first_id"), "node")
+    fetched = settle(involved).join(index, "node").join(nodes.drop("first_id"), "node")
     verify = partial(_verify, threshold=similarity.threshold)
     verified = _for_each_tile(fetched, similarity, verify, "node bigint, root bigint, links bigint")
 
