@@ -4,15 +4,21 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.errors import InvalidInput
 from siftline.llm import bpe, inputs
 from siftline.llm.frames import settle
 from siftline.llm.mixing import mix
 from siftline.llm.simhash import drop_near_duplicates
 from siftline.llm.substring_dedup import remove_repeats
 from siftline.llm.toxicity import drop_toxic, fit_toxicity
+from siftline.session import build_session
+from siftline.sources import files
 from siftline.sources.scratch import discard
 from siftline.sources.tables import spread
 
@@ -69,3 +75,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(docs)
         docs = result
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the pipeline's result to a new folder. A taken folder or a missing vocabulary stops it before any stage."""
+    parser = ArgumentParser(description="Filter, de-duplicate, mix and encode a corpus.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the table of token ids")
+    args = parser.parse_args(argv)
+    spark = spark or build_session("siftline-corpus")
+    if files.exists(spark, args.out):
+        raise InvalidInput(f"Won't write to {args.out}: it exists")
+    inputs.vocabulary(spark)
+    run(spark, args.input).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from siftline.errors import InvalidInput
 from siftline.llm import inputs
 from siftline.llm.frames import settle
 from tests.helpers import assert_same_rows
@@ -55,3 +56,16 @@ def test_odd_and_empty_tables_pass_through_every_stage(spark, table, tmp_path, r
     labels = table(LABELS, [(1, 1), (6, 0), (7, None), (None, 1)])
     *_, mixed, encoded = stage_results(spark, folder_of(tmp_path, request.getfixturevalue(docs), labels))
     assert len(encoded) == len(mixed) and bool(encoded) == (docs == "odd_documents")
+
+
+def test_the_command_writes_the_result_but_fails_early_where_it_could_not(spark, table, tmp_path, monkeypatch):
+    arguments, folders = ["--input", "corpus", "--out", str(tmp_path / "tokens")], []
+    monkeypatch.setattr(corpus_pipeline, "run", lambda _, folder: folders.append(folder) or table("n int", [(1,)]))
+    with monkeypatch.context() as without_vocabulary, pytest.raises(InvalidInput, match="TOKENIZER_DIR"):
+        without_vocabulary.delenv("TOKENIZER_DIR")
+        corpus_pipeline.main(arguments, spark)
+    corpus_pipeline.main(arguments, spark)
+    with pytest.raises(InvalidInput, match="exists"):
+        corpus_pipeline.main(arguments, spark)
+    assert folders == ["corpus"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tokens")), [(1,)])
