@@ -197,16 +197,17 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
     Every field is quoted and none is trimmed. Files are kept small, since most readers can't split them.
     """
-    files.require_replaceable(rows.sparkSession, path)
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_EXPORTED_FILE).csv(
-        path,
-        mode="overwrite",
-        quoteAll=True,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_RFC_4180,
-    )
+    with files.replacing(rows.sparkSession, path) as folder:
+        rows.write.option("maxRecordsPerFile", RECORDS_PER_EXPORTED_FILE).csv(
+            folder,
+            mode="append",
+            quoteAll=True,
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            **_RFC_4180,
+        )
+    rows.sparkSession.catalog.refreshByPath(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

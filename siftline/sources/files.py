@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from siftline.errors import InvalidInput
 
 SMALL_INPUT_BYTES = 32 << 20
 SMALL_INPUT_FILES = 64
+REPLACED = ".siftline-replaced"
+
+_UNFINISHED = ".siftline-unfinished"
+_NOT_CURRENT = re.compile(r"/(_temporary/|\.spark-staging|\.siftline-)")
 
 
 def _jvm(spark: SparkSession, name: str):
@@ -70,7 +75,7 @@ def existing_pattern(spark: SparkSession, path: str) -> str:
 def hidden_files(spark: SparkSession, pattern: str, suffix: str) -> list[str]:
     """The URIs of data files that Spark's readers skip, because a name on their path starts with "_" or ".".
 
-    A file counts if the pattern names it, or if it has the ``suffix`` and isn't part of an unfinished write.
+    A file counts if the pattern names it, or if it has the ``suffix`` and isn't in an unfinished or replaced output.
     """
     system, located = _locate(spark, pattern)
     named = system.globStatus(located)
@@ -88,7 +93,7 @@ def hidden_files(spark: SparkSession, pattern: str, suffix: str) -> list[str]:
                 inside = system.listFiles(hidden.getPath(), True)
                 while inside.hasNext():
                     path = (status := inside.next()).getPath().toString()
-                    if path.lower().endswith(suffix) and not re.search(r"/(_temporary/|\.spark-staging)", path):
+                    if path.lower().endswith(suffix) and not _NOT_CURRENT.search(path):
                         yield status
             folders += "/*"
 
@@ -142,12 +147,31 @@ class TemporaryFolder:
         self._system.delete(self._made, True)
 
 
-def require_replaceable(spark: SparkSession, folder: str, expected: tuple[str, ...] = ()) -> None:
-    """Refuse to write over a folder that holds more than a Spark writer's output and the ``expected`` names."""
+@contextmanager
+def replacing(spark: SparkSession, folder: str, expected: tuple[str, ...] = ()) -> Iterator[str]:
+    """Give the block a new or empty folder to write to, whose content is in ``folder`` afterwards.
+
+    An older output stays in place until the new one is whole, and is then kept beside it, under ``REPLACED``.
+    A folder that holds more than a Spark writer's output and the ``expected`` names is refused.
+    """
+    older = names_in(spark, folder)
     written_by_spark = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", *expected)
-    foreign = [name for name in names_in(spark, folder) if not name.startswith(written_by_spark)]
-    if foreign:
+    if foreign := [name for name in older if not name.startswith(written_by_spark)]:
         raise InvalidInput(f"Won't replace {folder}: it holds other files, such as {foreign[0]!r}")
+    if not older:
+        yield folder
+        return
+    system, located = _locate(spark, folder)
+    parent, _, name = system.makeQualified(located).toString().rpartition("/")
+    unfinished = TemporaryFolder(spark, parent, _UNFINISHED)
+    try:
+        yield f"{unfinished.path}/output"
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        system.mkdirs(_locate(spark, f"{parent}/{REPLACED}")[1])
+        rename(spark, folder, f"{parent}/{REPLACED}/{name}-{version}")
+        rename(spark, f"{unfinished.path}/output", folder)
+    finally:
+        unfinished.remove()
 
 
 def small_input_bytes(rows: DataFrame) -> int | None:
@@ -164,6 +188,7 @@ def small_input_bytes(rows: DataFrame) -> int | None:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table in place of an older one, and return them as stored."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, mode="append")
+    rows.sparkSession.catalog.refreshByPath(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,8 +50,8 @@ def _from_row(row: pa.Table) -> Model:
 
 def save_model(spark: SparkSession, model: Model, model_dir: str) -> None:
     """Save the model as a folder that ``PipelineModel.load`` reads, in place of an older model there."""
-    files.require_replaceable(spark, model_dir, pipelines.FOLDERS)
-    pipelines.PipelineWriter(model).session(spark).overwrite().save(model_dir)
+    with files.replacing(spark, model_dir, pipelines.FOLDERS) as folder:
+        pipelines.write_model(spark, model, folder)
 
 
 def load_model(spark: SparkSession, model_dir: str) -> Model:

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml.linalg import MatrixUDT, VectorUDT
-from pyspark.ml.util import MLWriter
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, LongType, StructField, StructType
@@ -83,33 +82,27 @@ def _stages_of(model: Model) -> list[tuple[dict, bytes | None]]:
     ]
 
 
-class PipelineWriter(MLWriter):
-    """Saves a model. As with any of Spark ML's writers, ``overwrite()`` lets it replace an older one."""
-
-    def __init__(self, model: Model):
-        super().__init__()
-        self.model = model
-
-    def _describe(self, folder: str, kind: str, uid: str, settings: dict) -> None:
-        metadata = {
-            "class": _SPARK_ML + kind,
-            "timestamp": int(1000 * time.time()),
-            "sparkVersion": self.sparkSession.version,
-            "uid": uid,
-            "paramMap": settings,
-            "defaultParamMap": {},
-        }
-        files.write_bytes(self.sparkSession, f"{folder}/metadata/part-00000", f"{json.dumps(metadata)}\n".encode())
-
-    def saveImpl(self, path: str) -> None:
-        """The pipeline's own metadata comes last, so that a half-saved folder doesn't pass for a model."""
-        kinds = _REGEX_TOKENIZER, *_LATER_STAGES
-        uids = [kind.partition(".")[2] for kind in kinds]
-        for number, (kind, uid, (settings, data)) in enumerate(zip(kinds, uids, _stages_of(self.model))):
-            self._describe(folder := f"{path}/stages/{number}_{uid}", kind, uid, settings)
-            if data:
-                files.write_bytes(self.sparkSession, f"{folder}/data/part-00000.parquet", data)
-        self._describe(path, "PipelineModel", "PipelineModel", {"stageUids": uids})
+def _describe(spark: SparkSession, folder: str, kind: str, uid: str, settings: dict) -> None:
+    metadata = {
+        "class": _SPARK_ML + kind,
+        "timestamp": int(1000 * time.time()),
+        "sparkVersion": spark.version,
+        "uid": uid,
+        "paramMap": settings,
+        "defaultParamMap": {},
+    }
+    files.write_bytes(spark, f"{folder}/metadata/part-00000", f"{json.dumps(metadata)}\n".encode())
+
+
+def write_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Fill a new or empty folder. The pipeline's metadata comes last, so that a half-saved one is no model."""
+    kinds = _REGEX_TOKENIZER, *_LATER_STAGES
+    uids = [kind.partition(".")[2] for kind in kinds]
+    for number, (kind, uid, (settings, data)) in enumerate(zip(kinds, uids, _stages_of(model))):
+        _describe(spark, folder := f"{path}/stages/{number}_{uid}", kind, uid, settings)
+        if data:
+            files.write_bytes(spark, f"{folder}/data/part-00000.parquet", data)
+    _describe(spark, path, "PipelineModel", "PipelineModel", {"stageUids": uids})
 
 
 def _parts(spark: SparkSession, folder: str) -> list[bytes]:
