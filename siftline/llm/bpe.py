@@ -133,10 +133,11 @@ class Codec:
 def _codec_function(
     rows: DataFrame, vocabulary: Vocabulary, step: Callable[[Codec, pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    # A broadcast only names its classes, which executors without this package couldn't import.
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
+        codec = Codec(Vocabulary(*shared.value))
         for values in batches:
             yield pa.concat_arrays([step(codec, values[part]) for part in chunks(values, TRIE_TEXT_BYTES)])
 

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import pickle
 import sys
 
 import numpy as np
@@ -100,3 +101,10 @@ def test_unsupported_tokenizers_are_refused(spark, library, tmp_path):
         parse_vocabulary(json.dumps(spec))
     with pytest.raises(InvalidInput, match="no tokenizer file"):
         load_vocabulary(spark, str(tmp_path / "absent.json"))
+
+
+def test_the_broadcast_vocabulary_loads_without_this_package(spark, no_documents, vocabulary, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    bpe.encode(no_documents, vocabulary)
+    assert b"siftline" not in pickle.dumps(sent[0])
