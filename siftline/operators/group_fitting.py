@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftline.model import Model, Recipe
 from siftline.operators.fitting import with_arrays
@@ -30,6 +31,7 @@ ENTRIES_PER_SHARD = 4_000_000
 SHARDS_PER_BRANCH = 256
 GRADIENT_TOLERANCE = 1e-6
 
+_SHARD_KEY = ("model_dir", "shard", "task")
 _SUMS = "model_dir string, branch bigint, sums binary"
 _PROGRESS = "model_dir string, n_shards bigint, state binary, weights binary, done boolean"
 
@@ -91,8 +93,14 @@ def _fit_in_tasks(rows: DataFrame, recipe: Recipe) -> GroupFits:
     return GroupFits(fitted.drop("label", "z"), fitted.selectExpr("model_dir", "inline(arrays_zip(label, z))"))
 
 
-def _visit_shards(shards: DataFrame, progress: DataFrame, visit: Callable, schema: str) -> DataFrame:
-    """Take each group's weights to its shards, which stay where they are.
+def _deal_shards(rows: DataFrame, tasks: int) -> DataFrame:
+    """Send each group's shards to consecutive tasks. Hashed to so few, some would share one while others idle."""
+    task = f"CAST(pmod(hash(model_dir) + shard, {tasks}) AS int) AS task"
+    return rows.selectExpr("*", task).repartitionById(tasks, "task")
+
+
+def _visit_shards(shards: DataFrame, tasks: int, progress: DataFrame, visit: Callable, schema: str) -> DataFrame:
+    """Take each group's weights to its shards, which stay in the ``tasks`` that they were dealt to.
 
     ``visit`` gets a shard's rows and the table with its group's row, if it has one. The weights are copied
     in two steps, first to each ``branch`` of shards, so that no task makes all of a large group's copies.
@@ -104,8 +112,8 @@ def _visit_shards(shards: DataFrame, progress: DataFrame, visit: Callable, schem
         .repartition("model_dir", "branch")
         .selectExpr("*", f"explode(sequence({first}, least({first} + {SHARDS_PER_BRANCH}, n_shards) - 1)) AS shard")
     )
-    key = ("model_dir", "shard")
-    return shards.groupBy(*key).cogroup(copies.groupBy(*key)).applyInArrow(visit, schema)
+    weights = _deal_shards(copies, tasks).groupBy(*_SHARD_KEY)
+    return shards.groupBy(*_SHARD_KEY).cogroup(weights).applyInArrow(visit, schema)
 
 
 def _total(sums: pa.Table) -> np.ndarray:
@@ -113,7 +121,7 @@ def _total(sums: pa.Table) -> np.ndarray:
     return reduce(np.add, map(np.frombuffer, sorted(sums["sums"].to_pylist())))
 
 
-def _one_pass(train: DataFrame, progress: DataFrame, recipe: Recipe) -> DataFrame:
+def _one_pass(train: DataFrame, tasks: int, progress: DataFrame, recipe: Recipe) -> DataFrame:
     """Sum over the shards of every unfinished group, and move each on by a step. The first pass counts."""
 
     def sum_shard(shard: pa.Table, group: pa.Table) -> pa.Table:
@@ -141,7 +149,7 @@ def _one_pass(train: DataFrame, progress: DataFrame, recipe: Recipe) -> DataFram
         row |= {"state": cloudpickle.dumps(fit), "weights": weights.tobytes(), "done": search.done}
         return pa.Table.from_pylist([row])
 
-    by_shard = _visit_shards(train, progress.where("NOT done"), sum_shard, _SUMS)
+    by_shard = _visit_shards(train, tasks, progress.where("NOT done"), sum_shard, _SUMS)
     by_branch = by_shard.groupBy("model_dir", "branch").applyInArrow(sum_branch, _SUMS)
     return progress.groupBy("model_dir").cogroup(by_branch.groupBy("model_dir")).applyInArrow(advance, _PROGRESS)
 
@@ -157,22 +165,24 @@ def _models(progress: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from model_row(cloudpickle.loads(row["state"]).model(), row["model_dir"]).to_batches()
 
 
-def _fit_in_shards(rows: DataFrame, recipe: Recipe) -> GroupFits:
-    """The rows are shuffled once. The searches are staged after every pass, so no earlier one is ever repeated."""
-    shards = (
-        with_arrays(rows.selectExpr("model_dir", "floor(draw * n_shards) AS shard", "draw", "is_test", "label", "tf"))
-        .repartition(task_count(rows), "model_dir", "shard")
-        .sortWithinPartitions("model_dir", "shard", "draw")
-    )
+def _fit_in_shards(rows: DataFrame, total_shards: int, recipe: Recipe) -> GroupFits:
+    """The rows are shuffled once. The searches are staged after every pass, so no earlier one is ever repeated.
+
+    There are no more tasks than shards: even an empty one is launched, and sends back its metrics, in every pass.
+    """
+    tasks = min(total_shards, task_count(rows))
+    numbered = rows.selectExpr("model_dir", "floor(draw * n_shards) AS shard", "draw", "is_test", "label", "tf")
+    shards = _deal_shards(with_arrays(numbered), tasks).sortWithinPartitions(*_SHARD_KEY, "draw")
     not_begun = ["CAST(NULL AS binary) AS state", "CAST(NULL AS binary) AS weights", "false AS done"]
     groups = rows.select("model_dir", "n_shards").distinct().selectExpr("*", *not_begun)
     with cached(shards):
+        train, test = shards.where("NOT is_test"), shards.where("is_test")
         progress, n = stage_counting(groups, unfinished="NOT done")
         while n["unfinished"]:
             before = progress
-            progress, n = stage_counting(_one_pass(shards.where("NOT is_test"), before, recipe), unfinished="NOT done")
+            progress, n = stage_counting(_one_pass(train, tasks, before, recipe), unfinished="NOT done")
             discard(before)
-        scores = _visit_shards(shards.where("is_test"), progress, _score_shard, "model_dir string, label int, z double")
+        scores = _visit_shards(test, tasks, progress, _score_shard, "model_dir string, label int, z double")
         return GroupFits(progress.select("model_dir", "state").mapInArrow(_models, MODEL_SCHEMA), stage(scores))
 
 
@@ -182,6 +192,7 @@ def fit_groups(rows: DataFrame, groups: DataFrame, recipe: Recipe) -> GroupFits:
     ``groups`` has each group's ``model_dir`` and ``n_shards`` once.
     """
     ways = [partial(_fit_in_tasks, rows.where("n_shards = 1"), recipe)]
-    if not groups.where("n_shards > 1").isEmpty():
-        ways.append(partial(_fit_in_shards, rows.where("n_shards > 1"), recipe))
+    (total_shards,) = groups.where("n_shards > 1").agg(F.sum("n_shards")).first()
+    if total_shards:
+        ways.append(partial(_fit_in_shards, rows.where("n_shards > 1"), total_shards, recipe))
     return GroupFits(*(reduce(DataFrame.unionByName, tables) for tables in zip(*run_together(rows.sparkSession, ways))))

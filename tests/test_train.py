@@ -11,6 +11,8 @@ from siftline.jobs.train_per_list import train_each_list
 from siftline.model import Model, Recipe
 from siftline.operators import group_fitting
 from siftline.operators.scoring import score_vectors
+from siftline.session import configured
+from siftline.sources import files
 from siftline.sources.datasets import Columns
 from siftline.sources.models import ModelRegistry, load_model
 from tests import brute_force
@@ -109,6 +111,25 @@ def test_a_list_gets_the_same_model_and_report_in_one_task_as_in_shards(spark, j
     assert sorted(ok for _, ok, _ in events_of(journal)) == ["0"] * 2 + ["1"] * 4
 
 
+def test_a_pass_over_a_long_list_takes_one_task_per_shard(spark, journal, model_dir, monkeypatch):
+    visit_shards, shards_per_task = group_fitting._visit_shards, []
+
+    def watched_visit(*args) -> DataFrame:
+        visited = visit_shards(*args)
+        if "sums" in visited.columns:
+            shards_per_task.append(visited.rdd.glom().map(len).collect())
+        return visited
+
+    monkeypatch.setattr(group_fitting, "_visit_shards", watched_visit)
+    monkeypatch.setattr(files, "SMALL_INPUT_BYTES", 0)
+    # An item of one word counts as two entries, so these make five shards.
+    items = [{"id": number, "text": ("lunch", "win")[number % 2], "label": number % 2} for number in range(100)]
+    entries, registry = make_entries(spark, "long", items), ModelRegistry(spark, model_dir)
+    with configured(spark, {"spark.sql.shuffle.partitions": "24"}):
+        train_each_list(entries, registry, journal, Recipe(max_iter=1), max_entries_in_one_task=40)
+    assert shards_per_task == [[1] * 5] * 3
+
+
 def test_cross_validation_never_scores_a_row_with_a_model_that_saw_it(table):
     # Each id has a word of its own, which would give its label away.
     rows = table("id int, text string, label int", [(i, f"word{i}", i % 2) for i in range(30)] * 2)
