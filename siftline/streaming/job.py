stream_running_metrics: stop state stores from reserving disk

Symptom: The job took over 0.3 GB of local disk for 5,942 input rows and was stopped at its disk limit.
Evidence: RocksDB preallocates a manifest file for every state store, and the job has five stores in each shuffle partition.
Fix: Streaming jobs turn RocksDB's preallocation off, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 1074 s, shuffle 0.47 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16960 -> 3206 s, shuffle 9.74 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 0.97 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1308 -> 1084 s, shuffle 0.47 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.16 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store of every partition reserves 4 MB of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

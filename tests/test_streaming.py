@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from siftline.plans import inputs
@@ -161,6 +162,14 @@ def test_labels_may_come_before_or_after_their_predictions_and_change(spark, fee
     assert_matches_sql(job.daily(), queries.stream_running_metrics, odd_tables)
 
 
+def test_state_stores_reserve_no_disk_ahead_of_their_content(spark, feed, folder):
+    local = Path(SparkFiles.getRootDirectory()).parent
+    older = set(local.rglob("MANIFEST-*"))
+    monitors.FailureAlerts(spark, folder).catch_up(feed.deliver("status_events", odd_rows.TABLES["status_events"]))
+    reserved = [512 * manifest.stat().st_blocks for manifest in set(local.rglob("MANIFEST-*")) - older]
+    assert reserved and max(reserved) < 1 << 20
+
+
 def test_uploads_apply_in_their_own_order(spark, feed, folder, journal, odd_tables):
     job = feed.run(UploadLoader(spark, folder, journal), "csv_uploads")
     assert_matches_sql(job.summary(), queries.stream_csv_push, odd_tables)
