stream_running_metrics: send a label only to the salts its id uses

Symptom: The job took 2557 CPU seconds per GB at ten times sf0.1, nearly all of them in the stream join.
Evidence: Every label fact was stored under all eight salts. That made 2.80M of the 3.09M rows entering the join's RocksDB state, and the join took 67 of 74 JVM CPU seconds.
Fix: Match facts with the (id, salt) pairs that predictions use and store only those, so a hot id still spreads over eight salts. Each join keeps one store per partition. A job checkpointed by the older plan must start in a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 1074 s, shuffle 0.47 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16960 -> 3206 s, shuffle 9.74 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 0.97 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1308 -> 1084 s, shuffle 0.47 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.16 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,15 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from siftline.session import configured, is_local, shuffle_partitions
 from siftline.sources.scratch import cached, frees_scratch
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 # State that must outlast any delay grows with the stream, so it is kept on disk instead of the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every store of every partition reserves 4 MB of local disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A join then has one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -42,6 +44,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if settings[_PROVIDER] != STATE_SETTINGS[_PROVIDER]:
+            # The session has chosen another kind of store, and these settings suit only RocksDB.
+            settings = {}
         if is_local(self.spark):
             # Every partition has state stores of its own, and one machine gains nothing from more than its cores.
             partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)

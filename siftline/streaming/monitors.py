@@ -48,6 +48,11 @@ class FailureAlerts(StreamJob):
         return self._alerts.read().selectExpr("*", "n_failed / n_events AS failed_share")
 
 
+def _once_per_id(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream that has an ``id``, when it first arrives."""
+    return drop_nearby_repeats(rows.where("id IS NOT NULL"), rows.columns).dropDuplicates()
+
+
 class RunningAccuracy(StreamJob):
     """Joins streams of predictions and of ``(id, label)`` into daily confusion counts per output list.
 
@@ -55,8 +60,9 @@ class RunningAccuracy(StreamJob):
     To make that an append-only join, labels become two facts, each stated once per id. The first label
     of any kind adds the id's pairs as wanted; the first spam label moves them from wanted to spam.
 
-    One id's predictions are spread over so many ``salts`` of the join's state, and each fact goes to all of
-    them. The number can't change once the job has run.
+    One id's predictions are spread over so many ``salts`` of the join's state, by list, day and ``pred``. Every
+    row of that state is costly, so a fact goes only to the salts that its id uses, whenever each is first used.
+    The number can't change once the job has run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
@@ -73,10 +79,9 @@ class RunningAccuracy(StreamJob):
 
     def writer(self, predictions: DataFrame, labels: DataFrame) -> DataStreamWriter:
         dated = predictions.where(IS_PROBABILITY).select("id", "out_key", utc_date("ts").alias("score_date"), "pred")
-        facts = labels.where("id IS NOT NULL").selectExpr("id", "explode(sequence(0, label)) AS fact")
-        new_facts = drop_nearby_repeats(facts, facts.columns).dropDuplicates()
-        one_salt = f"pmod(hash(out_key, score_date, pred, spark_partition_id()), {self.salts}) AS salt"
-        salted_facts = new_facts.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
+        facts = labels.selectExpr("id", "explode(sequence(0, label)) AS fact")
+        one_salt = f"pmod(hash(out_key, score_date, pred), {self.salts}) AS salt"
+        salted_facts = _once_per_id(dated.selectExpr("id", one_salt)).join(_once_per_id(facts), "id")
         pairs = count_nearby_copies(dated).selectExpr("*", one_salt).join(salted_facts, ["id", "salt"])
         return for_each_batch(pairs.drop("id", "salt"), self._count)
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from siftline.plans import inputs
 from siftline.plans.streams import queries
+from siftline.session import configured
 from siftline.sources import tables
 from siftline.sources.batches import BatchFolder
 from siftline.sources.models import ModelRegistry
@@ -162,6 +163,39 @@ def test_labels_may_come_before_or_after_their_predictions_and_change(spark, fee
     assert_matches_sql(job.daily(), queries.stream_running_metrics, odd_tables)
 
 
+def test_a_label_is_kept_only_for_the_salts_that_its_predictions_use(spark, feed, folder):
+    ids = [f"m{i}" for i in range(100)]
+    predictions = feed.deliver("predictions", [("out", pos, id_, 0, 0.1, at(0)) for pos, id_ in enumerate(ids)])
+    messages = feed.deliver("messages", [(id_, None, None, None, None, 0) for id_ in ids])
+    job = monitors.RunningAccuracy(spark, folder)
+    query = job.start(predictions, inputs.labels_of(messages))
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert sum(state.numRowsUpdated for state in states) <= 6 * len(ids)
+    assert sum(state.numStateStoreInstances for state in states) <= 4 * states[0].numShufflePartitions
+    assert_matches_sql(job.daily(), queries.stream_running_metrics, feed.folder)
+
+
+@pytest.mark.parametrize("provider", ["RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"])
+def test_labels_reach_later_lists_and_days_among_nulls_and_repeats(spark, feed, folder, provider):
+    def deliver(days: range, labels: list[tuple]):
+        scored = [(key, day, "hot", day % 2, 0.5, at(24 * 60 * day)) for key in "ab" for day in days] * 2
+        scored += [("a", 0, id_, 1, prob, at(0)) for id_ in (None, "", "late", "never") for prob in (1.0, 1.5, None)]
+        scored += [(None, 0, "hot", None, 0.5, None), ("a", 0, "hot", 2, 0.5, at(0))]
+        messages = [(id_, None, None, None, None, label) for id_, label in labels * 2]
+        return feed.deliver("predictions", scored), inputs.labels_of(feed.deliver("messages", messages))
+
+    job, store = monitors.RunningAccuracy(spark, folder), f"org.apache.spark.sql.execution.streaming.state.{provider}"
+    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": store}):
+        for days, labels in [
+            (range(1), [("hot", 0), ("", 1), (None, 1), ("late", None)]),
+            (range(20), [("", 0), ("late", 2)]),
+            (range(15, 25), [("hot", 1), ("late", 0)]),
+        ]:
+            job.catch_up(*deliver(days, labels))
+            assert_matches_sql(job.daily(), queries.stream_running_metrics, feed.folder)
+
+
 def test_state_stores_reserve_no_disk_ahead_of_their_content(spark, feed, folder):
     local = Path(SparkFiles.getRootDirectory()).parent
     older = set(local.rglob("MANIFEST-*"))
