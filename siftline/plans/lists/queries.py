@@ -8,6 +8,7 @@ from siftline.operators.features import collapse_whitespace
 from siftline.operators.items import ITEM_FIELDS, decode_items, item_payload, labeled_items, unpack, valid_items
 from siftline.operators.ordered import equal_ranges
 from siftline.plans import inputs
+from siftline.session import configured
 from siftline.sources.current import CurrentItems
 from siftline.sources.lists import ListStore, key_table, with_item_numbers
 from siftline.sources.scratch import scratch_folder, stage
@@ -15,11 +16,18 @@ from siftline.sources.tables import read_table
 
 
 def list_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy every list into a new store in two appends, its lower half first, and read all lists back."""
+    """Copy every list into a new store in two appends, its lower half first, and read all lists back.
+
+    The halves are staged apart, so each append reads only its own items.
+    """
     store = ListStore(spark, scratch_folder(spark, "lists"))
-    numbered = stage(with_item_numbers(read_table(spark, data_dir, "list_entries")).drop("pos"))
-    for half in ("item_no < n_items DIV 2", "item_no >= n_items DIV 2"):
-        store.append(numbered.where(half).drop("n_items"), order_by=["item_no"])
+    numbered = with_item_numbers(read_table(spark, data_dir, "list_entries")).drop("pos")
+    halved = numbered.selectExpr("* EXCEPT (n_items)", "CAST(item_no >= n_items DIV 2 AS int) AS half")
+    # With fewer halves than writers, a task fills both files at once instead of sorting its payloads by half.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        halves = stage(halved, partition_by="half")
+    for half in (0, 1):
+        store.append(halves.where(f"half = {half}").drop("half"), order_by=["item_no"])
     return store.read().withColumnRenamed("pos", "item_no")
 
 

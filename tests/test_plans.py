@@ -9,11 +9,13 @@ from siftline.operators.items import valid_items
 from siftline.operators.metrics import evaluate
 from siftline.operators.scoring import score
 from siftline.plans import inputs
+from siftline.plans.lists.queries import list_store_roundtrip
 from siftline.plans.monitoring import queries as monitoring
 from siftline.plans.training.queries import monthly_backtest
 from siftline.sources.catalog import ModelCatalog
 from siftline.sources.current import CurrentPredictions
 from siftline.sources.datasets import from_table
+from siftline.sources.lists import ListStore
 from siftline.sources.tables import read_table
 
 
@@ -64,6 +66,14 @@ def test_each_portion_of_a_run_reads_only_its_own_files(spark, odd_tables, journ
     assert_reads_only_its_partitions(plans, "portion")
 
 
+def test_each_append_of_a_round_trip_reads_only_its_own_half(spark, odd_tables, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ListStore, "append", lambda _, items, order_by: plans.append(plan_of(items)))
+    list_store_roundtrip(spark, odd_tables)
+    assert len(plans) == 2
+    assert_reads_only_its_partitions(plans, "half")
+
+
 @pytest.mark.parametrize("query", [monitoring.status_daily_summary, monitoring.train_report_history])
 def test_running_totals_dont_parse_the_log_again(spark, odd_tables, plan_of, query):
     assert "from_json" not in plan_of(query(spark, odd_tables))

@@ -4,13 +4,14 @@ from urllib.parse import urlparse
 import pytest
 
 from siftline.errors import ConcurrentWrite, InvalidInput
+from siftline.plans.lists.queries import list_store_roundtrip
 from siftline.session import run_together
 from siftline.sources import batches, files, scratch
 from siftline.sources.batches import AppendTable, BatchFolder, MergeTable
 from siftline.sources.current import CurrentItems
 from siftline.sources.lists import ListStore, key_table
 from siftline.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, events_of, payloads_of, rows_of, stages_of
+from tests.helpers import assert_same_rows, events_of, payloads_of, rows_of, stages_of, write_tables
 
 ITEMS = "list_key string, place int, payload string"
 
@@ -43,6 +44,22 @@ def test_a_reloaded_list_is_read_without_its_flushed_items(spark, table, store):
     assert_same_rows(store.read([]), [])
 
 
+@pytest.mark.parametrize(
+    ("entries", "expected"),
+    [
+        ([], []),
+        ([("a", 9, "alone"), ("A", 9, "")], [("a", 0, "alone"), ("A", 0, "")]),
+        (
+            [("", 2**40, None), ("", -5, "twice"), ("", -5, "twice"), ("b", 1, "last"), ("b", None, "first")],
+            [("", 0, "twice"), ("", 1, "twice"), ("", 2, None), ("b", 0, "first"), ("b", 1, "last")],
+        ),
+        ([(None, 0, "in no list"), (None, 1, "in no list"), ("a", 3, "kept")], [("a", 0, "kept")]),
+    ],
+)
+def test_a_round_trip_takes_empty_halves_nulls_and_repeats(spark, tmp_path, entries, expected):
+    assert_same_rows(list_store_roundtrip(spark, write_tables(tmp_path, {"list_entries": entries})), expected)
+
+
 def test_the_store_folder_comes_from_the_argument_the_environment_or_a_default(spark, monkeypatch):
     monkeypatch.delenv("SIFTLINE_LISTS", raising=False)
     assert ListStore(spark).folder.path == "lists"
