saved_model_leaderboard: sum margins up one shuffle sooner

Symptom: Ranking four models on 25 MB of messages wrote and read 74 MB of shuffle.
Evidence: The exact AUC's first blocks were too fine for margins: 1,015,098 rows went in and 1,014,982 came out. Every distinct margin was shuffled three times, once with a redundant position column.
Fix: Fold margins in wider blocks around their model's intercept, ordered by the margin alone. Equal margins still merge before the first shuffle, metrics stay exact, and other evaluations keep their fine blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 329 -> 337 s, shuffle 0.64 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 203 MB; at 6 GB of input CPU 1247 -> 1176 s, shuffle 3.61 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 906 -> 572 MB; with hot keys, at 1 GB of input CPU 361 -> 306 s, shuffle 0.64 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 203 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import score_position
@@ -18,6 +18,9 @@ OUTCOMES = {
 CLASSES = {"n_spam": "label = 1", "n_wanted": "label = 0"}
 IS_PROBABILITY = "prob BETWEEN 0 AND 1"
 
+# Blocks of so many bits of a ``score_position`` cut each power of two into 4096 parts, and then into 16.
+WIDE_BLOCK_BITS = (32, 8)
+
 # Metrics over the counts above and ``wins``, the number of spam rows that outscore a wanted one.
 METRICS = {
     "auc": "try_divide(wins, CAST(n_spam AS double) * n_wanted)",
@@ -48,16 +51,31 @@ def add_earlier_wins(window: str) -> dict[str, str]:
     return {"wins": f"wins + CAST(n_spam AS double) * coalesce(sum(n_wanted) OVER ({window} {EARLIER_ROWS}), 0)"}
 
 
-def evaluate(rows: DataFrame, keys: Sequence[str] = (), score: str = "z") -> DataFrame:
+def _positioned_around(counts: DataFrame, centre: Column) -> DataFrame:
+    """Take each score's ``position`` from its distance to the centre, so that even a narrow spread has many blocks."""
+    # NaN keeps the rank that ``score_position`` gives it without a centre, just above 2.
+    ranked = counts.withColumn("score", F.nanvl("score", F.lit(2 + 1e-13)))
+    return ranked.withColumn("distance", F.col("score") - centre).withColumn("position", score_position("distance"))
+
+
+def evaluate(rows: DataFrame, keys: Sequence[str] = (), score: str = "z", centre: Column | None = None) -> DataFrame:
     """Per group: the counts, ``n_scores``, ROC ``auc``, support-weighted ``f1`` and ``accuracy``.
 
     Takes a ``label``, a ``pred`` and a score, and reads them once. The AUC is exact, ties counting half.
     A metric that is undefined is null and doesn't affect the others. Rows with a null label count in
     ``n_rows`` only.
+
+    If a group's scores spread out from one value, as margins do from their model's intercept, give it as ``centre``:
+    wide blocks around it then sum them up one shuffle sooner. Leave it out for scores that may be null or crowd
+    elsewhere, as probabilities do just below 1, since all distinct scores of a block meet in one task.
     """
     stretches = score_counts(rows, keys, score).selectExpr("*", "n_spam / 2 * n_wanted AS wins", "1L AS n_scores")
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_rows", "n_scores", *CLASSES, *OUTCOMES, "wins")}
-    totals = fold_in_order(stretches, keys, "position", add_earlier_wins, sums, tie_break=["score"])
+    if centre is None:
+        totals = fold_in_order(stretches, keys, "position", add_earlier_wins, sums, ["position", "score"])
+    else:
+        centred = _positioned_around(stretches, centre)
+        totals = fold_in_order(centred, keys, "position", add_earlier_wins, sums, ["score"], WIDE_BLOCK_BITS)
     return totals.selectExpr("*", *(f"{formula} AS {name}" for name, formula in METRICS.items())).drop("wins")
 
 

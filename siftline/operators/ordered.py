@@ -96,25 +96,29 @@ def fold_in_order(
     position: str,
     link: Callable[[str], Mapping[str, str]],
     merge: Mapping[str, str],
-    tie_break: Sequence[str] = (),
+    order: Sequence[str] = (),
+    block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
     """Reduce each group to one row by an associative operation that depends on order.
 
     Each row summarises a stretch of its group. Given the SQL of a window over neighbouring stretches,
     ``link`` returns new values for the columns that depend on the earlier ones. ``merge`` then gives
     the aggregate that joins the stretches for each column.
+
+    Rows follow ``position``, or the finer sort keys ``order``, along which it must never fall. Each level of
+    ``block_bits`` shuffles what the last one left, so positions that lie far apart are better off in wider blocks.
     """
-    order = [position, *tie_break]
+    order = order or [position]
     merged = [F.expr(f"{aggregate} AS {name}") for name, aggregate in merge.items()]
 
     def fold(stretches: DataFrame, within: list[str]) -> DataFrame:
         linked = {name: F.expr(value) for name, value in link(window_sql(within, order)).items()}
         return stretches.withColumns(linked).groupBy(*within).agg(*merged)
 
-    for level, bits in enumerate(BLOCK_BITS):
+    for level, bits in enumerate(block_bits):
         block = f"_block{level}"
-        rows = fold(_with_block(rows, order[0], bits, block), [*keys, block])
-        order = [block]
+        rows = fold(_with_block(rows, position, bits, block), [*keys, block])
+        position, order = block, [block]
     return fold(rows, list(keys))
 
 

@@ -52,7 +52,8 @@ def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(models: Mapping[str, Model]) -> DataFrame:
         predicted = margins_by_model(rows, models).selectExpr("*", "CAST(z > 0 AS int) AS pred")
-        return metrics.evaluate(predicted, ["model_dir"])
+        intercepts = F.map_from_arrays(F.lit(list(models)), F.lit([model.intercept for model in models.values()]))
+        return metrics.evaluate(predicted, ["model_dir"], centre=intercepts[F.col("model_dir")])
 
     every_model = catalog.models.join(catalog.for_every_model(measure), "model_dir", "left")
     return every_model.selectExpr("model_dir", "coalesce(n_rows, 0) AS n_rows", *metrics.METRICS)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would not show by being slow."""
 
 import re
+from itertools import compress, product
 
 import pytest
 
@@ -9,6 +10,7 @@ from siftline.operators.items import valid_items
 from siftline.operators.metrics import evaluate
 from siftline.operators.scoring import score
 from siftline.plans import inputs
+from siftline.plans.evaluation.queries import saved_model_leaderboard
 from siftline.plans.lists.queries import list_store_roundtrip
 from siftline.plans.monitoring import queries as monitoring
 from siftline.plans.training.queries import monthly_backtest
@@ -17,6 +19,9 @@ from siftline.sources.current import CurrentPredictions
 from siftline.sources.datasets import from_table
 from siftline.sources.lists import ListStore
 from siftline.sources.tables import read_table
+from tests.brute_force import bucket
+from tests.helpers import assert_matches_sql, write_tables
+from tests.odd_rows import at
 
 
 @pytest.fixture
@@ -79,6 +84,29 @@ def test_running_totals_dont_parse_the_log_again(spark, odd_tables, plan_of, que
     assert "from_json" not in plan_of(query(spark, odd_tables))
 
 
+def rows_shuffled(node) -> int:
+    """What all exchanges of a plan that has run have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_the_leaderboard_shuffles_each_distinct_margin_only_twice(spark, tmp_path):
+    weights = {"always": 1.0} | {f"word{i}": 2.0 ** -(7 + i) for i in range(10)}
+    texts = [" ".join(compress(weights, (1, *chosen))) for chosen in product((0, 1), repeat=10)]
+    tables = {
+        "messages": [(None, None, None, None, text, int(i % 3 == 0)) for i, text in enumerate(texts)],
+        "saved_models": [("model", at(0), 2**14, 50, 1, -0.5)],
+        "model_weights": [("model", bucket(word, 2**14), 1, 1.0, weight) for word, weight in weights.items()],
+    }
+    board = saved_model_leaderboard(spark, write_tables(tmp_path, tables))
+    assert_matches_sql(board, saved_model_leaderboard, str(tmp_path))
+    assert len(texts) < rows_shuffled(board._jdf.queryExecution().executedPlan()) < 2.2 * len(texts)
+
+
 def test_evaluation_scans_each_table_once_and_reads_no_text(spark, odd_tables, plan_of):
     plan = plan_of(evaluate(inputs.labeled_predictions(spark, odd_tables), ["out_key"], "prob"))
     assert plan.count("ReadSchema") == 2
